@@ -1,0 +1,308 @@
+"""Named Parquet tables that change together or not at all.
+
+Jobs only ever write new folders. A numbered manifest lists the folders of every table, and
+publishing the next manifest is the single step that makes a job's writes visible. A job that
+stops earlier leaves the tables as they were, and a reader never sees them half updated.
+
+A keyed write stores just the rows it changes, so its cost follows the size of the change and not
+that of the table. Run one writer per warehouse at a time; readers are unlimited.
+"""
+
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from wagecurve.functions.text import named_column
+from wagecurve.operators.joins import spread_join, stack
+from wagecurve.sources.folders import Folder
+
+# Edits are folded into one folder beyond this number, which keeps read plans small.
+MAX_EDIT_FOLDERS = 8
+_PARALLEL_WRITES = 4
+
+# What an edit row does: join the table, supersede the older rows of its key, or only remove them.
+_ACTION = "_action"
+_ADD, _REPLACE, _REMOVE = "add", "replace", "remove"
+
+
+@dataclass
+class _Table:
+    """A manifest entry: plain row folders, then edit folders from oldest to newest."""
+
+    schema: dict
+    last_write: int = 0
+    folders: list[str] = field(default_factory=list)
+    edits: list[str] = field(default_factory=list)
+    edit_key: list[str] = field(default_factory=list)
+
+
+class Snapshot:
+    """All tables of a warehouse as one commit left them."""
+
+    def __init__(self, spark: SparkSession, manifest: dict):
+        self.spark = spark
+        self.version: int = manifest["version"]
+        self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
+        self._marks: dict = manifest["marks"]
+        self._write_count: int = manifest["write_count"]
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name).schema)
+
+    def last_write(self, name: str) -> int:
+        """A number that orders the tables by when they were last written."""
+        return self._entry(name).last_write
+
+    def is_current(self, name: str, *inputs: str) -> bool:
+        """Whether a derived table exists and was written after all its inputs."""
+        return name in self and all(self.last_write(name) > self.last_write(one) for one in inputs)
+
+    def mark(self, name: str, default=None):
+        """A value that a job committed along with its tables, such as its last batch number."""
+        return self._marks.get(name, default)
+
+    def folders(self) -> set[str]:
+        """Every folder this snapshot reads. Others are needed only by older snapshots."""
+        return {path for entry in self._tables.values() for path in entry.folders + entry.edits}
+
+    def table(self, name: str) -> DataFrame:
+        entry = self._entry(name)
+        rows = self._read(entry.folders, self.schema(name))
+        if not entry.edits:
+            return rows
+        current = self._after_edits(name, [rows.withColumn(_ACTION, F.lit(_ADD))])
+        return current.where(F.col(_ACTION) != _REMOVE).select(*map(named_column, rows.columns))
+
+    def sql(self, text: str) -> DataFrame:
+        """Run SQL after registering every table as a temporary view of the same name."""
+        for name in self._tables:
+            self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(text)
+
+    def _after_edits(self, name: str, older: list[DataFrame]) -> DataFrame:
+        """The rows of ``older`` and of the edits that no later edit supersedes."""
+        entry = self._entry(name)
+        schema = StructType([*self.schema(name), StructField(_ACTION, StringType())])
+        frames = older + [self._read([path], schema) for path in entry.edits]
+        layers = [frame.withColumn("_layer", F.lit(at)) for at, frame in enumerate(frames)]
+        newest = (
+            stack(layers[len(older) :])
+            .where(F.col(_ACTION) != _ADD)
+            .groupBy(*entry.edit_key)
+            .agg(F.max("_layer").alias("_newest"))
+        )
+        return (
+            spread_join(stack(layers), newest, entry.edit_key, "left")
+            .where("_newest IS NULL OR _layer >= _newest")
+            .drop("_layer", "_newest")
+        )
+
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(0).select(*nulls).limit(0)
+
+    def _entry(self, name: str) -> _Table:
+        if name not in self._tables:
+            raise KeyError(f"No table {name!r}; the warehouse has {self.names()}")
+        return self._tables[name]
+
+
+class Transaction(Snapshot):
+    """A snapshot that can be changed, and that sees its own changes.
+
+    Writes run side by side as separate Spark jobs; reading a table waits for those it needs.
+    """
+
+    def __init__(self, spark: SparkSession, manifest: dict, root: str, pool: Executor):
+        super().__init__(spark, manifest)
+        self.version += 1
+        self._root = root
+        self._pool = pool
+        self._writes: dict[str, Future] = {}
+        self._changed = False
+
+    def set_mark(self, name: str, value) -> None:
+        self._marks[name] = value
+        self._changed = True
+
+    def invalidate(self, name: str) -> None:
+        """Make a derived table count as older than its inputs until it is written again."""
+        self._touch(name).last_write = 0
+
+    def create_if_absent(self, name: str, schema: StructType) -> None:
+        if name not in self:
+            self._define(name, schema)
+
+    def attach(self, name: str, path: str, schema: StructType) -> None:
+        """Start a table from existing Parquet data, which is neither copied nor ever altered."""
+        self._define(name, schema).folders.append(Folder(self.spark, path).path)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace the table's rows and schema, creating it if absent."""
+        self._define(name, rows.schema).folders.append(self._write(name, rows))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has gathered many appends or large edits as one folder."""
+        last_write = self.last_write(name)
+        self.replace(name, self.table(name))
+        self._entry(name).last_write = last_write
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows by column name. A column that either side lacks reads as null there."""
+        self.create_if_absent(name, rows.schema)
+        entry = self._widen(name, rows.schema)
+        if entry.edits:
+            self._add_edit(name, rows.withColumn(_ACTION, F.lit(_ADD)))
+        else:
+            entry.folders.append(self._write(name, rows))
+
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], removal_flag: str | None = None
+    ) -> None:
+        """Let ``rows`` replace the stored rows of their keys; a key with a null replaces nothing.
+
+        A row whose ``removal_flag`` column is true removes its key and is not stored itself.
+        """
+        action = F.lit(_REPLACE)
+        if removal_flag:
+            action = F.when(F.col(removal_flag), _REMOVE).otherwise(action)
+        edit = rows.withColumn(_ACTION, action)
+        if removal_flag:
+            edit = edit.drop(removal_flag)
+        schema = edit.drop(_ACTION).schema
+        self.create_if_absent(name, schema)
+        if self._entry(name).edits and self._entry(name).edit_key != list(keys):
+            self.compact(name)
+        self._widen(name, schema).edit_key = list(keys)
+        self._add_edit(name, edit)
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Remove the stored rows that agree with a row of ``keys`` in all its columns."""
+        self._entry(name)
+        removals = keys.distinct().withColumn("_removed", F.lit(True))
+        self.upsert(name, removals, keys.columns, removal_flag="_removed")
+
+    def _define(self, name: str, schema: StructType) -> _Table:
+        if not name.isidentifier() or name.startswith("_"):
+            raise ValueError(f"A table name must be an identifier starting with a letter: {name!r}")
+        self._tables[name] = _Table(schema.toNullable().jsonValue())
+        return self._touch(name)
+
+    def _widen(self, name: str, incoming: StructType) -> _Table:
+        schema = self.schema(name)
+        for column in incoming.toNullable():
+            if column.name not in schema.names:
+                schema.add(column)
+            elif column.dataType != schema[column.name].dataType:
+                raise TypeError(f"{name} stores {schema[column.name]}, but was given {column}")
+        self._entry(name).schema = schema.jsonValue()
+        return self._touch(name)
+
+    def _touch(self, name: str) -> _Table:
+        self._changed = True
+        self._write_count += 1
+        self._entry(name).last_write = self._write_count
+        return self._entry(name)
+
+    def _add_edit(self, name: str, edit: DataFrame) -> None:
+        entry = self._entry(name)
+        if len(entry.edits) >= MAX_EDIT_FOLDERS:
+            entry.edits = [self._write(name, self._after_edits(name, []))]
+        entry.edits.append(self._write(name, edit))
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        path = f"{self._root}/{name}/{self.version:010d}-{uuid.uuid4().hex}"
+        write = inheritable_thread_target(self.spark)(rows.write.parquet)
+        self._writes[path] = self._pool.submit(write, path)
+        return path
+
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        for path in paths:
+            if path in self._writes:
+                self._writes[path].result()
+        return super()._read(paths, schema)
+
+    def _finish(self) -> dict | None:
+        """Wait for all writes and return the manifest to publish, if anything changed."""
+        for write in self._writes.values():
+            write.result()
+        if not self._changed:
+            return None
+        return {
+            "version": self.version,
+            "write_count": self._write_count,
+            "tables": {name: asdict(entry) for name, entry in self._tables.items()},
+            "marks": self._marks,
+        }
+
+
+class Warehouse:
+    """The stored tables under one root folder on shared storage."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._manifests = Folder(spark, f"{root}/_manifests")
+        self.root = self._manifests.path.removesuffix("/_manifests")
+        self._known_version = 0
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest committed state, or an earlier one."""
+        return Snapshot(self.spark, self._manifest(self._newest() if version is None else version))
+
+    def table(self, name: str) -> DataFrame:
+        return self.snapshot().table(name)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table and return it as stored."""
+        with self.transaction() as tables:
+            tables.replace(name, rows)
+        return tables.table(name)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Commit the block's changes when it ends without an error.
+
+        Raises ``FileExistsError`` if another writer committed in the meantime.
+        """
+        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+            transaction = Transaction(self.spark, self._manifest(self._newest()), self.root, pool)
+            yield transaction
+            manifest = transaction._finish()
+        if manifest:
+            self._manifests.publish_text(_manifest_name(transaction.version), json.dumps(manifest))
+
+    def _newest(self) -> int:
+        """Versions have no gaps, so doubling steps find the last without listing them all."""
+        version, step = self._known_version, 1
+        while step:
+            if self._manifests.holds(_manifest_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._known_version = version
+        return version
+
+    def _manifest(self, version: int) -> dict:
+        if version == 0:
+            return {"version": 0, "write_count": 0, "tables": {}, "marks": {}}
+        return json.loads(self._manifests.read_text(_manifest_name(version)))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
