@@ -21,8 +21,7 @@ def run_duckdb(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
-    found = actual.toArrow()
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     assert found.column_names == expected.column_names
     assert [_kind(column) for column in found.schema] == [_kind(column) for column in expected.schema]
     assert_same_rows(_tuples(found), _tuples(expected.cast(_nullable(found.schema))))

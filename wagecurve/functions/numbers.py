@@ -21,22 +21,28 @@ def is_decimal(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """The value of any decimal notation of a 64-bit integer (``+012``, ``1.0``, ``1e3``), else null.
+    """The value of any decimal notation of a 64-bit integer, such as ``1.0`` or ``1e3``, else null.
 
     The point is moved within the digits, as a cast through a fractional type would accept
     numbers that are only nearly whole.
     """
+    # Inside a lambda, the rare notations do not swell the generated code past what the JVM compiles.
+    written_out = F.transform(F.array(text), _without_point_and_exponent)[0]
+    return F.when(text.rlike(_PLAIN_INTEGER), text).otherwise(written_out).try_cast("long")
+
+
+def _without_point_and_exponent(text: Column) -> Column:
     sign, before, after, exponent = (F.regexp_extract(text, _DECIMAL, at) for at in range(1, 5))
     zero = F.lit("0")
     digits = F.rtrim(F.concat(before, after), zero)
-    zeros = F.coalesce(exponent.try_cast("double"), F.lit(0)) + F.length(before) - F.length(digits)
-    written_out = F.concat(sign, digits, F.repeat(zero, zeros.try_cast("int")))
+    zeros = F.zeroifnull(exponent.try_cast("double")) + F.length(before) - F.length(digits)
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text)
-        .when(~is_decimal(text), None)
+        F.when(~is_decimal(text), None)
         .when(digits == "", zero)
-        .when(zeros.between(0, _MOST_TRAILING_ZEROS), written_out)
-        .try_cast("long")
+        .when(
+            zeros.between(0, _MOST_TRAILING_ZEROS),
+            F.concat(sign, digits, F.repeat(zero, zeros.cast("int"))),
+        )
     )
 
 

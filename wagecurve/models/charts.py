@@ -39,19 +39,21 @@ def curves(models: DataFrame) -> DataFrame:
     )
 
 
-def chart_layers(models: DataFrame, *carried: str) -> DataFrame:
-    """Each fitted model's 'baseline', 'observed' and 'curve' rows, numbered ``i`` within a layer."""
-    curve = F.transform(
-        F.sequence(F.lit(0), F.lit(CURVE_POINTS - 1)),
-        lambda i: F.struct(
-            curve_time(i).alias("t"), F.exp(F.col("a") * curve_time(i) + F.col("b")).alias("salary")
-        ),
+def curve_points() -> Column:
+    """A model's whole curve as an array of ``t`` and ``salary``."""
+    times = F.transform(F.sequence(F.lit(0), F.lit(CURVE_POINTS - 1)), curve_time)
+    return F.transform(
+        times, lambda t: F.struct(t.alias("t"), F.exp(F.col("a") * t + F.col("b")).alias("salary"))
     )
+
+
+def chart_layers(models: DataFrame, *carried: str) -> DataFrame:
+    """Each fitted model's 'baseline', 'observed' and 'curve' rows, numbered ``i`` in each layer."""
     layers = """explode(map('baseline', array(struct(0D AS t, s0 AS salary)),
                             'observed', observed, 'curve', curve)) AS (layer, points)"""
     return (
         models.where("n > 0")
-        .withColumn("curve", curve)
+        .withColumn("curve", curve_points())
         .selectExpr(*carried, layers)
         .selectExpr(*carried, "layer", "posexplode(points) AS (i, point)")
         .selectExpr(*carried, "layer", "bigint(i) AS i", "point.t", "point.salary")

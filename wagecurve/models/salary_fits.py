@@ -12,6 +12,7 @@ from wagecurve.models.trend import BASE_YEAR, growth_factor, reported_slope, yea
 from wagecurve.operators.joins import spread_join
 from wagecurve.operators.means import group_totals, salary_counts, weighted_salaries
 from wagecurve.schema import GROUP_KEY, SALARY, SERIES_KEY
+from wagecurve.session import shuffle_partitions
 from wagecurve.sources.scratch import materialize
 
 # Merging log salaries this close, as a share of the loss's scale, raises the minimum that is
@@ -177,7 +178,7 @@ def _shards(counts: DataFrame, points: DataFrame, seed: int, salaries_per_shard:
     shard = """struct(seed, array_position(layout.shard_no, shard_no) - 1 AS position,
         layout.size AS shard_sizes, cells.salary AS salaries, cells.copies AS copies) AS shard"""
     # Redrawing costs far more than a shard's bytes suggest, so use every core regardless of size.
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(counts.sparkSession)
     spread = spread_join(shards, layout, ["point"]).repartition(tasks, "point", "shard_no")
     return spread.selectExpr("point", shard)
 

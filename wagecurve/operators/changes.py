@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagecurve.operators.joins import delete_by_key
+from wagecurve.operators.joins import delete_by_key, last_by_key
 from wagecurve.schema import SALARY_VALUES
 
 
@@ -37,15 +37,9 @@ def _events(changes: DataFrame, values: Sequence[str], carried: Sequence[str]) -
     )
 
 
-def final_events(events: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """The last event of each id."""
-    others = [name for name in events.columns if name not in keys]
-    return events.groupBy(*keys).agg(*(F.expr(f"max_by({name}, seq) {name}") for name in others))
-
-
 def apply_events(table: DataFrame, events: DataFrame) -> DataFrame:
     """The table after the events. Rows that no event names stay, repeats included."""
-    current = final_events(events).where("NOT deleted").select(*table.columns)
+    current = last_by_key(events, ["id"], "seq").where("NOT deleted").select(*table.columns)
     return delete_by_key(table, events, ["id"]).unionByName(current)
 
 

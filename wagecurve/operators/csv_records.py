@@ -92,14 +92,16 @@ def field(column: str | int) -> Column:
 def check_records(split: DataFrame, schema: StructType, by_position: bool = False) -> DataFrame:
     """Give each data record its typed ``row``, and a faulty one a ``reason`` and ``bad_columns``.
 
-    By position, the header's names are ignored and every record must be as wide as the schema.
-    The header is then returned as a faulty record if it is not.
+    By position, the header's names are ignored, but it must be as wide as the schema.
     """
-    width = F.lit(len(schema)) if by_position else F.size("header")
+    malformed = F.size("fields") != F.size("header")
+    if by_position:
+        malformed |= F.size("header") != len(schema)
     texts = (
-        field(at if by_position else name).alias(f"text_{at}") for at, name in enumerate(schema.names)
+        field(at if by_position else name).alias(f"text_{at}")
+        for at, name in enumerate(schema.names)
     )
-    picked = split.select(*RECORD, (F.size("fields") != width).alias("malformed"), *texts)
+    picked = split.where("record_no != 0").select(*RECORD, malformed.alias("malformed"), *texts)
     typed = picked.withColumns(
         {
             f"value_{at}": from_text(F.col(f"text_{at}"), column.dataType)
@@ -112,16 +114,11 @@ def check_records(split: DataFrame, schema: StructType, by_position: bool = Fals
         if column.dataType != StringType()
     )
     row = F.struct(*(F.col(f"value_{at}").alias(name) for at, name in enumerate(schema.names)))
-    return (
-        typed.where("record_no != 0 OR malformed")
-        .withColumns({"failures": F.concat_ws(",", *failures), "row": row})
-        .selectExpr(
-            *RECORD,
-            f"CASE WHEN malformed THEN '{MALFORMED}' WHEN failures != '' THEN '{BAD_INTEGER}' END"
-            " AS reason",
-            "if(malformed OR failures = '', NULL, failures) AS bad_columns",
-            "row",
-        )
+    return typed.withColumns({"failures": F.concat_ws(",", *failures), "row": row}).selectExpr(
+        *RECORD,
+        f"if(malformed, '{MALFORMED}', if(failures != '', '{BAD_INTEGER}', NULL)) AS reason",
+        "if(malformed OR failures = '', NULL, failures) AS bad_columns",
+        "row",
     )
 
 

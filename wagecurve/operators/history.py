@@ -56,18 +56,20 @@ def record_versions(salaries: DataFrame, salary_changes: DataFrame) -> DataFrame
     )
 
 
+def version_deltas(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each key's totals gain or lose at each ``seq``; a null one is the opening balance."""
+    movements = versions.selectExpr(
+        *keys, SALARY, "stack(2, from_seq, copies, to_seq, -copies) AS (seq, copies)"
+    )
+    return group_totals(movements.where("copies > 0 OR seq IS NOT NULL"), [*keys, "seq"])
+
+
 def means_after_each_change(
     salaries: DataFrame, levels: DataFrame, salary_changes: DataFrame
 ) -> DataFrame:
     """One row per salary change and group it touches, with the group's size and mean after it."""
-    movements = (
-        weighted_salaries(record_versions(salaries, salary_changes), levels)
-        .selectExpr(
-            *GROUP_KEY, SALARY, "stack(2, from_seq, copies, to_seq, -copies) AS (seq, copies)"
-        )
-        .where("copies > 0 OR seq IS NOT NULL")
-    )
-    deltas = materialize(group_totals(movements, [*GROUP_KEY, "seq"]))
+    members = weighted_salaries(record_versions(salaries, salary_changes), levels)
+    deltas = materialize(version_deltas(members, GROUP_KEY))
     states = running_sums(deltas, GROUP_KEY, "seq", TOTALS).where("seq IS NOT NULL")
     return with_mean(states).select("seq", *GROUP_KEY, "n_rows", SALARY)
 

@@ -4,75 +4,82 @@ A *delta* is what a group's totals gain or lose. Only rows of changed ids contri
 other members of a group, however many, are never shuffled or summed again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecurve.operators.changes import final_events
 from wagecurve.operators.joins import keep_by_key, spread_join, stack
 from wagecurve.operators.means import TOTALS, group_totals, has_key, summed_totals, with_mean
-from wagecurve.schema import COHORT_KEY, GROUP_KEY, SALARY
+from wagecurve.schema import COHORT_KEY, GROUP_KEY, LEVELS_TABLE, SALARIES_TABLE, SALARY
 
 
-def unapplied_events(events: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each id's last event, unless ``applied`` holds that or a newer ``seq`` for the id.
+def pending_events(events: Mapping[str, DataFrame], applied: DataFrame) -> DataFrame:
+    """One row per id that still has to change, with its last event in a column for each table.
 
-    This is what makes redelivered and late changes harmless.
+    An event is null if ``applied`` lists the same or a newer ``seq`` for that ``table_name`` and
+    ``id``. This is what makes redelivered and late changes harmless.
     """
-    newest = keep_by_key(applied, events, ["id"]).selectExpr("id", "seq", "true AS applied")
-    # At equal seq the applied marker wins over the event it stands for.
-    candidates = stack([events.withColumn("applied", F.lit(False)), newest])
-    last = final_events(candidates.withColumn("seq", F.struct("seq", "applied")))
-    return last.where("NOT applied").withColumn("seq", F.col("seq.seq")).select(*events.columns)
+    incoming = stack(
+        rows.select("id", F.struct("seq", *rows.drop("id", "seq").columns).alias(table))
+        for table, rows in events.items()
+    )
+    newest = (
+        F.expr(
+            f"if(max({table}).seq <= max(seq) FILTER (WHERE table_name = '{table}'),"
+            f" NULL, max({table})) AS {table}"
+        )
+        for table in events
+    )
+    return (
+        stack([incoming, keep_by_key(applied, incoming, ["id"])])
+        .groupBy("id")
+        .agg(*newest)
+        .where(" OR ".join(f"{table} IS NOT NULL" for table in events))
+    )
 
 
-def group_deltas(
-    salaries: DataFrame, levels: DataFrame, new_salaries: DataFrame, new_levels: DataFrame
-) -> DataFrame:
-    """The non-zero deltas that final events on both tables cause.
+def events_for(pending: DataFrame, table: str) -> DataFrame:
+    """One table's share of ``pending_events``, as flat rows."""
+    return pending.where(F.col(table).isNotNull()).select("id", f"{table}.*")
 
-    Every row of a changed id is weighted by its copies ``before`` and ``after`` the events. A
-    joined pair then changes by after * after - before * before, which also holds when an id is
-    renumbered or changes in both tables at once.
+
+def group_deltas(salaries: DataFrame, levels: DataFrame, pending: DataFrame) -> DataFrame:
+    """The non-zero deltas that pending events on either table cause.
+
+    Every row of a changed id is weighted by its copies before and after the events. A joined pair
+    then changes by after * after - before * before, which also holds when an id is renumbered or
+    changes in both tables at once.
     """
-    changed = (
-        stack(
-            [
-                new_salaries.selectExpr("id", "true AS new_salary"),
-                new_levels.selectExpr("id", "true AS new_level"),
-            ]
-        )
-        .groupBy("id")
-        .agg(F.max("new_salary").alias("new_salary"), F.max("new_level").alias("new_level"))
-    )
-    salary_rows = _before_and_after(salaries, new_salaries, changed, "salary", [*COHORT_KEY, SALARY])
+    salary_rows = _before_and_after(salaries, pending, SALARIES_TABLE, [*COHORT_KEY, SALARY])
     level_rows = (
-        _before_and_after(levels, new_levels, changed, "level", ["level"])
+        _before_and_after(levels, pending, LEVELS_TABLE, ["level"])
         .groupBy("id", "level")
-        .agg(F.sum("level_before").alias("level_before"), F.sum("level_after").alias("level_after"))
+        .agg(F.sum("before").alias("levels_before"), F.sum("after").alias("levels_after"))
     )
     pairs = (
-        spread_join(salary_rows, level_rows, ["id"])
+        spread_join(salary_rows, level_rows.hint("merge"), ["id"])
         .where(has_key(GROUP_KEY))
-        .withColumn("copies", F.expr("salary_after * level_after - salary_before * level_before"))
+        .withColumn("copies", F.expr("after * levels_after - before * levels_before"))
     )
     return group_totals(pairs).where(" OR ".join(f"{name} != 0" for name in TOTALS))
 
 
 def _before_and_after(
-    table: DataFrame, events: DataFrame, changed: DataFrame, side: str, values: Sequence[str]
+    stored: DataFrame, pending: DataFrame, table: str, values: Sequence[str]
 ) -> DataFrame:
-    before, after = f"{side}_before", f"{side}_after"
-    stored = spread_join(table, changed, ["id"]).selectExpr(
-        "id", *values, f"1 AS {before}", f"if(new_{side}, 0, 1) AS {after}"
-    )
-    put = events.where("NOT deleted").selectExpr("id", *values, f"0 AS {before}", f"1 AS {after}")
-    return stored.unionByName(put)
+    has_events = table in pending.columns
+    stays = f"int({table} IS NULL)" if has_events else "1"
+    weights = pending.selectExpr("id", "1 AS before", f"{stays} AS after")
+    rows = spread_join(stored.select("id", *values), weights, ["id"])
+    if not has_events:
+        return rows
+    put = events_for(pending, table).where("NOT deleted")
+    return rows.unionByName(put.selectExpr("id", *values, "0 AS before", "1 AS after"))
 
 
 def refreshed_groups(means: DataFrame, deltas: DataFrame) -> DataFrame:
     """The groups with a delta as they are now; those without members left are ``emptied``."""
-    stored = keep_by_key(means, deltas, GROUP_KEY).select(*deltas.columns)
+    stored = means.join(deltas, list(GROUP_KEY), "semi").select(*deltas.columns)
     totals = stored.unionByName(deltas).groupBy(*GROUP_KEY).agg(*summed_totals())
     return with_mean(totals).withColumn("emptied", F.col("n_rows") == 0)

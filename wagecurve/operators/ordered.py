@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wagecurve.operators.joins import stack
+from wagecurve.session import shuffle_partitions
 
 _MOST_SLICES = 4096
-_SLICE = "_slice"
+SLICE = "_slice"
 _CARRY = "_carry"
 
 
@@ -27,9 +28,9 @@ def running_sums(
 
     Rows with a null order come first, which makes them the group's opening balance.
     """
-    sliced = _with_slices(rows, order)
+    sliced = with_slices(rows, order)
     carried = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.groupBy(*keys, SLICE)
         .agg(*(F.sum(name).alias(name) for name in columns))
         .withColumns({name: F.sum(name).over(_earlier_slices(keys)) for name in columns})
         .dropna(how="all", subset=list(columns))
@@ -43,11 +44,11 @@ def rank_values(counts: DataFrame, keys: Sequence[str], value: str, weight: str)
 
     ``counts`` has one row per group and value. A null value is the smallest.
     """
-    sliced = _with_slices(counts, value)
+    sliced = with_slices(counts, value)
     earlier = _earlier_slices(keys)
     whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.groupBy(*keys, SLICE)
         .agg(F.sum(weight).alias(weight))
         .withColumns({"n_total": F.sum(weight).over(whole), weight: F.sum(weight).over(earlier)})
     )
@@ -56,23 +57,24 @@ def rank_values(counts: DataFrame, keys: Sequence[str], value: str, weight: str)
         "n_below": F.sum(weight).over(so_far) - F.col(weight),
         "n_total": F.max("n_total").over(so_far),
     }
-    return _continue(sliced, carried, ranks)
+    return _continue(sliced, carried, ranks).select(*counts.columns, *ranks)
 
 
 def last_before(
     rows: DataFrame, keys: Sequence[str], order: str, **values: Column
 ) -> DataFrame:
     """Add each named value as it last was non-null in the group, at a smaller integer order."""
-    sliced = _with_slices(rows.withColumns(values), order)
+    sliced = with_slices(rows.withColumns(values), order)
     latest = {name: F.last(name, ignorenulls=True) for name in values}
     known_at = {name: F.when(F.col(name).isNotNull(), F.col(order)) for name in values}
     carried = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.groupBy(*keys, SLICE)
         .agg(*(F.max_by(name, known_at[name]).alias(name) for name in values))
         .withColumns({name: latest[name].over(_earlier_slices(keys)) for name in values})
         .dropna(how="all", subset=list(values))
     )
-    before = _in_slice(keys, order, -1)
+    # One less than the smallest bigint would overflow.
+    before = _in_slice(keys, F.col(order).cast("decimal(22,0)"), -1)
     return _continue(sliced, carried, {name: latest[name].over(before) for name in values})
 
 
@@ -84,8 +86,9 @@ def first_after(
     return last_before(backwards, keys, "_backwards", **values).drop("_backwards")
 
 
-def _with_slices(rows: DataFrame, order: str) -> DataFrame:
-    count = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SLICES)
+def with_slices(rows: DataFrame, order: str) -> DataFrame:
+    """Add a slice number that never falls as the order rises; slices hold equally many rows."""
+    count = min(2 * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
     position = F.coalesce(F.col(order).cast("double"), F.lit(-(2.0**64)))
     placed = rows.withColumn("_position", position)
     cuts = placed.approxQuantile("_position", [at / count for at in range(1, count)], 0.25 / count)
@@ -93,18 +96,18 @@ def _with_slices(rows: DataFrame, order: str) -> DataFrame:
     slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
     return (
         slicer.transform(placed)
-        .withColumn(_SLICE, F.col("_bucket").cast("int"))
+        .withColumn(SLICE, F.col("_bucket").cast("int"))
         .drop("_position", "_bucket")
     )
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _in_slice(keys: Sequence[str], order: str, end: int) -> WindowSpec:
+def _in_slice(keys: Sequence[str], order: Column | str, end: int) -> WindowSpec:
     """A carried row has no order, so it sorts first and lies in every frame."""
-    in_order = Window.partitionBy(*keys, _SLICE).orderBy(order)
+    in_order = Window.partitionBy(*keys, SLICE).orderBy(order)
     return in_order.rangeBetween(Window.unboundedPreceding, end)
 
 
@@ -113,5 +116,5 @@ def _continue(sliced: DataFrame, carried: DataFrame, results: dict[str, Column])
         stack([sliced, carried.withColumn(_CARRY, F.lit(True))])
         .withColumns(results)
         .where(F.col(_CARRY).isNull())
-        .drop(_SLICE, _CARRY)
+        .drop(SLICE, _CARRY)
     )

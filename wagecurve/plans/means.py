@@ -1,5 +1,6 @@
 """Building the stored means and keeping them equal to a rebuild while their inputs change."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,26 @@ from wagecurve.operators.change_impact import named_groups
 from wagecurve.operators.changes import apply_events, committed_before, level_events, salary_events
 from wagecurve.operators.history import mean_changes_per_delivery
 from wagecurve.operators.joins import keep_by_key, stack
-from wagecurve.operators.maintenance import group_deltas, refreshed_groups, unapplied_events
+from wagecurve.operators.maintenance import (
+    events_for,
+    group_deltas,
+    pending_events,
+    refreshed_groups,
+)
 from wagecurve.operators.means import group_totals, mean_salaries, weighted_salaries
 from wagecurve.plans.loading import load_new_files
-from wagecurve.schema import GROUP_KEY, LEVELS_TABLE, MEANS_TABLE, SALARIES_TABLE
+from wagecurve.schema import (
+    APPLIED_CHANGES,
+    GROUP_KEY,
+    LEVELS_TABLE,
+    MEANS_TABLE,
+    SALARIES,
+    SALARIES_TABLE,
+)
 from wagecurve.sources.scratch import materialize
 from wagecurve.sources.warehouse import Transaction, Warehouse
 
+APPLIED_CHANGES_TABLE = "applied_changes"
 MEAN_HISTORY_TABLE = "mean_history"
 
 
@@ -32,6 +46,7 @@ def rebuild_means(
 
 def ensure_means(tables: Transaction) -> None:
     """Build the means if they are absent, or if an input was written without updating them."""
+    tables.create_if_absent(SALARIES_TABLE, SALARIES)
     if not tables.is_current(MEANS_TABLE, SALARIES_TABLE, LEVELS_TABLE):
         inputs = tables.table(SALARIES_TABLE), tables.table(LEVELS_TABLE)
         tables.replace(MEANS_TABLE, mean_salaries(*inputs))
@@ -56,27 +71,31 @@ def apply_changes(
     """
     ensure_means(tables)
     salaries, levels = tables.table(SALARIES_TABLE), tables.table(LEVELS_TABLE)
-    new_salaries = _no_events(salaries)
+    events = {}
     if salary_changes is not None:
-        new_salaries = merge_events(tables, SALARIES_TABLE, salary_events(salary_changes))
-    new_levels = _no_events(levels)
+        events[SALARIES_TABLE] = salary_events(salary_changes)
     if level_changes is not None:
-        new_levels = merge_events(tables, LEVELS_TABLE, level_events(level_changes))
-    return _add_to_means(tables, group_deltas(salaries, levels, new_salaries, new_levels))
+        events[LEVELS_TABLE] = level_events(level_changes)
+    return _add_to_means(tables, group_deltas(salaries, levels, merge_events(tables, events)))
 
 
-def merge_events(tables: Transaction, table: str, events: DataFrame) -> DataFrame:
-    """Merge events into a stored table and return the ones that took effect.
+def merge_events(tables: Transaction, events: Mapping[str, DataFrame]) -> DataFrame:
+    """Merge events into the stored tables that they are given for; return those that took effect.
 
-    ``<table>_applied`` remembers each changed id's newest ``seq``, so a change that arrives in a
-    later run than a newer one neither overrides it nor revives a deleted row.
+    Each changed id's newest ``seq`` is remembered, so a change that arrives in a later run than a
+    newer one neither overrides it nor revives a deleted row.
     """
-    log = f"{table}_applied"
-    tables.create_if_absent(log, events.select("id", "seq").schema)
-    effective = materialize(unapplied_events(events, tables.table(log)))
-    tables.upsert(table, effective.drop("seq"), ["id"], removal_flag="deleted")
-    tables.append(log, effective.select("id", "seq"))
-    return effective
+    if not events:
+        raise ValueError("Give at least one change feed")
+    tables.create_if_absent(APPLIED_CHANGES_TABLE, APPLIED_CHANGES)
+    pending = materialize(pending_events(events, tables.table(APPLIED_CHANGES_TABLE)))
+    applied = []
+    for table in events:
+        effective = events_for(pending, table)
+        tables.upsert(table, effective.drop("seq"), ["id"], removal_flag="deleted")
+        applied.append(effective.select(F.lit(table).alias("table_name"), "id", "seq"))
+    tables.append(APPLIED_CHANGES_TABLE, stack(applied))
+    return pending
 
 
 def count_new_salaries(tables: Transaction, rows: DataFrame) -> DataFrame:
@@ -148,7 +167,3 @@ def _add_to_means(tables: Transaction, deltas: DataFrame) -> DataFrame:
     refreshed = refreshed_groups(tables.table(MEANS_TABLE), deltas)
     tables.upsert(MEANS_TABLE, refreshed, GROUP_KEY, removal_flag="emptied")
     return deltas
-
-
-def _no_events(table: DataFrame) -> DataFrame:
-    return table.where("false").withColumn("deleted", F.lit(False))

@@ -1,24 +1,29 @@
 """Fitting, refreshing and charting the stored trend models."""
 
 import logging
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagecurve.models.charts import LABELS, chart_layers, observed_points, with_labels
+from wagecurve.models.drawing import draw_charts
 from wagecurve.models.trend import BASE_YEAR, fit_requested, fit_trends
 from wagecurve.models.trend_analysis import moved_forecasts
-from wagecurve.operators.joins import keep_by_key
+from wagecurve.operators.joins import keep_by_key, stack
 from wagecurve.plans.means import apply_changes, ensure_means
 from wagecurve.schema import MEANS_TABLE, MODELS_TABLE, SERIES_KEY
 from wagecurve.sources.csv_writer import export_csv
+from wagecurve.sources.folders import Folder
 from wagecurve.sources.scratch import materialize
 from wagecurve.sources.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
 _BASE_YEAR_MARK = "base_year"
+# File systems limit the length of a name, and job titles have no limit.
+_LONGEST_STEM = 200
 
 NO_FIT_REASONS = {
     "no_data": "there is no data",
@@ -30,7 +35,8 @@ NO_FIT_REASONS = {
 class Chart(NamedTuple):
     status: str
     rows: DataFrame
-    path: str
+    data_path: str
+    image_path: str | None
 
 
 def fit_models(warehouse: Warehouse, base_year: int = BASE_YEAR) -> None:
@@ -60,12 +66,10 @@ def apply_changes_to_models(
     old_models = tables.table(MODELS_TABLE)
     deltas = apply_changes(tables, salary_changes, level_changes)
     means = keep_by_key(tables.table(MEANS_TABLE), deltas, SERIES_KEY)
-    refitted = materialize(
-        deltas.select(*SERIES_KEY)
-        .distinct()
-        .join(fit_trends(means, tables.mark(_BASE_YEAR_MARK)), list(SERIES_KEY), "left")
-        .withColumn("vanished", F.col("status").isNull())
-    )
+    # A row without a year keeps a series whose last group is gone in the result.
+    affected = stack([means, deltas.select(*SERIES_KEY)])
+    vanished = (F.count("work_year") == 0).alias("vanished")
+    refitted = materialize(fit_trends(affected, tables.mark(_BASE_YEAR_MARK), extra=[vanished]))
     tables.upsert(MODELS_TABLE, refitted, SERIES_KEY, removal_flag="vanished")
     return moved_forecasts(keep_by_key(old_models, refitted, SERIES_KEY), refitted)
 
@@ -88,7 +92,7 @@ def chart_series(
     folder: str,
     base_year: int = BASE_YEAR,
 ) -> Chart:
-    """Export one series' chart data with its labels. Without a fit, the status tells why."""
+    """Export one series' labelled chart data and its picture. Without a fit, the status tells why."""
     series = warehouse.table(MEANS_TABLE).where(
         (F.col("company_location") == location)
         & (F.col("job_title") == job_title)
@@ -97,11 +101,18 @@ def chart_series(
     model = materialize(with_labels(fit_trends(series, base_year, extra=[observed_points()])))
     found = model.select("status").first()
     status = found.status if found else "no_data"
+    rows = chart_layers(model, *LABELS)
+    edition = export_csv(rows, folder)
     if status in NO_FIT_REASONS:
         reason = NO_FIT_REASONS[status]
         logger.warning("No trend for %r (%s) in %s: %s", job_title, level, location, reason)
-    rows = chart_layers(model, *LABELS)
-    return Chart(status, rows, export_csv(rows, folder))
+        return Chart(status, rows, edition, None)
+
+    image = draw_charts(model).first()
+    stem = re.sub(r"[^A-Za-z0-9-]", "_", image.file_name.removesuffix(".svg"))
+    images, name = Folder(warehouse.spark, f"{edition}-image"), f"{stem[:_LONGEST_STEM]}.svg"
+    images.publish_text(name, image.svg)
+    return Chart(status, rows, edition, f"{images.path}/{name}")
 
 
 def chart_requests(means: DataFrame, requests: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagecurve.operators import change_impact, history
 from wagecurve.operators.changes import apply_events, salary_events
+from wagecurve.operators.legacy_triggers import trigger_means
 from wagecurve.operators.lineage import id_lineage
 from wagecurve.plans.means import MEAN_HISTORY_TABLE, means_at, record_mean_history
 from wagecurve.schema import GROUP_KEY, SALARY
@@ -82,3 +83,9 @@ def salary_versions(spark: SparkSession, folder: str) -> DataFrame:
 def renumbered_id_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """The last id of every renumbered salary record, for reattaching levels left behind."""
     return id_lineage(Dataset(spark, folder)["salary_changes"])
+
+
+def legacy_trigger_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The means table that legacy row triggers would leave, with the change that wrote each row."""
+    data = Dataset(spark, folder)
+    return trigger_means(*data.salaries_and_levels(), *data.change_feeds())

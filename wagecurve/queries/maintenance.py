@@ -50,7 +50,7 @@ def merge_salary_changes(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.working_copy("salaries")
     with warehouse.transaction() as tables:
-        means.merge_events(tables, SALARIES_TABLE, salary_events(data["salary_changes"]))
+        means.merge_events(tables, {SALARIES_TABLE: salary_events(data["salary_changes"])})
     return warehouse.table(SALARIES_TABLE)
 
 

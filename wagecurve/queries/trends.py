@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagecurve.models import charts, trend, trend_analysis
+from wagecurve.models.drawing import draw_charts
 from wagecurve.operators.means import mean_salaries
 from wagecurve.plans import trends
 from wagecurve.plans.forecast_run import run_forecast
@@ -44,6 +45,15 @@ def requested_trend_charts(spark: SparkSession, folder: str) -> DataFrame:
     return trends.chart_requests(means, data["trend_requests"], scratch_path(spark, "charts"))
 
 
+def requested_trend_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored SVG picture of every distinct requested series and base year."""
+    data = Dataset(spark, folder)
+    models = trend.fit_requested(
+        _means(spark, folder), data["trend_requests"], extra=[charts.observed_points()]
+    )
+    return data.working_copy().replace("trend_images", draw_charts(models))
+
+
 def csv_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The 2029 forecast per series, computed all the way from the delivered CSV files."""
     data = Dataset(spark, folder)

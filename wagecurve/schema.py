@@ -61,6 +61,7 @@ _CHANGE_HEADER = {
 }
 SALARY_CHANGES = _struct(**_CHANGE_HEADER, old_row=SALARY_VALUES, new_row=SALARY_VALUES)
 LEVEL_CHANGES = _struct(**_CHANGE_HEADER, old_level=StringType(), new_level=StringType())
+APPLIED_CHANGES = _struct(table_name=StringType(), id=LongType(), seq=LongType())
 
 MARKET_RATES = _struct(
     survey_id=LongType(),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagecurve.functions.csv_text import RECORD_END
+from wagecurve.session import shuffle_partitions
 
 RECORDS_PER_PART = 500_000
 
@@ -29,7 +30,7 @@ def unpack_archive(archive: DataFrame, folder: str, records_per_part: int = RECO
     (
         headers.unionByName(parted.where("record_no != 0"))
         .withColumn("file", F.format_string("%d.part%09d", "file_id", "part"))
-        .repartition("file")
+        .repartition(shuffle_partitions(archive.sparkSession), "file")
         .sortWithinPartitions("file", F.col("record_no") != 0, "record_no")
         .select("file", "csv_text")
         .write.mode("append")

@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wagecurve.functions.text import named_column
 from wagecurve.operators.joins import spread_join, stack
+from wagecurve.session import empty_table
 from wagecurve.sources.folders import Folder
 
 # Edits are folded into one folder beyond this number, which keeps read plans small.
@@ -84,7 +85,8 @@ class Snapshot:
         rows = self._read(entry.folders, self.schema(name))
         if not entry.edits:
             return rows
-        current = self._after_edits(name, [rows.withColumn(_ACTION, F.lit(_ADD))])
+        older = [rows.withColumn(_ACTION, F.lit(_ADD))] if entry.folders else []
+        current = self._after_edits(name, older)
         return current.where(F.col(_ACTION) != _REMOVE).select(*map(named_column, rows.columns))
 
     def sql(self, text: str) -> DataFrame:
@@ -98,6 +100,8 @@ class Snapshot:
         entry = self._entry(name)
         schema = StructType([*self.schema(name), StructField(_ACTION, StringType())])
         frames = older + [self._read([path], schema) for path in entry.edits]
+        if len(frames) == 1:
+            return frames[0]
         layers = [frame.withColumn("_layer", F.lit(at)) for at, frame in enumerate(frames)]
         newest = (
             stack(layers[len(older) :])
@@ -114,8 +118,7 @@ class Snapshot:
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+        return empty_table(self.spark, schema)
 
     def _entry(self, name: str) -> _Table:
         if name not in self._tables:

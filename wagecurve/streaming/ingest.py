@@ -8,6 +8,7 @@ from wagecurve.models.trend import answer_requests
 from wagecurve.plans.loading import check, store_checked
 from wagecurve.plans.means import count_new_salaries, ensure_means
 from wagecurve.schema import MEANS_TABLE, SALARIES, SALARIES_TABLE, TREND_REQUESTS
+from wagecurve.session import empty_table
 from wagecurve.sources.csv_reader import assemble_records, scan_lines
 from wagecurve.sources.warehouse import Transaction, Warehouse
 from wagecurve.streaming.runner import CATCH_UP, Pace, start_stream
@@ -44,7 +45,6 @@ def stream_salary_rows(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP)
         count_new_salaries(tables, rows)
 
     with warehouse.transaction() as tables:
-        tables.create_if_absent(SALARIES_TABLE, SALARIES)
         ensure_means(tables)
     rows = pace.reader(warehouse.spark).schema(SALARIES).parquet(folder)
     return start_stream(rows, warehouse, "salary_rows", add, pace)
@@ -58,7 +58,7 @@ def stream_requests(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) ->
 
     with warehouse.transaction() as tables:
         if ANSWERS_TABLE not in tables:
-            none = warehouse.spark.createDataFrame([], TREND_REQUESTS)
+            none = empty_table(warehouse.spark, TREND_REQUESTS)
             schema = answer_requests(tables.table(MEANS_TABLE), none).schema
             tables.create_if_absent(ANSWERS_TABLE, schema)
     requests = pace.reader(warehouse.spark).schema(TREND_REQUESTS).parquet(folder)
