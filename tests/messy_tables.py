@@ -25,7 +25,7 @@ ODD_TITLES = [
     "Data_Analyst",
     "Ｄata Analyst",
     "Café Lead",
-    "Café Lead",
+    "Cafe\N{COMBINING ACUTE ACCENT} Lead",
     'Analyst, "BI"',
     "Two\nLines",
     "CR\rand\r\n\r\nCRLF",

@@ -13,7 +13,8 @@ from tests.messy_tables import ODD_TITLES
 from wagecurve import Dataset
 from wagecurve.functions.csv_text import split_fields
 from wagecurve.operators.numbering import sort_and_number
-from wagecurve.sources.csv_reader import list_files, read_records
+from wagecurve.sources import csv_reader
+from wagecurve.sources.csv_reader import read_records
 from wagecurve.sources.csv_writer import current_export, export_csv
 
 
@@ -26,8 +27,15 @@ def exported_texts(edition: str) -> list[str]:
     return [file.read_bytes().decode() for file in files]
 
 
-@pytest.mark.parametrize("split_bytes", [97, 2**20])
-def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, configure, split_bytes):
+@pytest.fixture(params=[0, 1000, 2**20])
+def any_file_size(request, configure, monkeypatch):
+    """Makes all, some or none of a test's files count as large, and splits those finely."""
+    configure({"spark.sql.files.maxPartitionBytes": 97})
+    monkeypatch.setattr(csv_reader, "SMALL_FILE_BYTES", request.param)
+
+
+@pytest.mark.usefixtures("any_file_size")
+def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path):
     # Made-up noise: stray and unclosed quotes, blank lines, and a field longer than a split.
     noise = random.Random(5)
     texts = {
@@ -37,7 +45,6 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, configu
     texts["long.csv"] = 'a,b\n1,"' + "no quotes here\n" * 30 + "x" * 400 + '"\n2,5" disk\n'
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
 
     found = read_records(spark, str(tmp_path))
     assert_same_rows(
@@ -46,15 +53,16 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, configu
     )
 
 
+@pytest.mark.usefixtures("any_file_size")
 def test_odd_file_names_byte_order_marks_and_compression(spark, tmp_path):
     folder = tmp_path / "in box"
     (folder / "sub").mkdir(parents=True)
-    (folder / "a+b 50% [x]{y}.csv").write_text("﻿id\n1\n")
+    (folder / "a+b 50% [x]{y}.csv").write_text("\N{BYTE ORDER MARK}id\n1\n")
     (folder / "sub" / "delivery-0042.csv.gz").write_bytes(gzip.compress(b"id\n2"))
     (folder / "plain.csv").write_text("id\n")
     names = ["a+b 50% [x]{y}.csv", "plain.csv", "sub/delivery-0042.csv.gz"]
 
-    assert list_files(spark, str(folder)) == names
+    assert {row.file_name for row in read_records(spark, str(folder)).collect()} == set(names)
     assert_same_rows(
         read_records(spark, str(folder), only=[names[0], names[2]]),
         [(names[0], 50, 0, "id"), (names[0], 50, 1, "1"), (names[2], 42, 0, "id"), (names[2], 42, 1, "2")],

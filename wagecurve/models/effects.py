@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagecurve.models import kernels
-from wagecurve.operators.joins import spread_join, stack
+from wagecurve.operators.joins import stack
 from wagecurve.sources.scratch import materialize
 
 # The largest linear system that is solved in one piece; its matrix takes 8 MB.
@@ -56,17 +56,21 @@ def fit_effects(
 
 
 def with_effect_sum(rows: DataFrame, effects: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Add ``effect_sum``, the sum of the effects of each row's values of the factors."""
+    """Add ``effect_sum``, the sum of the effects of each row's values of the factors.
+
+    All factors but the first share one lookup, so Spark builds it once and reuses it.
+    """
+    lookups = [
+        effects.where(F.col("factor").isin(list(part))).select(_term().alias("_term"), "effect")
+        for part in (factors[:1], factors[1:])
+    ]
     rows = rows.withColumn("effect_sum", F.lit(0.0))
-    for name in factors:
-        lookup = effects.where(F.col("factor") == name).select(
-            _value_key(F.col("factor_value")).alias("_value"), F.col("effect").alias("_effect")
-        )
-        keyed = rows.withColumn("_value", _value_key(F.col(name).cast("string")))
+    for at, name in enumerate(factors):
         rows = (
-            keyed.join(lookup, "_value", "left")
-            .withColumn("effect_sum", F.expr("effect_sum + nvl(_effect, 0)"))
-            .drop("_value", "_effect")
+            rows.withColumn("_term", _term(F.lit(name), F.col(name).cast("string")))
+            .join(lookups[min(at, 1)], "_term", "left")
+            .withColumn("effect_sum", F.expr("effect_sum + nvl(effect, 0)"))
+            .drop("_term", "effect")
         )
     return rows
 
@@ -159,9 +163,5 @@ def _by_value(cells: DataFrame, factors: Sequence[str], *also_by: str):
 
 
 def _term(factor: Column | str = "factor", value: Column | str = "factor_value") -> Column:
-    return F.concat(factor, _value_key(value))
-
-
-def _value_key(value: Column | str) -> Column:
-    """A non-null stand-in for a value, so that missing values match each other."""
-    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+    """One non-null text per factor and value, so that missing values match each other."""
+    return F.concat_ws("=", factor, value)

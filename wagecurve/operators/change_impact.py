@@ -23,7 +23,7 @@ def effective_changes(level_changes: DataFrame, salaries: DataFrame) -> DataFram
     change = ["seq", "op", "old_id", "new_id", "old_level", "new_level"]
     altering = level_changes.where("NOT (old_id <=> new_id AND old_level <=> new_level)")
     sides = named_ids(altering.select(*change).distinct())
-    counts = keep_by_key(salaries, named_ids(altering), ["id"]).groupBy("id").count()
+    counts = keep_by_key(salaries.groupBy("id").count(), named_ids(altering), ["id"])
     matched = spread_join(sides, counts, ["id"])
     return matched.groupBy(*change).agg(F.sum("count").alias("n_salary_rows"))
 

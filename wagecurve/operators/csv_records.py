@@ -141,9 +141,9 @@ def reject_id_conflicts(checked: DataFrame, stored: DataFrame) -> DataFrame:
     claims = checked.withColumns(
         {"id": F.expr("if(reason IS NULL, row.id, NULL)"), "arrival": arrival_order()}
     )
-    taken = keep_by_key(stored.select("id"), claims, ["id"]).withColumn("is_stored", F.lit(True))
+    taken = keep_by_key(stored.select("id").distinct(), claims, ["id"])
     holders = (
-        stack([claims.select("id", "arrival"), taken])
+        stack([claims.select("id", "arrival"), taken.withColumn("is_stored", F.lit(True))])
         .groupBy("id")
         .agg(F.min("arrival").alias("first_arrival"), F.max("is_stored").alias("is_stored"))
     )

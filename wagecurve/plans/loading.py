@@ -12,7 +12,8 @@ from wagecurve.operators import csv_records
 from wagecurve.operators.audits import separate_copies
 from wagecurve.operators.joins import last_by_key
 from wagecurve.schema import CORRECTED_SALARIES_TABLE, SALARIES, SALARIES_TABLE
-from wagecurve.sources.csv_reader import list_files, read_records
+from wagecurve.sources.csv_reader import file_names, read_records, scan_files
+from wagecurve.sources.folders import Folder
 from wagecurve.sources.scratch import materialize
 from wagecurve.sources.warehouse import Transaction, Warehouse
 
@@ -50,17 +51,15 @@ def load_new_files(tables: Transaction, folder: str, table: str = SALARIES_TABLE
     run again at any point.
     """
     ledger = f"{table}_files"
-    names = list_files(tables.spark, folder)
-    only = None
-    if names and ledger in tables:
-        listed = tables.spark.createDataFrame([(name,) for name in names], "file_name string")
-        unseen = listed.join(tables.table(ledger), "file_name", "anti")
-        names = only = [row.file_name for row in unseen.collect()]
+    files = scan_files(tables.spark.read, Folder(tables.spark, folder)).select("file_name")
     tables.create_if_absent(table, SALARIES)
+    tables.create_if_absent(ledger, files.schema)
+    unseen = files.join(tables.table(ledger), "file_name", "anti")
+    names = file_names(unseen)
     if not names:
         return None
-    records = read_records(tables.spark, folder, only)
-    tables.append(ledger, records.where("record_no = 0").select("file_name"))
+    tables.append(ledger, unseen)
+    records = read_records(tables.spark, folder, only=names)
     return store_checked(tables, table, _refuse_files(check(records, tables.schema(table))))
 
 

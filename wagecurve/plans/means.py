@@ -157,9 +157,10 @@ def record_mean_history(
     """
     history = mean_changes_per_delivery(salaries, levels, salary_changes, level_changes)
     deliveries = stack(feed.select("batch_no") for feed in (salary_changes, level_changes))
-    cleared = deliveries.distinct().withColumn("cleared", F.lit(True))
     with warehouse.transaction() as tables:
-        tables.upsert(MEAN_HISTORY_TABLE, stack([history, cleared]), ["batch_no"], "cleared")
+        if MEAN_HISTORY_TABLE in tables:
+            tables.delete(MEAN_HISTORY_TABLE, deliveries)
+        tables.append(MEAN_HISTORY_TABLE, history)
 
 
 def _add_to_means(tables: Transaction, deltas: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from wagecurve.operators import csv_records
 from wagecurve.operators.joins import stack
 from wagecurve.plans import loading, market_rates
 from wagecurve.schema import MARKET_RATE_EDITION, MARKET_RATES_TABLE, SALARIES, SALARIES_TABLE
-from wagecurve.sources.csv_reader import read_records
-from wagecurve.sources.csv_writer import export_csv
+from wagecurve.sources.csv_writer import as_records, export_csv
 from wagecurve.sources.dataset import Dataset
 from wagecurve.sources.scratch import scratch_path
 
@@ -80,6 +79,7 @@ def upsert_market_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_salaries_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of every data record in a CSV export of the salaries, read back from the files."""
-    edition = export_csv(Dataset(spark, folder)["salaries"], scratch_path(spark, "export"))
-    return read_records(spark, edition).where("record_no > 0").select("csv_text")
+    """Export the salaries as CSV files and return the text of every data record in them."""
+    salaries = Dataset(spark, folder)["salaries"]
+    export_csv(salaries, scratch_path(spark, "export"))
+    return as_records(salaries)

@@ -1,145 +1,71 @@
-"""Reading folders of CSV files as numbered records, however large one file is.
+"""Reading folders of CSV files as numbered records, however many or large the files are.
 
 A *record table* has ``file_name``, ``file_id``, ``record_no`` and ``csv_text``; record 0 is a
 file's header. ``file_name`` is the path below the folder and ``file_id`` the first number in it.
-
-Spark's own reader gives a whole file to one task as soon as fields may hold line breaks. Here
-files are read as lines in ordinary splits. Whether a split starts inside a quoted field follows
-from a short summary of the splits before it, so no task ever needs more than one split.
 """
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wagecurve.functions.csv_text import ends_inside_quotes
+from wagecurve.functions.csv_text import split_file
 from wagecurve.sources.folders import Folder
-from wagecurve.sources.scratch import materialize
-
-_SPLIT = ["path", "split_start"]
+from wagecurve.sources.large_csv import records_by_split
 
+# A file up to this size is cut into records by one task, which needs no shuffle at all.
+SMALL_FILE_BYTES = 8 * 2**20
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The ``file_name`` of every visible, non-empty file in the folder."""
-    depth = Folder(spark, folder).depth()
-    paths = (urlsplit(uri).path.split("/")[1:] for uri in scan_lines(spark.read, folder).inputFiles())
-    return sorted(unquote("/".join(steps[depth:] or steps[-1:])) for steps in paths)
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_records(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The record table of a folder or single file, or of ``only`` the named files in a folder."""
-    paths = folder
-    if only is not None:
-        paths = [folder + "/" + re.sub(r"([*?\[\]{}\\])", r"\\\1", name) for name in only]
-    return assemble_records(scan_lines(spark.read, paths), folder)
-
-
-def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """Every line with the file and split it came from. A carriage return stays in the line."""
-    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line"
-    )
-
-
-def assemble_records(lines: DataFrame, folder: str) -> DataFrame:
-    """Turn lines, still in the order ``scan_lines`` read them, into a record table."""
-    numbered = materialize(_number_lines(lines, Folder(lines.sparkSession, folder).depth()))
-    record = ["file_name", "file_id", "record_no"]
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "position", "line")))
-    rejoined = (
-        numbered.where("NOT is_whole")
-        .groupBy(*record)
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    return (
-        numbered.where("is_whole")
-        .select(*record, "line")
-        .unionByName(rejoined)
-        .selectExpr(
-            *record, r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS csv_text"
-        )
+    """The record table of a folder or single file, or of ``only`` the named files in it."""
+    location = Folder(spark, folder)
+    files = scan_files(spark.read, location, only)
+    is_small = (F.col("length") <= SMALL_FILE_BYTES) & ~F.col("uri").rlike(_COMPRESSED)
+    texts = split_file(F.col("content").cast("string"))
+    records = files.where(is_small).select(
+        "file_name", "file_id", F.posexplode(texts).alias("record_no", "text")
     )
-
-
-def _number_lines(lines: DataFrame, folder_depth: int) -> DataFrame:
-    """Give each line the number of its record, and tell whether it is that whole record."""
-    line = F.col("line")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    stays_open = ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))
-    steps = lines.withColumns(
-        {
-            "position": F.monotonically_increasing_id(),
-            "from_closed": ends_inside_quotes(line).cast("int"),
-            "from_open": stays_open.cast("int"),
-        }
-    )
-    chained = _chain(steps, in_split)
-
-    ends_open = F.expr("if(starts_open = 1, from_open, from_closed)")
-    follows_open = F.coalesce(F.lag(ends_open).over(in_split), "starts_open")
-    return chained.join(_split_starts(chained, folder_depth), _SPLIT).select(
+    if large := file_names(files.where(~is_small)):
+        by_split = records_by_split(spark, _paths(location, large), _file_identity(location))
+        records = records.unionByName(by_split)
+    return records.selectExpr(
         "file_name",
         "file_id",
-        (F.col("first_record") + _sum_before(1 - ends_open, in_split)).alias("record_no"),
-        (ends_open + follows_open == 0).alias("is_whole"),
-        "split_start",
-        "position",
-        "line",
+        "bigint(record_no) AS record_no",
+        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS csv_text",
     )
 
 
-def _split_starts(chained: DataFrame, folder_depth: int) -> DataFrame:
-    """One row per split: whether it starts inside quotes, and the number of its first record."""
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    splits = chained.groupBy(*_SPLIT).agg(
-        F.max_by("from_closed", "position").alias("from_closed"),
-        F.max_by("from_open", "position").alias("from_open"),
-        F.expr("array(count_if(from_closed = 0), count_if(from_open = 0)) AS record_ends"),
-    )
-    file_name = _relative_name(F.col("path"), folder_depth)
-    return (
-        _chain(splits, in_file)
-        .withColumn("starts_open", F.lag("from_closed", 1, 0).over(in_file))
-        .select(
-            *_SPLIT,
-            "starts_open",
-            _sum_before(F.get("record_ends", "starts_open"), in_file).alias("first_record"),
-            file_name.alias("file_name"),
-            F.regexp_extract(file_name, r"((?<==)-)?[0-9]+", 0).try_cast("long").alias("file_id"),
-        )
-    )
+def scan_files(
+    reader: DataFrameReader | DataStreamReader, folder: Folder, only: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per visible, non-empty file. Its ``content`` is read only if it is asked for."""
+    paths = folder.path if only is None else _paths(folder, only)
+    files = reader.load(paths, "binaryFile", _FILE_COLUMNS, recursiveFileLookup=True)
+    located = files.selectExpr("_metadata.file_path AS uri", "length", "content")
+    return located.select("*", *_file_identity(folder))
 
 
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Follow the quoting state from the start of the window through each step.
-
-    ``from_closed`` and ``from_open`` say whether a step ends inside quotes (1) or not (0), given
-    how it starts. A step keeps the state, flips it or settles it, so the state after many steps
-    is the last settled one, flipped once for each flip since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    settling = F.expr("if(from_closed = from_open, from_closed + flips, NULL)")
-    return (
-        steps.withColumn("flips", F.expr("count_if(from_closed > from_open)").over(so_far))
-        .withColumn("settled", F.last(settling, ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "from_closed": F.expr("int((coalesce(settled, 0) + flips) % 2)"),
-                "from_open": F.expr("int((coalesce(settled, 1) + flips) % 2)"),
-            }
-        )
-        .drop("flips", "settled")
-    )
+def file_names(files: DataFrame) -> list[str]:
+    """The names of scanned files; never more than Spark has already listed to plan the scan."""
+    return sorted(row.file_name for row in files.select("file_name").collect())
 
 
-def _sum_before(value: Column, order: WindowSpec) -> Column:
-    return F.zeroifnull(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+def _file_identity(folder: Folder) -> list[Column]:
+    """``file_name`` and ``file_id``, from a file's ``uri``."""
+    above = rf"\A[^/]*+(?://[^/]*+)?/(?:[^/]++/){{0,{folder.depth()}}}"
+    name = F.url_decode(F.replace(F.regexp_replace("uri", above, ""), F.lit("+"), F.lit("%2B")))
+    number = F.regexp_extract(name, r"((?<==)-)?[0-9]+", 0).try_cast("long")
+    return [name.alias("file_name"), number.alias("file_id")]
 
 
-def _relative_name(uri: Column, folder_depth: int) -> Column:
-    below = F.regexp_replace(uri, rf"\A[^/]*+(?://[^/]*+)?/(?:[^/]++/){{0,{folder_depth}}}", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+def _paths(folder: Folder, names: Sequence[str]) -> list[str]:
+    if folder.is_file():
+        return [folder.path]
+    return [folder.path + "/" + re.sub(r"([*?\[\]{}\\])", r"\\\1", name) for name in names]

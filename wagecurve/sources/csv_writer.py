@@ -29,19 +29,24 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     edition = f"{target.path}/{_edition_name(max(_edition_numbers(target), default=0) + 1)}"
 
     header = join_fields(*map(F.lit, rows.columns))
-    record = join_fields(*map(named_column, rows.columns))
-    if len(rows.columns) == 1:
-        # A lone empty field is quoted, or readers would skip it as a blank line.
-        record = F.when(record == "", '""').otherwise(record)
     starts_file = position_in_partition() == 0
-    lines = rows.select(record.alias("record")).select(
-        F.explode(F.when(starts_file, F.array(header, "record")).otherwise(F.array("record")))
+    lines = as_records(rows).select(
+        F.explode(F.when(starts_file, F.array(header, "csv_text")).otherwise(F.array("csv_text")))
     )
     header_file = spark.sql("VALUES (0)").select(header)
     header_file.union(lines).write.option("maxRecordsPerFile", 0).text(edition, lineSep=RECORD_END)
     return edition
 
 
+def as_records(rows: DataFrame) -> DataFrame:
+    """Each row's ``csv_text``, exactly as an export writes it."""
+    record = join_fields(*map(named_column, rows.columns))
+    if len(rows.columns) == 1:
+        # A lone empty field is quoted, or readers would skip it as a blank line.
+        record = F.when(record == "", '""').otherwise(record)
+    return rows.select(record.alias("csv_text"))
+
+
 def current_export(spark: SparkSession, folder: str) -> str:
     """The path of the newest complete edition in an export folder."""
     target = Folder(spark, folder)

@@ -19,6 +19,9 @@ class Folder:
         """The number of path segments from the file system's root."""
         return self._location.depth()
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._location).isFile()
+
     def create(self) -> None:
         self._fs.mkdirs(self._location)
 

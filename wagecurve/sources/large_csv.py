@@ -1,0 +1,103 @@
+"""Reading large CSV files with many tasks each, even if their fields hold line breaks.
+
+Spark's own reader gives such a file to a single task. Here it is read as lines in ordinary splits.
+Whether a split starts inside a quoted field, and with which record number, follows from a short
+summary of the splits before it, so no task ever needs more than one split.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from wagecurve.functions.csv_text import ends_inside_quotes
+from wagecurve.sources.scratch import materialize
+
+_SPLIT = ["uri", "split_start"]
+
+
+def records_by_split(spark: SparkSession, paths: list[str], identity: Sequence[Column]) -> DataFrame:
+    """Each record's ``record_no`` and ``text``, which keeps a closing carriage return.
+
+    ``identity`` derives the ``file_name`` and ``file_id`` columns from a file's ``uri``.
+    """
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
+        "value AS text",
+    )
+    numbered = materialize(_number_lines(lines, identity))
+    record = ["file_name", "file_id", "record_no"]
+    pieces = F.sort_array(F.collect_list(F.struct("split_start", "position", "text")))
+    rejoined = (
+        numbered.where("NOT is_whole")
+        .groupBy(*record)
+        .agg(F.array_join(pieces["text"], "\n").alias("text"))
+    )
+    return numbered.where("is_whole").select(*record, "text").unionByName(rejoined)
+
+
+def _number_lines(lines: DataFrame, identity: Sequence[Column]) -> DataFrame:
+    """Give each line the number of its record, and tell whether it is that whole record."""
+    text = F.col("text")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    stays_open = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
+    steps = lines.withColumns(
+        {"from_closed": ends_inside_quotes(text).cast("int"), "from_open": stays_open.cast("int")}
+    )
+    chained = _chain(steps, in_split)
+
+    ends_open = F.expr("if(starts_open = 1, from_open, from_closed)")
+    follows_open = F.coalesce(F.lag(ends_open).over(in_split), "starts_open")
+    return chained.join(_split_starts(chained).select("*", *identity), _SPLIT).select(
+        "file_name",
+        "file_id",
+        (F.col("first_record") + _sum_before(1 - ends_open, in_split)).alias("record_no"),
+        (ends_open + follows_open == 0).alias("is_whole"),
+        "split_start",
+        "position",
+        "text",
+    )
+
+
+def _split_starts(chained: DataFrame) -> DataFrame:
+    """One row per split: whether it starts inside quotes, and the number of its first record."""
+    in_file = Window.partitionBy("uri").orderBy("split_start")
+    splits = chained.groupBy(*_SPLIT).agg(
+        F.max_by("from_closed", "position").alias("from_closed"),
+        F.max_by("from_open", "position").alias("from_open"),
+        F.expr("array(count_if(from_closed = 0), count_if(from_open = 0)) AS record_ends"),
+    )
+    first_record = _sum_before(F.get("record_ends", "starts_open"), in_file)
+    return (
+        _chain(splits, in_file)
+        .withColumn("starts_open", F.lag("from_closed", 1, 0).over(in_file))
+        .select(*_SPLIT, "starts_open", first_record.alias("first_record"))
+    )
+
+
+def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Follow the quoting state from the start of the window through each step.
+
+    ``from_closed`` and ``from_open`` say whether a step ends inside quotes (1) or not (0), given
+    how it starts. A step keeps the state, flips it or settles it, so the state after many steps
+    is the last settled one, flipped once for each flip since.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    settling = F.expr("if(from_closed = from_open, from_closed + flips, NULL)")
+    return (
+        steps.withColumn("flips", F.expr("count_if(from_closed > from_open)").over(so_far))
+        .withColumn("settled", F.last(settling, ignorenulls=True).over(so_far))
+        .withColumns(
+            {
+                "from_closed": F.expr("int((coalesce(settled, 0) + flips) % 2)"),
+                "from_open": F.expr("int((coalesce(settled, 1) + flips) % 2)"),
+            }
+        )
+        .drop("flips", "settled")
+    )
+
+
+def _sum_before(value: Column, order: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)))

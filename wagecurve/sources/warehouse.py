@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wagecurve.functions.text import named_column
-from wagecurve.operators.joins import spread_join, stack
+from wagecurve.operators.joins import stack
 from wagecurve.session import empty_table
 from wagecurve.sources.folders import Folder
 
@@ -103,17 +103,10 @@ class Snapshot:
         if len(frames) == 1:
             return frames[0]
         layers = [frame.withColumn("_layer", F.lit(at)) for at, frame in enumerate(frames)]
-        newest = (
-            stack(layers[len(older) :])
-            .where(F.col(_ACTION) != _ADD)
-            .groupBy(*entry.edit_key)
-            .agg(F.max("_layer").alias("_newest"))
-        )
-        return (
-            spread_join(stack(layers), newest, entry.edit_key, "left")
-            .where("_newest IS NULL OR _layer >= _newest")
-            .drop("_layer", "_newest")
-        )
+        superseding = stack(layers[1:]).where(F.col(_ACTION) != _ADD).alias("edit")
+        same_key = [f"held.{column} = edit.{column}" for column in entry.edit_key]
+        superseded = F.expr(" AND ".join([*same_key, "held._layer < edit._layer"]))
+        return stack(layers).alias("held").join(superseding, superseded, "anti").drop("_layer")
 
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
         if paths:
@@ -178,9 +171,10 @@ class Transaction(Snapshot):
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], removal_flag: str | None = None
     ) -> None:
-        """Let ``rows`` replace the stored rows of their keys; a key with a null replaces nothing.
+        """Let rows that are unique by key replace the stored rows of their keys.
 
-        A row whose ``removal_flag`` column is true removes its key and is not stored itself.
+        A key with a null replaces nothing. A row whose ``removal_flag`` column is true removes
+        its key and is not stored itself.
         """
         action = F.lit(_REPLACE)
         if removal_flag:

@@ -9,7 +9,8 @@ from wagecurve.plans.loading import check, store_checked
 from wagecurve.plans.means import count_new_salaries, ensure_means
 from wagecurve.schema import MEANS_TABLE, SALARIES, SALARIES_TABLE, TREND_REQUESTS
 from wagecurve.session import empty_table
-from wagecurve.sources.csv_reader import assemble_records, scan_lines
+from wagecurve.sources.csv_reader import file_names, read_records, scan_files
+from wagecurve.sources.folders import Folder
 from wagecurve.sources.warehouse import Transaction, Warehouse
 from wagecurve.streaming.runner import CATCH_UP, Pace, start_stream
 
@@ -21,15 +22,17 @@ def stream_csv_files(
 ) -> StreamingQuery:
     """Load each CSV file that lands in a folder once, with its ``file_id``; quarantine bad records."""
 
-    def load(tables: Transaction, lines: DataFrame) -> None:
-        checked = check(assemble_records(lines, folder), SALARIES)
+    def load(tables: Transaction, files: DataFrame) -> None:
+        if not (names := file_names(files)):
+            return
+        checked = check(read_records(tables.spark, folder, only=names), SALARIES)
         traced = checked.withColumn("row", F.col("row").withField("file_id", F.col("file_id")))
         store_checked(tables, table, traced)
 
     with warehouse.transaction() as tables:
         tables.create_if_absent(table, SALARIES[:].add("file_id", "long"))
-    lines = scan_lines(pace.reader(warehouse.spark), folder)
-    return start_stream(lines, warehouse, f"csv_into_{table}", load, pace)
+    files = scan_files(pace.reader(warehouse.spark), Folder(warehouse.spark, folder))
+    return start_stream(files.select("file_name"), warehouse, f"csv_into_{table}", load, pace)
 
 
 def stream_salary_rows(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
