@@ -11,10 +11,10 @@ from wagecurve.schema import SALARY_CHANGES
 
 @pytest.fixture(scope="module")
 def rows():
-    """One hot key and several thin ones, with extreme orders and long runs of null values."""
+    """Two hot keys and several thin ones, with extreme orders and long runs of null values."""
     choose = random.Random(4)
     orders = [-(2**63), 2**63 - 1, *choose.sample(range(-1000, 1000), 400)]
-    keys = ["hot"] * 8 + ["a", "b", None]
+    keys = ["hot"] * 20 + [None] * 8 + ["a", "b", "c"]
     return [(choose.choice(keys), at, choose.choice([None] * 20 + [at % 97])) for at in orders]
 
 

@@ -50,10 +50,14 @@ def test_an_id_repeated_in_both_tables_is_never_multiplied_out(spark):
     assert_same_rows(distribution.pay_bands(salaries, levels).select("p10", "p50", "p90"), [(0, 2, 4)])
 
 
-def test_a_hot_group_is_spread_evenly_over_slices_despite_outliers(spark):
-    rows = spark.range(50_000).selectExpr("if(id % 1000 = 0, id * 100000000000, id) AS at")
-    sizes = [row["count"] for row in ordered.with_slices(rows, "at").groupBy(ordered.SLICE).count().collect()]
-    assert max(sizes) < 2 * 50_000 / len(sizes) and len(sizes) >= 8
+def test_only_a_hot_group_is_sliced_and_evenly_despite_outliers(spark):
+    rows = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "if(id % 1000 = 0, id * 100000000000, id) AS at"
+    )
+    sliced = ordered.slice_hot_groups(rows, ["key"], "at")
+    sizes = dict(sliced.groupBy(ordered.SLICE).count().collect())
+    assert sizes.pop(None) > 39_000
+    assert len(sizes) >= 8 and max(sizes.values()) < 2 * 20_000 / len(sizes)
 
 
 def test_the_means_read_only_what_they_need(spark, messy_folder, plan_of):

@@ -4,6 +4,8 @@ Spark's CSV functions need the columns in advance and cannot tell a short record
 empty fields, and its writer rewrites line breaks inside fields. These expressions keep both exact.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,12 +41,14 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def join_fields(*values: Column) -> Column:
-    """A record of the values. Null is written as nothing; quotes are used only where needed."""
-    return F.concat_ws(",", *(_field(value.cast("string")) for value in values))
-
-
-def _field(text: Column) -> Column:
+def quote_field(text: Column) -> Column:
+    """The text as a field: enclosed in quotes exactly if it holds a comma, quote or line break."""
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.isNull(), "").when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+    is_special = text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
+    return F.when(is_special, quoted).otherwise(text)
+
+
+def join_fields(fields: Iterable[Column]) -> Column:
+    """A record of fields that are already quoted. Null is written as nothing."""
+    return F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))

@@ -4,6 +4,8 @@ Each model first reduces a series to a summary whose size does not grow with its
 only then iterates, so the salaries are passed over once or twice and never once per iteration.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,16 +92,16 @@ def dollar_scale_trends(
         .where("size(years) >= 2")
     )
 
-    def moment(slope: Column, power: int) -> Column:
-        return F.aggregate(
-            "years",
-            F.lit(0.0),
-            lambda total, year: total + year.n * year.offset**power * F.exp(slope * year.offset),
-        )
+    def over_years(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("years", F.lit(0.0), lambda total, year: total + year.n * term(year.offset))
+
+    def halve(a: Column, step: Column) -> Column:
+        return a - step * F.signum(over_years(lambda t: t * F.exp(a * t)))
 
     steps = F.lit([_STEEPEST_SLOPE / 2**halving for halving in range(1, _HALVINGS + 1)])
-    slope = F.aggregate(steps, F.lit(0.0), lambda a, step: a - step * F.signum(moment(a, 1)))
-    intercept = F.log(F.col("pay") / moment(F.col("a"), 0)) - F.col("a") * F.col("centre")
+    slope = F.aggregate(steps, F.lit(0.0), halve)
+    at_centre = F.col("pay") / over_years(lambda t: F.exp(F.col("a") * t))
+    intercept = F.log(at_centre) - F.col("a") * F.col("centre")
     return summary.withColumn("a", slope).select(
         *SERIES_KEY, "n", growth_factor(), F.exp(intercept).alias("start_salary")
     )

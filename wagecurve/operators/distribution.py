@@ -87,15 +87,19 @@ def peer_comparison(salaries: DataFrame, levels: DataFrame) -> DataFrame:
     members = materialize(
         weighted_salaries(salaries, levels).groupBy("id", *GROUP_KEY, SALARY).count()
     )
-    # Peers without a salary belong to the level but are paid less than nobody, so they rank last.
-    rank_as = F.coalesce(F.col(SALARY).cast("decimal(20,0)"), F.expr("9223372036854775808BD"))
     counts = members.groupBy(*GROUP_KEY, SALARY).agg(F.sum("count").alias("copies"))
-    ranks = rank_values(counts.withColumn("rank_as", rank_as), GROUP_KEY, "rank_as", "copies")
+    # Ranking from the top keeps peers without a salary, who come first, out of those paid less.
+    from_top = counts.withColumn("from_top", F.bitwise_not(SALARY))
+    ranks = rank_values(materialize(from_top), GROUP_KEY, "from_top", "copies")
     cohorts = salaries.groupBy(*COHORT_KEY).agg(F.count("*").alias("n_peers"))
-    standing = spread_join(ranks, cohorts, COHORT_KEY)
-    return spread_join(members, standing, [*GROUP_KEY, SALARY]).selectExpr(
-        "id", *GROUP_KEY, SALARY, "n_peers", "n_total AS n_same_level", "n_below AS n_paid_less"
+    standing = spread_join(ranks, cohorts, COHORT_KEY).selectExpr(
+        *GROUP_KEY,
+        SALARY,
+        "n_peers",
+        "n_total AS n_same_level",
+        "n_total - n_below - copies AS n_paid_less",
     )
+    return spread_join(members, standing, [*GROUP_KEY, SALARY]).select("id", *standing.columns)
 
 
 def stratified_sample(

@@ -1,24 +1,27 @@
-"""Running totals and neighbour lookups within groups of any size.
+"""Running totals, ranks and neighbour lookups within groups of any size.
 
-A plain window sorts each group in one task. Here the order column is cut at its quantiles into
-slices, windows run per group and slice, and one extra row per slice carries in what the earlier
-slices amount to. The result is exact, and a hot group is spread over all slices.
+A plain window sorts each group in one task. Here a hot group is cut into slices at the quantiles
+of the order column, windows run per group and slice, and one extra row per slice carries in what
+the earlier slices amount to. The result is exact, and the other groups pay for none of this.
 
-Each function reads ``rows`` three times, so pass a table or a materialised result.
+Each function reads ``rows`` more than once, so pass a table or a materialised result.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wagecurve.operators.joins import stack
 from wagecurve.session import shuffle_partitions
 
-_MOST_SLICES = 4096
 SLICE = "_slice"
 _CARRY = "_carry"
+_MOST_SLICES = 4096
+# Groups are counted in this many hash buckets per slice, so chance alone makes no bucket hot.
+_BUCKETS_PER_SLICE = 16
 
 
 def running_sums(
@@ -28,12 +31,11 @@ def running_sums(
 
     Rows with a null order come first, which makes them the group's opening balance.
     """
-    sliced = with_slices(rows, order)
+    sliced = slice_hot_groups(rows, keys, order)
     carried = (
-        sliced.groupBy(*keys, SLICE)
+        _per_slice(sliced, keys)
         .agg(*(F.sum(name).alias(name) for name in columns))
         .withColumns({name: F.sum(name).over(_earlier_slices(keys)) for name in columns})
-        .dropna(how="all", subset=list(columns))
     )
     so_far = _in_slice(keys, order, Window.currentRow)
     return _continue(sliced, carried, {name: F.sum(name).over(so_far) for name in columns})
@@ -44,61 +46,68 @@ def rank_values(counts: DataFrame, keys: Sequence[str], value: str, weight: str)
 
     ``counts`` has one row per group and value. A null value is the smallest.
     """
-    sliced = with_slices(counts, value)
+    sliced = slice_hot_groups(counts, keys, value)
     earlier = _earlier_slices(keys)
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
-        sliced.groupBy(*keys, SLICE)
+        _per_slice(sliced, keys)
         .agg(F.sum(weight).alias(weight))
-        .withColumns({"n_total": F.sum(weight).over(whole), weight: F.sum(weight).over(earlier)})
+        .withColumns({"n_total": F.sum(weight).over(every), weight: F.sum(weight).over(earlier)})
     )
-    so_far = _in_slice(keys, value, Window.currentRow)
+    whole = _in_slice(keys, value, Window.unboundedFollowing)
     ranks = {
-        "n_below": F.sum(weight).over(so_far) - F.col(weight),
-        "n_total": F.max("n_total").over(so_far),
+        "n_below": F.sum(weight).over(_in_slice(keys, value, Window.currentRow)) - F.col(weight),
+        "n_total": F.coalesce(F.max("n_total").over(whole), F.sum(weight).over(whole)),
     }
     return _continue(sliced, carried, ranks).select(*counts.columns, *ranks)
 
 
-def last_before(
-    rows: DataFrame, keys: Sequence[str], order: str, **values: Column
-) -> DataFrame:
+def last_before(rows: DataFrame, keys: Sequence[str], order: str, **values: Column) -> DataFrame:
     """Add each named value as it last was non-null in the group, at a smaller integer order."""
-    sliced = with_slices(rows.withColumns(values), order)
+    sliced = slice_hot_groups(rows.withColumns(values), keys, order)
     latest = {name: F.last(name, ignorenulls=True) for name in values}
     known_at = {name: F.when(F.col(name).isNotNull(), F.col(order)) for name in values}
     carried = (
-        sliced.groupBy(*keys, SLICE)
+        _per_slice(sliced, keys)
         .agg(*(F.max_by(name, known_at[name]).alias(name) for name in values))
         .withColumns({name: latest[name].over(_earlier_slices(keys)) for name in values})
-        .dropna(how="all", subset=list(values))
     )
     # One less than the smallest bigint would overflow.
     before = _in_slice(keys, F.col(order).cast("decimal(22,0)"), -1)
     return _continue(sliced, carried, {name: latest[name].over(before) for name in values})
 
 
-def first_after(
-    rows: DataFrame, keys: Sequence[str], order: str, **values: Column
-) -> DataFrame:
+def first_after(rows: DataFrame, keys: Sequence[str], order: str, **values: Column) -> DataFrame:
     """Add each named value as it next is non-null in the group, at a greater integer order."""
     backwards = rows.withColumn("_backwards", F.bitwise_not(order))
     return last_before(backwards, keys, "_backwards", **values).drop("_backwards")
 
 
-def with_slices(rows: DataFrame, order: str) -> DataFrame:
-    """Add a slice number that never falls as the order rises; slices hold equally many rows."""
-    count = min(2 * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
-    position = F.coalesce(F.col(order).cast("double"), F.lit(-(2.0**64)))
-    placed = rows.withColumn("_position", position)
-    cuts = placed.approxQuantile("_position", [at / count for at in range(1, count)], 0.25 / count)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
-    return (
-        slicer.transform(placed)
-        .withColumn(SLICE, F.col("_bucket").cast("int"))
-        .drop("_position", "_bucket")
-    )
+def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add a slice number that rises with the order in hot groups and is null in the others.
+
+    A group is hot if it holds more than half of what an average task would get. Only the sizes of
+    a fixed number of hash buckets and the quantiles leave the cluster.
+    """
+    slices = min(2 * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(slices * _BUCKETS_PER_SLICE))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = sum(sizes.values()) / slices
+    hot = [number for number, size in sizes.items() if size > fair_share]
+    if not hot:
+        return rows.withColumn(SLICE, F.lit(None).cast("int"))
+
+    is_hot = bucket.isin(hot)
+    placed = rows.withColumn("_at", F.coalesce(F.col(order).cast("double"), F.lit(-1e300)))
+    shares = [number / slices for number in range(1, slices)]
+    cuts = sorted(set(placed.where(is_hot).approxQuantile("_at", shares, 0.25 / slices)))
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol=SLICE)
+    numbered = slicer.transform(placed).drop("_at")
+    return numbered.withColumn(SLICE, F.when(is_hot, F.col(SLICE).cast("int")))
+
+
+def _per_slice(sliced: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return sliced.where(F.col(SLICE).isNotNull()).groupBy(*keys, SLICE)
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:

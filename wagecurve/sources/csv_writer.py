@@ -7,10 +7,11 @@ finish. Nothing is deleted; expire old editions with the storage's own retention
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
-from wagecurve.functions.csv_text import RECORD_END, join_fields
+from wagecurve.functions.csv_text import RECORD_END, join_fields, quote_field
 from wagecurve.functions.numbers import position_in_partition
 from wagecurve.functions.text import named_column
 from wagecurve.sources.folders import Folder
@@ -28,7 +29,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     target = Folder(spark, folder)
     edition = f"{target.path}/{_edition_name(max(_edition_numbers(target), default=0) + 1)}"
 
-    header = join_fields(*map(F.lit, rows.columns))
+    header = F.array_join(F.transform(F.lit(rows.columns), quote_field), ",")
     starts_file = position_in_partition() == 0
     lines = as_records(rows).select(
         F.explode(F.when(starts_file, F.array(header, "csv_text")).otherwise(F.array("csv_text")))
@@ -40,7 +41,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
 
 def as_records(rows: DataFrame) -> DataFrame:
     """Each row's ``csv_text``, exactly as an export writes it."""
-    record = join_fields(*map(named_column, rows.columns))
+    record = join_fields(map(_field, rows.schema))
     if len(rows.columns) == 1:
         # A lone empty field is quoted, or readers would skip it as a blank line.
         record = F.when(record == "", '""').otherwise(record)
@@ -56,6 +57,11 @@ def current_export(spark: SparkSession, folder: str) -> str:
     raise FileNotFoundError(f"No complete export in {folder}")
 
 
+def _field(column: StructField) -> Column:
+    text = named_column(column.name).cast("string")
+    return text if isinstance(column.dataType, NumericType) else quote_field(text)
+
+
 def _edition_name(number: int) -> str:
     return f"edition-{number:06d}"
 
