@@ -26,10 +26,16 @@ def grouped(rows, names) -> dict[tuple, list]:
 def pairs(salaries: list[dict], levels: list[dict]) -> list[dict]:
     """The joined rows that have a complete group key."""
     levels_by_id = grouped((row for row in levels if row["id"] is not None), ["id"])
-    joined = ({**paid, **listed} for paid in salaries for listed in levels_by_id.get((paid["id"],), []))
+    joined = (
+        {**paid, **listed} for paid in salaries for listed in levels_by_id.get((paid["id"],), [])
+    )
     return [row for row in joined if None not in key_of(row, GROUP_KEY)]
 
 
+def read_pairs(folder: str) -> list[dict]:
+    return pairs(read_rows(folder, "salaries"), read_rows(folder, "experience_levels"))
+
+
 def mean(rows) -> float | None:
     paid = [row[SALARY] for row in rows if row[SALARY] is not None]
     return fmean(paid) if paid else None
@@ -47,7 +53,8 @@ def image(change: dict, side: str) -> dict:
     """The old or new row of a change to either table."""
     if "new_level" in change:
         return {"id": change[f"{side}_id"], "level": change[f"{side}_level"]}
-    return {"id": change[f"{side}_id"], **(change[f"{side}_row"] or dict.fromkeys(SALARY_VALUES.names))}
+    values = change[f"{side}_row"] or dict.fromkeys(SALARY_VALUES.names)
+    return {"id": change[f"{side}_id"], **values}
 
 
 def apply_change(table: list[dict], change: dict) -> list[dict]:

@@ -23,7 +23,7 @@ def run_duckdb(folder: str, sql: str) -> pa.Table:
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     assert found.column_names == expected.column_names
-    assert [_kind(column) for column in found.schema] == [_kind(column) for column in expected.schema]
+    assert list(map(_kind, found.schema)) == list(map(_kind, expected.schema))
     assert_same_rows(_tuples(found), _tuples(expected.cast(_nullable(found.schema))))
 
 
@@ -32,7 +32,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     found, wanted = (sorted(map(tuple, side), key=_order) for side in (rows, expected))
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] + wanted[len(found):])[:3]}"
+    unmatched = found[len(wanted) :] + wanted[len(found) :]
+    assert not unmatched, f"{len(found)} rows instead of {len(wanted)}, such as {unmatched[0]}"
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
@@ -50,7 +51,9 @@ def _nullable(schema: pa.Schema) -> pa.Schema:
 def _order(row: tuple) -> tuple:
     """Floats are compared last and coarsely, so that noise in them cannot change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    floats = [(at, float(f"{value:.5e}")) for at, value in enumerate(row) if isinstance(value, float)]
+    floats = [
+        (at, float(f"{value:.5e}")) for at, value in enumerate(row) if isinstance(value, float)
+    ]
     return exact, floats
 
 

@@ -33,6 +33,7 @@ ODD_TITLES = [
     "#1 <Planner> & 😀",
 ]
 ODD_NUMBERS = ["", " ", "+012", "1.0", " 72 ", "950.0e1", "1e3", "1.5", "NaN", "120k", "9" * 21]
+FEED_START = datetime(2026, 10, 29, tzinfo=UTC)
 
 
 class _Maker:
@@ -55,7 +56,9 @@ class _Maker:
             "employment_type": self.mostly(["FT"], [None, "PT"]),
             "job_title": self.mostly(["Data Analyst", "Data Analyst", "Planner"], ODD_TITLES, 0.25),
             "salary_currency": "USD",
-            "salary_in_usd": self.mostly(range(40_000, 90_000, 2500), [None, None, 0, -1, 900, 10**9]),
+            "salary_in_usd": self.mostly(
+                range(40_000, 90_000, 2500), [None, None, 0, -1, 900, 10**9]
+            ),
             "employee_residence": self.mostly(["IN"], [None, "NA"]),
             "remote_ratio": self.mostly([0, 100], [None]),
             "company_location": self.mostly(["IN", "IN", "US"], [None, "", "NA", "US "]),
@@ -73,7 +76,8 @@ class _Maker:
         for seq in sorted(self.random.sample(range(-50, 900), 260)):
             op = self.random.choice(["insert", "update", "update", "delete"])
             old_id = None if op == "insert" else self.id()
-            new_id = {"insert": self.id(), "update": self.mostly([old_id], [self.id()], 0.4)}.get(op)
+            new_ids = {"insert": self.id(), "update": self.mostly([old_id], [self.id()], 0.4)}
+            new_id = new_ids.get(op)
             old = None if op == "insert" else self.mostly([known.get(old_id)], [make_value(), None])
             new = None if op == "delete" else self.mostly([make_value()], [old, None])
             known[new_id] = new
@@ -81,7 +85,7 @@ class _Maker:
                 {
                     "seq": seq,
                     "op": op,
-                    "changed_at": datetime(2026, 10, 29, tzinfo=UTC) + timedelta(days=seq // 80 / 2),
+                    "changed_at": FEED_START + timedelta(days=seq // 80 / 2),
                     "batch_no": 2 * (seq // 250) + self.mostly([3], [5, 7], 0.2),
                     "old_id": old_id,
                     "new_id": new_id,
@@ -97,10 +101,14 @@ class _Maker:
             "work_year": self.mostly([2022.0, 2022.5, 2023.25, 2023.5], [None, float("nan")]),
             "company_location": self.mostly(["IN", "US"], [None, "NA"]),
             "job_title": self.mostly(["Data Analyst", "Planner"], ODD_TITLES),
-            "salary_in_usd": self.mostly([50_000.5, 61_000.25], [None, 0.0, float("nan"), float("inf")]),
+            "salary_in_usd": self.mostly(
+                [50_000.5, 61_000.25], [None, 0.0, float("nan"), float("inf")]
+            ),
         }
 
-    def csv_file(self, header: list[str], rows: list[dict], ragged=False, quote_all=False) -> list[str]:
+    def csv_file(
+        self, header: list[str], rows: list[dict], ragged=False, quote_all=False
+    ) -> list[str]:
         records = [_record(header, quote_all)]
         for row in rows:
             fields = [row.get(name) for name in header]
@@ -174,7 +182,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "salaries": salaries,
         "experience_levels": levels,
         "salary_changes": make.feed("row", make.values, dict(records)),
-        "level_changes": make.feed("level", make.level, {row["id"]: row["level"] for row in levels}),
+        "level_changes": make.feed(
+            "level", make.level, {row["id"]: row["level"] for row in levels}
+        ),
         "salary_csv": _archive(make.salary_files(salaries)),
         "market_rate_csv": _archive(
             [make.csv_file(MARKET_RATE_EDITION.names, rows, ragged=True) for rows in editions]

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from wagecurve import cli
 
 
@@ -18,7 +19,9 @@ def run(spark, warehouse, capsys, monkeypatch):
 
 def test_from_two_csv_files_to_a_chart(run, tmp_path):
     records = "".join(f"{t},Data Analyst,IN,{2022 + t},{1000 * 2**t}\n" for t in range(3))
-    (tmp_path / "pay.csv").write_text("id,job_title,company_location,work_year,salary_in_usd\n" + records)
+    (tmp_path / "pay.csv").write_text(
+        "id,job_title,company_location,work_year,salary_in_usd\n" + records
+    )
     (tmp_path / "levels.csv").write_text("id,level\n0,EN\n1,EN\n2,EN\n")
 
     run("load", tmp_path / "pay.csv")
@@ -28,7 +31,8 @@ def test_from_two_csv_files_to_a_chart(run, tmp_path):
     assert "rank_deficient" in run("sql", "SELECT status FROM trend_models")
     image = run("chart", "IN", "Data Analyst", "EN", tmp_path / "charts")
     assert Path(image).name == "IN_Data_Analyst_EN_log_salary_model.svg"
-    assert run("chart", "FR", "Data Analyst", "EN", tmp_path / "charts") == "No chart: there is no data"
+    refusal = run("chart", "FR", "Data Analyst", "EN", tmp_path / "charts")
+    assert refusal == "No chart: there is no data"
     assert run("export", "salaries", tmp_path / "out").endswith("edition-000001")
 
 
@@ -39,5 +43,6 @@ def test_changes_and_queries_on_attached_tables(run, warehouse, messy_folder):
     run("apply-changes", "--salary-changes", feeds[0], "--level-changes", feeds[1])
     run("compact", "avg_salaries_with_level")
     run("--into", "rebuilt", "means-at", messy_folder, "2030-01-01")
-    assert sorted(warehouse.table("rebuilt").collect()) == sorted(warehouse.table("avg_salaries_with_level").collect())
+    maintained = warehouse.table("avg_salaries_with_level")
+    assert_same_rows(maintained, warehouse.table("rebuilt").collect())
     assert "conflicting_levels" in run("query", "join_coverage_audit", messy_folder)

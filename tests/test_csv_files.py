@@ -38,10 +38,8 @@ def any_file_size(request, configure, monkeypatch):
 def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path):
     # Made-up noise: stray and unclosed quotes, blank lines, and a field longer than a split.
     noise = random.Random(5)
-    texts = {
-        f"{number}.csv": "".join(noise.choices(["a", "é", ",", ",", '"', "\n", "\r\n"], k=900)) + "z"
-        for number in range(3)
-    }
+    pieces = ["a", "é", ",", ",", '"', "\n", "\r\n"]
+    texts = {f"{number}.csv": "".join(noise.choices(pieces, k=900)) + "z" for number in range(3)}
     texts["long.csv"] = 'a,b\n1,"' + "no quotes here\n" * 30 + "x" * 400 + '"\n2,5" disk\n'
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
@@ -49,7 +47,11 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path):
     found = read_records(spark, str(tmp_path))
     assert_same_rows(
         found.select("file_name", "record_no", split_fields(F.col("csv_text"))),
-        [(name, at, fields) for name, text in texts.items() for at, fields in enumerate(parse(text))],
+        [
+            (name, at, fields)
+            for name, text in texts.items()
+            for at, fields in enumerate(parse(text))
+        ],
     )
 
 
@@ -65,7 +67,12 @@ def test_odd_file_names_byte_order_marks_and_compression(spark, tmp_path):
     assert {row.file_name for row in read_records(spark, str(folder)).collect()} == set(names)
     assert_same_rows(
         read_records(spark, str(folder), only=[names[0], names[2]]),
-        [(names[0], 50, 0, "id"), (names[0], 50, 1, "1"), (names[2], 42, 0, "id"), (names[2], 42, 1, "2")],
+        [
+            (names[0], 50, 0, "id"),
+            (names[0], 50, 1, "1"),
+            (names[2], 42, 0, "id"),
+            (names[2], 42, 1, "2"),
+        ],
     )
     assert_same_rows(read_records(spark, str(folder / "plain.csv")), [("plain.csv", None, 0, "id")])
 
@@ -81,7 +88,9 @@ def test_export_is_what_the_csv_module_writes(spark, tmp_path, messy_folder):
         csv.writer(rewritten).writerows([header, *records])
         assert header == salaries.columns and text == rewritten.getvalue()
         read_back += records
-    expected = [["" if value is None else str(value) for value in row] for row in salaries.collect()]
+    expected = [
+        ["" if value is None else str(value) for value in row] for row in salaries.collect()
+    ]
     assert sorted(read_back) == sorted(expected)
 
 
@@ -112,7 +121,9 @@ def test_an_export_replaces_the_last_only_once_it_is_complete(spark, tmp_path):
 def test_sorted_rows_stay_sorted_across_exported_files(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     keys = [(title, year) for title in ODD_TITLES[1:] for year in (2024, 23, 2019)]
-    numbered = sort_and_number(spark.createDataFrame(keys, "title string, year long"), ["title", "year"])
+    numbered = sort_and_number(
+        spark.createDataFrame(keys, "title string, year long"), ["title", "year"]
+    )
 
     texts = exported_texts(export_csv(numbered, str(tmp_path)))
     assert len(texts) > 3

@@ -52,12 +52,16 @@ class RowByRow:
         return brute_force.mean(peers)
 
     def levels_of(self, id_) -> list:
-        return [row["level"] for row in self.tables["level"] if id_ is not None and row["id"] == id_]
+        return [
+            row["level"] for row in self.tables["level"] if id_ is not None and row["id"] == id_
+        ]
 
     def cohort_of(self, id_) -> tuple | None:
         rows = [row for row in self.tables["salary"] if id_ is not None and row["id"] == id_]
         cohorts = [brute_force.key_of(row, COHORT_KEY) for row in rows]
-        return min(cohorts, key=lambda key: [(part is not None, part) for part in key], default=None)
+        return min(
+            cohorts, key=lambda key: [(part is not None, part) for part in key], default=None
+        )
 
     def remove(self, key: tuple) -> None:
         self.means = [row for row in self.means if None in key or row[:4] != key]

@@ -37,7 +37,9 @@ def inbox(tmp_path):
 def test_load_keeps_text_and_quarantines_with_reasons(warehouse, inbox):
     loading.load_csv(warehouse, inbox(a=DELIVERY, b="id,work_year\n6,2023\n7\n"))
     assert_same_rows(
-        warehouse.table("salaries").select("id", "job_title", "salary_in_usd", "company_location", "note"),
+        warehouse.table("salaries").select(
+            "id", "job_title", "salary_in_usd", "company_location", "note"
+        ),
         [
             (1, "Data Analyst", 8000, "IN", "007"),
             (2, 'Analyst, "BI"', 9000, "NA", "two\nlines"),
@@ -45,7 +47,9 @@ def test_load_keeps_text_and_quarantines_with_reasons(warehouse, inbox):
         ],
     )
     assert_same_rows(
-        warehouse.table("salaries_quarantine").select("file_name", "record_no", "reason", "bad_columns"),
+        warehouse.table("salaries_quarantine").select(
+            "file_name", "record_no", "reason", "bad_columns"
+        ),
         [
             ("a.csv", 5, "bad_integer", "work_year,salary_in_usd"),
             ("a.csv", 6, "bad_integer", "salary_in_usd"),
@@ -93,7 +97,9 @@ def test_an_export_loads_back_with_empty_strings_as_null(spark, warehouse, messy
 def test_a_second_upsert_changes_nothing_and_later_files_win(warehouse, inbox):
     folder = inbox(week9="id,job_title\n1,early\n,nobody\n", week10="id,job_title\n1,late\n")
     assert_same_rows(loading.upsert_csv(warehouse, folder).select("id", "outcome"), [(1, "insert")])
-    assert_same_rows(loading.upsert_csv(warehouse, folder).select("id", "outcome"), [(1, "unchanged")])
+    assert_same_rows(
+        loading.upsert_csv(warehouse, folder).select("id", "outcome"), [(1, "unchanged")]
+    )
     assert_same_rows(warehouse.table("salaries").select("id", "job_title"), [(1, "late")])
 
 
@@ -121,7 +127,9 @@ def test_correcting_repeated_loads_accounts_for_every_row(spark, messy_folder, m
 
 def test_upload_infers_types_from_all_files_and_replaces_the_table(spark, warehouse, inbox):
     warehouse.replace("avg_salaries", spark.range(3))
-    folder = inbox(a="n,pay,land,code\n 1 ,5,NA,007\n2,6\n3,7,US,1,wide\n", b="pay,n,blank\n7.5,3,\n")
+    folder = inbox(
+        a="n,pay,land,code\n 1 ,5,NA,007\n2,6\n3,7,US,1,wide\n", b="pay,n,blank\n7.5,3,\n"
+    )
     for _ in range(2):
         market_rates.upload_csv(warehouse, folder, text_columns=["code"])
     table = warehouse.table("avg_salaries")

@@ -9,7 +9,14 @@ from tests.comparison import assert_same_rows
 from wagecurve import Dataset
 from wagecurve.models.trend import fit_trends
 from wagecurve.plans import forecast_run, loading, means, trends
-from wagecurve.schema import GROUP_KEY, LEVEL_CHANGES, MEANS_TABLE, MODELS_TABLE, SALARY, SALARY_CHANGES
+from wagecurve.schema import (
+    GROUP_KEY,
+    LEVEL_CHANGES,
+    MEANS_TABLE,
+    MODELS_TABLE,
+    SALARY,
+    SALARY_CHANGES,
+)
 from wagecurve.sources.csv_writer import current_export
 
 
@@ -22,7 +29,12 @@ def stored_means(warehouse):
     return warehouse.table(MEANS_TABLE).select(*GROUP_KEY, SALARY)
 
 
-def test_shuffled_and_redelivered_batches_end_in_the_same_tables(spark, stocked, messy):
+@pytest.mark.parametrize("keep_unfitted", [False, True])
+def test_shuffled_and_redelivered_batches_give_the_same_tables(
+    spark, stocked, messy, keep_unfitted
+):
+    means.rebuild_means(stocked)
+    trends.fit_models(stocked, keep_unfitted=keep_unfitted)
     shuffle = random.Random(2)
     feeds = [
         (shuffle.sample(messy[name], len(messy[name])), schema)
@@ -38,25 +50,30 @@ def test_shuffled_and_redelivered_batches_end_in_the_same_tables(spark, stocked,
     assert_same_rows(stocked.table("salaries"), [row.values() for row in salaries])
     assert_same_rows(stocked.table("experience_levels"), [row.values() for row in levels])
     assert_same_rows(stored_means(stocked), brute_force.means(salaries, levels))
-    assert_same_rows(stocked.table(MODELS_TABLE), fit_trends(stocked.table(MEANS_TABLE)).collect())
+    models = fit_trends(stocked.table(MEANS_TABLE)).collect()
+    assert_same_rows(stocked.table(MODELS_TABLE), [row for row in models if row.n or keep_unfitted])
 
 
 def test_removing_a_huge_salary_leaves_an_exact_mean(spark, warehouse):
     huge = 2**63 - 1
     salaries = [(id_, "A", 2024, "US", pay) for id_, pay in [(1, huge), (1, huge), (2, 3), (3, 4)]]
-    columns = "id long, job_title string, work_year long, company_location string, salary_in_usd long"
+    columns = ["id", "job_title", "work_year", "company_location", SALARY]
     warehouse.replace("salaries", spark.createDataFrame(salaries, columns))
     warehouse.replace("experience_levels", spark.range(4).selectExpr("id", "'EN' AS level"))
     deletion = spark.createDataFrame([{"seq": 1, "op": "delete", "old_id": 1}], SALARY_CHANGES)
     means.maintain_means(warehouse, deletion)
-    assert [tuple(row) for row in stored_means(warehouse).collect()] == [("A", 2024, "US", "EN", 3.5)]
+    assert stored_means(warehouse).collect() == [("A", 2024, "US", "EN", 3.5)]
 
 
-def test_means_are_rebuilt_after_writes_that_bypassed_them(spark, stocked, messy, messy_folder, tmp_path):
+def test_means_are_rebuilt_after_writes_that_bypassed_them(
+    spark, stocked, messy, messy_folder, tmp_path
+):
     changes = Dataset(spark, messy_folder)["salary_changes"]
     means.withdraw_doubtful_means(stocked, changes)
     means.maintain_means(stocked, changes.limit(0))
-    assert_same_rows(stored_means(stocked), brute_force.means(messy["salaries"], messy["experience_levels"]))
+    assert_same_rows(
+        stored_means(stocked), brute_force.means(messy["salaries"], messy["experience_levels"])
+    )
 
     (tmp_path / "a.csv").write_text("id,job_title,work_year,company_location\n7,New,2024,US\n")
     loading.load_csv(stocked, str(tmp_path))
@@ -84,11 +101,15 @@ def test_rerunning_deliveries_adds_no_history_twice(spark, warehouse, messy_fold
     assert_same_rows(warehouse.table(means.MEAN_HISTORY_TABLE), complete)
 
 
-def test_the_forecast_run_resumes_without_repeating_a_stage(spark, warehouse, tmp_path, monkeypatch):
+def test_the_forecast_run_resumes_without_repeating_a_stage(
+    spark, warehouse, tmp_path, monkeypatch
+):
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
     records = "".join(f"1,A,US,{2022 + t},{1000 * 2**t}\n" for t in range(3))
-    (inbox / "a.csv").write_text("id,job_title,company_location,work_year,salary_in_usd\n" + records)
+    (inbox / "a.csv").write_text(
+        "id,job_title,company_location,work_year,salary_in_usd\n" + records
+    )
     warehouse.replace("experience_levels", spark.sql("SELECT 1L AS id, 'EN' AS level"))
 
     def stop(*_):

@@ -1,0 +1,35 @@
+import sqlite3
+from contextlib import closing
+
+import pytest
+
+from tests.comparison import assert_same_rows
+from wagecurve.plans.migration import import_sqlite_table
+
+
+@pytest.fixture
+def database(tmp_path) -> str:
+    path = tmp_path / "old #1.db"
+    with closing(sqlite3.connect(path)) as connection, connection:
+        connection.execute('CREATE TABLE pay (id INTEGER, "job.title" TEXT, mean REAL)')
+        connection.execute("CREATE TABLE unused (id INTEGER)")
+        connection.executemany(
+            "INSERT INTO pay VALUES (?, ?, ?)",
+            [*((id_, "NA", id_ / 3) for id_ in range(50)), ("", "", None), ("abc", "x", 1.5)],
+        )
+    return str(path)
+
+
+def test_values_arrive_exactly_and_mistyped_rows_are_set_aside(warehouse, database):
+    import_sqlite_table(warehouse, database, "pay")
+    expected = {(id_, "NA", id_ / 3) for id_ in range(50)} | {(None, "", None)}
+    imported = warehouse.table("pay").collect()
+    assert len(imported) == 51 and set(map(tuple, imported)) == expected
+    assert_same_rows(warehouse.table("pay_import_quarantine"), [("abc", "x", "1.5")])
+
+
+def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(warehouse, database):
+    import_sqlite_table(warehouse, database, "unused")
+    assert warehouse.table("unused").dtypes == [("id", "bigint")]
+    with pytest.raises(KeyError):
+        import_sqlite_table(warehouse, database, "missing")

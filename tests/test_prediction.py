@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.brute_force import read_pairs
 from tests.comparison import assert_same_rows
 from wagecurve import Dataset
 from wagecurve.models import prediction
@@ -23,10 +24,6 @@ def sample(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
-def read_pairs(folder: str) -> list[dict]:
-    return brute_force.pairs(*(brute_force.read_rows(folder, name) for name in ("salaries", "experience_levels")))
-
-
 def is_paid(row) -> bool:
     return (row[SALARY] or 0) > 0
 
@@ -68,13 +65,21 @@ def test_salary_predictions_beat_location_and_level_averages(spark, sample):
     pairs = read_pairs(sample)
     training = [row for row in pairs if row["work_year"] <= 2025 and is_paid(row)]
     markets = {(): training, **brute_force.grouped(training, ["company_location", "level"])}
-    typical = {key: math.exp(fmean(math.log(row[SALARY]) for row in rows)) for key, rows in markets.items()}
+    typical = {
+        key: math.exp(fmean(math.log(row[SALARY]) for row in rows)) for key, rows in markets.items()
+    }
 
     found = models.salary_prediction_model(spark, sample).collect()
-    expected = [brute_force.key_of(row, ["id", *GROUP_KEY, SALARY]) for row in pairs if row["work_year"] > 2025]
+    expected = [
+        brute_force.key_of(row, ["id", *GROUP_KEY, SALARY])
+        for row in pairs
+        if row["work_year"] > 2025
+    ]
     assert_same_rows([row[:-1] for row in found], expected)
     judged = list(filter(is_paid, found))
-    baseline = log_error((typical.get((row.company_location, row.level), typical[()]), row[SALARY]) for row in judged)
+    baseline = log_error(
+        (typical.get((row.company_location, row.level), typical[()]), row[SALARY]) for row in judged
+    )
     assert log_error((row.predicted_salary, row[SALARY]) for row in judged) <= 0.9 * baseline
 
 
@@ -87,7 +92,8 @@ def test_pooled_forecasts_beat_the_last_mean(spark, sample):
 
 def test_pooled_forecasts_cover_every_series_and_ignore_later_years(spark, messy, messy_folder):
     yearly = {}
-    for title, year, location, level, mean in brute_force.means(messy["salaries"], messy["experience_levels"]):
+    groups = brute_force.means(messy["salaries"], messy["experience_levels"])
+    for title, year, location, level, mean in groups:
         yearly.setdefault((title, location, level), {})[year] = mean
     expected = [
         (*key, means[max(past)], means.get(2026))
@@ -100,7 +106,9 @@ def test_pooled_forecasts_cover_every_series_and_ignore_later_years(spark, messy
     assert all(0 < row.forecast < math.inf for row in found)
 
     blind = prediction.forecast_next_means(salaries.where("work_year <= 2025"), levels)
-    assert_same_rows(blind.select(*SERIES_KEY, "forecast"), [(*row[:3], row.forecast) for row in found])
+    assert_same_rows(
+        blind.select(*SERIES_KEY, "forecast"), [(*row[:3], row.forecast) for row in found]
+    )
 
 
 @pytest.mark.parametrize("last_year", [2025, 0])
@@ -113,7 +121,8 @@ def test_salary_predictions_are_finite_for_unseen_values(spark, messy_folder, la
 
 
 def test_predicted_levels_beat_self_reports(spark, sample):
-    judged = models.missing_level_prediction(spark, sample).where("known_level IS NOT NULL").collect()
+    predicted = models.missing_level_prediction(spark, sample)
+    judged = predicted.where("known_level IS NOT NULL").collect()
     assert len(judged) >= 1000
     reported = fmean(row.experience_level == row.known_level for row in judged)
     assert fmean(row.predicted_level == row.known_level for row in judged) >= reported + 0.02

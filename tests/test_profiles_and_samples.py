@@ -47,8 +47,7 @@ def test_column_profile(spark, folder):
 
 
 def test_the_sample_is_uniform_repeatable_and_without_replacement(spark, folder):
-    tables = (brute_force.read_rows(folder, name) for name in ("salaries", "experience_levels"))
-    population = [row for row in brute_force.pairs(*tables) if row[SALARY] is not None]
+    population = [row for row in brute_force.read_pairs(folder) if row[SALARY] is not None]
     strata = brute_force.grouped(population, STRATUM_KEY)
     salaries, levels = Dataset(spark, folder).salaries_and_levels()
     found = stratified_sample(salaries, levels).collect()
@@ -62,7 +61,9 @@ def test_the_sample_is_uniform_repeatable_and_without_replacement(spark, folder)
         ],
     )
     values = [*STRATUM_KEY, "id", "job_title", SALARY]
-    drawn, available = (Counter(brute_force.key_of(row, values) for row in rows) for rows in (found, population))
+    drawn, available = (
+        Counter(brute_force.key_of(row, values) for row in rows) for rows in (found, population)
+    )
     assert drawn <= available
     for name in (SALARY, "id"):
         percentiles = [

@@ -31,7 +31,9 @@ def folder(request, data_root, messy_folder, tmp_path_factory):
 def results(request, spark, folder):
     """Runs the selected queries side by side, as tiny inputs leave most cores idle."""
     selected = dict.fromkeys(
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
     )
     pool = ThreadPoolExecutor(6)
     yield {

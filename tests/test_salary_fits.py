@@ -18,8 +18,8 @@ def data(request, spark, data_root, messy_folder) -> Dataset:
 
 def later_salaries(data: Dataset) -> dict[tuple, np.ndarray]:
     """Each series' times and salaries."""
-    tables = (brute_force.read_rows(data.folder, name) for name in ("salaries", "experience_levels"))
-    rows = [row for row in brute_force.pairs(*tables) if row["work_year"] > 2022 and (row[SALARY] or 0) > 0]
+    pairs = brute_force.read_pairs(data.folder)
+    rows = [row for row in pairs if row["work_year"] > 2022 and (row[SALARY] or 0) > 0]
     return {
         key: np.array([(row["work_year"] - 2022, row[SALARY]) for row in members], dtype=float).T
         for key, members in brute_force.grouped(rows, SERIES_KEY).items()
@@ -39,7 +39,9 @@ def least_possible_loss(t: np.ndarray, residual: np.ndarray) -> float:
 
 
 def test_robust_trends_reach_the_minimum(data):
-    series = {key: xy for key, xy in later_salaries(data).items() if len(xy[0]) >= 10 and np.ptp(xy[0])}
+    series = {
+        key: xy for key, xy in later_salaries(data).items() if len(xy[0]) >= 10 and np.ptp(xy[0])
+    }
     found = by_series(salary_fits.robust_trends(*data.salaries_and_levels()))
     assert found.keys() == series.keys() and found
     for key, (t, pay) in series.items():
@@ -72,7 +74,7 @@ def test_dollar_scale_trends_balance_their_errors(data):
 
 def test_a_two_year_dollar_trend_meets_both_means_however_unequal(spark):
     rows = [(1, "A", "US", 2023, 1), (1, "A", "US", 2025, 9 * 10**18)]
-    columns = "id long, job_title string, company_location string, work_year long, salary_in_usd long"
+    columns = ["id", "job_title", "company_location", "work_year", SALARY]
     levels = spark.sql("SELECT 1L AS id, 'EN' AS level")
     fit = salary_fits.dollar_scale_trends(spark.createDataFrame(rows, columns), levels).first()
     assert (fit.growth_factor, 1 / fit.start_salary) == pytest.approx((3e9, 3e9), rel=1e-9)
@@ -91,9 +93,15 @@ def test_bootstrap_errors_match_the_delta_method(spark, data_root, salaries_per_
             spread = offset @ offset
             expected[key] = (offset @ log_means / spread, math.sqrt(offset**2 @ variances) / spread)
 
-    result = salary_fits.bootstrap_slopes(*data.salaries_and_levels(), salaries_per_shard=salaries_per_shard)
+    result = salary_fits.bootstrap_slopes(
+        *data.salaries_and_levels(), salaries_per_shard=salaries_per_shard
+    )
     found = by_series(result)
-    assert_same_rows([(*key, row.a) for key, row in found.items()], [(*key, float(a)) for key, (a, _) in expected.items()])
+    assert_same_rows(
+        [(*key, row.a) for key, row in found.items()],
+        [(*key, float(a)) for key, (a, _) in expected.items()],
+    )
     ratios = np.array([found[key].a_se / error for key, (_, error) in expected.items()])
-    assert np.mean(np.abs(ratios - 1) <= 0.25) >= 0.9 and np.median(ratios) == pytest.approx(1, abs=0.03)
+    assert np.mean(np.abs(ratios - 1) <= 0.25) >= 0.9
+    assert np.median(ratios) == pytest.approx(1, abs=0.03)
     assert np.mean([row.a_low <= row.a <= row.a_high for row in found.values()]) >= 0.95

@@ -34,7 +34,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, p
             "spark.sql.shuffle.partitions": 64,
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id)")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id)"
+    )
     joined = spread_join(rows, rows.groupBy("key").count(), ["key"], "left")
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
@@ -43,11 +45,19 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, p
 def test_an_id_repeated_in_both_tables_is_never_multiplied_out(spark):
     copies = 1_000_000
     salaries = spark.range(copies).selectExpr(
-        "7L AS id", "'A' AS job_title", "2024L AS work_year", "'US' AS company_location", "id % 5 AS salary_in_usd"
+        "7L AS id",
+        "'A' AS job_title",
+        "2024L AS work_year",
+        "'US' AS company_location",
+        "id % 5 AS salary_in_usd",
     )
     levels = spark.range(copies).selectExpr("7L AS id", "'EN' AS level")
-    assert_same_rows(mean_salaries(salaries, levels).select("n_rows", "salary_in_usd"), [(copies**2, 2.0)])
-    assert_same_rows(distribution.pay_bands(salaries, levels).select("p10", "p50", "p90"), [(0, 2, 4)])
+    assert_same_rows(
+        mean_salaries(salaries, levels).select("n_rows", "salary_in_usd"), [(copies**2, 2.0)]
+    )
+    assert_same_rows(
+        distribution.pay_bands(salaries, levels).select("p10", "p50", "p90"), [(0, 2, 4)]
+    )
 
 
 def test_only_a_hot_group_is_sliced_and_evenly_despite_outliers(spark):

@@ -37,8 +37,16 @@ def run_with_stops(monkeypatch):
     ("job", "table", "sql"),
     [
         (change_feeds.stream_means, MEANS_TABLE, streams_sql.STREAM_MAINTAIN_MEANS),
-        (change_feeds.stream_insert_pairs, change_feeds.PAIRS_TABLE, streams_sql.STREAM_PAIR_INSERTS),
-        (change_feeds.stream_activity, change_feeds.ACTIVITY_TABLE, streams_sql.STREAM_CHANGE_ACTIVITY),
+        (
+            change_feeds.stream_insert_pairs,
+            change_feeds.PAIRS_TABLE,
+            streams_sql.STREAM_PAIR_INSERTS,
+        ),
+        (
+            change_feeds.stream_activity,
+            change_feeds.ACTIVITY_TABLE,
+            streams_sql.STREAM_CHANGE_ACTIVITY,
+        ),
     ],
     ids=["means", "pairs", "activity"],
 )
@@ -76,7 +84,9 @@ def test_each_csv_file_loads_once_across_stops(warehouse, tmp_path, run_with_sto
     assert_same_rows(reasons, [(1, "bad_integer"), (2, "malformed_row")])
 
 
-def test_a_running_stream_keeps_the_means_current_after_each_file(spark, messy, messy_folder, tmp_path):
+def test_a_running_stream_keeps_the_means_current_after_each_file(
+    spark, messy, messy_folder, tmp_path
+):
     warehouse = Dataset(spark, messy_folder).working_copy("experience_levels")
     inbox = tmp_path / "inbox"
     inbox.mkdir()

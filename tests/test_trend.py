@@ -12,7 +12,9 @@ from wagecurve.plans.trends import chart_series
 from wagecurve.queries.trends import requested_trend_charts, requested_trend_images
 from wagecurve.schema import MEANS_TABLE
 
-COLUMNS = "job_title string, work_year long, company_location string, level string, salary_in_usd double"
+COLUMNS = (
+    "job_title string, work_year long, company_location string, level string, salary_in_usd double"
+)
 SVG = "{http://www.w3.org/2000/svg}"
 
 HAND_MADE = {
@@ -24,7 +26,9 @@ HAND_MADE = {
 
 
 def means_of(spark, series: dict[str, dict]):
-    rows = [(title, year, "IN", "EN", pay) for title in series for year, pay in series[title].items()]
+    rows = [
+        (title, year, "IN", "EN", pay) for title in series for year, pay in series[title].items()
+    ]
     return spark.createDataFrame(rows, COLUMNS)
 
 
@@ -57,7 +61,9 @@ def test_fits_and_diagnostics_agree_with_a_general_solver(spark):
         design = [[year - 2022, 1] for year in later]
         line, ssr, rank, singular = np.linalg.lstsq(design, np.log([pay[year] for year in later]))
         residual = float(ssr[0]) if len(ssr) else None
-        expected.append((title, *line.tolist(), int(rank), residual, *[*singular.tolist(), 0.0][:2]))
+        expected.append(
+            (title, *line.tolist(), int(rank), residual, *[*singular.tolist(), 0.0][:2])
+        )
 
     models = trend.fit_trends(means_of(spark, series).repartition(5))
     found = models.select("job_title", "a", "b").join(trend.diagnostics(models), "job_title")

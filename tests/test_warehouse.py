@@ -1,4 +1,5 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from wagecurve import Warehouse
 from wagecurve.sources import warehouse as warehouse_module
+from wagecurve.sources.warehouse import ConcurrentChangeError
 
 
 def rows(spark, *values):
@@ -64,12 +66,22 @@ def test_a_reader_keeps_its_snapshot_and_old_versions_stay_readable(spark, wareh
     assert warehouse.table("t").columns == ["id"]
 
 
-def test_the_second_of_two_writers_is_refused(warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction() as slower:
-        slower.set_mark("winner", "slower")
-        with warehouse.transaction() as faster:
-            faster.set_mark("winner", "faster")
-    assert warehouse.snapshot().mark("winner") == "faster"
+def test_the_second_of_two_writers_to_one_table_is_refused(spark, warehouse):
+    with pytest.raises(ConcurrentChangeError), warehouse.transaction() as slower:
+        slower.replace("t", spark.range(5))
+        warehouse.replace("t", spark.range(1))
+    assert warehouse.table("t").count() == 1
+
+
+def test_writers_to_different_entries_all_succeed(warehouse):
+    def count_up(name: str) -> None:
+        for _ in range(10):
+            with warehouse.transaction() as tables:
+                tables.set_mark(name, tables.mark(name, 0) + 1)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(count_up, "abcd"))
+    assert [warehouse.snapshot().mark(name) for name in "abcd"] == [10] * 4
 
 
 def test_appends_add_columns_but_never_change_a_type(spark, warehouse):
@@ -92,7 +104,8 @@ def test_a_derived_table_is_current_until_an_input_is_written(spark, warehouse):
     with warehouse.transaction() as tables:
         tables.replace("source", spark.range(1))
         tables.replace("derived", spark.range(1))
+        tables.mark_current("derived", ["source"])
         tables.compact("source")
-        assert tables.is_current("derived", "source")
+        assert tables.is_current("derived", ["source"])
         tables.append("source", spark.range(1))
-        assert not tables.is_current("derived", "source")
+        assert not tables.is_current("derived", ["source"])

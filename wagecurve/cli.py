@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wagecurve import schema
 from wagecurve.models.trend import BASE_YEAR, FORECAST_YEAR
-from wagecurve.plans import forecast_run, loading, market_rates, means, trends
+from wagecurve.plans import forecast_run, loading, market_rates, means, migration, trends
 from wagecurve.queries.catalog import all_queries
 from wagecurve.session import build_session
 from wagecurve.sources.csv_reader import read_records
@@ -36,6 +36,11 @@ def attach(warehouse: Warehouse, table: str, path: str) -> None:
         tables.attach(table, path, warehouse.spark.read.parquet(path).schema)
 
 
+def import_sqlite(warehouse: Warehouse, path: str, table: str) -> None:
+    """Copy a table from a SQLite database file."""
+    migration.import_sqlite_table(warehouse, path, table)
+
+
 def load(warehouse: Warehouse, folder: str, table: str = schema.SALARIES_TABLE) -> None:
     """Load salary CSV files by their headers."""
     loading.load_csv(warehouse, folder, table)
@@ -118,7 +123,7 @@ def means_at(warehouse: Warehouse, inputs: str, instant: datetime) -> DataFrame:
 
 def fit(warehouse: Warehouse, base_year: int = BASE_YEAR) -> None:
     """Fit and store the trend of every series."""
-    trends.fit_models(warehouse, base_year)
+    trends.fit_models(warehouse, base_year, keep_unfitted=True)
 
 
 def chart(
@@ -165,6 +170,7 @@ def query(warehouse: Warehouse, name: str, inputs: str) -> DataFrame:
 
 COMMANDS = (
     attach,
+    import_sqlite,
     load,
     append,
     load_unique,
@@ -203,7 +209,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wagecurve", description="Salary analytics on Spark.")
     parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    parser.add_argument("--into", help="store a command's rows in this table instead of showing some")
+    parser.add_argument(
+        "--into", help="store a command's rows in this table instead of showing some"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
@@ -221,4 +229,6 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         if parameter.default is parameter.empty:
             parser.add_argument(name, **settings)
         else:
-            parser.add_argument("--" + name.replace("_", "-"), default=parameter.default, **settings)
+            parser.add_argument(
+                "--" + name.replace("_", "-"), default=parameter.default, **settings
+            )

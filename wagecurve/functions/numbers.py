@@ -26,7 +26,7 @@ def whole_number(text: Column) -> Column:
     The point is moved within the digits, as a cast through a fractional type would accept
     numbers that are only nearly whole.
     """
-    # Inside a lambda, the rare notations do not swell the generated code past what the JVM compiles.
+    # In a lambda, the rare notations do not swell the generated code past what the JVM compiles.
     written_out = F.transform(F.array(text), _without_point_and_exponent)[0]
     return F.when(text.rlike(_PLAIN_INTEGER), text).otherwise(written_out).try_cast("long")
 

@@ -68,6 +68,7 @@ def with_labels(models: DataFrame) -> DataFrame:
 
 
 def label_report(models: DataFrame) -> DataFrame:
-    """The labels of all fitted series; ``name_clash`` marks charts that would overwrite each other."""
+    """The labels of all fitted series; ``name_clash`` marks those that share a file name."""
     clash = F.count("*").over(Window.partitionBy("file_name")) > 1
-    return with_labels(models.where("n > 0")).select(*SERIES_KEY, *LABELS, clash.alias("name_clash"))
+    labelled = with_labels(models.where("n > 0"))
+    return labelled.select(*SERIES_KEY, *LABELS, clash.alias("name_clash"))

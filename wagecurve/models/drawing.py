@@ -41,7 +41,8 @@ def draw_charts(models: DataFrame) -> DataFrame:
         with_labels(models.where("n > 0"))
         .withColumn("curve", curve_points())
         .withColumn("highest", F.least(highest, F.lit(_LARGEST_DRAWN)))
-        .withColumns({"span": F.array_max("curve.t"), "top": F.ceil(F.col("highest") / unit) * unit})
+        .withColumn("top", F.ceil(F.col("highest") / unit) * unit)
+        .withColumn("span", F.array_max("curve.t"))
     )
     parts = {
         "title": _xml_text(F.col("title")),
@@ -81,8 +82,9 @@ def _dot(layer: str, t: Column, salary: Column) -> Column:
 
 def _salary_tick(step: Column) -> Column:
     salary = step * F.col("top") / _SALARY_STEPS
-    tick = f'<path class="grid" d="M{_LEFT} %1$sh{_WIDTH}"/><text x="100" y="%1$s" dy="4">%2$s</text>'
-    return F.format_string(tick, _y(salary), _dollars(salary))
+    gridline = f'<path class="grid" d="M{_LEFT} %1$sh{_WIDTH}"/>'
+    label = f'<text x="{_LEFT - 10}" y="%1$s" dy="4">%2$s</text>'
+    return F.format_string(gridline + label, _y(salary), _dollars(salary))
 
 
 def _year_tick(step: Column) -> Column:

@@ -1,7 +1,7 @@
 """Ridge regression on categorical factors: a target is its mean plus one effect per factor.
 
-A model is a table of ``factor``, ``factor_value``, ``n``, ``overall_mean`` and ``effect``. A missing
-value has an effect of its own, and a value never seen in training has none.
+A model is a table of ``factor``, ``factor_value``, ``n``, ``overall_mean`` and ``effect``. A
+missing value has an effect of its own, and a value never seen in training has none.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wagecurve.models import kernels
@@ -50,9 +50,8 @@ def fit_effects(
         effects = solved.unionByName(_refit(cells, solved, wide, narrow))
     else:
         effects = _sweep_until_settled(cells, factors)
-    return materialize(
-        effects.select("factor", "factor_value", "n", F.lit(overall_mean).alias("overall_mean"), "effect")
-    )
+    model = effects.withColumn("overall_mean", F.lit(overall_mean))
+    return materialize(model.select("factor", "factor_value", "n", "overall_mean", "effect"))
 
 
 def with_effect_sum(rows: DataFrame, effects: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -76,7 +75,7 @@ def with_effect_sum(rows: DataFrame, effects: DataFrame, factors: Sequence[str])
 
 
 def _solve_narrow(cells: DataFrame, wide: str, narrow: Sequence[str], terms: pa.Table) -> DataFrame:
-    """The narrow factors' effects, from the Schur complement of the wide factor's diagonal block."""
+    """The narrow factors' effects, with the wide factor eliminated (a Schur complement)."""
     own = cells.select(
         F.array(*(_term(F.lit(name), F.col(name)) for name in narrow)).alias("terms"),
         F.lit([1.0] * len(narrow)).alias("amounts"),
@@ -120,7 +119,7 @@ def _refit(cells: DataFrame, effects: DataFrame, factor: str, others: Sequence[s
 
 
 def _sweep_until_settled(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Refit one factor after the other until no effect is further than the tolerance from its best."""
+    """Refit one factor after the other until every effect is within the tolerance of its best."""
     effects = _by_value(cells, factors).agg(F.sum("n").alias("n"), F.lit(0.0).alias("effect"))
     while _largest_error(cells, effects, factors) > _TOLERANCE:
         for factor in factors:
@@ -138,7 +137,9 @@ def _rebalance(effects: DataFrame) -> DataFrame:
     sums = effects.groupBy("factor").agg(F.count("*").alias("size"), F.avg("effect").alias("mean"))
     factors = sums.collect()
     common = sum(row.mean for row in factors) / sum(1 / row.size for row in factors)
-    shifts = (F.when(F.col("factor") == row.factor, common / row.size - row.mean) for row in factors)
+    shifts = (
+        F.when(F.col("factor") == row.factor, common / row.size - row.mean) for row in factors
+    )
     return effects.withColumn("effect", F.col("effect") + F.coalesce(*shifts))
 
 
@@ -154,7 +155,7 @@ def _largest_error(cells: DataFrame, effects: DataFrame, factors: Sequence[str])
     return errors.selectExpr("nvl(max(error), 0)").first()[0]
 
 
-def _by_value(cells: DataFrame, factors: Sequence[str], *also_by: str):
+def _by_value(cells: DataFrame, factors: Sequence[str], *also_by: str) -> GroupedData:
     """Groups every cell once under its value of each factor."""
     values = (
         F.struct(F.lit(name).alias("factor"), F.col(name).alias("factor_value")) for name in factors

@@ -75,7 +75,9 @@ def redrawn_totals(shards: pd.DataFrame, replicates: int) -> pd.Series:
     return pd.Series(totals, dtype=object)
 
 
-def normal_equations(batches: Iterator[pa.RecordBatch], terms: list[str]) -> Iterator[pa.RecordBatch]:
+def normal_equations(
+    batches: Iterator[pa.RecordBatch], terms: list[str]
+) -> Iterator[pa.RecordBatch]:
     """Sum ``weight * x x'`` and, as a last column, ``target * x`` over sparse vectors ``x``.
 
     A vector lists its ``terms`` and their ``amounts``. The non-zero sums come back as rows.

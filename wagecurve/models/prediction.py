@@ -1,19 +1,18 @@
-"""Predicting salaries, next year's means and missing levels from an additive model of log pay.
+"""Predicting salaries and next year's means from an additive model of log pay.
 
 Only years up to ``last_year`` are learned from. Later years continue the recent yearly effects
 in a straight line.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wagecurve.models.effects import fit_effects, with_effect_sum
-from wagecurve.operators.joins import spread_join
-from wagecurve.operators.means import levelled_salaries, weighted_salaries
-from wagecurve.schema import GROUP_KEY, SALARY, SERIES_KEY, STANDARD_LEVELS
+from wagecurve.operators.means import group_totals, levelled_salaries, weighted_salaries, with_mean
+from wagecurve.schema import GROUP_KEY, SALARY, SERIES_KEY
 from wagecurve.sources.scratch import materialize
 
 LAST_TRAINING_YEAR = 2025
@@ -32,10 +31,7 @@ _RECENT_YEARS = 5
 _FURTHEST_YEARS_AHEAD = 20
 # A series' own deviation from the market counts half once it rests on this many salaries.
 _SERIES_PRIOR = 20
-# Deviations of log pay follow a t distribution with this many degrees of freedom.
-_TAIL_FREEDOM = 8
-_MEDIAN_DEVIATION_TO_SCALE = 1.42
-_SMALLEST_SCALE = 0.01
+# Keeps exp() finite and above zero.
 _LARGEST_EXPONENT = 700.0
 
 
@@ -43,14 +39,16 @@ def train_salary_model(
     salaries: DataFrame, levels: DataFrame, last_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """The effects of a record's attributes, level and year on its log salary."""
-    training = weighted_salaries(salaries.where(_is_training(last_year)), levels)
+    past = salaries.where((F.col("work_year") <= last_year) & (F.col(SALARY) > 0))
+    training = weighted_salaries(past, levels)
     return fit_effects(training, [*SALARY_FACTORS, "work_year"], F.log(SALARY), F.col("copies"))
 
 
 def predict_salaries(salaries: DataFrame, levels: DataFrame, model: DataFrame) -> DataFrame:
     """Every levelled salary with its ``predicted_salary``, which is always finite and positive."""
-    scored = _with_expected_log_pay(levelled_salaries(salaries, levels), model, SALARY_FACTORS)
-    return scored.select("id", *GROUP_KEY, SALARY, _pay(F.col("expected")).alias("predicted_salary"))
+    scored = with_expected_log_pay(levelled_salaries(salaries, levels), model, SALARY_FACTORS)
+    predicted = _pay(F.col("expected")).alias("predicted_salary")
+    return scored.select("id", *GROUP_KEY, SALARY, predicted)
 
 
 def forecast_next_means(
@@ -61,98 +59,35 @@ def forecast_next_means(
     The forecast is the market's pay for the series' title, location and level, moved towards the
     series' own history in proportion to how much of it there is.
     """
-    next_year = last_year + 1
-    groups = materialize(
-        weighted_salaries(salaries.where(F.col("work_year") <= next_year), levels)
-        .where(F.col(SALARY).isNotNull())
-        .groupBy(*GROUP_KEY)
-        .agg(
-            F.expr(f"double(sum(CAST({SALARY} AS DECIMAL(19, 0)) * copies)) / sum(copies) AS mean"),
-            F.expr(f"sum(if({SALARY} > 0, copies, 0)) AS n_paid"),
-            F.expr(f"sum(copies * ln({SALARY})) AS log_total"),
-        )
-    )
-    is_past = F.col("work_year") <= last_year
-    history = groups.where(is_past & (F.col("n_paid") > 0))
+    next_year, is_past = last_year + 1, f"work_year <= {last_year:d}"
+    log_sums = [
+        F.expr(f"sum(if({SALARY} > 0, copies, 0)) AS n_paid"),
+        F.expr(f"sum(copies * ln({SALARY})) AS log_total"),
+    ]
+    weighted = weighted_salaries(salaries.where(F.col("work_year") <= next_year), levels)
+    groups = materialize(with_mean(group_totals(weighted, extra=log_sums)))
+    history = groups.where(f"{is_past} AND n_paid > 0")
     model = fit_effects(history, GROUP_KEY, F.expr("log_total / n_paid"), F.col("n_paid"))
 
     series = (
         with_effect_sum(groups, model, ["work_year"])
         .groupBy(*SERIES_KEY)
         .agg(
-            F.max_by("mean", F.when(is_past & (F.col("mean") > 0), F.col("work_year"))).alias(
-                "last_mean"
-            ),
-            F.max(F.when(~is_past, F.col("mean"))).alias("actual"),
-            F.sum(F.when(is_past, F.col("n_paid"))).alias("n_paid"),
-            F.sum(F.when(is_past, F.expr("log_total - n_paid * effect_sum"))).alias("timeless_total"),
+            F.expr(f"max_by({SALARY}, if({is_past} AND {SALARY} > 0, work_year, NULL)) last_mean"),
+            F.expr(f"max({SALARY}) FILTER (WHERE NOT {is_past}) AS actual"),
+            F.expr(f"sum(n_paid) FILTER (WHERE {is_past}) AS n_paid"),
+            F.expr(f"sum(log_total - n_paid * effect_sum) FILTER (WHERE {is_past}) AS own_total"),
         )
         .where("last_mean IS NOT NULL")
         .withColumn("work_year", F.lit(next_year))
     )
-    deviation = F.expr(f"(timeless_total - n_paid * timeless) / (n_paid + {_SERIES_PRIOR})")
-    return _with_expected_log_pay(series, model, SERIES_KEY).select(
+    deviation = F.expr(f"(own_total - n_paid * timeless) / (n_paid + {_SERIES_PRIOR})")
+    return with_expected_log_pay(series, model, SERIES_KEY).select(
         *SERIES_KEY, "last_mean", "actual", _pay(F.col("expected") + deviation).alias("forecast")
     )
 
 
-def predict_levels(
-    salaries: DataFrame, levels: DataFrame, last_year: int = LAST_TRAINING_YEAR
-) -> DataFrame:
-    """The salary rows not trained on, with their ``known_level``, if any, and a ``predicted_level``.
-
-    Bayes' rule combines how often each self-reported level turns out to be each assessed one
-    with how well the salary fits that level's pay in the same job.
-    """
-    known = (
-        levels.where(F.col("level").isin(*STANDARD_LEVELS))
-        .groupBy("id")
-        .agg(F.expr("if(min(level) = max(level), min(level), NULL) AS known_level"))
-    )
-    reported = F.upper(F.trim("experience_level"))
-    records = materialize(spread_join(salaries, known.hint("merge"), ["id"], "left")).withColumns(
-        {
-            "reported": F.when(reported.isin(*STANDARD_LEVELS), reported).otherwise(""),
-            "trains": F.expr(f"known_level IS NOT NULL AND (work_year <= {last_year:d}) <=> true"),
-        }
-    )
-    training = records.where("trains")
-    factors = [*JOB_FACTORS, "known_level"]
-    model = fit_effects(
-        training.where(F.col(SALARY) > 0), [*factors, "work_year"], F.log(SALARY), F.lit(1)
-    )
-
-    # Both results are bounded by the five reported and four assessed levels.
-    premiums = dict(model.where("factor = 'known_level'").select("factor_value", "effect").collect())
-    miss = F.abs(F.log(SALARY) - F.col("expected"))
-    cells = (
-        _with_expected_log_pay(training, model, factors)
-        .groupBy("reported", "known_level")
-        .agg(F.count("*").alias("n"), F.zeroifnull(F.percentile_approx(miss, 0.5, 100)).alias("miss"))
-        .collect()
-    )
-    counts = {(cell.reported, cell.known_level): cell.n for cell in cells}
-    typical_miss = sum(cell.n * cell.miss for cell in cells) / max(sum(counts.values()), 1)
-    scale = max(_MEDIAN_DEVIATION_TO_SCALE * typical_miss, _SMALLEST_SCALE)
-
-    def evidence(level: str) -> Column:
-        prior = F.coalesce(
-            *(
-                F.when(F.col("reported") == said, math.log(counts.get((said, level), 0) + 1 + (said == level)))
-                for said in ("", *STANDARD_LEVELS)
-            )
-        )
-        z = (F.log(SALARY) - F.col("expected") - premiums.get(level, 0.0)) / scale
-        misfit = (_TAIL_FREEDOM + 1) / 2 * F.log1p(z * z / _TAIL_FREEDOM)
-        return F.struct((prior - F.zeroifnull(misfit)).alias("score"), F.lit(level).alias("level"))
-
-    likeliest = F.greatest(*map(evidence, STANDARD_LEVELS))["level"]
-    return _with_expected_log_pay(records.where("NOT trains"), model, JOB_FACTORS).select(
-        *salaries.columns, "known_level", likeliest.alias("predicted_level")
-    )
-
-
-def _with_expected_log_pay(rows: DataFrame, model: DataFrame, factors: Sequence[str]) -> DataFrame:
+def with_expected_log_pay(rows: DataFrame, model: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Add the model's log salary as ``expected``, and as ``timeless`` without the year's effect."""
     recent = (
         model.where("factor = 'work_year' AND factor_value IS NOT NULL")
@@ -160,30 +95,32 @@ def _with_expected_log_pay(rows: DataFrame, model: DataFrame, factors: Sequence[
         .orderBy(F.desc("year"))
         .take(_RECENT_YEARS)
     )
-    overall_mean = recent[0].overall_mean if recent else 0.0
-    rows = with_effect_sum(rows, model, factors)
-    rows = rows.withColumn("timeless", F.col("effect_sum") + overall_mean)
-    rows = with_effect_sum(rows, model, ["work_year"])
-    year_effect = F.col("effect_sum")
+    overall_mean, year_effect = 0.0, F.col("effect_sum")
     if recent:
         latest = recent[0]
-        ahead = F.least(F.col("work_year") - latest.year, F.lit(_FURTHEST_YEARS_AHEAD))
-        slope = _yearly_slope([row for row in recent if row.year > latest.year - _RECENT_YEARS])
-        continued = latest.effect + slope * ahead
-        year_effect = F.when(F.col("work_year") > latest.year, continued).otherwise(year_effect)
-    return rows.withColumn("expected", F.col("timeless") + year_effect).drop("effect_sum")
-
-
-def _yearly_slope(years: Sequence) -> float:
-    """The headcount-weighted slope of a few yearly effects."""
-    centre = sum(row.n * row.year for row in years) / max(sum(row.n for row in years), 1)
-    spread = sum(row.n * (row.year - centre) ** 2 for row in years)
-    return sum(row.n * (row.year - centre) * row.effect for row in years) / spread if spread else 0.0
+        ahead = F.col("work_year") - latest.year
+        growth = _yearly_slope(recent) * F.least(ahead, F.lit(_FURTHEST_YEARS_AHEAD))
+        overall_mean = latest.overall_mean
+        year_effect = F.when(ahead > 0, latest.effect + growth).otherwise(year_effect)
+    return (
+        with_effect_sum(rows, model, factors)
+        .withColumn("timeless", F.col("effect_sum") + overall_mean)
+        .transform(with_effect_sum, model, ["work_year"])
+        .withColumn("expected", F.col("timeless") + year_effect)
+        .drop("effect_sum")
+    )
 
 
-def _is_training(last_year: int) -> Column:
-    return (F.col("work_year") <= last_year) & (F.col(SALARY) > 0)
+def _yearly_slope(latest_first: Sequence[Row]) -> float:
+    """The headcount-weighted slope of the yearly effects, leaving out stray years long past."""
+    since = latest_first[0].year - _RECENT_YEARS
+    points = [(row.year - since, row.effect, row.n) for row in latest_first if row.year > since]
+    if len(points) < 2:
+        return 0.0
+    years, effects, counts = zip(*points)
+    return float(np.polyfit(years, effects, 1, w=np.sqrt(counts))[0])
 
 
 def _pay(log_salary: Column) -> Column:
-    return F.exp(F.greatest(F.least(log_salary, F.lit(_LARGEST_EXPONENT)), F.lit(-_LARGEST_EXPONENT)))
+    limit = F.lit(_LARGEST_EXPONENT)
+    return F.exp(F.greatest(F.least(log_salary, limit), -limit))

@@ -49,7 +49,9 @@ def robust_trends(
         )
         .where("n >= 10 AND spans_years")
     )
-    fit = F.pandas_udf(lambda t, y, w: kernels.smooth_l1_lines(t, y, w, scale), "a double, b double")
+    fit = F.pandas_udf(
+        lambda t, y, w: kernels.smooth_l1_lines(t, y, w, scale), "a double, b double"
+    )
     lines = bins.select(*SERIES_KEY, "n", fit("bins.t", "bins.y", "bins.copies").alias("line"))
     loss = F.sum(F.col("copies") * F.hypot(F.lit(scale), F.expr("y - a * t - b")))
     return (
@@ -93,7 +95,9 @@ def dollar_scale_trends(
     )
 
     def over_years(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate("years", F.lit(0.0), lambda total, year: total + year.n * term(year.offset))
+        return F.aggregate(
+            "years", F.lit(0.0), lambda total, year: total + year.n * term(year.offset)
+        )
 
     def halve(a: Column, step: Column) -> Column:
         return a - step * F.signum(over_years(lambda t: t * F.exp(a * t)))
@@ -122,7 +126,9 @@ def bootstrap_slopes(
     """
     counts = materialize(salary_counts(_later_salaries(salaries, levels, base_year)))
     points = materialize(_bootstrap_points(counts, base_year))
-    redraw = F.pandas_udf(lambda shards: kernels.redrawn_totals(shards, replicates), "array<double>")
+    redraw = F.pandas_udf(
+        lambda shards: kernels.redrawn_totals(shards, replicates), "array<double>"
+    )
     totals = (
         _shards(counts, points, seed, salaries_per_shard)
         .select("point", F.posexplode(redraw("shard")).alias("replicate", "total"))

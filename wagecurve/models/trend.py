@@ -161,7 +161,9 @@ def _with_base_year(requests: DataFrame) -> DataFrame:
 def _with_points(means: DataFrame, eligible: str) -> DataFrame:
     is_point = f"{eligible} AND {SALARY} > 0"
     return means.selectExpr(
-        "*", f"if({is_point}, double(work_year), NULL) AS x", f"if({is_point}, ln({SALARY}), NULL) AS y"
+        "*",
+        f"if({is_point}, double(work_year), NULL) AS x",
+        f"if({is_point}, ln({SALARY}), NULL) AS y",
     )
 
 

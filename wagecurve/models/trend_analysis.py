@@ -3,7 +3,7 @@
 Windows here run over the yearly means of one series, so the calendar bounds their length.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagecurve.functions.numbers import differ, positive
@@ -26,7 +26,7 @@ from wagecurve.sources.scratch import materialize
 
 
 def yearly_history(means: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
-    """Each series year by year, with the model's inputs and the growth per year since its last row."""
+    """Each series year by year, with the model's inputs and the yearly growth since its last."""
     by_year = Window.partitionBy(*SERIES_KEY).orderBy("work_year")
     t, mean = years_since(base_year), positive(SALARY)
     years_between = t - F.lag(t).over(by_year)
@@ -65,7 +65,7 @@ def forecast_bands(
 
 
 def backtest(means: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
-    """Forecast each series' latest point from the earlier ones, next to carrying the last forward."""
+    """Forecast each series' latest point from the others, next to carrying the last forward."""
     by_year = Window.partitionBy(*SERIES_KEY).orderBy("work_year")
     training = by_year.rowsBetween(Window.unboundedPreceding, -1)
     slope, intercept = (fit("y", "t").over(training) for fit in (F.regr_slope, F.regr_intercept))
@@ -88,7 +88,12 @@ def base_year_sensitivity(means: DataFrame, year: int = FORECAST_YEAR) -> DataFr
     """Each series' growth and forecast under every base year that leaves two points."""
     models = fit_from_every_year(means).where("status = 'ok'")
     return models.select(
-        *SERIES_KEY, "base_year", "s0", "n", growth_factor(), salary_in(year).alias(f"salary_{year}")
+        *SERIES_KEY,
+        "base_year",
+        "s0",
+        "n",
+        growth_factor(),
+        salary_in(year).alias(f"salary_{year}"),
     )
 
 
@@ -112,7 +117,12 @@ def fit_by_headcount(
         .withColumns({"b": F.expr("y_mean - a * t_mean"), "base_year": F.lit(base_year)})
     )
     return fits.where("n >= 2").select(
-        *SERIES_KEY, "n", "n_salaries", reported_slope(), "b", salary_in(year).alias(f"salary_{year}")
+        *SERIES_KEY,
+        "n",
+        "n_salaries",
+        reported_slope(),
+        "b",
+        salary_in(year).alias(f"salary_{year}"),
     )
 
 
@@ -132,12 +142,16 @@ def fastest_growth(models: DataFrame, top: int = 10, min_points: int = 3) -> Dat
 
 
 def growth_with_fallback(models: DataFrame) -> DataFrame:
-    """A growth factor for every series: its own, else its location's pooled one, else the market's."""
+    """A growth factor for every series: its own, else its location's, else the market's."""
     models = materialize(models.select(*SERIES_KEY, "status", "a", "sxx", "sxy"))
     donors = models.where("status = 'ok'")
-    pooled = "struct({} AS basis, count(*) AS n_donors, sum(sxy) / sum(sxx) AS a)"
-    nearby = donors.groupBy("company_location").agg(F.expr(pooled.format("'location'")).alias("pool"))
-    market = donors.agg(F.expr(pooled.format("if(count(*) > 0, 'market', 'none')"))).scalar()
+
+    def pool(basis: str) -> Column:
+        named = f"if(count(*) > 0, '{basis}', 'none') AS basis"
+        return F.expr(f"struct({named}, count(*) AS n_donors, sum(sxy) / sum(sxx) AS a) AS pool")
+
+    nearby = donors.groupBy("company_location").agg(pool("location"))
+    market = donors.agg(pool("market")).scalar()
     own = F.expr("if(status = 'ok', struct('own' AS basis, 1L AS n_donors, a), NULL)")
     return (
         spread_join(models, nearby, ["company_location"], "left")

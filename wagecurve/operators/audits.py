@@ -20,7 +20,10 @@ _SKETCH_PRECISION = 14
 def join_coverage(salaries: DataFrame, levels: DataFrame) -> DataFrame:
     """The ids that the join of salaries and levels drops or multiplies, with the reason."""
     rows = stack(
-        [salaries.selectExpr("id", "true AS paid"), levels.selectExpr("id", "level", "false AS paid")]
+        [
+            salaries.selectExpr("id", "true AS paid"),
+            levels.selectExpr("id", "level", "false AS paid"),
+        ]
     )
     counts = (
         rows.where("id IS NOT NULL")
@@ -48,13 +51,9 @@ def separate_copies(salaries: DataFrame) -> tuple[DataFrame, DataFrame]:
     identified = salaries.where("id IS NOT NULL")
     records = materialize(identified.groupBy(*salaries.columns).agg(F.count("*").alias("n_copies")))
     conflicts = materialize(records.groupBy("id").count().where("count > 1").select("id"))
-    undecided = stack(
-        [
-            salaries.where("id IS NULL").withColumn("reason", F.lit("null_id")),
-            keep_by_key(identified, conflicts, ["id"]).withColumn("reason", F.lit("conflicting_id")),
-        ]
-    )
-    return delete_by_key(records, conflicts, ["id"]), undecided
+    undecided = stack([salaries.where("id IS NULL"), keep_by_key(identified, conflicts, ["id"])])
+    reason = F.expr("if(id IS NULL, 'null_id', 'conflicting_id')")
+    return delete_by_key(records, conflicts, ["id"]), undecided.withColumn("reason", reason)
 
 
 def spelling_variants(salaries: DataFrame) -> DataFrame:

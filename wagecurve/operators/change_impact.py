@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from wagecurve.operators.changes import named_ids
 from wagecurve.operators.joins import keep_by_key, spread_join, stack
-from wagecurve.operators.means import (
-    cohort_means,
-    has_key,
-    level_counts,
-    levelled_salaries,
-    mean_salaries,
-)
+from wagecurve.operators.means import cohort_means, has_key, level_counts, mean_salaries
 from wagecurve.schema import COHORT_KEY, GROUP_KEY, SALARY
 from wagecurve.sources.scratch import materialize
 
@@ -64,10 +58,9 @@ def named_groups(
 
 
 def members_of_groups(salaries: DataFrame, levels: DataFrame, groups: DataFrame) -> DataFrame:
-    """The joined rows of the given groups. Other cohorts are dropped before the join on id."""
-    groups = materialize(groups)
-    candidates = levelled_salaries(keep_by_key(salaries, groups, COHORT_KEY), levels)
-    return keep_by_key(candidates.select("id", *GROUP_KEY, SALARY), groups, GROUP_KEY)
+    """The joined rows of the given distinct groups; no pair outside them is ever formed."""
+    candidates = spread_join(salaries, materialize(groups), COHORT_KEY)
+    return candidates.join(levels.hint("merge"), ["id", "level"]).select("id", *GROUP_KEY, SALARY)
 
 
 def means_for_groups(salaries: DataFrame, levels: DataFrame, groups: DataFrame) -> DataFrame:

@@ -44,5 +44,5 @@ def apply_events(table: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def committed_before(instant: datetime) -> Column:
-    """Whether a change was committed strictly before the instant, which is UTC if it has no zone."""
+    """Whether a change was committed strictly before the instant; one without a zone is UTC."""
     return F.col("changed_at") < F.lit(instant if instant.tzinfo else instant.replace(tzinfo=UTC))

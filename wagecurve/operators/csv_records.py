@@ -52,7 +52,9 @@ def name_columns(headers: DataFrame, existing: Sequence[str] = ()) -> tuple[Data
             name = renamed[found] = name + "_"
     if renamed:
         lookup = F.map_from_arrays(F.lit(list(renamed)), F.lit(list(renamed.values())))
-        headers = headers.withColumn("header", F.transform("header", lambda old: F.nvl(lookup[old], old)))
+        headers = headers.withColumn(
+            "header", F.transform("header", lambda old: F.nvl(lookup[old], old))
+        )
     return headers, list(columns.values())[len(existing) :]
 
 
@@ -70,7 +72,7 @@ def _header_names(headers: DataFrame) -> list[str]:
 
 
 def split_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-blank records, headers included, with their ``fields`` and their file's ``header``."""
+    """The non-blank records, headers included, with their ``fields`` and file's ``header``."""
     return (
         records.where("csv_text != ''")
         .join(headers, "file_name", "left")
@@ -167,7 +169,9 @@ def upsert_outcomes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def inferred_type(text: Column) -> Column:
     """Aggregates a column's texts to the narrowest of 'bigint', 'double' and 'string' for all."""
     rank = (
-        F.when(plain_integer(text).isNotNull(), 0).when(is_decimal(text), 1).when(text.isNotNull(), 2)
+        F.when(plain_integer(text).isNotNull(), 0)
+        .when(is_decimal(text), 1)
+        .when(text.isNotNull(), 2)
     )
     return F.get(F.lit(["bigint", "double", "string"]), F.coalesce(F.max(rank), F.lit(2)))
 

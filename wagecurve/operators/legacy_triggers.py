@@ -62,7 +62,8 @@ def trigger_means(
 
 def _salary_sides(changes: DataFrame) -> DataFrame:
     old, new = (
-        f"struct({', '.join(f'{row}.{name}' for name in COHORT_KEY)})" for row in ("old_row", "new_row")
+        f"struct({', '.join(f'{row}.{name}' for name in COHORT_KEY)})"
+        for row in ("old_row", "new_row")
     )
     sides = changes.selectExpr(
         "seq",
@@ -104,7 +105,8 @@ def _with_lookups(sides: DataFrame, salaries: DataFrame, levels: DataFrame) -> D
         .agg(F.min("cohort").alias("first_cohort"), F.min("level").alias("first_level"))
     )
     earlier = {name: F.col(name) for name in ("salary_event", "level_event")}
-    return spread_join(last_before(sides, ["id"], "tick", **earlier), first, ["id"], "left").withColumns(
+    with_events = last_before(sides, ["id"], "tick", **earlier)
+    return spread_join(with_events, first, ["id"], "left").withColumns(
         {
             value: F.expr(
                 f"""CASE WHEN feed = '{feed}' THEN {value}
@@ -117,18 +119,19 @@ def _with_lookups(sides: DataFrame, salaries: DataFrame, levels: DataFrame) -> D
 
 def _writes(sides: DataFrame) -> DataFrame:
     """The keys that each firing stores or ``removes``."""
-    new_id_is_paid = F.expr("bool_or(is_new AND cohort IS NOT NULL)").over(Window.partitionBy("tick"))
+    has_salary = F.expr("bool_or(is_new AND cohort IS NOT NULL)").over(Window.partitionBy("tick"))
     fired = (
-        sides.withColumn("new_id_is_paid", new_id_is_paid)
+        sides.withColumn("has_salary", has_salary)
         .where("op = 'update' OR op = if(is_new, 'insert', 'delete')")
-        .where("feed = 'salary' OR op = 'delete' OR new_id_is_paid AND (op = 'insert' OR alters_level)")
+        .where("feed = 'salary' OR op = 'delete' OR has_salary AND (op = 'insert' OR alters_level)")
     )
     # Once its level row is gone, an old id finds no cohort to recompute for the key just removed.
-    outcomes = """inline(if(feed = 'salary' OR is_new OR keeps_id AND cohort IS NOT NULL,
-        array(struct(false AS removes, cohort AS target)),
-        array(struct(true AS removes, cohort AS target), struct(false AS removes, NULL AS target))))"""
-    return fired.selectExpr("*", outcomes).selectExpr(
-        "target.*", "level", "seq", "tick", "is_new", "removes", "feed", "feed || '_' || op AS written_by"
+    outcomes = """inline(if(
+        feed = 'salary' OR is_new OR keeps_id AND cohort IS NOT NULL,
+        array(struct(false AS removes, cohort AS key)),
+        array(struct(true AS removes, cohort AS key), struct(false AS removes, NULL AS key))))"""
+    return fired.selectExpr("*", outcomes, "feed || '_' || op AS written_by").select(
+        "key.*", "level", "seq", "tick", "is_new", "removes", "feed", "written_by"
     )
 
 

@@ -10,7 +10,7 @@ from wagecurve.sources.scratch import materialize
 
 
 def id_lineage(changes: DataFrame) -> DataFrame:
-    """For each renumbering: the record's ``final_id``, the ``hops`` to it and if it was ``deleted``.
+    """For each renumbering: the ``final_id``, the ``hops`` to it and whether it was ``deleted``.
 
     Every pass makes each unfinished chain jump to where its successor had got (pointer jumping),
     so the passes needed grow with the logarithm of the longest chain.

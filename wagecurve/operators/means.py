@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wagecurve.operators.joins import spread_join
 from wagecurve.schema import COHORT_KEY, GROUP_KEY, SALARY
@@ -36,12 +37,21 @@ def weighted_salaries(salaries: DataFrame, levels: DataFrame) -> DataFrame:
     return spread_join(salaries.where(has_key(COHORT_KEY)), counts, ["id"])
 
 
-def group_totals(weighted: DataFrame, keys: Sequence[str] = GROUP_KEY) -> DataFrame:
-    """The totals of salary rows that each count ``copies`` times; negative copies retract."""
+def group_totals(
+    weighted: DataFrame, keys: Sequence[str] = GROUP_KEY, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """The totals of salary rows that each count ``copies`` times; negative copies retract.
+
+    Whole salaries are summed exactly. Fractional ones are summed as doubles, with NaN as missing.
+    """
+    salary = f"nanvl(double({SALARY}), NULL)"
+    if isinstance(weighted.schema[SALARY].dataType, IntegralType):
+        salary = f"CAST({SALARY} AS DECIMAL(19, 0))"
     return weighted.groupBy(*keys).agg(
         F.expr("sum(copies) AS n_rows"),
-        F.expr(f"sum(if({SALARY} IS NULL, 0, copies)) AS n_salaries"),
-        F.expr(f"sum(CAST(nvl({SALARY}, 0) AS DECIMAL(19, 0)) * bigint(copies)) AS salary_total"),
+        F.expr(f"sum(if({salary} IS NULL, 0, copies)) AS n_salaries"),
+        F.expr(f"sum(nvl({salary}, 0) * bigint(copies)) AS salary_total"),
+        *extra,
     )
 
 

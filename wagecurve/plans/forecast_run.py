@@ -10,8 +10,6 @@ from wagecurve.schema import MODELS_TABLE
 from wagecurve.sources.csv_writer import export_csv
 from wagecurve.sources.warehouse import Warehouse
 
-_EXPORT_MARK = "exported_forecast"
-
 
 def run_forecast(
     warehouse: Warehouse,
@@ -33,8 +31,8 @@ def run_forecast(
         ensure_models(tables, base_year)
     with warehouse.transaction() as tables:
         forecast = forecasts(tables.table(MODELS_TABLE), year)
-        export = [tables.last_write(MODELS_TABLE), year, export_folder]
-        if tables.mark(_EXPORT_MARK) != export:
+        export = f"forecast for {year} in {export_folder}"
+        if not tables.is_current(export, [MODELS_TABLE]):
             export_csv(forecast, export_folder)
-            tables.set_mark(_EXPORT_MARK, export)
+            tables.mark_current(export, [MODELS_TABLE])
     return forecast

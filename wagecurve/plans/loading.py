@@ -44,7 +44,9 @@ def append_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) -
         store_checked(tables, table, _refuse_files(checked))
 
 
-def load_new_files(tables: Transaction, folder: str, table: str = SALARIES_TABLE) -> DataFrame | None:
+def load_new_files(
+    tables: Transaction, folder: str, table: str = SALARIES_TABLE
+) -> DataFrame | None:
     """Append the files that this job has not loaded before; return their rows, or None if no files.
 
     File names are committed to ``<table>_files`` together with their rows, which makes it safe to
@@ -81,7 +83,7 @@ def load_unique(warehouse: Warehouse, records: DataFrame, table: str = SALARIES_
 
 
 def upsert_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) -> DataFrame:
-    """Let each id's last faultless record replace its stored rows; report each one's ``outcome``."""
+    """Let each id's last faultless record replace its stored rows; report each ``outcome``."""
     with warehouse.transaction() as tables:
         tables.create_if_absent(table, SALARIES)
         checked = check(read_records(tables.spark, folder), tables.schema(table))
@@ -96,7 +98,9 @@ def upsert_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) -
     return report
 
 
-def find_rejects(warehouse: Warehouse, records: DataFrame, table: str = SALARIES_TABLE) -> DataFrame:
+def find_rejects(
+    warehouse: Warehouse, records: DataFrame, table: str = SALARIES_TABLE
+) -> DataFrame:
     """Quarantine and return the faulty records without loading anything."""
     faulty = materialize(_check(records, SALARIES).drop("row")).where("reason IS NOT NULL")
     report = csv_records.mark_refused_files(faulty)
@@ -108,7 +112,7 @@ def find_rejects(warehouse: Warehouse, records: DataFrame, table: str = SALARIES
 def correct_repeated_loads(
     warehouse: Warehouse, source: str = SALARIES_TABLE, target: str = CORRECTED_SALARIES_TABLE
 ) -> None:
-    """Replace ``target`` by one row per id of ``source``, and its quarantine by the unclear rows."""
+    """Replace ``target`` by one row per id of ``source``, and its quarantine by unclear rows."""
     with warehouse.transaction() as tables:
         corrected, undecided = separate_copies(tables.table(source))
         tables.replace(target, corrected)
@@ -140,7 +144,9 @@ def _check(
     headers: DataFrame | None = None,
 ) -> DataFrame:
     headers = csv_records.file_headers(records) if headers is None else headers
-    return csv_records.check_records(csv_records.split_records(records, headers), schema, by_position)
+    return csv_records.check_records(
+        csv_records.split_records(records, headers), schema, by_position
+    )
 
 
 def _refuse_files(checked: DataFrame) -> DataFrame:

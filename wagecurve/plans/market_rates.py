@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -36,7 +36,8 @@ def upload_csv(
             raise ValueError(f"No file in {folder} has a header")
         kept = _set_wide_records_aside(tables, table, csv_records.split_records(records, headers))
         texts = materialize(kept.select(*(csv_records.field(name).alias(name) for name in names)))
-        types = texts.agg(*(csv_records.inferred_type(named_column(name)) for name in names)).first()
+        inferences = (csv_records.inferred_type(named_column(name)) for name in names)
+        types = texts.agg(*inferences).first()
         typed = (
             named_column(name).cast("string" if name in text_columns else data_type)
             for name, data_type in zip(names, types)
@@ -80,7 +81,7 @@ def upsert_rates(warehouse: Warehouse, folder: str, table: str = MARKET_RATES_TA
 def conform(uploaded: DataFrame, schema: StructType) -> DataFrame:
     """An uploaded table in a fixed schema; absent columns and values that do not fit are null."""
 
-    def text(name: str):
+    def text(name: str) -> Column:
         return (named_column(name) if name in uploaded.columns else F.lit(None)).cast("string")
 
     return uploaded.select(

@@ -32,6 +32,8 @@ from wagecurve.sources.warehouse import Transaction, Warehouse
 APPLIED_CHANGES_TABLE = "applied_changes"
 MEAN_HISTORY_TABLE = "mean_history"
 
+_INPUTS = (SALARIES_TABLE, LEVELS_TABLE)
+
 
 def rebuild_means(
     warehouse: Warehouse,
@@ -41,15 +43,14 @@ def rebuild_means(
 ) -> None:
     """Replace the means table by a full computation over the stored salaries and levels."""
     with warehouse.transaction() as tables:
-        tables.replace(means, mean_salaries(tables.table(salaries), tables.table(levels)))
+        _rebuild(tables, salaries, levels, means)
 
 
 def ensure_means(tables: Transaction) -> None:
-    """Build the means if they are absent, or if an input was written without updating them."""
+    """Build the means if they are absent, or if a write has left them and their inputs apart."""
     tables.create_if_absent(SALARIES_TABLE, SALARIES)
-    if not tables.is_current(MEANS_TABLE, SALARIES_TABLE, LEVELS_TABLE):
-        inputs = tables.table(SALARIES_TABLE), tables.table(LEVELS_TABLE)
-        tables.replace(MEANS_TABLE, mean_salaries(*inputs))
+    if not tables.is_current(MEANS_TABLE, _INPUTS):
+        _rebuild(tables, *_INPUTS, MEANS_TABLE)
 
 
 def maintain_means(
@@ -126,7 +127,6 @@ def withdraw_doubtful_means(warehouse: Warehouse, salary_changes: DataFrame) ->
     with warehouse.transaction() as tables:
         ensure_means(tables)
         tables.delete(MEANS_TABLE, named_groups(pending, tables.table(LEVELS_TABLE), ["old"]))
-        tables.invalidate(MEANS_TABLE)
 
 
 def means_at(
@@ -158,13 +158,18 @@ def record_mean_history(
     history = mean_changes_per_delivery(salaries, levels, salary_changes, level_changes)
     deliveries = stack(feed.select("batch_no") for feed in (salary_changes, level_changes))
     with warehouse.transaction() as tables:
-        if MEAN_HISTORY_TABLE in tables:
-            tables.delete(MEAN_HISTORY_TABLE, deliveries)
+        tables.delete(MEAN_HISTORY_TABLE, deliveries)
         tables.append(MEAN_HISTORY_TABLE, history)
 
 
+def _rebuild(tables: Transaction, salaries: str, levels: str, means: str) -> None:
+    tables.replace(means, mean_salaries(tables.table(salaries), tables.table(levels)))
+    tables.mark_current(means, [salaries, levels])
+
+
 def _add_to_means(tables: Transaction, deltas: DataFrame) -> DataFrame:
     deltas = materialize(deltas)
     refreshed = refreshed_groups(tables.table(MEANS_TABLE), deltas)
     tables.upsert(MEANS_TABLE, refreshed, GROUP_KEY, removal_flag="emptied")
+    tables.mark_current(MEANS_TABLE, _INPUTS)
     return deltas

@@ -1,0 +1,29 @@
+"""Bringing tables over from a SQLite database file."""
+
+from pyspark.sql import functions as F
+
+from wagecurve.functions.numbers import from_text
+from wagecurve.functions.text import named_column
+from wagecurve.plans.loading import quarantine_of
+from wagecurve.sources.scratch import materialize
+from wagecurve.sources.sqlite_file import declared_schema, read_as_text
+from wagecurve.sources.warehouse import Warehouse
+
+
+def import_sqlite_table(warehouse: Warehouse, path: str, table: str) -> None:
+    """Replace a stored table by the one of the same name in the file, in its declared types.
+
+    An empty number becomes null. Rows with any other value that is not of its column's type go,
+    as text, to ``<table>_import_quarantine``.
+    """
+    schema = declared_schema(path, table)
+    texts = materialize(read_as_text(warehouse.spark, path, table))
+    typed = {
+        column.name: from_text(named_column(column.name), column.dataType) for column in schema
+    }
+    is_faulty = F.lit(False)
+    for name, value in typed.items():
+        is_faulty |= value.isNull() & (named_column(name) != "").eqNullSafe(True)
+    with warehouse.transaction() as tables:
+        tables.replace(table, texts.where(~is_faulty).withColumns(typed))
+        tables.replace(quarantine_of(f"{table}_import"), texts.where(is_faulty))

@@ -21,7 +21,7 @@ from wagecurve.sources.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_BASE_YEAR_MARK = "base_year"
+_SETTINGS_MARK = "trend_settings"
 # File systems limit the length of a name, and job titles have no limit.
 _LONGEST_STEM = 200
 
@@ -32,25 +32,38 @@ NO_FIT_REASONS = {
 }
 
 
+class _Settings(NamedTuple):
+    base_year: int = BASE_YEAR
+    keep_unfitted: bool = False
+
+
 class Chart(NamedTuple):
+    """A series' fit status, its chart data and where that and its picture were written."""
+
     status: str
     rows: DataFrame
     data_path: str
     image_path: str | None
 
 
-def fit_models(warehouse: Warehouse, base_year: int = BASE_YEAR) -> None:
-    """Replace the model table by one model per series of the stored means."""
+def fit_models(
+    warehouse: Warehouse, base_year: int = BASE_YEAR, keep_unfitted: bool = False
+) -> None:
+    """Replace the model table by one model per series of the stored means.
+
+    With ``keep_unfitted``, a series without a fit has a row too, whose status tells why. Later
+    refreshes follow both choices.
+    """
     with warehouse.transaction() as tables:
-        _fit_all(tables, base_year)
+        _fit_all(tables, _Settings(base_year, keep_unfitted))
 
 
 def ensure_models(tables: Transaction, base_year: int | None = None) -> None:
-    """Fit all models unless the stored ones are current and, if one is given, use this base year."""
-    stored_year = tables.mark(_BASE_YEAR_MARK, BASE_YEAR)
-    base_year = stored_year if base_year is None else base_year
-    if base_year != stored_year or not tables.is_current(MODELS_TABLE, MEANS_TABLE):
-        _fit_all(tables, base_year)
+    """Fit all models unless the stored ones are current and use the base year, if one is given."""
+    stored = _stored_settings(tables)
+    wanted = stored if base_year is None else stored._replace(base_year=base_year)
+    if wanted != stored or not tables.is_current(MODELS_TABLE, [MEANS_TABLE]):
+        _fit_all(tables, wanted)
 
 
 def apply_changes_to_models(
@@ -58,8 +71,7 @@ def apply_changes_to_models(
 ) -> DataFrame:
     """Carry changes through to the means and models; return the forecasts that moved.
 
-    Only the series of affected groups are refitted. A series that loses its fit keeps a row with
-    the reason but no coefficients, and one without any group left is deleted.
+    Only the series of affected groups are refitted; those that lose their fit are deleted.
     """
     ensure_means(tables)
     ensure_models(tables)
@@ -68,9 +80,12 @@ def apply_changes_to_models(
     means = keep_by_key(tables.table(MEANS_TABLE), deltas, SERIES_KEY)
     # A row without a year keeps a series whose last group is gone in the result.
     affected = stack([means, deltas.select(*SERIES_KEY)])
-    vanished = (F.count("work_year") == 0).alias("vanished")
-    refitted = materialize(fit_trends(affected, tables.mark(_BASE_YEAR_MARK), extra=[vanished]))
-    tables.upsert(MODELS_TABLE, refitted, SERIES_KEY, removal_flag="vanished")
+    settings = _stored_settings(tables)
+    fits = fit_trends(affected, settings.base_year, extra=[F.count("work_year").alias("n_groups")])
+    is_lost = F.col("n_groups" if settings.keep_unfitted else "n") == 0
+    refitted = materialize(fits.withColumn("is_lost", is_lost).drop("n_groups"))
+    tables.upsert(MODELS_TABLE, refitted, SERIES_KEY, removal_flag="is_lost")
+    tables.mark_current(MODELS_TABLE, [MEANS_TABLE])
     return moved_forecasts(keep_by_key(old_models, refitted, SERIES_KEY), refitted)
 
 
@@ -92,7 +107,7 @@ def chart_series(
     folder: str,
     base_year: int = BASE_YEAR,
 ) -> Chart:
-    """Export one series' labelled chart data and its picture. Without a fit, the status tells why."""
+    """Export one series' labelled chart data and picture. Without a fit, the status tells why."""
     series = warehouse.table(MEANS_TABLE).where(
         (F.col("company_location") == location)
         & (F.col("job_title") == job_title)
@@ -126,6 +141,12 @@ def chart_requests(means: DataFrame, requests: DataFrame, folder: str) -> DataFr
     return rows
 
 
-def _fit_all(tables: Transaction, base_year: int) -> None:
-    tables.replace(MODELS_TABLE, fit_trends(tables.table(MEANS_TABLE), base_year))
-    tables.set_mark(_BASE_YEAR_MARK, base_year)
+def _fit_all(tables: Transaction, settings: _Settings) -> None:
+    models = fit_trends(tables.table(MEANS_TABLE), settings.base_year)
+    tables.replace(MODELS_TABLE, models if settings.keep_unfitted else models.where("n > 0"))
+    tables.set_mark(_SETTINGS_MARK, list(settings))
+    tables.mark_current(MODELS_TABLE, [MEANS_TABLE])
+
+
+def _stored_settings(tables: Transaction) -> _Settings:
+    return _Settings(*tables.mark(_SETTINGS_MARK, []))

@@ -25,7 +25,7 @@ QUALIFY count(*) OVER (PARTITION BY id) = 1
 """
 
 _MET = "SELECT 1 FROM versions WHERE to_seq = feed.seq"
-_EQUALS_OLD_ROW = " AND ".join(f"{name} IS NOT DISTINCT FROM old_row.{name}" for name in VALUE_NAMES)
+_IS_OLD_ROW = " AND ".join(f"{name} IS NOT DISTINCT FROM old_row.{name}" for name in VALUE_NAMES)
 
 CHANGE_FEED_AUDIT = f"""
 WITH {VERSIONS},
@@ -33,7 +33,7 @@ judged AS (
     SELECT seq, op, old_id, new_id,
            CASE WHEN old_id IS NULL AND new_id IS NULL THEN 'no_id'
                 WHEN old_id IS NOT NULL AND NOT EXISTS ({_MET} AND id = old_id) THEN 'missing_row'
-                WHEN old_id IS NOT NULL AND NOT EXISTS ({_MET} AND id = old_id AND {_EQUALS_OLD_ROW})
+                WHEN old_id IS NOT NULL AND NOT EXISTS ({_MET} AND id = old_id AND {_IS_OLD_ROW})
                     THEN 'stale_old_row'
                 WHEN new_id IS DISTINCT FROM old_id AND EXISTS ({_MET} AND id = new_id)
                     THEN 'overwrites_row' END AS issue

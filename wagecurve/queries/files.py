@@ -47,7 +47,9 @@ def salary_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every faulty delivered record with its reason, for the senders to repair."""
     data = Dataset(spark, folder)
     rejects = loading.find_rejects(data.working_copy(), data.csv_records("salary_csv"))
-    return rejects.select("file_id", "record_no", "reason", "bad_columns", "csv_text", "file_refused")
+    return rejects.select(
+        "file_id", "record_no", "reason", "bad_columns", "csv_text", "file_refused"
+    )
 
 
 def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:

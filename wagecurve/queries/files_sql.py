@@ -18,7 +18,8 @@ def _finite_number(text: str) -> str:
 
 def _written_field(name: str) -> str:
     text = f"coalesce({name}::VARCHAR, '')"
-    return rf"""if(regexp_matches({text}, '[",\r\n]'), '"' || replace({text}, '"', '""') || '"', {text})"""
+    quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
+    return rf"""if(regexp_matches({text}, '[",\r\n]'), {quoted}, {text})"""
 
 
 _CHECKED = checked_salary_records()
@@ -79,7 +80,8 @@ WITH records AS (
     UNION ALL SELECT 'market_rate_csv', * FROM ({records_of("market_rate_csv")})),
 cells AS (
     SELECT source_table, file_id, unnest(range(len(header))) AS column_no,
-           unnest(header) AS column_name, if(record_no = 0, NULL, nullif(unnest(fields), '')) AS value
+           unnest(header) AS column_name,
+           if(record_no = 0, NULL, nullif(unnest(fields), '')) AS value
     FROM records WHERE len(fields) = len(header))
 SELECT source_table, file_id, column_no, column_name,
        CASE WHEN count(value) = 0 THEN 'string'

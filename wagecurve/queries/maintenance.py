@@ -12,7 +12,9 @@ from wagecurve.sources.dataset import Dataset
 def maintain_mean_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """The stored means after all pending changes to both salaries and levels."""
     data = Dataset(spark, folder)
-    return _maintained(data, salary_changes=data["salary_changes"], level_changes=data["level_changes"])
+    return _maintained(
+        data, salary_changes=data["salary_changes"], level_changes=data["level_changes"]
+    )
 
 
 def maintain_on_salary_insert(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,8 @@ MERGE_SALARY_CHANGES = f"WITH {changed_means()} SELECT * FROM new_salaries"
 
 LOAD_CSV_AND_UPDATE_MEANS = f"""
 WITH {checked_salary_records()},
-grown AS (SELECT *, false AS added FROM salaries UNION ALL SELECT {SALARY_COLUMNS}, true FROM loaded),
+grown AS (
+    SELECT *, false AS added FROM salaries UNION ALL SELECT {SALARY_COLUMNS}, true FROM loaded),
 {means_of("grown", "experience_levels")}
 SELECT {GROUP}, avg(salary_in_usd) AS salary_in_usd, count(*) FILTER (added) AS n_added
 FROM pairs GROUP BY {GROUP}

@@ -24,7 +24,9 @@ def rebuild_mean_salaries(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(MEANS_TABLE).select(*GROUP_KEY, SALARY)
 
 
-def sql_salary_levels(spark: SparkSession, folder: str, text: str = SALARIES_WITH_LEVEL) -> DataFrame:
+def sql_salary_levels(
+    spark: SparkSession, folder: str, text: str = SALARIES_WITH_LEVEL
+) -> DataFrame:
     """The result of SQL over the salaries and levels; by default, each salary with its level."""
     warehouse = Dataset(spark, folder).working_copy("salaries", "experience_levels")
     return warehouse.snapshot().sql(text)
@@ -32,8 +34,7 @@ def sql_salary_levels(spark: SparkSession, folder: str, text: str = SALARIES_WIT
 
 def export_means_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """The means as published to CSV in key order, with each one's position in the export."""
-    means = materialize(_means(spark, folder).select(*GROUP_KEY, SALARY))
-    numbered = sort_and_number(means, GROUP_KEY)
+    numbered = sort_and_number(_means(spark, folder).select(*GROUP_KEY, SALARY), GROUP_KEY)
     export_csv(numbered.drop("row_no"), scratch_path(spark, "export"))
     return numbered
 
@@ -84,7 +85,8 @@ def cohort_peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_salary_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Up to twenty weighted salaries from every year, location and level, also written as CSV."""
-    sample = materialize(distribution.stratified_sample(*Dataset(spark, folder).salaries_and_levels()))
+    salaries, levels = Dataset(spark, folder).salaries_and_levels()
+    sample = materialize(distribution.stratified_sample(salaries, levels))
     export_csv(sample, scratch_path(spark, "export"))
     return sample
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wagecurve.models import prediction, salary_fits
 from wagecurve.models.effects import fit_effects
+from wagecurve.models.level_prediction import predict_levels
 from wagecurve.models.segments import segment_series
 from wagecurve.models.trend import BASE_YEAR, fit_trends
 from wagecurve.operators.means import mean_salaries, weighted_salaries
@@ -43,14 +44,15 @@ def salary_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     """The salaries after 2025, each with the prediction of a model stored from earlier years."""
     data = Dataset(spark, folder)
     salaries, levels = data.salaries_and_levels()
-    model = data.working_copy().replace("salary_model", prediction.train_salary_model(salaries, levels))
+    trained = prediction.train_salary_model(salaries, levels)
+    model = data.working_copy().replace("salary_model", trained)
     newest = salaries.where(F.col("work_year") > prediction.LAST_TRAINING_YEAR)
     return prediction.predict_salaries(newest, levels, model)
 
 
 def missing_level_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """A predicted level for each salary without a clear one, and for the held-out newest ones."""
-    predicted = prediction.predict_levels(*Dataset(spark, folder).salaries_and_levels())
+    predicted = predict_levels(*Dataset(spark, folder).salaries_and_levels())
     return predicted.select(
         "id", *COHORT_KEY, SALARY, "experience_level", "known_level", "predicted_level"
     )

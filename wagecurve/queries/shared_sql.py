@@ -108,7 +108,8 @@ def checked_salary_records(by_position: bool = False) -> str:
         for name, text in texts.items()
     )
     failures = ", ".join(
-        f"if({texts[name]} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in INTEGER_NAMES
+        f"if({texts[name]} IS NOT NULL AND {name} IS NULL, '{name}', NULL)"
+        for name in INTEGER_NAMES
     )
     fits = "len(fields) = len(header)" + (" AND len(header) = 11" if by_position else "")
     return f"""

@@ -38,7 +38,8 @@ def stream_answer_requests(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.working_copy("salaries", "experience_levels")
     rebuild_means(warehouse)
-    replay(partial(ingest.stream_requests, warehouse), [data["trend_requests"]], arrival="request_id")
+    start = partial(ingest.stream_requests, warehouse)
+    replay(start, [data["trend_requests"]], arrival="request_id")
     return warehouse.table(ingest.ANSWERS_TABLE).select("request_id", "status", "forecast")
 
 
@@ -61,7 +62,7 @@ def stream_pair_inserts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_change_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily counts of each feed's changes by kind, with redeliveries and the deliveries involved."""
+    """Daily counts of each feed's changes by kind, with repeats and the deliveries involved."""
     warehouse = _after_feeds(Dataset(spark, folder), change_feeds.stream_activity)
     return warehouse.table(change_feeds.ACTIVITY_TABLE)
 

@@ -19,7 +19,7 @@ def trend_fit_all_series(
     """The stored model of every series, or the reason why it has none."""
     warehouse = Dataset(spark, folder).working_copy("salaries", "experience_levels")
     rebuild_means(warehouse)
-    trends.fit_models(warehouse, base_year)
+    trends.fit_models(warehouse, base_year, keep_unfitted=True)
     models = warehouse.table(MODELS_TABLE)
     return models.select(*SERIES_KEY, "status", "s0", "n", "n_dropped", trend.reported_slope(), "b")
 

@@ -48,7 +48,8 @@ layers AS (
     SELECT {keys}, 'baseline' AS layer, 0::BIGINT AS i, 0::DOUBLE AS t, salary_in_usd AS salary
     FROM {means} SEMI JOIN fits USING ({keys}) WHERE work_year = {base}
     UNION ALL
-    SELECT {keys}, 'observed', row_number() OVER (PARTITION BY {keys} ORDER BY t) - 1, t, salary_in_usd
+    SELECT {keys}, 'observed', row_number() OVER (PARTITION BY {keys} ORDER BY t) - 1,
+           t, salary_in_usd
     FROM points
     UNION ALL
     SELECT {keys}, 'curve', i, i * greatest(t_max, 7) / 99 AS t, exp(a * t + b)
@@ -153,9 +154,11 @@ years AS (
 bands AS (
     SELECT {GROUP}, exp(a * t + b) AS forecast,
            exp(2 * sqrt(ssr / nullif(n - 2, 0)
-                        * (1 + 1 / n + (t - t_sum / n) ** 2 / (t_squares - t_sum ** 2 / n)))) AS width
+                        * (1 + 1 / n + (t - t_sum / n) ** 2 / (t_squares - t_sum ** 2 / n))))
+           AS width
     FROM years)
-SELECT {GROUP}, salary_in_usd AS observed, forecast, forecast / width AS low, forecast * width AS high
+SELECT {GROUP}, salary_in_usd AS observed, forecast,
+       forecast / width AS low, forecast * width AS high
 FROM bands LEFT JOIN means USING ({GROUP})
 """
 

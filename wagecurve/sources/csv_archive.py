@@ -14,7 +14,9 @@ def archived_records(archive: DataFrame) -> DataFrame:
     return archive.selectExpr("string(file_id) AS file_name", "file_id", "record_no", "csv_text")
 
 
-def unpack_archive(archive: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> str:
+def unpack_archive(
+    archive: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART
+) -> str:
     """Write the archived files into ``folder`` and return it.
 
     A long file is cut into parts that each repeat its header, so that many tasks can write it.

@@ -1,9 +1,13 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A local rename overwrites silently, so threads take turns to check and rename.
+_PUBLISHING = threading.Lock()
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -49,8 +53,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._entry(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        with _PUBLISHING:
+            published = not self.holds(name) and self._fs.rename(draft, self._entry(name))
+        if not published:
+            failure = FileExistsError if self.holds(name) else OSError
+            raise failure(f"Cannot publish {self.path}/{name}")
 
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -16,7 +16,9 @@ from wagecurve.sources.scratch import materialize
 _SPLIT = ["uri", "split_start"]
 
 
-def records_by_split(spark: SparkSession, paths: list[str], identity: Sequence[Column]) -> DataFrame:
+def records_by_split(
+    spark: SparkSession, paths: list[str], identity: Sequence[Column]
+) -> DataFrame:
     """Each record's ``record_no`` and ``text``, which keeps a closing carriage return.
 
     ``identity`` derives the ``file_name`` and ``file_id`` columns from a file's ``uri``.

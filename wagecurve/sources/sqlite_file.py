@@ -1,0 +1,66 @@
+"""Reading a table of a SQLite database file, to move an existing installation's data over."""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+
+from wagecurve.session import shuffle_partitions
+
+_ROWS_PER_BATCH = 10_000
+
+
+def declared_schema(path: str, table: str) -> StructType:
+    """The table's columns in the types that their declarations imply."""
+    with closing(sqlite3.connect(_read_only(path), uri=True)) as database:
+        columns = list(database.execute("SELECT name, type FROM pragma_table_info(?)", [table]))
+    if not columns:
+        raise KeyError(f"No table {table!r} in {path}")
+    return StructType([StructField(name, _spark_type(declared)) for name, declared in columns])
+
+
+def read_as_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """All rows with every value as text, since a SQLite column may hold values of any type.
+
+    Each task reads its own range of row ids, so the file must be mounted on every executor.
+    """
+    names = declared_schema(path, table).names
+    uri, source = _read_only(path), '"' + table.replace('"', '""') + '"'
+    with closing(sqlite3.connect(uri, uri=True)) as database:
+        first, last = (
+            database.execute(f"SELECT {end}(_rowid_) FROM {source}").fetchone()[0] or 0
+            for end in ("min", "max")
+        )
+    width = (last - first) // shuffle_partitions(spark) + 1
+    ranges = (last - first) // width + 1
+    in_range = f"SELECT * FROM {source} WHERE _rowid_ BETWEEN ? AND ?"
+
+    def to_text(values: tuple) -> pa.Array:
+        return pa.array([None if value is None else str(value) for value in values], pa.string())
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = [first + number * width for batch in batches for number in batch[0].to_pylist()]
+        with closing(sqlite3.connect(uri, uri=True)) as database:
+            for start in starts:
+                found = database.execute(in_range, [start, min(start + width - 1, last)])
+                while rows := found.fetchmany(_ROWS_PER_BATCH):
+                    yield pa.record_batch([to_text(column) for column in zip(*rows)], names)
+
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    return spark.range(ranges, numPartitions=ranges).mapInArrow(read_ranges, as_text)
+
+
+def _read_only(path: str) -> str:
+    return Path(path).resolve().as_uri() + "?mode=ro"
+
+
+def _spark_type(declared: str) -> DataType:
+    declared = declared.upper()
+    if "INT" in declared:
+        return LongType()
+    is_fractional = any(word in declared for word in ("REAL", "FLOA", "DOUB"))
+    return DoubleType() if is_fractional else StringType()

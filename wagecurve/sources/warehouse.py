@@ -4,23 +4,23 @@ Jobs only ever write new folders. A numbered manifest lists the folders of every
 publishing the next manifest is the single step that makes a job's writes visible. A job that
 stops earlier leaves the tables as they were, and a reader never sees them half updated.
 
-A keyed write stores just the rows it changes, so its cost follows the size of the change and not
-that of the table. Run one writer per warehouse at a time; readers are unlimited.
+A keyed write stores just the rows it changes, as an *edit* that reads apply with an anti join. Its
+cost thus follows the size of the change and not that of the table.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from contextlib import contextmanager, suppress
+from typing import Any, TypedDict
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wagecurve.functions.text import named_column
 from wagecurve.operators.joins import stack
 from wagecurve.session import empty_table
 from wagecurve.sources.folders import Folder
@@ -34,26 +34,32 @@ _ACTION = "_action"
 _ADD, _REPLACE, _REMOVE = "add", "replace", "remove"
 
 
-@dataclass
-class _Table:
-    """A manifest entry: plain row folders, then edit folders from oldest to newest."""
-
+class _Table(TypedDict):
     schema: dict
-    last_write: int = 0
-    folders: list[str] = field(default_factory=list)
-    edits: list[str] = field(default_factory=list)
-    edit_key: list[str] = field(default_factory=list)
+    revision: str
+    folders: list[str]
+    edits: list[str]
+    edit_key: list[str]
+
+
+class _Manifest(TypedDict):
+    version: int
+    tables: dict[str, _Table]
+    marks: dict[str, Any]
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another job committed to the same table first. Nothing was changed; run the job again."""
 
 
 class Snapshot:
     """All tables of a warehouse as one commit left them."""
 
-    def __init__(self, spark: SparkSession, manifest: dict):
+    def __init__(self, spark: SparkSession, manifest: _Manifest):
         self.spark = spark
-        self.version: int = manifest["version"]
-        self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
-        self._marks: dict = manifest["marks"]
-        self._write_count: int = manifest["write_count"]
+        self.version = manifest["version"]
+        self._tables = manifest["tables"]
+        self._marks = manifest["marks"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -62,32 +68,15 @@ class Snapshot:
         return sorted(self._tables)
 
     def schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._entry(name).schema)
-
-    def last_write(self, name: str) -> int:
-        """A number that orders the tables by when they were last written."""
-        return self._entry(name).last_write
-
-    def is_current(self, name: str, *inputs: str) -> bool:
-        """Whether a derived table exists and was written after all its inputs."""
-        return name in self and all(self.last_write(name) > self.last_write(one) for one in inputs)
-
-    def mark(self, name: str, default=None):
-        """A value that a job committed along with its tables, such as its last batch number."""
-        return self._marks.get(name, default)
-
-    def folders(self) -> set[str]:
-        """Every folder this snapshot reads. Others are needed only by older snapshots."""
-        return {path for entry in self._tables.values() for path in entry.folders + entry.edits}
+        return StructType.fromJson(self._entry(name)["schema"])
 
     def table(self, name: str) -> DataFrame:
         entry = self._entry(name)
-        rows = self._read(entry.folders, self.schema(name))
-        if not entry.edits:
+        rows = self._read(entry["folders"], self.schema(name))
+        if not entry["edits"]:
             return rows
-        older = [rows.withColumn(_ACTION, F.lit(_ADD))] if entry.folders else []
-        current = self._after_edits(name, older)
-        return current.where(F.col(_ACTION) != _REMOVE).select(*map(named_column, rows.columns))
+        current = self._after_edits(name, [rows.withColumn(_ACTION, F.lit(_ADD))])
+        return current.where(F.col(_ACTION) != _REMOVE).drop(_ACTION)
 
     def sql(self, text: str) -> DataFrame:
         """Run SQL after registering every table as a temporary view of the same name."""
@@ -95,26 +84,40 @@ class Snapshot:
             self.table(name).createOrReplaceTempView(name)
         return self.spark.sql(text)
 
+    def mark(self, name: str, default: Any = None) -> Any:
+        """A value that a job committed along with its tables, such as its last batch number."""
+        return self._marks.get(name, default)
+
+    def is_current(self, result: str, inputs: Sequence[str]) -> bool:
+        """Whether neither a result nor its input tables were written since ``mark_current``."""
+        return self.mark(f"current:{result}") == self._revisions(result, *inputs)
+
+    def folders(self) -> set[str]:
+        """Every folder this snapshot reads. Others are needed only by older snapshots."""
+        entries = self._tables.values()
+        return {path for entry in entries for path in entry["folders"] + entry["edits"]}
+
+    def _revisions(self, *names: str) -> list[str | None]:
+        return [self._entry(name)["revision"] if name in self else None for name in names]
+
     def _after_edits(self, name: str, older: list[DataFrame]) -> DataFrame:
         """The rows of ``older`` and of the edits that no later edit supersedes."""
         entry = self._entry(name)
         schema = StructType([*self.schema(name), StructField(_ACTION, StringType())])
-        frames = older + [self._read([path], schema) for path in entry.edits]
-        if len(frames) == 1:
-            return frames[0]
+        frames = older + [self._read([path], schema) for path in entry["edits"]]
         layers = [frame.withColumn("_layer", F.lit(at)) for at, frame in enumerate(frames)]
         superseding = stack(layers[1:]).where(F.col(_ACTION) != _ADD).alias("edit")
-        same_key = [f"held.{column} = edit.{column}" for column in entry.edit_key]
+        same_key = [f"held.`{column}` = edit.`{column}`" for column in entry["edit_key"]]
         superseded = F.expr(" AND ".join([*same_key, "held._layer < edit._layer"]))
         return stack(layers).alias("held").join(superseding, superseded, "anti").drop("_layer")
 
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
-        return empty_table(self.spark, schema)
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _entry(self, name: str) -> _Table:
-        if name not in self._tables:
+        if name not in self:
             raise KeyError(f"No table {name!r}; the warehouse has {self.names()}")
         return self._tables[name]
 
@@ -125,21 +128,18 @@ class Transaction(Snapshot):
     Writes run side by side as separate Spark jobs; reading a table waits for those it needs.
     """
 
-    def __init__(self, spark: SparkSession, manifest: dict, root: str, pool: Executor):
+    def __init__(self, spark: SparkSession, manifest: _Manifest, root: str, pool: Executor):
         super().__init__(spark, manifest)
-        self.version += 1
         self._root = root
         self._pool = pool
         self._writes: dict[str, Future] = {}
-        self._changed = False
 
-    def set_mark(self, name: str, value) -> None:
+    def set_mark(self, name: str, value: Any) -> None:
         self._marks[name] = value
-        self._changed = True
 
-    def invalidate(self, name: str) -> None:
-        """Make a derived table count as older than its inputs until it is written again."""
-        self._touch(name).last_write = 0
+    def mark_current(self, result: str, inputs: Sequence[str]) -> None:
+        """Record that a table or other result now agrees with the tables it is derived from."""
+        self.set_mark(f"current:{result}", self._revisions(result, *inputs))
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
         if name not in self:
@@ -147,26 +147,23 @@ class Transaction(Snapshot):
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet data, which is neither copied nor ever altered."""
-        self._define(name, schema).folders.append(Folder(self.spark, path).path)
+        self._define(name, schema)["folders"].append(Folder(self.spark, path).path)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the table's rows and schema, creating it if absent."""
-        self._define(name, rows.schema).folders.append(self._write(name, rows))
+        self._define(name, rows.schema)["folders"].append(self._write(name, rows))
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has gathered many appends or large edits as one folder."""
-        last_write = self.last_write(name)
-        self.replace(name, self.table(name))
-        self._entry(name).last_write = last_write
+        self._entry(name).update(folders=[self._write(name, self.table(name))], edits=[])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows by column name. A column that either side lacks reads as null there."""
-        self.create_if_absent(name, rows.schema)
-        entry = self._widen(name, rows.schema)
-        if entry.edits:
+        entry = self._revise(name, rows.schema)
+        if entry["edits"]:
             self._add_edit(name, rows.withColumn(_ACTION, F.lit(_ADD)))
         else:
-            entry.folders.append(self._write(name, rows))
+            entry["folders"].append(self._write(name, rows))
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], removal_flag: str | None = None
@@ -176,81 +173,75 @@ class Transaction(Snapshot):
         A key with a null replaces nothing. A row whose ``removal_flag`` column is true removes
         its key and is not stored itself.
         """
-        action = F.lit(_REPLACE)
-        if removal_flag:
-            action = F.when(F.col(removal_flag), _REMOVE).otherwise(action)
-        edit = rows.withColumn(_ACTION, action)
+        edit = rows.withColumn(_ACTION, F.lit(_REPLACE))
         if removal_flag:
-            edit = edit.drop(removal_flag)
-        schema = edit.drop(_ACTION).schema
-        self.create_if_absent(name, schema)
-        if self._entry(name).edits and self._entry(name).edit_key != list(keys):
+            action = F.when(F.col(removal_flag), _REMOVE).otherwise(_REPLACE)
+            edit = rows.withColumn(_ACTION, action).drop(removal_flag)
+        entry = self._revise(name, edit.drop(_ACTION).schema)
+        if entry["edits"] and entry["edit_key"] != list(keys):
             self.compact(name)
-        self._widen(name, schema).edit_key = list(keys)
+        entry["edit_key"] = list(keys)
         self._add_edit(name, edit)
 
     def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the stored rows that agree with a row of ``keys`` in all its columns."""
-        self._entry(name)
-        removals = keys.distinct().withColumn("_removed", F.lit(True))
-        self.upsert(name, removals, keys.columns, removal_flag="_removed")
+        """Remove any stored rows that agree with a row of ``keys`` in all its columns."""
+        if name in self:
+            removals = keys.distinct().withColumn("_removed", F.lit(True))
+            self.upsert(name, removals, keys.columns, removal_flag="_removed")
+
+    def wait(self) -> None:
+        """Wait for all writes so far, and raise the error of any that failed."""
+        for write in self._writes.values():
+            write.result()
 
     def _define(self, name: str, schema: StructType) -> _Table:
         if not name.isidentifier() or name.startswith("_"):
             raise ValueError(f"A table name must be an identifier starting with a letter: {name!r}")
-        self._tables[name] = _Table(schema.toNullable().jsonValue())
-        return self._touch(name)
+        self._tables[name] = _Table(
+            schema=schema.toNullable().jsonValue(),
+            revision=uuid.uuid4().hex,
+            folders=[],
+            edits=[],
+            edit_key=[],
+        )
+        return self._tables[name]
 
-    def _widen(self, name: str, incoming: StructType) -> _Table:
+    def _revise(self, name: str, incoming: StructType) -> _Table:
+        """Start a new revision of a table, with any new columns added."""
+        self.create_if_absent(name, incoming)
         schema = self.schema(name)
         for column in incoming.toNullable():
             if column.name not in schema.names:
                 schema.add(column)
             elif column.dataType != schema[column.name].dataType:
                 raise TypeError(f"{name} stores {schema[column.name]}, but was given {column}")
-        self._entry(name).schema = schema.jsonValue()
-        return self._touch(name)
-
-    def _touch(self, name: str) -> _Table:
-        self._changed = True
-        self._write_count += 1
-        self._entry(name).last_write = self._write_count
+        self._entry(name).update(schema=schema.jsonValue(), revision=uuid.uuid4().hex)
         return self._entry(name)
 
     def _add_edit(self, name: str, edit: DataFrame) -> None:
         entry = self._entry(name)
-        if len(entry.edits) >= MAX_EDIT_FOLDERS:
-            entry.edits = [self._write(name, self._after_edits(name, []))]
-        entry.edits.append(self._write(name, edit))
+        if len(entry["edits"]) >= MAX_EDIT_FOLDERS:
+            entry["edits"] = [self._write(name, self._after_edits(name, []))]
+        entry["edits"].append(self._write(name, edit))
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        path = f"{self._root}/{name}/{self.version:010d}-{uuid.uuid4().hex}"
+        path = f"{self._root}/{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
         write = inheritable_thread_target(self.spark)(rows.write.parquet)
         self._writes[path] = self._pool.submit(write, path)
         return path
 
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
-        for path in paths:
-            if path in self._writes:
-                self._writes[path].result()
+        for path in self._writes.keys() & paths:
+            self._writes[path].result()
         return super()._read(paths, schema)
 
-    def _finish(self) -> dict | None:
-        """Wait for all writes and return the manifest to publish, if anything changed."""
-        for write in self._writes.values():
-            write.result()
-        if not self._changed:
-            return None
-        return {
-            "version": self.version,
-            "write_count": self._write_count,
-            "tables": {name: asdict(entry) for name, entry in self._tables.items()},
-            "marks": self._marks,
-        }
-
 
 class Warehouse:
-    """The stored tables under one root folder on shared storage."""
+    """The stored tables under one root folder on shared storage.
+
+    Jobs that write different tables may run at the same time. Between applications this needs a
+    file system whose rename refuses to overwrite, such as HDFS; elsewhere, write from just one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -273,16 +264,31 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's changes when it ends without an error.
-
-        Raises ``FileExistsError`` if another writer committed in the meantime.
-        """
+        """Commit the block's changes when it ends without an error."""
+        before = self._manifest(self._newest())
+        after = copy.deepcopy(before)
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            transaction = Transaction(self.spark, self._manifest(self._newest()), self.root, pool)
+            transaction = Transaction(self.spark, after, self.root, pool)
             yield transaction
-            manifest = transaction._finish()
-        if manifest:
-            self._manifests.publish_text(_manifest_name(transaction.version), json.dumps(manifest))
+            transaction.wait()
+        if after != before:
+            self._commit(before, after)
+
+    def _commit(self, before: _Manifest, after: _Manifest) -> None:
+        """Publish the entries that differ on top of whatever has been committed meanwhile."""
+        while True:
+            merged = self._manifest(self._newest())
+            for part in ("tables", "marks"):
+                for name, entry in after[part].items():
+                    if entry == before[part].get(name):
+                        continue
+                    if merged[part].get(name) != before[part].get(name):
+                        raise ConcurrentChangeError(name)
+                    merged[part][name] = entry
+            merged["version"] += 1
+            with suppress(FileExistsError):
+                self._manifests.publish_text(_manifest_name(merged["version"]), json.dumps(merged))
+                return
 
     def _newest(self) -> int:
         """Versions have no gaps, so doubling steps find the last without listing them all."""
@@ -295,9 +301,9 @@ class Warehouse:
         self._known_version = version
         return version
 
-    def _manifest(self, version: int) -> dict:
+    def _manifest(self, version: int) -> _Manifest:
         if version == 0:
-            return {"version": 0, "write_count": 0, "tables": {}, "marks": {}}
+            return _Manifest(version=0, tables={}, marks={})
         return json.loads(self._manifests.read_text(_manifest_name(version)))
 
 

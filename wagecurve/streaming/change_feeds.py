@@ -59,7 +59,9 @@ def stream_insert_pairs(
     )
     # Joining on a period too splits a busy id over time. A reach to both sides spans two periods.
     reach = hours_apart * _MICROS_PER_HOUR
-    period = "floor((micros + {}) / " + f"{2 * reach:d})"
+    earliest, own, latest = (
+        F.floor((F.col("micros") + shift) / (2 * reach)) for shift in (-reach, 0, reach)
+    )
     paid = (
         salaries.selectExpr(
             "seq AS salary_seq",
@@ -68,15 +70,18 @@ def stream_insert_pairs(
             *(f"new_row.{name}" for name in (*COHORT_KEY, SALARY)),
         )
         .dropDuplicates(["salary_seq"])
-        .selectExpr("*", f"explode(array({period.format(-reach)}, {period.format(reach)})) AS period")
+        .withColumn("period", F.explode(F.sequence(earliest, latest)))
         .withColumnRenamed("micros", "salary_micros")
     )
     levelled = (
         levels.selectExpr(
-            "seq AS level_seq", "new_id AS id", "unix_micros(changed_at) AS micros", "new_level AS level"
+            "seq AS level_seq",
+            "new_id AS id",
+            "unix_micros(changed_at) AS micros",
+            "new_level AS level",
         )
         .dropDuplicates(["level_seq"])
-        .withColumn("period", F.expr(period.format(0)))
+        .withColumn("period", own)
     )
     pairs = (
         paid.join(levelled, ["id", "period"])
@@ -134,4 +139,8 @@ def _per_feed(
     apply: Callable[[Transaction, DataFrame, DataFrame], object],
 ) -> Callable[[Transaction, DataFrame], object]:
     """Adapts a job on both feeds to a micro-batch that holds them together."""
-    return lambda tables, batch: apply(tables, *(batch.where(F.col("feed") == name) for name in FEEDS))
+
+    def apply_batch(tables: Transaction, batch: DataFrame) -> None:
+        apply(tables, *(batch.where(F.col("feed") == name) for name in FEEDS))
+
+    return apply_batch

@@ -20,7 +20,7 @@ ANSWERS_TABLE = "trend_answers"
 def stream_csv_files(
     warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Load each CSV file that lands in a folder once, with its ``file_id``; quarantine bad records."""
+    """Load each arriving CSV file once, with its ``file_id``, and quarantine its bad records."""
 
     def load(tables: Transaction, files: DataFrame) -> None:
         if not (names := file_names(files)):
