@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from wagecurve import Dataset
-from wagecurve.models import kernels, salary_fits
+from wagecurve.models import bootstrap, kernels, salary_fits
 from wagecurve.schema import SALARY, SERIES_KEY
 
 
@@ -80,7 +80,7 @@ def test_a_two_year_dollar_trend_meets_both_means_however_unequal(spark):
     assert (fit.growth_factor, 1 / fit.start_salary) == pytest.approx((3e9, 3e9), rel=1e-9)
 
 
-@pytest.mark.parametrize("salaries_per_shard", [7, salary_fits.SALARIES_PER_SHARD])
+@pytest.mark.parametrize("salaries_per_shard", [7, bootstrap.SALARIES_PER_SHARD])
 def test_bootstrap_errors_match_the_delta_method(spark, data_root, salaries_per_shard):
     data = Dataset(spark, f"{data_root}/sf0.01")
     expected = {}
@@ -93,7 +93,7 @@ def test_bootstrap_errors_match_the_delta_method(spark, data_root, salaries_per_
             spread = offset @ offset
             expected[key] = (offset @ log_means / spread, math.sqrt(offset**2 @ variances) / spread)
 
-    result = salary_fits.bootstrap_slopes(
+    result = bootstrap.bootstrap_slopes(
         *data.salaries_and_levels(), salaries_per_shard=salaries_per_shard
     )
     found = by_series(result)

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagecurve.models import kernels
-from wagecurve.models.trend import BASE_YEAR, growth_factor, reported_slope, years_since
+from wagecurve.models.trend import BASE_YEAR, growth_factor, years_since
 from wagecurve.operators.joins import spread_join
 from wagecurve.operators.means import group_totals, salary_counts, weighted_salaries
-from wagecurve.schema import GROUP_KEY, SALARY, SERIES_KEY
-from wagecurve.session import shuffle_partitions
+from wagecurve.schema import SALARY, SERIES_KEY
 from wagecurve.sources.scratch import materialize
 
 # Merging log salaries this close, as a share of the loss's scale, raises the minimum that is
@@ -25,8 +24,6 @@ _BIN_SHARE = 0.01
 _STEEPEST_SLOPE = 256.0
 _HALVINGS = 56
 
-SALARIES_PER_SHARD = 5000
-
 
 def robust_trends(
     salaries: DataFrame, levels: DataFrame, base_year: int = BASE_YEAR, scale: float = 0.3
@@ -36,7 +33,7 @@ def robust_trends(
     The loss grows only linearly in the log residual ``r``, so a mistyped figure has little pull.
     The line is fitted to narrow bins of log salary; ``loss`` is then summed over the exact values.
     """
-    counts = materialize(salary_counts(_later_salaries(salaries, levels, base_year)))
+    counts = materialize(salary_counts(later_salaries(salaries, levels, base_year)))
     points = counts.withColumns({"t": years_since(base_year), "y": F.log(SALARY)})
     bins = (
         points.groupBy(*SERIES_KEY, "t", F.floor(F.col("y") / (scale * _BIN_SHARE)))
@@ -71,7 +68,7 @@ def dollar_scale_trends(
     on the pay-weighted mean year, the slope is the root of the increasing function
     ``sum(n * t * exp(a * t))``, found by bisection inside one expression.
     """
-    years = group_totals(_later_salaries(salaries, levels, base_year)).select(
+    years = group_totals(later_salaries(salaries, levels, base_year)).select(
         *SERIES_KEY,
         years_since(base_year).alias("t"),
         F.col("n_rows").alias("n"),
@@ -111,86 +108,7 @@ def dollar_scale_trends(
     )
 
 
-def bootstrap_slopes(
-    salaries: DataFrame,
-    levels: DataFrame,
-    base_year: int = BASE_YEAR,
-    replicates: int = 200,
-    seed: int = 0,
-    salaries_per_shard: int = SALARIES_PER_SHARD,
-) -> DataFrame:
-    """Each series' slope with its standard error and 5th and 95th percentile under resampling.
-
-    Years with at least ten salaries are points, and a series needs two. Each replicate redraws
-    every point's salaries with replacement; a large point is redrawn in shards by many tasks.
-    """
-    counts = materialize(salary_counts(_later_salaries(salaries, levels, base_year)))
-    points = materialize(_bootstrap_points(counts, base_year))
-    redraw = F.pandas_udf(
-        lambda shards: kernels.redrawn_totals(shards, replicates), "array<double>"
-    )
-    totals = (
-        _shards(counts, points, seed, salaries_per_shard)
-        .select("point", F.posexplode(redraw("shard")).alias("replicate", "total"))
-        .groupBy("point", "replicate")
-        .agg(F.sum("total").alias("redrawn_total"))
-    )
-    slopes = (
-        totals.join(points, "point")
-        .groupBy(*SERIES_KEY, "n", "a", "replicate")
-        .agg(F.expr("sum(leverage * ln(redrawn_total / size)) AS slope"))
-    )
-    spreads = slopes.groupBy(*SERIES_KEY, "n", "a").agg(
-        F.stddev("slope").alias("a_se"), F.percentile("slope", [0.05, 0.95]).alias("ends")
-    )
-    return spreads.withColumn("a", reported_slope()).selectExpr(
-        *SERIES_KEY, "n", "a", "a_se", "ends[0] AS a_low", "ends[1] AS a_high"
-    )
-
-
-def _bootstrap_points(counts: DataFrame, base_year: int) -> DataFrame:
-    """The points, each with the ``leverage`` that its log mean has on the series' slope ``a``."""
-    series = Window.partitionBy(*SERIES_KEY)
-    t = years_since(base_year)
-    return (
-        counts.groupBy(*GROUP_KEY)
-        .agg(
-            F.sum("copies").alias("size"),
-            F.count("*").alias("n_distinct"),
-            F.expr(f"sum(double({SALARY}) * copies) AS total"),
-        )
-        .where("size >= 10")
-        .withColumns({"n": F.count("*").over(series), "offset": t - F.avg(t).over(series)})
-        .where("n >= 2")
-        .withColumn("leverage", F.try_divide("offset", F.sum(F.pow("offset", 2)).over(series)))
-        .withColumn("a", F.sum(F.expr("leverage * ln(total / size)")).over(series))
-        .withColumn("point", F.monotonically_increasing_id())
-    )
-
-
-def _shards(counts: DataFrame, points: DataFrame, seed: int, salaries_per_shard: int) -> DataFrame:
-    """Each point's distinct salaries in shards of bounded size that know each other's sizes."""
-    shard_no = F.pmod(F.xxhash64(SALARY), F.ceil(F.col("n_distinct") / salaries_per_shard))
-    point_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *GROUP_KEY), 1)
-    shards = materialize(
-        spread_join(counts, points, GROUP_KEY)
-        .groupBy("point", point_seed.alias("seed"), shard_no.alias("shard_no"))
-        .agg(
-            F.sum("copies").alias("size"),
-            F.expr(f"sort_array(collect_list(struct({SALARY} AS salary, copies))) AS cells"),
-        )
-    )
-    layout = shards.groupBy("point").agg(
-        F.expr("sort_array(collect_list(struct(shard_no, size))) AS layout")
-    )
-    shard = """struct(seed, array_position(layout.shard_no, shard_no) - 1 AS position,
-        layout.size AS shard_sizes, cells.salary AS salaries, cells.copies AS copies) AS shard"""
-    # Redrawing costs far more than a shard's bytes suggest, so use every core regardless of size.
-    tasks = shuffle_partitions(counts.sparkSession)
-    spread = spread_join(shards, layout, ["point"]).repartition(tasks, "point", "shard_no")
-    return spread.selectExpr("point", shard)
-
-
-def _later_salaries(salaries: DataFrame, levels: DataFrame, base_year: int) -> DataFrame:
+def later_salaries(salaries: DataFrame, levels: DataFrame, base_year: int) -> DataFrame:
+    """The weighted rows that these fits use: positive salaries after the base year."""
     later = salaries.where((F.col("work_year") > base_year) & (F.col(SALARY) > 0))
     return weighted_salaries(later, levels)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagecurve.models import prediction, salary_fits
+from wagecurve.models.bootstrap import bootstrap_slopes
 from wagecurve.models.effects import fit_effects
 from wagecurve.models.level_prediction import predict_levels
 from wagecurve.models.segments import segment_series
@@ -15,7 +16,7 @@ from wagecurve.sources.dataset import Dataset
 
 def trend_bootstrap_interval(spark: SparkSession, folder: str) -> DataFrame:
     """How uncertain each series' growth rate is, estimated by resampling its salaries."""
-    return salary_fits.bootstrap_slopes(*Dataset(spark, folder).salaries_and_levels())
+    return bootstrap_slopes(*Dataset(spark, folder).salaries_and_levels())
 
 
 def robust_trend_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,7 +115,7 @@ spectra AS (
     SELECT *, (t_squares + n) / 2 AS middle, sqrt(((t_squares - n) / 2) ** 2 + t_sum ** 2) AS radius
     FROM fits JOIN residuals USING ({SERIES}))
 SELECT {SERIES}, n, least(n, 2) AS matrix_rank, if(n > 2, if(ssr < 1e-8, 0, ssr), NULL) AS ssr,
-       sqrt(middle + radius) AS sv_max, if(n = 1, 0, sqrt(abs(middle - radius))) AS sv_min
+       sqrt(middle + radius) AS sv_max, sqrt(n * t_squares - t_sum ** 2) / sv_max AS sv_min
 FROM spectra
 """
 
@@ -179,7 +179,8 @@ WITH {MEANS},
 bases AS (SELECT {SERIES}, work_year AS base_year, salary_in_usd AS s0 FROM means),
 based AS (SELECT * FROM means JOIN bases USING ({SERIES})),
 {fits_of("based", _CHART, "base_year")}
-SELECT {_CHART}, s0, n, exp(a) AS growth_factor, exp(a * (2029 - base_year) + b) AS salary_2029
+SELECT {_CHART}, s0, n, exp(a) AS growth_factor,
+       exp(a * (2029 - base_year::DOUBLE) + b) AS salary_2029
 FROM fits JOIN bases USING ({_CHART}) WHERE n >= 2
 """
 

@@ -6,9 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from wagecurve.session import is_single_machine, shuffle_partitions, temporary_settings
 from wagecurve.sources.scratch import scratch_scope
 from wagecurve.sources.warehouse import Transaction, Warehouse
 
+# State never expires, since a change counts however late it is, so it must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -56,10 +65,21 @@ def start_stream(
                 batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(commit)
-        .start()
-    )
+    with temporary_settings(warehouse.spark, _state_settings(warehouse.spark)):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+            .trigger(**trigger)
+            .foreachBatch(commit)
+            .start()
+        )
+
+
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings that a stream copies when it starts; the session's own choice of store wins."""
+    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and each writes its own files in every batch.
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = min(shuffle_partitions(spark), cores)
+    return settings
