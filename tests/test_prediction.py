@@ -76,18 +76,19 @@ def test_salary_predictions_beat_location_and_level_averages(spark, sample):
         if row["work_year"] > 2025
     ]
     assert_same_rows([row[:-1] for row in found], expected)
-    judged = list(filter(is_paid, found))
+    held_out = list(filter(is_paid, found))
     baseline = log_error(
-        (typical.get((row.company_location, row.level), typical[()]), row[SALARY]) for row in judged
+        (typical.get((row.company_location, row.level), typical[()]), row[SALARY])
+        for row in held_out
     )
-    assert log_error((row.predicted_salary, row[SALARY]) for row in judged) <= 0.9 * baseline
+    assert log_error((row.predicted_salary, row[SALARY]) for row in held_out) <= 0.9 * baseline
 
 
 def test_pooled_forecasts_beat_the_last_mean(spark, sample):
-    judged = models.pooled_series_forecast(spark, sample).where("actual > 0").collect()
-    assert len(judged) >= 500
-    naive = log_error((row.last_mean, row.actual) for row in judged)
-    assert log_error((row.forecast, row.actual) for row in judged) <= 0.95 * naive
+    held_out = models.pooled_series_forecast(spark, sample).where("actual > 0").collect()
+    assert len(held_out) >= 500
+    naive = log_error((row.last_mean, row.actual) for row in held_out)
+    assert log_error((row.forecast, row.actual) for row in held_out) <= 0.95 * naive
 
 
 def test_pooled_forecasts_cover_every_series_and_ignore_later_years(spark, messy, messy_folder):
@@ -122,10 +123,10 @@ def test_salary_predictions_are_finite_for_unseen_values(spark, messy_folder, la
 
 def test_predicted_levels_beat_self_reports(spark, sample):
     predicted = models.missing_level_prediction(spark, sample)
-    judged = predicted.where("known_level IS NOT NULL").collect()
-    assert len(judged) >= 1000
-    reported = fmean(row.experience_level == row.known_level for row in judged)
-    assert fmean(row.predicted_level == row.known_level for row in judged) >= reported + 0.02
+    held_out = predicted.where("known_level IS NOT NULL").collect()
+    assert len(held_out) >= 1000
+    reported = fmean(row.experience_level == row.known_level for row in held_out)
+    assert fmean(row.predicted_level == row.known_level for row in held_out) >= reported + 0.02
 
 
 def test_every_untrained_row_gets_a_standard_level(spark, messy, messy_folder):

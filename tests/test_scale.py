@@ -24,7 +24,8 @@ def plan_of(capsys, configure):
     return explain
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, plan_of):
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, plan_of, key_type):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -35,13 +36,20 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, p
         }
     )
     rows = spark.range(90_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id)"
+        f"{key_type}(if(id % 3 = 0, 0, id)) AS key", "xxhash64(id)"
     )
     joined = spread_join(rows, rows.groupBy("key").count(), ["key"], "left")
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("keys", [["year"], ["year", "title"]])
+def test_spread_joins_match_across_integer_widths(spark, keys):
+    rows = spark.sql("SELECT 2024 AS year, 'A' AS title")
+    lookup = spark.sql("SELECT 2024L AS year, 'A' AS title").select(*keys)
+    assert spread_join(rows, lookup, keys).count() == spread_join(lookup, rows, keys).count() == 1
+
+
 def test_an_id_repeated_in_both_tables_is_never_multiplied_out(spark):
     copies = 1_000_000
     salaries = spark.range(copies).selectExpr(

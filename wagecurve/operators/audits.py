@@ -38,8 +38,8 @@ def join_coverage(salaries: DataFrame, levels: DataFrame) -> DataFrame:
                     WHEN n_levels = 0 THEN 'no_level'
                     WHEN n_levels > 1 THEN 'conflicting_levels'
                     WHEN n_salary_rows > 1 OR n_level_rows > 1 THEN 'repeated' END AS issue"""
-    judged = counts.selectExpr("id", issue, "n_salary_rows", "n_level_rows", "n_levels")
-    return judged.where("issue IS NOT NULL")
+    issues = counts.selectExpr("id", issue, "n_salary_rows", "n_level_rows", "n_levels")
+    return issues.where("issue IS NOT NULL")
 
 
 def separate_copies(salaries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -101,9 +101,9 @@ def inconsistent_changes(salaries: DataFrame, salary_changes: DataFrame) -> Data
     issue = """CASE WHEN bool_or(id = old_id AND NOT present) THEN 'missing_row'
                     WHEN bool_or(id = old_id AND NOT matches) THEN 'stale_old_row'
                     WHEN bool_or(NOT (id <=> old_id) AND present) THEN 'overwrites_row' END"""
-    judged = found.groupBy(*change).agg(F.expr(issue).alias("issue")).where("issue IS NOT NULL")
+    issues = found.groupBy(*change).agg(F.expr(issue).alias("issue")).where("issue IS NOT NULL")
     anonymous = salary_changes.where("old_id IS NULL AND new_id IS NULL")
-    return judged.unionByName(anonymous.selectExpr(*change, "'no_id' AS issue").distinct())
+    return issues.unionByName(anonymous.selectExpr(*change, "'no_id' AS issue").distinct())
 
 
 def _row_image(prefix: str = "") -> Column:

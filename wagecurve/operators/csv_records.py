@@ -71,11 +71,11 @@ def _header_names(headers: DataFrame) -> list[str]:
     return [row.name for row in names]
 
 
-def split_records(records: DataFrame, headers: DataFrame) -> DataFrame:
+def split_records(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The non-blank records, headers included, with their ``fields`` and file's ``header``."""
     return (
         records.where("csv_text != ''")
-        .join(headers, "file_name", "left")
+        .join(file_headers(records) if headers is None else headers, "file_name", "left")
         .withColumns(
             {
                 "header": F.expr("nvl(header, array())"),
@@ -149,8 +149,8 @@ def reject_id_conflicts(checked: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.min("arrival").alias("first_arrival"), F.max("is_stored").alias("is_stored"))
     )
-    judged = reject(spread_join(claims, holders, ["id"], "left"), "is_stored", "id_exists")
-    return reject(judged, "arrival > first_arrival", "id_repeated").select(*checked.columns)
+    decided = reject(spread_join(claims, holders, ["id"], "left"), "is_stored", "id_exists")
+    return reject(decided, "arrival > first_arrival", "id_repeated").select(*checked.columns)
 
 
 def upsert_outcomes(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,26 +5,30 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-_KEY_HASH = "_key_hash"
+_JOIN_KEY = "_join_key"
 
 
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join in a form that lets adaptive execution split the hot keys of ``rows``.
+    """An inner, left, semi or anti join whose hot keys in ``rows`` adaptive execution can split.
 
-    Spark splits a skewed partition only when both sides come straight from a shuffle. A lookup
-    that was just aggregated by the join keys needs no shuffle, which silently turns the
-    protection off. Joining on the keys and their hash gives both sides a shuffle of their own.
-    A lookup below Spark's size threshold is still broadcast.
+    Spark splits a skewed partition only when both sides come straight from a shuffle and nothing
+    downstream relies on the partitioning. Aggregating by the join keys just before or after the
+    join thus silently turns the protection off. Joining on a value derived from the keys keeps it
+    on. A lookup below Spark's size threshold is still broadcast.
     """
-    key_hash = F.hash(*keys)
-    return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-        .drop(_KEY_HASH)
-    )
+    if len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType):
+        # A lone integer key keeps Spark's radix sort and its fastest hash table.
+        derived, on = F.bitwise_not(keys[0]), [_JOIN_KEY]
+        lookup = lookup.withColumn(_JOIN_KEY, derived).drop(*keys)
+    else:
+        derived, on = F.hash(*keys), [_JOIN_KEY, *keys]
+        same_types = (F.col(name).try_cast(rows.schema[name].dataType) for name in keys)
+        lookup = lookup.withColumn(_JOIN_KEY, F.hash(*same_types))
+    return rows.withColumn(_JOIN_KEY, derived).join(lookup, on, how).drop(_JOIN_KEY)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

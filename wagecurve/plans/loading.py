@@ -49,14 +49,14 @@ def load_new_files(
 ) -> DataFrame | None:
     """Append the files that this job has not loaded before; return their rows, or None if no files.
 
-    File names are committed to ``<table>_files`` together with their rows, which makes it safe to
-    run again at any point.
+    The files' paths are committed to ``<table>_files`` together with their rows, which makes it
+    safe to run again at any point.
     """
     ledger = f"{table}_files"
-    files = scan_files(tables.spark.read, Folder(tables.spark, folder)).select("file_name")
+    files = scan_files(tables.spark.read, Folder(tables.spark, folder)).select("uri", "file_name")
     tables.create_if_absent(table, SALARIES)
     tables.create_if_absent(ledger, files.schema)
-    unseen = files.join(tables.table(ledger), "file_name", "anti")
+    unseen = files.join(tables.table(ledger), "uri", "anti")
     names = file_names(unseen)
     if not names:
         return None
@@ -70,10 +70,10 @@ def load_unique(warehouse: Warehouse, records: DataFrame, table: str = SALARIES_
     with warehouse.transaction() as tables:
         tables.create_if_absent(table, SALARIES)
         checked = check(records, tables.schema(table))
-        judged = materialize(csv_records.reject_id_conflicts(checked, tables.table(table)))
-        store_checked(tables, table, judged)
+        decided = materialize(csv_records.reject_id_conflicts(checked, tables.table(table)))
+        store_checked(tables, table, decided)
     unreadable = F.col("reason").isin(csv_records.MALFORMED, csv_records.BAD_INTEGER)
-    return judged.select(
+    return decided.select(
         "file_name",
         "file_id",
         "record_no",
@@ -102,7 +102,8 @@ def find_rejects(
     warehouse: Warehouse, records: DataFrame, table: str = SALARIES_TABLE
 ) -> DataFrame:
     """Quarantine and return the faulty records without loading anything."""
-    faulty = materialize(_check(records, SALARIES).drop("row")).where("reason IS NOT NULL")
+    checked = csv_records.check_records(csv_records.split_records(records), SALARIES)
+    faulty = materialize(checked.drop("row")).where("reason IS NOT NULL")
     report = csv_records.mark_refused_files(faulty)
     with warehouse.transaction() as tables:
         tables.append(quarantine_of(table), report)
@@ -126,7 +127,8 @@ def check(
     headers: DataFrame | None = None,
 ) -> DataFrame:
     """Parse and validate a record table once, for both the accepted and the rejected output."""
-    return materialize(_check(records, schema, by_position, headers))
+    split = csv_records.split_records(records, headers)
+    return materialize(csv_records.check_records(split, schema, by_position))
 
 
 def store_checked(tables: Transaction, table: str, checked: DataFrame) -> DataFrame:
@@ -137,18 +139,6 @@ def store_checked(tables: Transaction, table: str, checked: DataFrame) -> DataFr
     return accepted
 
 
-def _check(
-    records: DataFrame,
-    schema: StructType,
-    by_position: bool = False,
-    headers: DataFrame | None = None,
-) -> DataFrame:
-    headers = csv_records.file_headers(records) if headers is None else headers
-    return csv_records.check_records(
-        csv_records.split_records(records, headers), schema, by_position
-    )
-
-
 def _refuse_files(checked: DataFrame) -> DataFrame:
     marked = csv_records.mark_refused_files(checked)
     return csv_records.reject(marked, "file_refused", csv_records.FILE_REFUSED)

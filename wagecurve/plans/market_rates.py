@@ -52,8 +52,7 @@ def upsert_rates(warehouse: Warehouse, folder: str, table: str = MARKET_RATES_TA
     conflict, and figures that the edition does not mention stay.
     """
     with warehouse.transaction() as tables:
-        records = read_records(tables.spark, folder)
-        split = csv_records.split_records(records, csv_records.file_headers(records))
+        split = csv_records.split_records(read_records(tables.spark, folder))
         incoming = materialize(
             _set_wide_records_aside(tables, table, split).select(
                 *(

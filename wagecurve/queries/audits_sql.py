@@ -29,7 +29,7 @@ _IS_OLD_ROW = " AND ".join(f"{name} IS NOT DISTINCT FROM old_row.{name}" for nam
 
 CHANGE_FEED_AUDIT = f"""
 WITH {VERSIONS},
-judged AS (
+issues AS (
     SELECT seq, op, old_id, new_id,
            CASE WHEN old_id IS NULL AND new_id IS NULL THEN 'no_id'
                 WHEN old_id IS NOT NULL AND NOT EXISTS ({_MET} AND id = old_id) THEN 'missing_row'
@@ -38,7 +38,7 @@ judged AS (
                 WHEN new_id IS DISTINCT FROM old_id AND EXISTS ({_MET} AND id = new_id)
                     THEN 'overwrites_row' END AS issue
     FROM feed)
-SELECT * FROM judged WHERE issue IS NOT NULL
+SELECT * FROM issues WHERE issue IS NOT NULL
 """
 
 STALE_MEANS_AUDIT = f"""

@@ -59,7 +59,7 @@ def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
         data.csv_records(archive).withColumn("source_table", F.lit(archive))
         for archive in ("salary_csv", "market_rate_csv")
     ).withColumn("file_name", F.concat_ws("/", "source_table", "file_name"))
-    split = csv_records.split_records(records, csv_records.file_headers(records))
+    split = csv_records.split_records(records)
     return csv_records.infer_file_schemas(split, carried=["source_table"]).drop("file_name")
 
 

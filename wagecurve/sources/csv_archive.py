@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wagecurve.functions.csv_text import RECORD_END
 from wagecurve.session import shuffle_partitions
 
-RECORDS_PER_PART = 500_000
+RECORDS_PER_PART = 100_000
 
 
 def archived_records(archive: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from wagecurve.sources.folders import Folder
 from wagecurve.sources.large_csv import records_by_split
 
 # A file up to this size is cut into records by one task, which needs no shuffle at all.
-SMALL_FILE_BYTES = 8 * 2**20
+SMALL_FILE_BYTES = 16 * 2**20
 
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"

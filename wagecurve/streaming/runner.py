@@ -1,5 +1,6 @@
 """Running a stream into a warehouse with exactly-once results."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def start_stream(
                 batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with temporary_settings(warehouse.spark, _state_settings(warehouse.spark)):
+    with _STARTING, temporary_settings(warehouse.spark, _state_settings(warehouse.spark)):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
