@@ -30,7 +30,13 @@ def exported_texts(edition: str) -> list[str]:
 @pytest.fixture(params=[0, 1000, 2**20])
 def any_file_size(request, configure, monkeypatch):
     """Makes all, some or none of a test's files count as large, and splits those finely."""
-    configure({"spark.sql.files.maxPartitionBytes": 97})
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": 97,
+            "spark.sql.files.openCostInBytes": 1,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+        }
+    )
     monkeypatch.setattr(csv_reader, "SMALL_FILE_BYTES", request.param)
 
 

@@ -1,19 +1,36 @@
 """Reading large CSV files with many tasks each, even if their fields hold line breaks.
 
 Spark's own reader gives such a file to a single task. Here it is read as lines in ordinary splits.
-Whether a split starts inside a quoted field, and with which record number, follows from a short
-summary of the splits before it, so no task ever needs more than one split.
+A task cannot know whether its split starts inside a quoted field, so it numbers the records both
+ways, and a short summary of the earlier splits then tells which way is right. Only the lines of
+multi-line records are ever shuffled.
+
+A line, or a whole split, is a *step*: ``from_closed`` and ``from_open`` say whether it ends inside
+quotes (1) or not (0), given how it starts. A step keeps that state, flips it or settles it, so the
+state after many steps is the last settled one, flipped once for each flip since.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagecurve.functions.csv_text import ends_inside_quotes
 from wagecurve.sources.scratch import materialize
 
-_SPLIT = ["uri", "split_start"]
+# Tasks receive this module's functions themselves, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_STARTS = ("closed", "open")
+_NUMBERED_LINES = "split string, position long, text string, " + ", ".join(
+    f"from_{start} long, record_if_{start} long, whole_if_{start} boolean" for start in _STARTS
+)
 
 
 def records_by_split(
@@ -23,15 +40,15 @@ def records_by_split(
 
     ``identity`` derives the ``file_name`` and ``file_id`` columns from a file's ``uri``.
     """
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "value AS text",
+    lines = materialize(_steps(spark, paths).mapInArrow(_number_both_ways, _NUMBERED_LINES))
+    starts = materialize(_split_starts(lines).select("*", *identity))
+    numbered = lines.join(starts, "split").selectExpr(
+        "*",
+        "first_record + if(starts_open = 1, record_if_open, record_if_closed) AS record_no",
+        "if(starts_open = 1, whole_if_open, whole_if_closed) AS is_whole",
     )
-    numbered = materialize(_number_lines(lines, identity))
     record = ["file_name", "file_id", "record_no"]
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "position", "text")))
+    pieces = F.sort_array(F.collect_list(F.struct("split", "position", "text")))
     rejoined = (
         numbered.where("NOT is_whole")
         .groupBy(*record)
@@ -40,66 +57,63 @@ def records_by_split(
     return numbered.where("is_whole").select(*record, "text").unionByName(rejoined)
 
 
-def _number_lines(lines: DataFrame, identity: Sequence[Column]) -> DataFrame:
-    """Give each line the number of its record, and tell whether it is that whole record."""
-    text = F.col("text")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+def _steps(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines in file order. A ``split`` is named by its file and offset, and sorts by them."""
+    text = F.col("value")
     stays_open = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
-    steps = lines.withColumns(
-        {"from_closed": ends_inside_quotes(text).cast("int"), "from_open": stays_open.cast("int")}
-    )
-    chained = _chain(steps, in_split)
-
-    ends_open = F.expr("if(starts_open = 1, from_open, from_closed)")
-    follows_open = F.coalesce(F.lag(ends_open).over(in_split), "starts_open")
-    return chained.join(_split_starts(chained).select("*", *identity), _SPLIT).select(
-        "file_name",
-        "file_id",
-        (F.col("first_record") + _sum_before(1 - ends_open, in_split)).alias("record_no"),
-        (ends_open + follows_open == 0).alias("is_whole"),
-        "split_start",
-        "position",
-        "text",
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.expr("concat(_metadata.file_path, ' ', lpad(_metadata.file_block_start, 19, '0')) split"),
+        F.monotonically_increasing_id().alias("position"),
+        text.alias("text"),
+        ends_inside_quotes(text).cast("byte").alias("from_closed"),
+        stays_open.cast("byte").alias("from_open"),
     )
 
 
-def _split_starts(chained: DataFrame) -> DataFrame:
+def _number_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow each split from a closed and from an open start, counting the records that end."""
+    split = None
+    for lines in _within_splits(batches):
+        if lines["split"][0].as_py() != split:
+            split = lines["split"][0].as_py()
+            reached = {start: (state, 0) for state, start in enumerate(_STARTS)}
+        from_closed, from_open = (lines[f"from_{start}"].to_numpy() for start in _STARTS)
+        flips = np.cumsum(from_closed > from_open)
+        settling = np.where(from_closed == from_open, np.arange(len(lines)), -1)
+        settled_at = np.maximum.accumulate(settling)
+
+        columns = {name: lines[name] for name in ("split", "position", "text")}
+        for start, (state, records) in reached.items():
+            settled = np.where(settled_at >= 0, (from_closed + flips)[settled_at], state)
+            after = (settled + flips) % 2
+            ended = records + np.cumsum(after == 0)
+            columns[f"from_{start}"] = after
+            columns[f"record_if_{start}"] = ended - (after == 0)
+            columns[f"whole_if_{start}"] = after + np.append(state, after[:-1]) == 0
+            reached[start] = (after[-1], ended[-1])
+        yield pa.record_batch(columns)
+
+
+def _within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["split"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
     """One row per split: whether it starts inside quotes, and the number of its first record."""
-    in_file = Window.partitionBy("uri").orderBy("split_start")
-    splits = chained.groupBy(*_SPLIT).agg(
+    splits = lines.groupBy("split").agg(
         F.max_by("from_closed", "position").alias("from_closed"),
         F.max_by("from_open", "position").alias("from_open"),
         F.expr("array(count_if(from_closed = 0), count_if(from_open = 0)) AS record_ends"),
     )
-    first_record = _sum_before(F.get("record_ends", "starts_open"), in_file)
-    return (
-        _chain(splits, in_file)
-        .withColumn("starts_open", F.lag("from_closed", 1, 0).over(in_file))
-        .select(*_SPLIT, "starts_open", first_record.alias("first_record"))
-    )
-
-
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Follow the quoting state from the start of the window through each step.
-
-    ``from_closed`` and ``from_open`` say whether a step ends inside quotes (1) or not (0), given
-    how it starts. A step keeps the state, flips it or settles it, so the state after many steps
-    is the last settled one, flipped once for each flip since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     settling = F.expr("if(from_closed = from_open, from_closed + flips, NULL)")
+    settled = F.zeroifnull(F.last(settling, ignorenulls=True).over(earlier))
+    first_record = F.zeroifnull(F.sum(F.get("record_ends", "starts_open")).over(earlier))
     return (
-        steps.withColumn("flips", F.expr("count_if(from_closed > from_open)").over(so_far))
-        .withColumn("settled", F.last(settling, ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "from_closed": F.expr("int((coalesce(settled, 0) + flips) % 2)"),
-                "from_open": F.expr("int((coalesce(settled, 1) + flips) % 2)"),
-            }
-        )
-        .drop("flips", "settled")
+        splits.withColumn("uri", F.substring_index("split", " ", 1))
+        .withColumn("flips", F.expr("count_if(from_closed > from_open)").over(earlier))
+        .withColumn("starts_open", ((settled + F.col("flips")) % 2).cast("int"))
+        .select("split", "uri", "starts_open", first_record.alias("first_record"))
     )
-
-
-def _sum_before(value: Column, order: WindowSpec) -> Column:
-    return F.zeroifnull(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)))
