@@ -23,7 +23,7 @@ def parse(text: str) -> list[list[str]]:
 
 
 def exported_texts(edition: str) -> list[str]:
-    files = sorted(Path(edition.removeprefix("file:")).glob("part-*"))
+    files = sorted(Path(edition.removeprefix("file:")).glob("*.csv"))
     return [file.read_bytes().decode() for file in files]
 
 
@@ -100,12 +100,13 @@ def test_export_is_what_the_csv_module_writes(spark, tmp_path, messy_folder):
     assert sorted(read_back) == sorted(expected)
 
 
-@pytest.mark.parametrize("shape", ["local", "one partition", "limited", "empty"])
+@pytest.mark.parametrize("shape", ["local", "one partition", "sparse", "limited", "empty"])
 def test_every_exported_file_has_one_header(spark, tmp_path, shape):
     rows = spark.createDataFrame(pa.table({"a.b": ["x", None, "y"]}))
     rows = {
         "local": rows,
         "one partition": rows.repartition(1),
+        "sparse": rows.repartitionById(4, F.lit(2)),
         "limited": rows.repartition(2).limit(3),
         "empty": rows.limit(0),
     }[shape]

@@ -7,6 +7,7 @@ from wagecurve.functions.labels import chart_file_name, chart_title, equation
 from wagecurve.models.trend import HORIZON_YEARS
 from wagecurve.schema import SALARY, SERIES_KEY
 
+# The number of points at which a projected curve is sampled.
 CURVE_POINTS = 100
 LABELS = ("file_name", "title", "equation")
 

@@ -15,6 +15,7 @@ from wagecurve.operators.joins import spread_join
 from wagecurve.operators.means import has_key
 from wagecurve.schema import SALARY, SERIES_KEY
 
+# The default base year, and how many years past it a projection reaches at least.
 BASE_YEAR = 2022
 HORIZON_YEARS = 7
 FORECAST_YEAR = BASE_YEAR + HORIZON_YEARS

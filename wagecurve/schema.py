@@ -34,6 +34,7 @@ def _struct(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+# The columns of a salary record and their types, in the order of the CSV deliveries.
 SALARIES = _struct(
     id=LongType(),
     work_year=LongType(),

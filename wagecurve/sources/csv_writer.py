@@ -5,6 +5,8 @@ complete. A failed export therefore never costs the last good one, and downloads
 finish. Nothing is deleted; expire old editions with the storage's own retention rules.
 """
 
+import csv
+import io
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,26 +19,33 @@ from wagecurve.functions.text import named_column
 from wagecurve.sources.folders import Folder
 
 _EDITION = re.compile(r"edition-([0-9]+)")
+_PART = re.compile(r"part-([0-9]+)-.*\.txt")
+_COMPLETE = "_COMPLETE"
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Write UTF-8 CSV files with a header each and CRLF endings; return the new edition's path.
 
     Each partition becomes one file, so sorted rows stay sorted when the files are read in name
-    order. The first file holds just the header, which an empty table thus still exports.
+    order; coalesce a small table for a single file. An empty table still exports its header.
     """
     spark = rows.sparkSession
-    target = Folder(spark, folder)
-    edition = f"{target.path}/{_edition_name(max(_edition_numbers(target), default=0) + 1)}"
+    number = max(_edition_numbers(Folder(spark, folder)), default=0) + 1
+    edition = Folder(spark, f"{folder}/{_edition_name(number)}")
+
+    header = _header(rows.columns)
+    with_header = F.when(position_in_partition() == 0, F.array(F.lit(header), "csv_text"))
+    lines = as_records(rows).select(F.explode(with_header.otherwise(F.array("csv_text"))))
+    lines.write.option("maxRecordsPerFile", 0).text(edition.path, "none", RECORD_END)
 
-    header = F.array_join(F.transform(F.lit(rows.columns), quote_field), ",")
-    starts_file = position_in_partition() == 0
-    lines = as_records(rows).select(
-        F.explode(F.when(starts_file, F.array(header, "csv_text")).otherwise(F.array("csv_text")))
-    )
-    header_file = spark.sql("VALUES (0)").select(header)
-    header_file.union(lines).write.option("maxRecordsPerFile", 0).text(edition, lineSep=RECORD_END)
-    return edition
+    # The text writer fixes the extension, and leaves an empty file for an empty first partition.
+    parts = [(int(match[1]), match[0]) for match in map(_PART.fullmatch, edition.names()) if match]
+    for partition, name in parts:
+        if partition == 0 and edition.size_of(name) == 0:
+            edition.write_text(name, header + RECORD_END)
+        edition.rename(name, f"part-{partition:07d}.csv")
+    edition.publish_text(_COMPLETE, "")
+    return edition.path
 
 
 def as_records(rows: DataFrame) -> DataFrame:
@@ -52,11 +61,17 @@ def current_export(spark: SparkSession, folder: str) -> str:
     """The path of the newest complete edition in an export folder."""
     target = Folder(spark, folder)
     for number in sorted(_edition_numbers(target), reverse=True):
-        if target.holds(f"{_edition_name(number)}/_SUCCESS"):
+        if target.holds(f"{_edition_name(number)}/{_COMPLETE}"):
             return f"{target.path}/{_edition_name(number)}"
     raise FileNotFoundError(f"No complete export in {folder}")
 
 
+def _header(names: list[str]) -> str:
+    text = io.StringIO(newline="")
+    csv.writer(text, lineterminator=RECORD_END).writerow(names)
+    return text.getvalue().removesuffix(RECORD_END)
+
+
 def _field(column: StructField) -> Column:
     text = named_column(column.name).cast("string")
     return text if isinstance(column.dataType, NumericType) else quote_field(text)

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # A local rename overwrites silently, so threads take turns to check and rename.
-_PUBLISHING = threading.Lock()
+_RENAMING = threading.Lock()
 
 
 class Folder:
@@ -45,19 +45,28 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; refuse to replace an existing one."""
-        draft = self._entry(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def size_of(self, name: str) -> int:
+        return self._fs.getFileStatus(self._entry(name)).getLen()
+
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._fs.create(self._entry(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _PUBLISHING:
-            published = not self.holds(name) and self._fs.rename(draft, self._entry(name))
-        if not published:
-            failure = FileExistsError if self.holds(name) else OSError
-            raise failure(f"Cannot publish {self.path}/{name}")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file; refuse to replace an existing one."""
+        with _RENAMING:
+            if self.holds(new_name) or not self._fs.rename(*map(self._entry, (name, new_name))):
+                failure = FileExistsError if self.holds(new_name) else OSError
+                raise failure(f"Cannot rename {self.path}/{name} to {new_name}")
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        self.rename(draft, name)
 
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)
