@@ -6,6 +6,7 @@ from tests.comparison import assert_same_rows
 from tests.messy_tables import write_tables
 from wagecurve import Dataset
 from wagecurve.operators.means import mean_salaries
+from wagecurve.queries.audits import legacy_mean_drift
 from wagecurve.queries.maintenance import maintain_mean_salaries
 from wagecurve.schema import SALARY
 
@@ -67,10 +68,28 @@ def test_fractional_salaries_keep_their_fractions_and_nan_is_missing(spark, tmp_
     assert_same_rows(means, [("EN", 20_000.25), ("SE", 50_000.25)])
 
 
-@pytest.mark.parametrize(("changes", "expected"), CASES.values(), ids=CASES)
-def test_means_after_changes(spark, tmp_path, changes, expected):
+def with_changes(changes: list[tuple[str, dict]]) -> dict:
     tables = {**TABLES, "salary_changes": [], "level_changes": []}
     for seq, (feed, change) in enumerate(changes):
-        tables[feed].append({"seq": seq, **change})
-    means = maintain_mean_salaries(spark, write_tables(tables, tmp_path))
+        op = "delete" if not change["new_id"] else "update" if change["old_id"] else "insert"
+        tables[feed].append({"seq": seq, "op": op, **change})
+    return tables
+
+
+@pytest.mark.parametrize(("changes", "expected"), CASES.values(), ids=CASES)
+def test_means_after_changes(spark, tmp_path, changes, expected):
+    means = maintain_mean_salaries(spark, write_tables(with_changes(changes), tmp_path))
     assert_same_rows(means.select("level", SALARY), expected.items())
+
+
+def test_legacy_drift_names_a_cohort_mean_and_an_emptied_group(spark, tmp_path):
+    tables = with_changes([level(None, 12, "EN"), salary(8, None)])
+    tables["salary_changes"][0]["old_row"] = COHORT
+    drift = legacy_mean_drift(spark, write_tables(tables, tmp_path))
+    assert_same_rows(
+        drift.select("level", "issue", "stored_mean", "true_mean", "written_by"),
+        [
+            ("EN", "stale", 30_000.0, 70_000 / 3, "level_insert"),
+            ("SE", "obsolete", None, None, "salary_delete"),
+        ],
+    )

@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows
 from wagecurve import Dataset
 from wagecurve.operators.distribution import STRATUM_KEY, stratified_sample
 from wagecurve.queries import audits
-from wagecurve.schema import SALARIES, SALARY
+from wagecurve.schema import GROUP_KEY, SALARIES, SALARY
 
 
 @pytest.fixture(scope="module", params=["sample", "messy"])
@@ -20,22 +20,39 @@ def folder(request, data_root, messy_folder) -> str:
     return messy_folder if request.param == "messy" else f"{data_root}/sf0.01"
 
 
-def test_spelling_variants(spark, folder):
+def variants_in(folder: str) -> list[tuple]:
     counts = Counter(row["job_title"] for row in brute_force.read_rows(folder, "salaries"))
     spellings = {}
     for title in counts.keys() - {None}:
         folded = unicodedata.normalize("NFKC", title).lower()
         spellings.setdefault(re.sub("[ \t\r\n]+", " ", folded).strip(" "), []).append(title)
-    expected = [
+    return [
         (title, normal, counts[title], max(sorted(titles), key=counts.get))
         for normal, titles in spellings.items()
         for title in titles
         if len(titles) > 1
     ]
+
+
+def test_spelling_variants(spark, folder):
+    expected = variants_in(folder)
     assert expected
     assert_same_rows(audits.title_spelling_variants(spark, folder), expected)
 
 
+def test_unified_means_are_those_of_respelled_salaries(spark, folder):
+    preferred = {title: best for title, _, _, best in variants_in(folder)}
+    rows = brute_force.read_pairs(folder)
+    for row in rows:
+        row["spelling"] = row["job_title"]
+        row["job_title"] = preferred.get(row["spelling"], row["spelling"])
+    expected = [
+        (*key, len({row["spelling"] for row in members}), brute_force.mean(members))
+        for key, members in brute_force.grouped(rows, GROUP_KEY).items()
+    ]
+    assert_same_rows(audits.means_with_unified_titles(spark, folder).drop("n_salaries"), expected)
+
+
 def test_column_profile(spark, folder):
     rows = brute_force.read_rows(folder, "salaries")
     found = audits.approx_column_profile(spark, folder).collect()

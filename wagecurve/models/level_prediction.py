@@ -85,12 +85,13 @@ def _with_known_level(salaries: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def _learn(training: DataFrame, pay_model: DataFrame) -> _Classifier:
+    """Records are counted by id, so that one loaded a million times does not set the odds."""
     premiums = pay_model.where("factor = 'known_level'").select("factor_value", "effect").collect()
     median_miss = F.percentile_approx(F.abs(F.log(SALARY) - F.col("expected")), 0.5, 100)
     cells = (
         with_expected_log_pay(training, pay_model, _PAY_FACTORS)
         .groupBy("reported", "known_level")
-        .agg(F.count("*").alias("n"), F.zeroifnull(median_miss).alias("miss"))
+        .agg(F.approx_count_distinct("id").alias("n"), F.zeroifnull(median_miss).alias("miss"))
         .collect()
     )
     counts = {(cell.reported, cell.known_level): cell.n for cell in cells}

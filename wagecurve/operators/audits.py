@@ -8,7 +8,7 @@ from wagecurve.functions.numbers import differ
 from wagecurve.functions.text import named_column, normal_spelling
 from wagecurve.operators.changes import named_ids
 from wagecurve.operators.history import MEAN_TOLERANCE, change_type
-from wagecurve.operators.joins import delete_by_key, keep_by_key, spread_join, stack
+from wagecurve.operators.joins import spread_join, stack
 from wagecurve.operators.ordered import last_before
 from wagecurve.schema import GROUP_KEY, SALARY, SALARY_VALUES
 from wagecurve.sources.scratch import materialize
@@ -42,20 +42,6 @@ def join_coverage(salaries: DataFrame, levels: DataFrame) -> DataFrame:
     return issues.where("issue IS NOT NULL")
 
 
-def separate_copies(salaries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split into one row per unambiguous id with its ``n_copies``, and the undecidable rows.
-
-    The second frame holds every row without an id or whose id has differing records, repeats
-    included, with a ``reason``.
-    """
-    identified = salaries.where("id IS NOT NULL")
-    records = materialize(identified.groupBy(*salaries.columns).agg(F.count("*").alias("n_copies")))
-    conflicts = materialize(records.groupBy("id").count().where("count > 1").select("id"))
-    undecided = stack([salaries.where("id IS NULL"), keep_by_key(identified, conflicts, ["id"])])
-    reason = F.expr("if(id IS NULL, 'null_id', 'conflicting_id')")
-    return delete_by_key(records, conflicts, ["id"]), undecided.withColumn("reason", reason)
-
-
 def spelling_variants(salaries: DataFrame) -> DataFrame:
     """Job titles that differ only in case, spacing or Unicode form, and the commonest of each."""
     titles = materialize(
@@ -111,9 +97,9 @@ def _row_image(prefix: str = "") -> Column:
     return F.struct(*(F.col(prefix + name) for name in SALARY_VALUES.names))
 
 
-def stale_means(stored: DataFrame, current: DataFrame) -> DataFrame:
+def stale_means(stored: DataFrame, current: DataFrame, *carried: str) -> DataFrame:
     """The groups that a stored means table lacks, has in excess or has a wrong mean for."""
-    old = stored.selectExpr(*GROUP_KEY, f"{SALARY} AS stored_mean", "true AS is_stored")
+    old = stored.selectExpr(*GROUP_KEY, *carried, f"{SALARY} AS stored_mean", "true AS is_stored")
     new = current.selectExpr(*GROUP_KEY, f"{SALARY} AS true_mean", "true AS is_current")
     issue = change_type(
         F.col("is_stored").isNotNull(),
@@ -123,7 +109,7 @@ def stale_means(stored: DataFrame, current: DataFrame) -> DataFrame:
     )
     return (
         old.join(new, list(GROUP_KEY), "full")
-        .select(*GROUP_KEY, issue.alias("issue"), "stored_mean", "true_mean")
+        .select(*GROUP_KEY, issue.alias("issue"), "stored_mean", "true_mean", *carried)
         .where("issue IS NOT NULL")
     )
 

@@ -38,24 +38,25 @@ def file_headers(records: DataFrame) -> DataFrame:
 def name_columns(headers: DataFrame, existing: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
     """Headers whose names can all be table columns, and the new ones among them from left to right.
 
-    A blank or repeated name gains its position. Spark ignores case in column names, so a name
-    that differs from another only in case gains an underscore.
+    A blank or repeated name gains its position. Spark ignores case in column names, so of names
+    that differ only in case, all but the existing or lower-case one gain an underscore.
     """
     distinct = """transform(header, (name, at) ->
         if(name = '' OR array_position(header, name) <= at, concat(name, '_', at), name))"""
     headers = headers.withColumn("header", F.expr(distinct))
-    columns = {name.lower(): name for name in existing}
+    found = _header_names(headers)
+    taken = {name.lower(): name for name in existing}
     renamed = {}
-    for found in _header_names(headers):
-        name = found
-        while columns.setdefault(name.lower(), name) != name:
-            name = renamed[found] = name + "_"
+    for original in sorted(found, key=str.islower, reverse=True):
+        name = original
+        while taken.setdefault(name.lower(), name) != name:
+            name = renamed[original] = name + "_"
     if renamed:
         lookup = F.map_from_arrays(F.lit(list(renamed)), F.lit(list(renamed.values())))
-        headers = headers.withColumn(
-            "header", F.transform("header", lambda old: F.nvl(lookup[old], old))
-        )
-    return headers, list(columns.values())[len(existing) :]
+        with_new_names = F.transform("header", lambda old: F.nvl(lookup[old], old))
+        headers = headers.withColumn("header", with_new_names)
+    names = dict.fromkeys(renamed.get(name, name) for name in found)
+    return headers, [name for name in names if name not in existing]
 
 
 def _header_names(headers: DataFrame) -> list[str]:

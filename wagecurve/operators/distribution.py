@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from wagecurve.functions.numbers import unit_hash
 from wagecurve.operators.joins import spread_join
-from wagecurve.operators.means import (
-    has_key,
-    mean_of,
-    salary_counts,
-    weighted_salaries,
-)
+from wagecurve.operators.means import has_key, mean_of, salary_counts, weighted_salaries
 from wagecurve.operators.ordered import rank_values
 from wagecurve.schema import COHORT_KEY, GROUP_KEY, SALARY
 from wagecurve.sources.scratch import materialize
@@ -48,15 +43,14 @@ def outliers(
     counts = materialize(salary_counts(weighted_salaries(salaries, levels)))
     exact = "decimal(19,0)"
     lower, upper = (_salary_at(F.expr(f"(n_total + {up}) div 2")).cast(exact) for up in (1, 2))
+    total = F.sum(F.col(SALARY).cast(exact) * F.col("copies"))
     centres = (
         rank_values(counts, GROUP_KEY, SALARY, "copies")
         .where(F.col("n_total") >= min_salaries)
         .groupBy(*GROUP_KEY)
         .agg(
             ((lower + upper) / 2).alias("median"),
-            mean_of(F.sum(F.col(SALARY).cast(exact) * F.col("copies")), F.sum("copies")).alias(
-                "group_mean"
-            ),
+            mean_of(total, F.sum("copies")).alias("group_mean"),
             F.min(SALARY).alias("lowest"),
             F.max(SALARY).alias("highest"),
         )

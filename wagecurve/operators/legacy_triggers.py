@@ -87,7 +87,9 @@ def _level_sides(changes: DataFrame) -> DataFrame:
 
 def _as_events(sides: DataFrame, feed: str, value: str, tie_order: int) -> DataFrame:
     """Add ``tick``, the commit order across both feeds, and what the side leaves its id with."""
-    return sides.distinct().selectExpr(
+    fires = F.expr("op = 'update' OR op = if(is_new, 'insert', 'delete')")
+    present = sides.withColumn("fires", fires).where("fires OR id IS NOT NULL")
+    return present.distinct().selectExpr(
         "*",
         f"'{feed}' AS feed",
         f"CAST(seq AS DECIMAL(19, 0)) * 2 + {tie_order} AS tick",
@@ -122,7 +124,7 @@ def _writes(sides: DataFrame) -> DataFrame:
     has_salary = F.expr("bool_or(is_new AND cohort IS NOT NULL)").over(Window.partitionBy("tick"))
     fired = (
         sides.withColumn("has_salary", has_salary)
-        .where("op = 'update' OR op = if(is_new, 'insert', 'delete')")
+        .where("fires")
         .where("feed = 'salary' OR op = 'delete' OR has_salary AND (op = 'insert' OR alters_level)")
     )
     # Once its level row is gone, an old id finds no cohort to recompute for the key just removed.

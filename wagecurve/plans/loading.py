@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wagecurve.operators import csv_records
-from wagecurve.operators.audits import separate_copies
 from wagecurve.operators.joins import last_by_key
+from wagecurve.operators.repairs import separate_copies
 from wagecurve.schema import CORRECTED_SALARIES_TABLE, SALARIES, SALARIES_TABLE
 from wagecurve.sources.csv_reader import file_names, read_records, scan_files
 from wagecurve.sources.folders import Folder

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagecurve.operators import audits
+from wagecurve.operators import audits, repairs
 from wagecurve.operators.changes import apply_events, level_events, salary_events
-from wagecurve.operators.means import mean_salaries
+from wagecurve.operators.legacy_triggers import trigger_means
+from wagecurve.operators.lineage import id_lineage
+from wagecurve.operators.means import has_key, mean_salaries
 from wagecurve.plans.loading import correct_repeated_loads
-from wagecurve.schema import CORRECTED_SALARIES_TABLE
+from wagecurve.schema import CORRECTED_SALARIES_TABLE, GROUP_KEY, SALARY
 from wagecurve.sources.dataset import Dataset
 
 
@@ -36,14 +38,39 @@ def change_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
 def stale_means_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How the means from before the pending changes differ from a full rebuild after them."""
     data = Dataset(spark, folder)
-    salaries, levels = data.salaries_and_levels()
-    current = mean_salaries(
-        apply_events(salaries, salary_events(data["salary_changes"])),
-        apply_events(levels, level_events(data["level_changes"])),
-    )
-    return audits.stale_means(mean_salaries(salaries, levels), current)
+    stored = mean_salaries(*data.salaries_and_levels())
+    return audits.stale_means(stored, mean_salaries(*_after_changes(data)))
+
+
+def legacy_mean_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups that legacy row triggers would get wrong, with the change that last wrote each."""
+    data = Dataset(spark, folder)
+    legacy = trigger_means(*data.salaries_and_levels(), *data.change_feeds())
+    true_means = mean_salaries(*_after_changes(data))
+    return audits.stale_means(legacy.where(has_key(GROUP_KEY)), true_means, "written_by", "seq")
+
+
+def means_with_unified_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The means after merging job titles that differ only in case, spacing or Unicode form."""
+    salaries, levels = Dataset(spark, folder).salaries_and_levels()
+    variants = audits.spelling_variants(salaries)
+    unified = repairs.unify_titles(mean_salaries(salaries, levels), variants)
+    return unified.select(*GROUP_KEY, "n_spellings", "n_salaries", SALARY)
+
+
+def levels_to_reattach(spark: SparkSession, folder: str) -> DataFrame:
+    """The levels that renumberings left behind, with the id that each should move to."""
+    data = Dataset(spark, folder)
+    return repairs.stranded_levels(*_after_changes(data), id_lineage(data["salary_changes"]))
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values and an estimate of distinct values for each column of the salaries."""
     return audits.column_profile(Dataset(spark, folder)["salaries"])
+
+
+def _after_changes(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    return (
+        apply_events(data["salaries"], salary_events(data["salary_changes"])),
+        apply_events(data["experience_levels"], level_events(data["level_changes"])),
+    )

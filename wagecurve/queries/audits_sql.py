@@ -1,6 +1,6 @@
 """What the queries of ``audits`` return, in DuckDB SQL."""
 
-from wagecurve.queries.changes_sql import VERSIONS
+from wagecurve.queries.changes_sql import RENUMBERED_ID_LINEAGE, VERSIONS
 from wagecurve.queries.shared_sql import GROUP, MEANS, VALUE_NAMES, changed_means, differ
 
 JOIN_COVERAGE_AUDIT = """
@@ -52,3 +52,13 @@ SELECT {GROUP},
 FROM means FULL JOIN new_means USING ({GROUP})
 WHERE issue IS NOT NULL
 """
+
+LEVELS_TO_REATTACH = f"""
+WITH {changed_means()},
+known AS (SELECT DISTINCT * FROM new_levels WHERE level IS NOT NULL),
+moves AS (
+    SELECT old_id AS id, final_id, deleted FROM ({RENUMBERED_ID_LINEAGE})
+    QUALIFY seq = max(seq) OVER (PARTITION BY old_id))
+SELECT id, final_id, level FROM known JOIN moves USING (id) ANTI JOIN new_salaries USING (id)
+WHERE NOT deleted AND NOT EXISTS (FROM known AS other WHERE other.id = final_id)
+"""
