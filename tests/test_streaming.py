@@ -5,6 +5,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows, assert_same_table, run_duckdb
 from tests.messy_tables import write_rows
 from wagecurve import Dataset
+from wagecurve.plans.means import rebuild_means
 from wagecurve.queries import streams_sql
 from wagecurve.schema import GROUP_KEY, MEANS_TABLE, SALARY
 from wagecurve.sources.folders import Folder
@@ -100,3 +101,28 @@ def test_a_running_stream_keeps_the_means_current_after_each_file(
             assert_same_rows(warehouse.table(MEANS_TABLE).select(*GROUP_KEY, SALARY), expected)
     finally:
         query.stop()
+
+
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_new_files(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "1.csv").write_text("id\n1\n")
+    with warehouse.transaction() as tables:
+        tables.set_mark("stream:csv_into_salaries", 5)
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        ingest.stream_csv_files(warehouse, str(inbox)).awaitTermination()
+
+
+def test_each_request_is_answered_once_across_stops(
+    spark, messy, messy_folder, tmp_path, run_with_stops
+):
+    warehouse = Dataset(spark, messy_folder).working_copy("salaries", "experience_levels")
+    rebuild_means(warehouse)
+    write_rows("trend_requests", messy["trend_requests"][:30], tmp_path / "first.parquet")
+    ingest.stream_requests(warehouse, str(tmp_path)).awaitTermination()
+    write_rows("trend_requests", messy["trend_requests"][30:], tmp_path / "second.parquet")
+    run_with_stops(lambda: ingest.stream_requests(warehouse, str(tmp_path)))
+
+    answers = warehouse.table(ingest.ANSWERS_TABLE).select("request_id", "status", "forecast")
+    expected = run_duckdb(messy_folder, streams_sql.STREAM_ANSWER_REQUESTS)
+    assert_same_table(answers.toArrow(), expected)

@@ -60,7 +60,7 @@ def stream_insert_pairs(
     # Joining on a period too splits a busy id over time. A reach to both sides spans two periods.
     reach = hours_apart * _MICROS_PER_HOUR
     earliest, own, latest = (
-        F.floor((F.col("micros") + shift) / (2 * reach)) for shift in (-reach, 0, reach)
+        F.floor((F.col("micros") + shift) / max(2 * reach, 1)) for shift in (-reach, 0, reach)
     )
     paid = (
         salaries.selectExpr(

@@ -53,13 +53,16 @@ def start_stream(
     """Start or resume a stream whose micro-batches each become one transaction.
 
     The batch number is committed with the tables, so a batch that Spark replays after a stop is
-    recognised and skipped. The checkpoint lives in the warehouse, so the two cannot be mismatched.
+    recognised and skipped. The checkpoint lives in the warehouse, so the two stay together.
     """
     mark = f"stream:{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark), warehouse.transaction() as tables:
-            if batch_id > tables.mark(mark, -1):
+            committed = tables.mark(mark, -1)
+            if batch_id < committed:
+                raise RuntimeError(f"The checkpoint of stream {name!r} is older than its tables")
+            if batch_id > committed:
                 apply_batch(tables, batch)
                 tables.set_mark(mark, batch_id)
             else:
