@@ -1,6 +1,6 @@
 """Market segments: series that are alike in pay and growth."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from wagecurve.sources.scratch import materialize
 
 # A standard deviation below this is floating-point noise on a constant feature.
 _CONSTANT = 1e-12
+# A clustering that leaves at most this share of the variance needs no further start.
+_GOOD_SHARE_LEFT = 0.45
+_MOST_STARTS = 4
 
 
 def segment_series(
@@ -20,8 +23,9 @@ def segment_series(
     measures = ["a", "y_mean"]
     series = materialize(models.where(F.col("n") >= min_points).select(*SERIES_KEY, *measures))
     described = [*SERIES_KEY, growth_factor(), F.exp("y_mean").alias("typical_salary")]
-    scales = series.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in measures)).first()
-    if scales[0][0] is None:
+    spreads = (F.struct(F.avg(name), F.stddev_pop(name)) for name in measures)
+    count, *scales = series.agg(F.count("*"), *spreads).first()
+    if count == 0:
         return series.select(*described, F.lit(0).cast("long").alias("cluster"))
 
     standardised = (
@@ -29,5 +33,15 @@ def segment_series(
         for name, (mean, deviation) in zip(measures, scales)
     )
     placed = series.withColumn("features", array_to_vector(F.array(*standardised)))
-    centres = KMeans(k=segments, seed=seed, maxIter=200, tol=5e-3).fit(placed)
+    centres = _fit_centres(placed, segments, seed, _GOOD_SHARE_LEFT * count * len(measures))
     return centres.transform(placed).select(*described, F.expr("bigint(prediction) AS cluster"))
+
+
+def _fit_centres(placed: DataFrame, segments: int, seed: int, good_cost: float) -> KMeansModel:
+    """An unlucky start spends its centres on outliers, so a poor result is tried again."""
+    fits = []
+    for attempt in range(_MOST_STARTS):
+        fits.append(KMeans(k=segments, seed=seed + attempt, maxIter=200, tol=5e-3).fit(placed))
+        if fits[-1].summary.trainingCost <= good_cost:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
