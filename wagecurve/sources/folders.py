@@ -49,9 +49,12 @@ class Folder:
         return self._fs.getFileStatus(self._entry(name)).getLen()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._fs.create(self._entry(name))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
