@@ -1,10 +1,17 @@
 """Ready-made runs of the corpus operators over a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagecurve.llm.byte_bpe import ByteBpe, vocabulary_file
+from wagecurve.llm.embedding_dedup import similar_vectors
 from wagecurve.llm.expressions import or_empty
+from wagecurve.llm.jaccard_join import similar_documents
 from wagecurve.llm.line_dedup import drop_shared_lines
+from wagecurve.llm.lm_scoring import score_documents
+from wagecurve.llm.packing import cut_pieces, pack_pieces
+from wagecurve.llm.pii import find_personal_data, label_by_patterns, train_tagger
+from wagecurve.llm.pii_patterns import PATTERNS
 from wagecurve.llm.quality_rules import REPORTED_COUNTS, judge_quality, learn_quality_rules
 from wagecurve.llm.sharding import assign_shards, rendezvous_shard
 from wagecurve.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
@@ -18,6 +25,9 @@ URL_RULES = (
 )
 SHARDS = 24
 ID_BYTES = 8
+VOCABULARY = "byte_bpe_50k"
+SEQUENCE_TOKENS = 2048
+END_ID = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +68,65 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document has and loses to earlier ones, and a digest of the rest."""
     cleaned = drop_shared_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of what the patterns find, and all spans with the tagger's."""
+    documents = read_table(spark, folder, "documents")
+    found = find_personal_data(documents, train_tagger(label_by_patterns(documents)))
+    matched = F.filter("spans", lambda span: ~span["learned"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its class, and whether it stands for it."""
+    return similar_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with its ids' checksum."""
+    tokenizer = ByteBpe.from_json(spark, vocabulary_file(f"{VOCABULARY}.json"))
+    pieces = cut_pieces(read_table(spark, folder, "documents"), tokenizer, SEQUENCE_TOKENS, END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return pack_pieces(digests, SEQUENCE_TOKENS)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under models learned from nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    documents = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    return score_documents(documents, "held_out")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, digests of its token ids and of their decoding, and where the offsets end."""
+    tokenizer = ByteBpe.from_ranks(spark, vocabulary_file(f"{VOCABULARY}.tiktoken"))
+    documents = read_table(spark, folder, "documents")
+    encoded = documents.select("doc_id", tokenizer.encode("text").alias("tokens"))
+    ids = F.col("tokens.ids")
+    return encoded.select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode_bytes(ids), 256).alias("decoded_sha256"),
+        F.zeroifnull(F.try_element_at("tokens.ends", F.lit(-1))).cast("long").alias("last_offset"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.85 on four-word shingles."""
+    return similar_documents(read_table(spark, folder, "documents"), width=4, threshold=0.85)

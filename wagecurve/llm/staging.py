@@ -1,14 +1,25 @@
-"""Running the steps of an operator without leaving their data on disk."""
+"""Running an operator's steps: their scratch data, their blocks of text and their Python code."""
 
+import io
+import math
+import threading
 from collections.abc import Callable
+from pathlib import Path
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagecurve.session import temporary_settings
-from wagecurve.sources.scratch import scratch_path, scratch_scope
+import wagecurve
+from wagecurve.session import shuffle_partitions, temporary_settings
+from wagecurve.sources.folders import TemporaryFolder
+from wagecurve.sources.scratch import scratch_path, scratch_scope, shared_folder
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_supplied_applications: set[str] = set()
+_supplying = threading.Lock()
+
 
 def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of ``steps`` on shared storage, and clear the tables they made on the way.
@@ -20,3 +31,31 @@ def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
         result = steps()
         result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)
+
+
+def in_blocks(rows: DataFrame, keys: list[str], block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows dealt by ``keys`` into a ``block`` of about so much ``text``, and how many there are.
+
+    A row's block follows from its values, so a task that is run again sees the same blocks.
+    """
+    total = rows.agg(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0] or 0
+    count = max(math.ceil(total / block_bytes), shuffle_partitions(rows.sparkSession))
+    block = F.pmod(F.xxhash64(*keys), count).cast("int")
+    return rows.withColumn("block", block).repartition("block"), count
+
+
+def supply_library(spark: SparkSession) -> None:
+    """Send this package to the executors through shared storage, unless it came as an archive."""
+    package, context = Path(wagecurve.__file__).parent, spark.sparkContext
+    with _supplying:
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        folder.remove_on_exit()
+        folder.write_bytes("wagecurve-tasks.zip", content.getvalue())
+        context.addPyFile(f"{folder.path}/wagecurve-tasks.zip")
+        _supplied_applications.add(context.applicationId)
