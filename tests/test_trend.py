@@ -1,16 +1,19 @@
 import math
 import random
 from pathlib import Path
+from statistics import fmean
 from xml.etree import ElementTree
 
 import numpy as np
 import pytest
 
+from tests.brute_force import grouped, key_of
 from tests.comparison import assert_same_rows
 from wagecurve.models import trend
+from wagecurve.operators.joins import stack
 from wagecurve.plans.trends import chart_series
 from wagecurve.queries.trends import requested_trend_charts, requested_trend_images
-from wagecurve.schema import MEANS_TABLE
+from wagecurve.schema import MARKET_RATES, MEANS_TABLE, SERIES_KEY
 
 COLUMNS = (
     "job_title string, work_year long, company_location string, level string, salary_in_usd double"
@@ -32,6 +35,11 @@ def means_of(spark, series: dict[str, dict]):
     return spark.createDataFrame(rows, COLUMNS)
 
 
+def marks(picture, layer: str) -> list:
+    """The dots of the data, which unlike those of the legend have a title."""
+    return picture.findall(f"{SVG}circle[@class='{layer}'][{SVG}title]")
+
+
 def test_statuses_and_coefficients(spark):
     models = trend.fit_trends(means_of(spark, HAND_MADE))
     half = math.log(120_000) / 2
@@ -46,6 +54,16 @@ def test_statuses_and_coefficients(spark):
     )
 
 
+def test_one_year_of_figures_has_one_fit_however_it_is_partitioned(spark):
+    later = [(1, 2024.0, "IN", "A", 1e5 + 997.0 * at) for at in range(14)]
+    b = fmean(math.log(row[-1]) for row in later) / 5
+    for cut in (3, 7):
+        parts = [[(1, 2022.0, "IN", "A", 9e4), *later[:cut]], later[cut:]]
+        rates = stack(spark.createDataFrame(rows, MARKET_RATES).coalesce(1) for rows in parts)
+        found = trend.fit_published_rates(rates).select("status", "a", "b")
+        assert_same_rows(found, [("rank_deficient", 2 * b, b)])
+
+
 def test_fits_and_diagnostics_agree_with_a_general_solver(spark):
     choose = random.Random(6)
     series = {
@@ -88,7 +106,8 @@ def test_a_chart_is_written_inside_its_folder(spark, warehouse, tmp_path):
     picture = ElementTree.parse(image)
     curve = [point.split(",") for point in picture.find(f"{SVG}polyline").get("points").split()]
     x, y = np.array(curve, dtype=float).T
-    for dot in picture.findall(f"{SVG}circle[@class='observed'][{SVG}title]"):
+    assert (len(marks(picture, "baseline")), len(marks(picture, "observed"))) == (1, 3)
+    for dot in marks(picture, "observed"):
         assert float(dot.get("cy")) == pytest.approx(np.interp(float(dot.get("cx")), x, y), abs=0.2)
 
 
@@ -103,11 +122,26 @@ def test_a_missing_chart_says_why(spark, warehouse, tmp_path, caplog, title, sta
     assert "No trend for" in caplog.text
 
 
-def test_every_requested_chart_has_a_well_formed_picture(spark, messy_folder):
+def test_a_picture_notes_what_its_axis_cannot_show(spark, warehouse, tmp_path):
+    warehouse.replace(MEANS_TABLE, means_of(spark, {"wild": {2022: -5.0, 2023: 1.0, 2024: 1e60}}))
+    chart = chart_series(warehouse, "IN", "wild", "EN", str(tmp_path / "charts"))
+    note = ElementTree.parse(chart.image_path.removeprefix("file:")).find(f"{SVG}*[@class='note']")
+    assert "-5.000 USD, lies below" in note.text and "above 1e+300" in note.text
+
+
+def test_every_requested_chart_has_a_picture_with_all_its_marks(spark, messy_folder):
     images = requested_trend_images(spark, messy_folder).collect()
-    charts = requested_trend_charts(spark, messy_folder).where("layer = 'baseline'")
-    assert len(images) == charts.count() > 10
+    key = [*SERIES_KEY, "base_year"]
+    charts = grouped(requested_trend_charts(spark, messy_folder).collect(), key)
+    assert len(images) == len(charts) > 10
     for image in images:
-        points = ElementTree.fromstring(image.svg).find(f"{SVG}polyline").get("points").split()
+        picture, rows = ElementTree.fromstring(image.svg), charts[key_of(image, key)]
+        span = max(row.t for row in rows)
+        for layer in ("baseline", "observed"):
+            shown = (row for row in rows if row.salary is not None and row.salary >= 0)
+            places = sorted(110 + 810 * row.t / span for row in shown if row.layer == layer)
+            drawn = sorted(float(dot.get("cx")) for dot in marks(picture, layer))
+            assert drawn == pytest.approx(places, abs=0.06)
+        points = picture.find(f"{SVG}polyline").get("points").split()
         x, y = np.array([point.split(",") for point in points], dtype=float).T
         assert len(x) == 100 and (x[0], x[-1]) == (110, 920) and 90 <= y.min() <= y.max() <= 420

@@ -28,6 +28,7 @@ circle {{stroke: #fcfcfb; stroke-width: 2}} .observed {{fill: #2a78d6}} .baselin
 <g text-anchor="end">{salary_axis}</g><g text-anchor="middle">{year_axis}</g>
 <polyline class="curve" points="{curve}"/>
 {baseline}{observed}
+<text class="note" x="920" y="82" text-anchor="end">{notes}</text>
 </svg>
 """
 
@@ -53,6 +54,7 @@ def draw_charts(models: DataFrame) -> DataFrame:
         "curve": _each(F.col("curve"), lambda at: F.concat(_x(at.t), F.lit(","), _y(at.salary))),
         "baseline": F.when(F.col("s0") >= 0, _dot("baseline", F.lit(0), F.col("s0"))).otherwise(""),
         "observed": _each(F.col("observed"), lambda at: _dot("observed", at.t, at.salary)),
+        "notes": _notes(highest),
     }
     template = _PICTURE.format(**{name: f"%{at}$s" for at, name in enumerate(parts, start=1)})
     return scaled.select(
@@ -63,6 +65,13 @@ def draw_charts(models: DataFrame) -> DataFrame:
     )
 
 
+def _notes(highest: Column) -> Column:
+    """Says what the salary axis cannot show."""
+    below = F.format_string("The base-year mean, %.4g USD, lies below the axis.", "s0")
+    above = f"Values above {_LARGEST_DRAWN:g} USD are drawn at the top."
+    return F.concat_ws(" ", F.when(F.col("s0") < 0, below), F.when(highest > _LARGEST_DRAWN, above))
+
+
 def _each(items: Column, draw) -> Column:
     return F.array_join(F.transform(items, draw), " ")
 

@@ -171,6 +171,7 @@ def _with_points(means: DataFrame, eligible: str) -> DataFrame:
 def _moments() -> dict[str, Column]:
     return {
         "n": F.count("y"),
+        "x_min": F.min("x"),
         "x_max": F.max("x"),
         "x_mean": F.avg("x"),
         "y_mean": F.avg("y"),
@@ -185,12 +186,12 @@ def _solve(moments: DataFrame) -> DataFrame:
     centred = {
         "status": """CASE WHEN NOT has_base THEN 'no_baseline'
                           WHEN n = 0 THEN 'no_post_baseline'
-                          WHEN x_variance = 0 THEN 'rank_deficient' ELSE 'ok' END""",
+                          WHEN x_min = x_max THEN 'rank_deficient' ELSE 'ok' END""",
         "n": "if(has_base, n, 0)",
         "n_dropped": "n_later - n",
         "t_max": "x_max - base_year",
         "t_mean": "x_mean - base_year",
-        "sxx": "n * x_variance",
+        "sxx": "if(x_min = x_max, 0, n * x_variance)",
         "sxy": "n * covariance",
     }
     fitted = {
@@ -203,5 +204,5 @@ def _solve(moments: DataFrame) -> DataFrame:
     for step in (centred, fitted):
         moments = moments.withColumns({name: F.expr(text) for name, text in step.items()})
     return moments.drop(
-        "has_base", "n_later", "x_max", "x_mean", "x_variance", "y_variance", "covariance"
+        "has_base", "n_later", "x_min", "x_max", "x_mean", "x_variance", "y_variance", "covariance"
     )
