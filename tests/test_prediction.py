@@ -14,6 +14,8 @@ from tests.comparison import assert_same_rows
 from wagecurve import Dataset
 from wagecurve.models import prediction
 from wagecurve.models.effects import fit_effects
+from wagecurve.models.errors import NotConvergedError
+from wagecurve.models.segments import segment_series
 from wagecurve.operators.means import weighted_salaries
 from wagecurve.queries import models
 from wagecurve.schema import GROUP_KEY, SALARY, SERIES_KEY, STANDARD_LEVELS
@@ -48,17 +50,41 @@ def assert_ridge_optimum(model, pairs: list[dict], factors, tolerance: float) ->
         assert abs(residuals[term] - row.effect) <= tolerance * (row.n + 1)
 
 
-def test_pay_effects_are_the_exact_optimum(spark, sample, messy_folder):
+def fit_pay(spark, folder: str, factors, **limits):
+    salaries, levels = Dataset(spark, folder).salaries_and_levels()
+    paid = weighted_salaries(salaries.where(F.col(SALARY) > 0), levels)
+    return fit_effects(paid, factors, F.log(SALARY), F.col("copies"), **limits)
+
+
+def test_pay_effects_are_within_their_tolerance_of_the_optimum(spark, sample, messy_folder):
     for folder in (sample, messy_folder):
-        assert_ridge_optimum(models.pay_effects(spark, folder), read_pairs(folder), GROUP_KEY, 1e-9)
+        assert_ridge_optimum(models.pay_effects(spark, folder), read_pairs(folder), GROUP_KEY, 1e-3)
 
 
-def test_sweeps_reach_the_optimum_when_no_factor_is_narrow(spark, sample):
-    salaries, levels = Dataset(spark, sample).salaries_and_levels()
-    paid = weighted_salaries(salaries.where(F.col(SALARY) > 0), levels)
-    factors = ["job_title", "company_location", "company_size"]
-    model = fit_effects(paid, factors, F.log(SALARY), F.col("copies"), max_direct_terms=3)
-    assert_ridge_optimum(model, read_pairs(sample), factors, 1e-3)
+def test_a_tight_tolerance_gives_the_exact_optimum(spark, messy_folder):
+    model = fit_pay(spark, messy_folder, GROUP_KEY, tolerance=5e-10)
+    assert_ridge_optimum(model, read_pairs(messy_folder), GROUP_KEY, 1e-9)
+
+
+def test_several_factors_may_have_very_many_values(spark, sample):
+    factors = ["job_title", "id", "company_size"]
+    assert_ridge_optimum(fit_pay(spark, sample, factors), read_pairs(sample), factors, 1e-3)
+
+
+def test_fits_that_have_not_settled_are_reported(spark, messy_folder):
+    with pytest.raises(NotConvergedError):
+        fit_pay(spark, messy_folder, GROUP_KEY, max_iterations=1)
+    scattered = [*(f"id AS {name}" for name in SERIES_KEY), "3 n", "rand(1) a", "rand(2) y_mean"]
+    with pytest.raises(NotConvergedError):
+        segment_series(spark.range(200).selectExpr(*scattered), seeds=[0], max_iterations=1)
+
+
+def test_growth_follows_the_chosen_recent_years_however_far_ahead(spark):
+    effects = [("work_year", str(year), 1, 10.0, 0.1 * max(year - 2023, 0)) for year in range(2019, 2026)]
+    model = spark.createDataFrame(effects, ["factor", "factor_value", "n", "overall_mean", "effect"])
+    far_ahead = spark.sql("SELECT 'A' AS job_title, 2075L AS work_year")
+    found = prediction.with_expected_log_pay(far_ahead, model, ["job_title"], recent_years=3)
+    assert_same_rows(found.select("expected"), [(15.2,)])
 
 
 def test_salary_predictions_beat_location_and_level_averages(spark, sample):

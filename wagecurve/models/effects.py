@@ -5,53 +5,56 @@ missing value has an effect of its own, and a value never seen in training has n
 """
 
 from collections.abc import Sequence
-from functools import partial
+from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagecurve.models import kernels
-from wagecurve.operators.joins import stack
+from wagecurve.models.errors import NotConvergedError
+from wagecurve.operators.joins import spread_join, stack
 from wagecurve.sources.scratch import materialize
 
-# The largest linear system that is solved in one piece; its matrix takes 8 MB.
-MAX_DIRECT_TERMS = 1024
-_TOLERANCE = 5e-4
-
 
 def fit_effects(
     rows: DataFrame,
     factors: Sequence[str],
     target: Column,
     weight: Column,
-    max_direct_terms: int = MAX_DIRECT_TERMS,
+    tolerance: float = 8e-4,
+    max_iterations: int = 300,
 ) -> DataFrame:
     """The effects that minimise the weighted squared residuals plus the squared effects.
 
-    The first of the two or more factors may have any number of values, as job titles do. Its
-    effects are eliminated from the equations by an aggregation, which leaves one small exact
-    system for the others. If those too have many values, all are fitted by distributed sweeps.
+    One aggregation gives the sparse normal equations, which conjugate gradients solve as tables, so
+    every factor may have any number of values. It stops once each value's residuals less its effect
+    are within ``tolerance * (n + 1)`` of zero, and raises NotConvergedError if they never are.
     """
-    cells = materialize(
-        rows.groupBy(*(F.col(name).cast("string").alias(name) for name in factors)).agg(
-            F.sum(weight).alias("n"), F.sum(weight * target).alias("total")
-        )
+    terms = (_term(F.lit(name), F.col(name).cast("string")).alias(name) for name in factors)
+    cells = rows.groupBy(*terms).agg(F.sum(weight).alias("n"), F.sum(weight * target).alias("total"))
+    together = (
+        F.struct(F.col(first).alias("term"), F.col(second).alias("other"))
+        for first, second in combinations_with_replacement(factors, 2)
+    )
+    sums = materialize(
+        cells.select("n", "total", F.inline(F.array(*together)))
+        .groupBy("term", "other")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    own = sums.where("term = other")
+    overall_mean = own.selectExpr("nvl(sum(total) / sum(n), 0)").first()[0]
+    excess = (F.col("total") - F.col("n") * overall_mean).alias("residual")
+    overlaps = sums.where("term != other").selectExpr(
+        "stack(2, term, other, other, term) AS (term, other)", "n"
+    )
+    solved = _solve(own.select("term", "n", excess), overlaps, tolerance, max_iterations)
+    factor, value = (F.get(F.split("term", "=", 2), at) for at in range(2))
+    return solved.select(
+        factor.alias("factor"),
+        value.alias("factor_value"),
+        "n",
+        F.lit(overall_mean).alias("overall_mean"),
+        "effect",
     )
-    overall_mean = cells.selectExpr("nvl(sum(total) / sum(n), 0)").first()[0]
-    cells = cells.withColumn("excess", F.col("total") - F.col("n") * overall_mean)
-
-    wide, *narrow = factors
-    terms = _by_value(cells, narrow).agg(F.sum("n").alias("n")).withColumn("term", _term())
-    terms = terms.orderBy("term").limit(max_direct_terms + 1).toArrow()
-    if terms.num_rows <= max_direct_terms:
-        solved = _solve_narrow(cells, wide, narrow, terms)
-        effects = solved.unionByName(_refit(cells, solved, wide, narrow))
-    else:
-        effects = _sweep_until_settled(cells, factors)
-    model = effects.withColumn("overall_mean", F.lit(overall_mean))
-    return materialize(model.select("factor", "factor_value", "n", "overall_mean", "effect"))
 
 
 def with_effect_sum(rows: DataFrame, effects: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -74,93 +77,46 @@ def with_effect_sum(rows: DataFrame, effects: DataFrame, factors: Sequence[str])
     return rows
 
 
-def _solve_narrow(cells: DataFrame, wide: str, narrow: Sequence[str], terms: pa.Table) -> DataFrame:
-    """The narrow factors' effects, with the wide factor eliminated (a Schur complement)."""
-    own = cells.select(
-        F.array(*(_term(F.lit(name), F.col(name)) for name in narrow)).alias("terms"),
-        F.lit([1.0] * len(narrow)).alias("amounts"),
-        F.col("n").cast("double").alias("weight"),
-        F.col("excess").alias("target"),
-    )
-    # Each cell appears once per narrow factor here, hence the division.
-    shrinkage = 1 / (F.sum("n") / len(narrow) + 1)
-    absorbed = (
-        _by_value(cells, narrow, wide)
-        .agg(F.sum("n").cast("double").alias("n"), F.sum("excess").alias("excess"))
-        .groupBy(wide)
-        .agg(
-            F.collect_list(F.struct(_term().alias("term"), "n")).alias("vector"),
-            (-shrinkage).alias("weight"),
-            (-shrinkage * F.sum("excess") / len(narrow)).alias("target"),
-        )
-        .selectExpr("vector.term AS terms", "vector.n AS amounts", "weight", "target")
-    )
-    accumulate = partial(kernels.normal_equations, terms=terms["term"].to_pylist())
-    entries = (
-        own.unionByName(absorbed)
-        .mapInArrow(accumulate, "i long, j long, amount double")
-        .groupBy("i", "j")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    size = terms.num_rows
-    system = np.zeros((size, size + 1))
-    system[entries["i"].to_numpy(), entries["j"].to_numpy()] = entries["amount"].to_numpy()
-    solution = np.linalg.solve(system[:, :size] + np.eye(size), system[:, size])
-    solved = terms.drop_columns("term").append_column("effect", pa.array(solution))
-    return cells.sparkSession.createDataFrame(solved)
-
-
-def _refit(cells: DataFrame, effects: DataFrame, factor: str, others: Sequence[str]) -> DataFrame:
-    """One factor's best effects, given those of the others."""
-    return _by_value(with_effect_sum(cells, effects, others), [factor]).agg(
-        F.sum("n").alias("n"), F.expr("sum(excess - n * effect_sum) / (sum(n) + 1) AS effect")
-    )
-
-
-def _sweep_until_settled(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Refit one factor after the other until every effect is within the tolerance of its best."""
-    effects = _by_value(cells, factors).agg(F.sum("n").alias("n"), F.lit(0.0).alias("effect"))
-    while _largest_error(cells, effects, factors) > _TOLERANCE:
-        for factor in factors:
-            refitted = _refit(cells, effects, factor, [name for name in factors if name != factor])
-            effects = materialize(stack([effects.where(F.col("factor") != factor), refitted]))
-        effects = _rebalance(effects)
-    return effects
-
-
-def _rebalance(effects: DataFrame) -> DataFrame:
-    """Move constants between factors so that the penalty is least; no prediction changes.
+def _solve(
+    terms: DataFrame, overlaps: DataFrame, tolerance: float, max_iterations: int
+) -> DataFrame:
+    """Conjugate gradients, scaled by the diagonal, with one reduction per step.
 
-    Sweeps alone take very long in this direction, since only the penalty depends on it.
+    This arrangement (Chronopoulos and Gear, 1989) carries each ``direction`` along with its
+    ``response``, the change in the residuals that a step along it causes.
     """
-    sums = effects.groupBy("factor").agg(F.count("*").alias("size"), F.avg("effect").alias("mean"))
-    factors = sums.collect()
-    common = sum(row.mean for row in factors) / sum(1 / row.size for row in factors)
-    shifts = (
-        F.when(F.col("factor") == row.factor, common / row.size - row.mean) for row in factors
-    )
-    return effects.withColumn("effect", F.col("effect") + F.coalesce(*shifts))
-
-
-def _largest_error(cells: DataFrame, effects: DataFrame, factors: Sequence[str]) -> float:
-    residuals = _by_value(with_effect_sum(cells, effects, factors), factors).agg(
-        F.expr("sum(excess - n * effect_sum) AS residual")
-    )
-    errors = (
-        stack([residuals, effects])
-        .groupBy("factor", "factor_value")
-        .agg(F.expr("abs(sum(residual) - sum(effect)) / (sum(n) + 1) AS error"))
-    )
-    return errors.selectExpr("nvl(max(error), 0)").first()[0]
+    state = terms.withColumns(dict.fromkeys(["effect", "direction", "response"], F.lit(0.0)))
+    last_size = last_curvature = None
+    for _ in range(max_iterations + 1):
+        state = materialize(_with_correction(state, overlaps))
+        error, size, curvature = state.selectExpr(
+            "nvl(max(abs(correction)), 0)", "sum(correction * residual)", "sum(correction * pull)"
+        ).first()
+        if error <= tolerance:
+            return state
+        carried = size / last_size if last_size else 0.0
+        curvature -= carried**2 * (last_curvature or 0.0)
+        direction = F.col("correction") + carried * F.col("direction")
+        response = F.col("pull") + carried * F.col("response")
+        state = state.select(
+            "term",
+            "n",
+            (F.col("residual") - size / curvature * response).alias("residual"),
+            (F.col("effect") + size / curvature * direction).alias("effect"),
+            direction.alias("direction"),
+            response.alias("response"),
+        )
+        last_size, last_curvature = size, curvature
+    raise NotConvergedError(f"Effects are still off by {error:.2g} after {max_iterations} steps")
 
 
-def _by_value(cells: DataFrame, factors: Sequence[str], *also_by: str) -> GroupedData:
-    """Groups every cell once under its value of each factor."""
-    values = (
-        F.struct(F.lit(name).alias("factor"), F.col(name).alias("factor_value")) for name in factors
-    )
-    return cells.select("*", F.inline(F.array(*values))).groupBy(*also_by, "factor", "factor_value")
+def _with_correction(state: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Add the ``correction`` that each term would take alone, and all corrections' ``pull`` on it."""
+    state = state.selectExpr("*", "residual / (n + 1) AS correction", "residual AS pull")
+    of_others = spread_join(overlaps, state.selectExpr("term AS other", "correction"), ["other"])
+    pulls = of_others.selectExpr("term", "n * correction AS pull")
+    totals = (F.sum(name).alias(name) for name in state.columns[1:])
+    return stack([state, pulls]).groupBy("term").agg(*totals)
 
 
 def _term(factor: Column | str = "factor", value: Column | str = "factor_value") -> Column:

@@ -1,18 +1,14 @@
 """The few NumPy steps that run inside tasks, on batches that Spark has already reduced."""
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DENSE_ROWS = 2048
 _SETTLED = 1e-11
 
 
@@ -73,25 +69,3 @@ def redrawn_totals(shards: pd.DataFrame, replicates: int) -> pd.Series:
         )
         totals.append(drawn @ shard.salaries.astype(np.float64))
     return pd.Series(totals, dtype=object)
-
-
-def normal_equations(
-    batches: Iterator[pa.RecordBatch], terms: list[str]
-) -> Iterator[pa.RecordBatch]:
-    """Sum ``weight * x x'`` and, as a last column, ``target * x`` over sparse vectors ``x``.
-
-    A vector lists its ``terms`` and their ``amounts``. The non-zero sums come back as rows.
-    """
-    known = pa.array(terms, pa.string())
-    sums = np.zeros((len(terms), len(terms) + 1))
-    for batch in batches:
-        for start in range(0, batch.num_rows, _DENSE_ROWS):
-            rows = batch.slice(start, _DENSE_ROWS)
-            row = np.repeat(np.arange(rows.num_rows), rows["terms"].value_lengths().to_numpy())
-            column = pc.index_in(rows["terms"].flatten(), known).to_numpy()
-            dense = np.zeros((rows.num_rows, len(terms)))
-            dense[row, column] = rows["amounts"].flatten().to_numpy()
-            scaled = dense * rows["weight"].to_numpy()[:, None]
-            sums += dense.T @ np.column_stack([scaled, rows["target"].to_numpy()])
-    i, j = np.nonzero(sums)
-    yield pa.record_batch({"i": i, "j": j, "amount": sums[i, j]})

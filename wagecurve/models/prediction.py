@@ -1,7 +1,7 @@
 """Predicting salaries and next year's means from an additive model of log pay.
 
-Only years up to ``last_year`` are learned from. Later years continue the recent yearly effects
-in a straight line.
+Only years up to ``last_year`` are learned from. Later years continue, however far ahead, the straight
+line through the effects of the last ``recent_years`` calendar years.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from wagecurve.schema import GROUP_KEY, SALARY, SERIES_KEY
 from wagecurve.sources.scratch import materialize
 
 LAST_TRAINING_YEAR = 2025
+RECENT_YEARS = 5
 
 JOB_FACTORS = (
     "job_title",
@@ -27,8 +28,6 @@ JOB_FACTORS = (
 )
 SALARY_FACTORS = (*JOB_FACTORS, "level")
 
-_RECENT_YEARS = 5
-_FURTHEST_YEARS_AHEAD = 20
 # A series' own deviation from the market counts half once it rests on this many salaries.
 _SERIES_PRIOR = 20
 # Keeps exp() finite and above zero.
@@ -44,15 +43,21 @@ def train_salary_model(
     return fit_effects(training, [*SALARY_FACTORS, "work_year"], F.log(SALARY), F.col("copies"))
 
 
-def predict_salaries(salaries: DataFrame, levels: DataFrame, model: DataFrame) -> DataFrame:
+def predict_salaries(
+    salaries: DataFrame, levels: DataFrame, model: DataFrame, recent_years: int = RECENT_YEARS
+) -> DataFrame:
     """Every levelled salary with its ``predicted_salary``, which is always finite and positive."""
-    scored = with_expected_log_pay(levelled_salaries(salaries, levels), model, SALARY_FACTORS)
+    levelled = levelled_salaries(salaries, levels)
+    scored = with_expected_log_pay(levelled, model, SALARY_FACTORS, recent_years)
     predicted = _pay(F.col("expected")).alias("predicted_salary")
     return scored.select("id", *GROUP_KEY, SALARY, predicted)
 
 
 def forecast_next_means(
-    salaries: DataFrame, levels: DataFrame, last_year: int = LAST_TRAINING_YEAR
+    salaries: DataFrame,
+    levels: DataFrame,
+    last_year: int = LAST_TRAINING_YEAR,
+    recent_years: int = RECENT_YEARS,
 ) -> DataFrame:
     """Each series' forecast mean for the year after ``last_year``, beside the last and actual one.
 
@@ -82,24 +87,26 @@ def forecast_next_means(
         .withColumn("work_year", F.lit(next_year))
     )
     deviation = F.expr(f"(own_total - n_paid * timeless) / (n_paid + {_SERIES_PRIOR})")
-    return with_expected_log_pay(series, model, SERIES_KEY).select(
+    return with_expected_log_pay(series, model, SERIES_KEY, recent_years).select(
         *SERIES_KEY, "last_mean", "actual", _pay(F.col("expected") + deviation).alias("forecast")
     )
 
 
-def with_expected_log_pay(rows: DataFrame, model: DataFrame, factors: Sequence[str]) -> DataFrame:
+def with_expected_log_pay(
+    rows: DataFrame, model: DataFrame, factors: Sequence[str], recent_years: int = RECENT_YEARS
+) -> DataFrame:
     """Add the model's log salary as ``expected``, and as ``timeless`` without the year's effect."""
     recent = (
         model.where("factor = 'work_year' AND factor_value IS NOT NULL")
         .selectExpr("double(factor_value) AS year", "n", "effect", "overall_mean")
         .orderBy(F.desc("year"))
-        .take(_RECENT_YEARS)
+        .take(recent_years)
     )
     overall_mean, year_effect = 0.0, F.col("effect_sum")
     if recent:
         latest = recent[0]
         ahead = F.col("work_year") - latest.year
-        growth = _yearly_slope(recent) * F.least(ahead, F.lit(_FURTHEST_YEARS_AHEAD))
+        growth = _yearly_slope(recent, recent_years) * ahead
         overall_mean = latest.overall_mean
         year_effect = F.when(ahead > 0, latest.effect + growth).otherwise(year_effect)
     return (
@@ -111,9 +118,9 @@ def with_expected_log_pay(rows: DataFrame, model: DataFrame, factors: Sequence[s
     )
 
 
-def _yearly_slope(latest_first: Sequence[Row]) -> float:
+def _yearly_slope(latest_first: Sequence[Row], recent_years: int) -> float:
     """The headcount-weighted slope of the yearly effects, leaving out stray years long past."""
-    since = latest_first[0].year - _RECENT_YEARS
+    since = latest_first[0].year - recent_years
     points = [(row.year - since, row.effect, row.n) for row in latest_first if row.year > since]
     if len(points) < 2:
         return 0.0

@@ -1,10 +1,13 @@
 """Market segments: series that are alike in pay and growth."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagecurve.models.errors import NotConvergedError
 from wagecurve.models.trend import growth_factor
 from wagecurve.schema import SERIES_KEY
 from wagecurve.sources.scratch import materialize
@@ -13,13 +16,19 @@ from wagecurve.sources.scratch import materialize
 _CONSTANT = 1e-12
 # A clustering that leaves at most this share of the variance needs no further start.
 _GOOD_SHARE_LEFT = 0.45
-_MOST_STARTS = 4
 
 
 def segment_series(
-    models: DataFrame, segments: int = 5, min_points: int = 3, seed: int = 0
+    models: DataFrame,
+    segments: int = 5,
+    min_points: int = 3,
+    seeds: Sequence[int] = range(4),
+    max_iterations: int = 200,
 ) -> DataFrame:
-    """Assign series to a ``cluster`` by k-means on their standardised slope and mean log salary."""
+    """Assign series to a ``cluster`` by k-means on their standardised slope and mean log salary.
+
+    Each of ``seeds`` is one start. NotConvergedError is raised if none of them settles in time.
+    """
     measures = ["a", "y_mean"]
     series = materialize(models.where(F.col("n") >= min_points).select(*SERIES_KEY, *measures))
     described = [*SERIES_KEY, growth_factor(), F.exp("y_mean").alias("typical_salary")]
@@ -33,15 +42,20 @@ def segment_series(
         for name, (mean, deviation) in zip(measures, scales)
     )
     placed = series.withColumn("features", array_to_vector(F.array(*standardised)))
-    centres = _fit_centres(placed, segments, seed, _GOOD_SHARE_LEFT * count * len(measures))
+    starts = (KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=5e-3) for seed in seeds)
+    centres = _fit_centres(placed, starts, _GOOD_SHARE_LEFT * count * len(measures))
     return centres.transform(placed).select(*described, F.expr("bigint(prediction) AS cluster"))
 
 
-def _fit_centres(placed: DataFrame, segments: int, seed: int, good_cost: float) -> KMeansModel:
+def _fit_centres(placed: DataFrame, starts: Iterable[KMeans], good_cost: float) -> KMeansModel:
     """An unlucky start spends its centres on outliers, so a poor result is tried again."""
-    fits = []
-    for attempt in range(_MOST_STARTS):
-        fits.append(KMeans(k=segments, seed=seed + attempt, maxIter=200, tol=5e-3).fit(placed))
-        if fits[-1].summary.trainingCost <= good_cost:
-            break
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+    settled = []
+    for start in starts:
+        fit = start.fit(placed)
+        if fit.summary.numIter < start.getMaxIter():
+            settled.append(fit)
+            if fit.summary.trainingCost <= good_cost:
+                break
+    if not settled:
+        raise NotConvergedError("The cluster centres were still moving after every start")
+    return min(settled, key=lambda fit: fit.summary.trainingCost)
