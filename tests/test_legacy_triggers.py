@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from tests import brute_force
@@ -33,19 +35,20 @@ class RowByRow:
     def write_group(self, row: dict) -> None:
         cohort = brute_force.key_of(row, COHORT_KEY)
         level = min(set(self.levels_of(row["id"])) - {None}, default=None)
-        self.store((*cohort, level), self.average(cohort, level, least_weight=0))
+        self.store((*cohort, level), self.average([cohort], level, least_weight=0))
 
     def write_cohort(self, row: dict) -> None:
         cohort, level = self.cohort_of(row["id"]), row["level"]
         if cohort and self.levels_of(row["id"]):
-            self.store((*cohort, level), self.average(cohort, level, least_weight=1))
+            every_row = self.cohorts_of(row["id"])
+            self.store((*cohort, level), self.average(every_row, level, least_weight=1))
         else:
             self.remove((*(cohort or NO_COHORT), level))
             self.store((*NO_COHORT, level), None)
 
-    def average(self, cohort: tuple, level: str | None, least_weight: int) -> float | None:
+    def average(self, cohorts: list, level: str | None, least_weight: int) -> float | None:
         peers = []
-        for row in self.tables["salary"]:
+        for cohort, row in product(cohorts, self.tables["salary"]):
             if None not in cohort and brute_force.key_of(row, COHORT_KEY) == cohort:
                 listed = 0 if level is None else self.levels_of(row["id"]).count(level)
                 peers += [row] * max(listed, least_weight)
@@ -56,12 +59,15 @@ class RowByRow:
             row["level"] for row in self.tables["level"] if id_ is not None and row["id"] == id_
         ]
 
-    def cohort_of(self, id_) -> tuple | None:
+    def cohorts_of(self, id_) -> list[tuple]:
         rows = [row for row in self.tables["salary"] if id_ is not None and row["id"] == id_]
-        cohorts = [brute_force.key_of(row, COHORT_KEY) for row in rows]
-        return min(
-            cohorts, key=lambda key: [(part is not None, part) for part in key], default=None
-        )
+        return [brute_force.key_of(row, COHORT_KEY) for row in rows]
+
+    def cohort_of(self, id_) -> tuple | None:
+        def nulls_first(key: tuple) -> list:
+            return [(part is not None, part) for part in key]
+
+        return min(self.cohorts_of(id_), key=nulls_first, default=None)
 
     def remove(self, key: tuple) -> None:
         self.means = [row for row in self.means if None in key or row[:4] != key]
@@ -83,3 +89,14 @@ def test_the_set_based_replay_equals_firing_row_by_row(spark, tmp_path, seed):
     for feed, change in sorted(changes, key=lambda pair: pair[1]["seq"]):
         expected.fire(feed, change)
     assert_same_rows(legacy_trigger_replay(spark, write_tables(tables, tmp_path)), expected.means)
+
+
+def test_a_level_for_a_reused_id_averages_all_its_cohorts(spark, tmp_path):
+    shared = {"id": 1, "work_year": 2024, "company_location": "US"}
+    paid = {"A": 10, "B": 30}
+    tables = {
+        "salaries": [{**shared, "job_title": title, "salary_in_usd": paid[title]} for title in paid],
+        "level_changes": [{"seq": 1, "op": "insert", "new_id": 1, "new_level": "EN"}],
+    }
+    found = legacy_trigger_replay(spark, write_tables(tables, tmp_path))
+    assert_same_rows(found, [("A", 2024, "US", "EN", 20.0, "level_insert", 1)])

@@ -9,8 +9,9 @@ true means in four ways, all reproduced here:
 * A failed lookup adds a row with a null key, and such rows pile up.
 
 Each change is applied to its table and then fires once, with the row images it carries. Where an id
-has several levels or cohorts, a lookup takes the smallest. Only a key's last write is visible in
-the end, so just that one is evaluated, against the rows that were valid at its time.
+has several levels or cohorts, the key takes the smallest, but a level change averages the cohorts of
+all the id's salary rows together. Only a key's last write is visible in the end, so just that one is
+evaluated, against the rows that were valid at its time.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -24,12 +25,16 @@ from wagecurve.operators.means import (
     has_key,
     level_counts,
     mean_salaries,
+    summed_totals,
     with_mean,
 )
 from wagecurve.operators.ordered import last_before, running_sums
 from wagecurve.schema import COHORT_KEY, GROUP_KEY, SALARY
 from wagecurve.sources.scratch import materialize
 
+# Identifies and orders the writes: a change writes its old side before its new one.
+_WRITE = ["tick", "is_new"]
+
 
 def trigger_means(
     salaries: DataFrame, levels: DataFrame, salary_changes: DataFrame, level_changes: DataFrame
@@ -38,25 +43,25 @@ def trigger_means(
     sides = materialize(stack([_salary_sides(salary_changes), _level_sides(level_changes)]))
     writes = materialize(_writes(_with_lookups(sides, salaries, levels)))
     keyed = has_key(GROUP_KEY)
-    last = materialize(last_by_key(writes.where(keyed), GROUP_KEY, F.struct("tick", "is_new")))
+    last = materialize(last_by_key(writes.where(keyed), GROUP_KEY, F.struct(*_WRITE)))
     versions = materialize(
         stack([record_versions(salaries, salary_changes), salaries.where("id IS NULL")]).select(
             "id", *COHORT_KEY, SALARY, "from_seq", "to_seq"
         )
     )
 
-    stored = last.where("NOT removes")
-    values = _means_when_written(stored, versions, levels, sides.where("level_event IS NOT NULL"))
-    untouched = mean_salaries(salaries, levels).join(last, list(GROUP_KEY), "anti")
-    piled_up = writes.where(~keyed & ~F.col("removes"))
-    has_cohort_mean = has_key(COHORT_KEY) & (F.col("feed") == "level")
-    return stack(
+    stored = stack([last, writes.where(~keyed)]).where("NOT removes")
+    level_events = sides.where("level_event IS NOT NULL")
+    by_salary, by_level = stored.where(keyed).where("feed = 'salary'"), stored.where("feed = 'level'")
+    values = stack(
         [
-            untouched.withColumn("written_by", F.lit("rebuild")),
-            stored.join(values, list(GROUP_KEY), "left"),
-            _with_running_cohort_mean(piled_up.where(has_cohort_mean), versions),
-            piled_up.where(~has_cohort_mean),
+            _group_means(by_salary, versions, levels, level_events),
+            _cohort_means(_averaged_cohorts(by_level, salaries), versions, levels, level_events),
         ]
+    )
+    untouched = mean_salaries(salaries, levels).join(last, list(GROUP_KEY), "anti")
+    return stack(
+        [untouched.withColumn("written_by", F.lit("rebuild")), stored.join(values, _WRITE, "left")]
     ).select(*GROUP_KEY, SALARY, "written_by", "seq")
 
 
@@ -132,19 +137,21 @@ def _writes(sides: DataFrame) -> DataFrame:
         feed = 'salary' OR is_new OR keeps_id AND cohort IS NOT NULL,
         array(struct(false AS removes, cohort AS key)),
         array(struct(true AS removes, cohort AS key), struct(false AS removes, NULL AS key))))"""
+    # A changed id has one salary row; only an unchanged one can have several.
+    unchanged_id = F.expr("if(key IS NOT NULL AND salary_event IS NULL, id, NULL) AS unchanged_id")
     return fired.selectExpr("*", outcomes, "feed || '_' || op AS written_by").select(
-        "key.*", "level", "seq", "tick", "is_new", "removes", "feed", "written_by"
+        "key.*", "level", "seq", *_WRITE, "removes", "feed", "written_by", unchanged_id
     )
 
 
-def _means_when_written(
+def _group_means(
     writes: DataFrame, versions: DataFrame, levels: DataFrame, level_events: DataFrame
 ) -> DataFrame:
     """The value of each key's one write. A salary meets at most one write per level."""
     peers = materialize(
         spread_join(versions, writes, COHORT_KEY)
         .where("(from_seq IS NULL OR from_seq <= seq) AND (to_seq IS NULL OR to_seq > seq)")
-        .select("id", *GROUP_KEY, SALARY, "feed", "tick")
+        .select("id", *GROUP_KEY, SALARY, "feed", *_WRITE)
     )
     # A write sees the level event of its own tick, so events are placed just before theirs.
     events = level_events.selectExpr("id", "tick - 1 AS tick", "level_event")
@@ -152,16 +159,41 @@ def _means_when_written(
     relevelled = last_before(timeline, ["id"], "tick", level_event=F.col("level_event"))
     peers = stack([relevelled.where("feed IS NOT NULL"), delete_by_key(peers, events, ["id"])])
 
-    listed = "if(level_event IS NULL, nvl(copies, 0), int(level_event.value <=> level))"
-    weighted = spread_join(peers, level_counts(levels), ["id", "level"], "left").withColumn(
-        "copies", F.expr(f"greatest({listed}, int(feed = 'level'))")
-    )
-    return with_mean(group_totals(weighted)).select(*GROUP_KEY, SALARY)
+    listed = F.expr("if(level_event IS NULL, nvl(copies, 0), int(level_event.value <=> level))")
+    counted = spread_join(peers, level_counts(levels), ["id", "level"], "left")
+    totals = group_totals(counted.withColumn("copies", listed), _WRITE)
+    return with_mean(totals).select(*_WRITE, SALARY)
+
+
+def _averaged_cohorts(writes: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Each level write with every cohort that its id has rows in, and how many ``times``."""
+    rows = salaries.withColumnRenamed("id", "unchanged_id")
+    cohorts = keep_by_key(rows, writes, ["unchanged_id"]).groupBy("unchanged_id", *COHORT_KEY)
+    counted = cohorts.agg(F.count("*").alias("times"))
+    of_unchanged = spread_join(writes.drop(*COHORT_KEY), counted, ["unchanged_id"])
+    of_changed = writes.where("unchanged_id IS NULL").withColumn("times", F.lit(1))
+    averaged = stack([of_unchanged, of_changed]).where(has_key(COHORT_KEY))
+    return materialize(averaged.select(*_WRITE, *GROUP_KEY, "seq", "times"))
 
 
-def _with_running_cohort_mean(writes: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the cohort's mean at the time to writes of a null level, which a cohort has many of."""
-    members = keep_by_key(versions, writes, COHORT_KEY).withColumn("copies", F.lit(1))
-    timeline = materialize(stack([version_deltas(members, COHORT_KEY), writes]))
-    states = running_sums(timeline, COHORT_KEY, "seq", TOTALS)
-    return with_mean(states.where("written_by IS NOT NULL"))
+def _cohort_means(
+    cohorts: DataFrame, versions: DataFrame, levels: DataFrame, level_events: DataFrame
+) -> DataFrame:
+    """The value of each level write, from running totals, so that no write is paired with a peer.
+
+    Every peer counts once, under a null level. One that lists the written level several times
+    counts that much more often, until its own levels first change.
+    """
+    relevelled = level_events.groupBy("id").agg(F.min("seq").alias("relevelled"))
+    repeats = level_counts(levels).where("copies > 1").join(relevelled, "id", "left")
+    members = keep_by_key(versions, cohorts, COHORT_KEY)
+    surplus = (
+        spread_join(members, repeats, ["id"])
+        .withColumns({"copies": F.col("copies") - 1, "to_seq": F.least("to_seq", "relevelled")})
+        .where("(from_seq >= to_seq) IS NOT TRUE")
+    )
+    deltas = version_deltas(stack([members.withColumn("copies", F.lit(1)), surplus]), GROUP_KEY)
+    timeline = stack([deltas, cohorts.drop("level"), cohorts.where("level IS NOT NULL")])
+    states = running_sums(materialize(timeline), GROUP_KEY, "seq", TOTALS).where("tick IS NOT NULL")
+    weighted = states.withColumns({name: F.col(name) * F.col("times") for name in TOTALS})
+    return with_mean(weighted.groupBy(*_WRITE).agg(*summed_totals())).select(*_WRITE, SALARY)
