@@ -9,26 +9,30 @@ from wagecurve.operators.ordered import first_after
 from wagecurve.sources.scratch import materialize
 
 
-def id_lineage(changes: DataFrame) -> DataFrame:
+def id_lineage(changes: DataFrame, overwriting_deletes: bool = False) -> DataFrame:
     """For each renumbering: the ``final_id``, the ``hops`` to it and whether it was ``deleted``.
 
+    With ``overwriting_deletes``, a record also ends when an insert or a renumbering takes its id.
     Every pass makes each unfinished chain jump to where its successor had got (pointer jumping),
     so the passes needed grow with the logarithm of the longest chain.
     """
-    chains = materialize(_links(changes))
+    chains = materialize(_links(changes, overwriting_deletes))
     while not chains.where("next_seq IS NOT NULL").isEmpty():
         chains = materialize(_jump(chains))
     return chains.drop("next_seq")
 
 
-def _links(changes: DataFrame) -> DataFrame:
+def _links(changes: DataFrame, overwriting_deletes: bool) -> DataFrame:
     """Each renumbering as a chain of one hop, with the next renumbering away from its new id."""
-    moves = changes.where("old_id IS NOT NULL AND NOT (old_id <=> new_id)")
-    ends = materialize(named_ids(moves.select("seq", "old_id", "new_id").distinct()))
-    departure = F.expr("if(id = old_id, struct(seq, new_id IS NULL AS removal), NULL)")
+    moves = changes.where("NOT (old_id <=> new_id)").select("seq", "old_id", "new_id")
+    arrival = F.expr("struct(seq, true AS removal)")
+    if not overwriting_deletes:
+        moves, arrival = moves.where("old_id IS NOT NULL"), None
+    ends = materialize(named_ids(moves.distinct()))
+    departure = F.when(F.col("id") == F.col("old_id"), F.expr("struct(seq, new_id IS NULL removal)"))
     return (
-        first_after(ends, ["id"], "seq", successor=departure)
-        .where("id = new_id")
+        first_after(ends, ["id"], "seq", successor=departure.otherwise(arrival))
+        .where("id = new_id AND old_id IS NOT NULL")
         .selectExpr(
             "seq",
             "old_id",

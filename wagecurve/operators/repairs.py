@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagecurve.operators.joins import delete_by_key, last_by_key, spread_join, stack
+from wagecurve.operators.lineage import id_lineage
 from wagecurve.operators.means import summed_totals, with_mean
 from wagecurve.schema import GROUP_KEY
 from wagecurve.sources.scratch import materialize
@@ -43,18 +44,18 @@ def unify_titles(means: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
-def stranded_levels(salaries: DataFrame, levels: DataFrame, lineage: DataFrame) -> DataFrame:
+def stranded_levels(salaries: DataFrame, levels: DataFrame, changes: DataFrame) -> DataFrame:
     """The levels left under a vacated ``id``, each with the unlevelled ``final_id`` it belongs to.
 
-    The tables are the current ones, and ``lineage`` that of the changes which led to them. Of
-    several records that were renumbered away from one id, the last is taken to own its levels.
+    The tables are the current ones, and ``changes`` the salary changes that led to them. A record
+    that was deleted or overwritten gets no level. Any other gets those of the id it started from,
+    if it was the last to leave that id; the ids it passed through may hold another record's.
     """
     known = levels.where("level IS NOT NULL")
-    moves = (
-        last_by_key(lineage, ["old_id"], "seq")
-        .where("NOT deleted")
-        .selectExpr("old_id AS id", "final_id")
-    )
+    lineage = id_lineage(changes, overwriting_deletes=True)
+    last_to_leave = last_by_key(lineage, ["old_id"], "seq").where("NOT deleted")
+    started_from = lineage.where("NOT deleted").groupBy("final_id").agg(F.min_by("old_id", "seq"))
+    moves = last_to_leave.selectExpr("final_id", "old_id AS id").intersect(started_from)
     vacated = delete_by_key(moves, salaries, ["id"])
     unlevelled = delete_by_key(vacated, known.selectExpr("id AS final_id"), ["final_id"])
     return spread_join(known, unlevelled, ["id"]).select("id", "final_id", "level").distinct()

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wagecurve.operators import audits, repairs
 from wagecurve.operators.changes import apply_events, level_events, salary_events
 from wagecurve.operators.legacy_triggers import trigger_means
-from wagecurve.operators.lineage import id_lineage
 from wagecurve.operators.means import has_key, mean_salaries
 from wagecurve.plans.loading import correct_repeated_loads
 from wagecurve.schema import CORRECTED_SALARIES_TABLE, GROUP_KEY, SALARY
@@ -61,7 +60,10 @@ def means_with_unified_titles(spark: SparkSession, folder: str) -> DataFrame:
 def levels_to_reattach(spark: SparkSession, folder: str) -> DataFrame:
     """The levels that renumberings left behind, with the id that each should move to."""
     data = Dataset(spark, folder)
-    return repairs.stranded_levels(*_after_changes(data), id_lineage(data["salary_changes"]))
+    salary_changes, level_changes = data.change_feeds()
+    paid_ids = apply_events(data["salaries"].select("id").distinct(), salary_events(salary_changes))
+    levels = apply_events(data["experience_levels"].distinct(), level_events(level_changes))
+    return repairs.stranded_levels(paid_ids, levels, salary_changes)
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:

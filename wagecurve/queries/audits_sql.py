@@ -1,6 +1,6 @@
 """What the queries of ``audits`` return, in DuckDB SQL."""
 
-from wagecurve.queries.changes_sql import RENUMBERED_ID_LINEAGE, VERSIONS
+from wagecurve.queries.changes_sql import VERSIONS
 from wagecurve.queries.shared_sql import GROUP, MEANS, VALUE_NAMES, changed_means, differ
 
 JOIN_COVERAGE_AUDIT = """
@@ -54,11 +54,22 @@ WHERE issue IS NOT NULL
 """
 
 LEVELS_TO_REATTACH = f"""
-WITH {changed_means()},
+WITH RECURSIVE {changed_means()},
 known AS (SELECT DISTINCT * FROM new_levels WHERE level IS NOT NULL),
 moves AS (
-    SELECT old_id AS id, final_id, deleted FROM ({RENUMBERED_ID_LINEAGE})
-    QUALIFY seq = max(seq) OVER (PARTITION BY old_id))
-SELECT id, final_id, level FROM known JOIN moves USING (id) ANTI JOIN new_salaries USING (id)
-WHERE NOT deleted AND NOT EXISTS (FROM known AS other WHERE other.id = final_id)
+    SELECT DISTINCT seq, old_id, new_id FROM salary_changes WHERE old_id IS DISTINCT FROM new_id),
+touches AS (SELECT unnest([old_id, new_id]) AS id, seq FROM moves),
+trails AS (
+    SELECT new_id AS final_id, old_id AS id, seq FROM moves
+    WHERE old_id IS NOT NULL AND seq = (SELECT max(seq) FROM touches WHERE id = new_id)
+    UNION ALL
+    SELECT final_id, old_id, moves.seq FROM trails JOIN moves ON new_id = trails.id
+    WHERE old_id IS NOT NULL AND moves.seq = (
+        SELECT max(seq) FROM touches WHERE touches.id = trails.id AND touches.seq < trails.seq)),
+owned AS (
+    SELECT final_id, arg_min(id, seq) AS id FROM trails GROUP BY final_id
+    INTERSECT
+    SELECT final_id, id FROM trails WHERE seq = (SELECT max(seq) FROM moves WHERE old_id = id))
+SELECT id, final_id, level FROM known JOIN owned USING (id) ANTI JOIN new_salaries USING (id)
+WHERE NOT EXISTS (FROM known AS other WHERE other.id = final_id)
 """
