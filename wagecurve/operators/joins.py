@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-_JOIN_KEY = "_join_key"
-
 
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -20,15 +18,18 @@ def spread_join(
     join thus silently turns the protection off. Joining on a value derived from the keys keeps it
     on. A lookup below Spark's size threshold is still broadcast.
     """
+    join_key = "_join_key"
+    while join_key in map(str.lower, rows.columns):
+        join_key += "_"
     if len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType):
         # A lone integer key keeps Spark's radix sort and its fastest hash table.
-        derived, on = F.bitwise_not(keys[0]), [_JOIN_KEY]
-        lookup = lookup.withColumn(_JOIN_KEY, derived).drop(*keys)
+        derived, on = F.bitwise_not(keys[0]), [join_key]
+        lookup = lookup.withColumn(join_key, derived).drop(*keys)
     else:
-        derived, on = F.hash(*keys), [_JOIN_KEY, *keys]
+        derived, on = F.hash(*keys), [join_key, *keys]
         same_types = (F.col(name).try_cast(rows.schema[name].dataType) for name in keys)
-        lookup = lookup.withColumn(_JOIN_KEY, F.hash(*same_types))
-    return rows.withColumn(_JOIN_KEY, derived).join(lookup, on, how).drop(_JOIN_KEY)
+        lookup = lookup.withColumn(join_key, F.hash(*same_types))
+    return rows.withColumn(join_key, derived).join(lookup, on, how).drop(join_key)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
