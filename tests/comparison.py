@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +18,8 @@ def run_duckdb(folder: str, sql: str) -> pa.Table:
     """The result of SQL over a folder's input tables."""
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            path = Path(folder, f"{name}.parquet")
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

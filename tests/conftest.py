@@ -12,7 +12,11 @@ from wagecurve.session import temporary_settings
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -21,7 +25,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables")
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +35,7 @@ def messy() -> dict[str, list[dict]]:
 
 @pytest.fixture(scope="session")
 def messy_folder(messy, tmp_path_factory) -> str:
-    return write_tables(messy, tmp_path_factory.mktemp("messy"))
+    return write_tables(messy, tmp_path_factory.mktemp("messy"), files=3)
 
 
 @pytest.fixture

@@ -194,11 +194,13 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
-def write_tables(tables: dict[str, list[dict]], folder: Path) -> str:
-    """Write a folder of input tables; those not given are empty."""
+def write_tables(tables: dict[str, list[dict]], folder: Path, files: int = 1) -> str:
+    """Write a folder of input tables, each dealt over so many files; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name in INPUT_SCHEMAS:
-        write_rows(name, tables.get(name, []), folder / f"{name}.parquet")
+        for at in range(files):
+            path = folder / f"{name}.parquet" / f"{at}.parquet"
+            write_rows(name, tables.get(name, [])[at::files], path)
     return str(folder)
 
 

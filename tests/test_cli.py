@@ -33,7 +33,7 @@ def test_from_two_csv_files_to_a_chart(run, tmp_path):
     assert Path(image).name == "IN_Data_Analyst_EN_log_salary_model.svg"
     refusal = run("chart", "FR", "Data Analyst", "EN", tmp_path / "charts")
     assert refusal == "No chart: there is no data"
-    assert run("export", "salaries", tmp_path / "out").endswith("edition-000001")
+    assert run("export", "salaries", tmp_path / "out").endswith("out/current")
 
 
 def test_changes_and_queries_on_attached_tables(run, warehouse, messy_folder):

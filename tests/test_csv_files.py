@@ -1,6 +1,7 @@
 import csv
 import gzip
 import io
+import os
 import random
 from pathlib import Path
 
@@ -13,34 +14,29 @@ from tests.messy_tables import ODD_TITLES
 from wagecurve import Dataset
 from wagecurve.functions.csv_text import split_fields
 from wagecurve.operators.numbering import sort_and_number
-from wagecurve.sources import csv_reader
-from wagecurve.sources.csv_reader import read_records
-from wagecurve.sources.csv_writer import current_export, export_csv
+from wagecurve.sources.csv_reader import read_records, scan_files
+from wagecurve.sources.csv_writer import export_csv
+from wagecurve.sources.folders import Folder
 
 
 def parse(text: str) -> list[list[str]]:
     return [fields or [""] for fields in csv.reader(io.StringIO(text, newline=""))]
 
 
-def exported_texts(edition: str) -> list[str]:
-    files = sorted(Path(edition.removeprefix("file:")).glob("*.csv"))
+def exported_texts(export: str) -> list[str]:
+    files = sorted(Path(export.removeprefix("file:")).glob("part-*"))
     return [file.read_bytes().decode() for file in files]
 
 
-@pytest.fixture(params=[0, 1000, 2**20])
-def any_file_size(request, configure, monkeypatch):
-    """Makes all, some or none of a test's files count as large, and splits those finely."""
+@pytest.fixture(params=[97, 2**20])
+def any_split_size(request, configure):
+    """Cuts a test's files into many splits, or leaves each whole."""
     configure(
-        {
-            "spark.sql.files.maxPartitionBytes": 97,
-            "spark.sql.files.openCostInBytes": 1,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
-        }
+        {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.minPartitionNum": 1}
     )
-    monkeypatch.setattr(csv_reader, "SMALL_FILE_BYTES", request.param)
 
 
-@pytest.mark.usefixtures("any_file_size")
+@pytest.mark.usefixtures("any_split_size")
 def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path):
     # Made-up noise: stray and unclosed quotes, blank lines, and a field longer than a split.
     noise = random.Random(5)
@@ -61,7 +57,7 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path):
     )
 
 
-@pytest.mark.usefixtures("any_file_size")
+@pytest.mark.usefixtures("any_split_size")
 def test_odd_file_names_byte_order_marks_and_compression(spark, tmp_path):
     folder = tmp_path / "in box"
     (folder / "sub").mkdir(parents=True)
@@ -71,8 +67,9 @@ def test_odd_file_names_byte_order_marks_and_compression(spark, tmp_path):
     names = ["a+b 50% [x]{y}.csv", "plain.csv", "sub/delivery-0042.csv.gz"]
 
     assert {row.file_name for row in read_records(spark, str(folder)).collect()} == set(names)
+    chosen = scan_files(spark.read, Folder(spark, str(folder))).where("file_name != 'plain.csv'")
     assert_same_rows(
-        read_records(spark, str(folder), only=[names[0], names[2]]),
+        read_records(spark, str(folder), only=chosen),
         [
             (names[0], 50, 0, "id"),
             (names[0], 50, 1, "1"),
@@ -83,6 +80,24 @@ def test_odd_file_names_byte_order_marks_and_compression(spark, tmp_path):
     assert_same_rows(read_records(spark, str(folder / "plain.csv")), [("plain.csv", None, 0, "id")])
 
 
+@pytest.mark.usefixtures("any_split_size")
+def test_damaged_text_reads_the_same_in_a_file_of_any_length(spark, tmp_path):
+    # Made-up damage: a byte that is not UTF-8, and a last quote that never closes.
+    for filler in (0, 200):
+        (tmp_path / f"{filler}.csv").write_bytes(b"x\n" * filler + b'caf\xe9\n"open\nend\n')
+    found = read_records(spark, str(tmp_path)).where("csv_text != 'x'")
+    texts = ["caf\N{REPLACEMENT CHARACTER}".encode(), b'"open\nend']
+    assert_same_rows(found.selectExpr("binary(csv_text)"), [(text,) for text in texts] * 2)
+
+
+def test_files_older_than_the_chosen_ones_are_not_opened(spark, tmp_path):
+    (tmp_path / "old.csv.gz").write_text("made up to fail if it is read")
+    os.utime(tmp_path / "old.csv.gz", (0, 1))
+    (tmp_path / "new.csv").write_text("id\n")
+    chosen = scan_files(spark.read, Folder(spark, str(tmp_path))).where("file_name = 'new.csv'")
+    assert_same_rows(read_records(spark, str(tmp_path), only=chosen), [("new.csv", None, 0, "id")])
+
+
 def test_export_is_what_the_csv_module_writes(spark, tmp_path, messy_folder):
     salaries = Dataset(spark, messy_folder)["salaries"]
     texts = exported_texts(export_csv(salaries.repartition(3), str(tmp_path)))
@@ -121,8 +136,15 @@ def test_an_export_replaces_the_last_only_once_it_is_complete(spark, tmp_path):
     second = export_csv(spark.range(1), str(tmp_path))
     with pytest.raises(Exception, match="broken"):
         export_csv(spark.range(1).select(F.raise_error("broken")), str(tmp_path))
-    assert current_export(spark, str(tmp_path)) == second
     assert "".join(exported_texts(second)).replace("id\r\n", "") == "0\r\n"
+    records = read_records(spark, str(tmp_path)).where("record_no > 0")
+    assert_same_rows(records.select("csv_text"), [("0",)])
+
+
+def test_an_export_leaves_a_folder_of_the_callers_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path))
 
 
 def test_sorted_rows_stay_sorted_across_exported_files(spark, tmp_path, configure):

@@ -80,6 +80,35 @@ def test_a_file_in_parts_is_refused_as_a_whole(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.table("salaries").select("id"), [(6,), (7,), (8,)])
 
 
+def test_files_that_are_merely_named_like_parts_are_refused_alone(warehouse, tmp_path):
+    sender = tmp_path / "in" / "acme"
+    sender.mkdir(parents=True)
+    (sender / "part-1.csv").write_text("id,level\n1,EN\n2,007\n")
+    (sender / "part-2.csv").write_text("id,level\n3,EN\n4\n")
+    loading.load_csv(warehouse, str(sender.parent), "levels")
+    assert warehouse.table("levels").dtypes == [("id", "bigint"), ("level", "string")]
+    assert_same_rows(warehouse.table("levels"), [(1, "EN"), (2, "007")])
+
+
+def test_each_distinct_header_gets_a_table_of_its_own(spark, warehouse, inbox):
+    warehouse.replace("t_2", spark.range(1))
+    folder = inbox(
+        f1="a,A\n1,2\n",
+        f2="id,x.y\n1,u\nbad,v\n",
+        f3="x.y,id\n",
+        f4='"id","x.y"\n2,""\n',
+        f5="id,\n3,w\n",
+    )
+    assert loading.load_by_header(warehouse, folder, "t") == {"t_1": 2, "t_3": 3}
+    assert_same_rows(warehouse.table("t_1"), [(1, "u"), (2, None)])
+    assert warehouse.table("t_3").dtypes == [("x.y", "string"), ("id", "bigint")]
+    assert_same_rows(
+        warehouse.table("t_quarantine").select("file_id", "reason"),
+        [(1, "bad_header"), (5, "bad_header")],
+    )
+    assert_same_rows(warehouse.table("t_1_quarantine").select("csv_text"), [("bad,v",)])
+
+
 def test_appending_twice_adds_the_rows_twice_by_position(spark, warehouse, inbox):
     warehouse.replace("pay", spark.sql("SELECT 1L AS id, 'kept' AS job_title"))
     folder = inbox(a="job_title,id\n2,added\n", narrow="id\n3\n")
@@ -90,7 +119,9 @@ def test_appending_twice_adds_the_rows_twice_by_position(spark, warehouse, inbox
 
 def test_an_export_loads_back_with_empty_strings_as_null(spark, warehouse, messy_folder, tmp_path):
     salaries = Dataset(spark, messy_folder)["salaries"]
-    loading.load_csv(warehouse, export_csv(salaries.repartition(2), str(tmp_path / "out")))
+    for files in (3, 2):
+        export_csv(salaries.repartition(files), str(tmp_path / "out"))
+    loading.load_csv(warehouse, str(tmp_path / "out"))
     assert_same_rows(warehouse.table("salaries"), salaries.replace("", None).collect())
 
 

@@ -1,6 +1,8 @@
 """However changes arrive, the stored tables equal a row-by-row replay followed by a rebuild."""
 
+import os
 import random
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +10,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from wagecurve import Dataset
 from wagecurve.models.trend import fit_trends
-from wagecurve.plans import forecast_run, loading, means, trends
+from wagecurve.plans import forecast_run, loading, market_rates, means, trends, upkeep
 from wagecurve.schema import (
     GROUP_KEY,
     LEVEL_CHANGES,
@@ -17,7 +19,8 @@ from wagecurve.schema import (
     SALARY,
     SALARY_CHANGES,
 )
-from wagecurve.sources.csv_writer import current_export
+from wagecurve.sources.csv_reader import read_records
+from wagecurve.streaming.ingest import stream_csv_files
 
 
 @pytest.fixture
@@ -81,6 +84,74 @@ def test_means_are_rebuilt_after_writes_that_bypassed_them(
     assert stored_means(stocked).where("job_title = 'New'").count() > 0
 
 
+def test_the_means_follow_every_kind_of_write(spark, stocked, tmp_path, monkeypatch):
+    pay, levels = tmp_path / "pay", tmp_path / "levels"
+    header = "id,job_title,work_year,company_location,salary_in_usd\n"
+    for folder, text in [(pay, header + "7,A,2024,US,5\n999,A,2024,US,9\n"), (levels, "id,level\n999,EN\n7,X\n")]:
+        folder.mkdir()
+        (folder / "1.csv").write_text(text)
+
+    def assert_current() -> None:
+        inputs = (stocked.table(name) for name in ("salaries", "experience_levels"))
+        rebuilt = brute_force.means(*(rows.toArrow().to_pylist() for rows in inputs))
+        assert_same_rows(stored_means(stocked), rebuilt)
+
+    means.rebuild_means(stocked)
+    with monkeypatch.context() as without_rebuilds:
+        without_rebuilds.delattr(upkeep, "build_means")
+        for write in (
+            lambda: loading.load_unique(stocked, read_records(spark, str(pay))),
+            lambda: loading.append_csv(stocked, str(levels), "experience_levels"),
+            lambda: loading.load_csv(stocked, str(pay)),
+            lambda: loading.upsert_csv(stocked, str(pay)),
+            lambda: stream_csv_files(stocked, str(pay)).awaitTermination(),
+        ):
+            write()
+            assert_current()
+    market_rates.upload_csv(stocked, str(levels), "experience_levels")
+    assert_current()
+
+
+def test_changes_undone_by_a_restore_are_applied_again(spark, stocked, messy, messy_folder):
+    data = Dataset(spark, messy_folder)
+    means.maintain_means(stocked, data["salary_changes"])
+    stocked.replace("salaries", data["salaries"])
+    means.maintain_means(stocked, data["salary_changes"])
+    salaries = brute_force.apply_changes(messy["salaries"], messy["salary_changes"])
+    assert_same_rows(stocked.table("salaries"), [row.values() for row in salaries])
+
+
+def test_a_change_to_one_id_touches_one_partition_of_each_table(spark, warehouse, capsys):
+    ids = spark.range(100_000)
+    cohort = ["string(id % 500) AS job_title", "2024L AS work_year", "'US' AS company_location"]
+    warehouse.replace("salaries", ids.selectExpr("id", *cohort, f"id AS {SALARY}"))
+    warehouse.replace("experience_levels", ids.selectExpr("id", "'EN' AS level"))
+
+    def change(seq: int, *deleted: int) -> None:
+        values = {"job_title": "7", "work_year": 2024, "company_location": "US", SALARY: seq}
+        update = {"seq": seq, "old_id": 7, "new_id": 7, "new_row": values, "new_level": "EN"}
+        rows = [update, *({"seq": -id_, "old_id": id_} for id_ in deleted)]
+        feeds = (spark.createDataFrame(rows, one) for one in (SALARY_CHANGES, LEVEL_CHANGES))
+        means.maintain_means(warehouse, *(feed.coalesce(1) for feed in feeds))
+
+    change(1, *range(1000, 100_000, 1000))
+    first = warehouse.snapshot().folders()
+    change(2)
+    untouched = first & warehouse.snapshot().folders()
+    assert (len(first), len(untouched)) == (5 * 8, 5 * 7)
+    warehouse.table("salaries").explain()
+    assert "Join" not in capsys.readouterr().out
+
+    for folder in untouched:
+        for file in Path(folder.removeprefix("file:")).glob("*.parquet"):
+            file.write_text("made up to fail if it is read")
+    change(3)
+    series = spark.sql("SELECT '7' AS job_title, 'US' AS company_location, 'EN' AS level")
+    stored = warehouse.snapshot().around(MEANS_TABLE, series, upkeep.BY_SERIES)
+    mean = (3 + sum(range(507, 100_000, 500))) / 200
+    assert_same_rows(stored.where("job_title = '7'").select(SALARY), [(mean,)])
+
+
 def test_only_new_files_are_added_to_the_means(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -125,6 +196,6 @@ def test_the_forecast_run_resumes_without_repeating_a_stage(
     assert finished.folders() < warehouse.snapshot().folders()
     assert warehouse.table("salaries").count() == 3
 
-    done = warehouse.snapshot().version, current_export(spark, out)
+    done = warehouse.snapshot().version, sorted(os.listdir(out))
     forecast_run.run_forecast(warehouse, str(inbox), out)
-    assert (warehouse.snapshot().version, current_export(spark, out)) == done
+    assert (warehouse.snapshot().version, sorted(os.listdir(out))) == done

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -20,11 +21,15 @@ def sql_of(name: str) -> str | None:
     return None
 
 
-@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def folder(request, data_root, messy_folder, tmp_path_factory):
+@pytest.fixture(scope="module", params=["sf0.001", "odd", "messy", "empty"])
+def folder(request, messy_folder, tmp_path_factory):
+    """Two folders of sample tables, made-up ones that span several files, and empty ones."""
     if request.param == "empty":
         return write_tables({}, tmp_path_factory.mktemp("empty"))
-    return messy_folder if request.param == "messy" else f"{data_root}/sf0.001"
+    if request.param == "messy":
+        return messy_folder
+    samples = Path(request.getfixturevalue("data_root"), request.param)
+    return str(samples) if samples.is_dir() else pytest.skip(f"There is no {samples}")
 
 
 @pytest.fixture(scope="module")

@@ -3,10 +3,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.comparison import assert_same_rows, assert_same_table, run_duckdb
-from tests.messy_tables import write_rows
+from tests.messy_tables import FEED_START, write_rows
 from wagecurve import Dataset
 from wagecurve.plans.means import rebuild_means
 from wagecurve.queries import streams_sql
+from wagecurve.queries.shared_sql import changed_means
 from wagecurve.schema import GROUP_KEY, MEANS_TABLE, SALARY
 from wagecurve.sources.folders import Folder
 from wagecurve.streaming import change_feeds, ingest
@@ -72,6 +73,38 @@ def test_feed_streams_survive_stops_and_any_arrival_order(
     assert_same_table(warehouse.table(table).select(*expected.column_names).toArrow(), expected)
 
 
+def test_the_means_are_current_after_each_single_delivery(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    warehouse = Dataset(spark, folder).working_copy("salaries", "experience_levels")
+    feeds = {feed: brute_force.read_rows(folder, feed) for feed in change_feeds.FEEDS}
+    for batch_no in sorted({row["batch_no"] for rows in feeds.values() for row in rows}):
+        for feed, rows in feeds.items():
+            delivered = [row for row in rows if row["batch_no"] == batch_no]
+            write_rows(feed, delivered, tmp_path / feed / f"{batch_no}.parquet")
+        inboxes = (str(tmp_path / feed) for feed in feeds)
+        change_feeds.stream_means(warehouse, *inboxes).awaitTermination()
+
+        so_far = changed_means(*[f"batch_no <= {batch_no}"] * 2)
+        expected = run_duckdb(folder, f"WITH {so_far} FROM new_means")
+        stored = warehouse.table(MEANS_TABLE).select(*expected.column_names)
+        assert_same_table(stored.toArrow(), expected)
+
+
+def test_the_pairs_of_a_hot_id_are_made_by_many_tasks(warehouse, tmp_path):
+    inserts = [
+        {"seq": at, "op": "insert", "changed_at": FEED_START, "new_id": at if at % 3 else 0}
+        for at in range(300)
+    ]
+    for feed in change_feeds.FEEDS:
+        write_rows(feed, inserts, tmp_path / feed / "1.parquet")
+    inboxes = (str(tmp_path / feed) for feed in change_feeds.FEEDS)
+    change_feeds.stream_insert_pairs(warehouse, *inboxes).awaitTermination()
+
+    hot = warehouse.table(change_feeds.PAIRS_TABLE).where("id = 0")
+    per_task = dict(hot.groupBy("_metadata.file_name").count().collect()).values()
+    assert sum(per_task) == 100 * 100 and max(per_task) < 0.4 * sum(per_task)
+
+
 def test_each_csv_file_loads_once_across_stops(warehouse, tmp_path, run_with_stops):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

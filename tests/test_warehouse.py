@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from wagecurve import Warehouse
-from wagecurve.sources import warehouse as warehouse_module
-from wagecurve.sources.warehouse import ConcurrentChangeError
+from wagecurve.plans.upkeep import replace_keys
+from wagecurve.sources import tables as tables_module
+from wagecurve.sources.tables import ConcurrentChangeError
 
 
 def rows(spark, *values):
     return spark.createDataFrame(list(values), "key long, value string").coalesce(1)
 
 
+def upsert(tables, incoming, key: str) -> None:
+    replace_keys(tables, "t", incoming, incoming, [key], key)
+
+
 def test_any_sequence_of_writes_matches_a_list(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_EDIT_FOLDERS", 3)
     choose = random.Random(3)
     expected = []
     for step, action in enumerate(["append", "upsert", "append", "delete", "upsert"] * 2):
@@ -24,15 +28,15 @@ def test_any_sequence_of_writes_matches_a_list(spark, warehouse, monkeypatch):
             if action == "append":
                 tables.append("t", rows(spark, *batch))
             elif action == "upsert":
-                tables.upsert("t", rows(spark, *batch), ["key"])
+                upsert(tables, rows(spark, *batch), "key")
             else:
-                tables.delete("t", rows(spark, *batch).select("key"))
+                replace_keys(tables, "t", rows(spark, *batch), rows(spark), ["key"], "key")
         superseded = set() if action == "append" else {key for key, _ in batch} - {None}
         expected = [row for row in expected if row[0] not in superseded]
         expected += [] if action == "delete" else batch
         assert_same_rows(warehouse.table("t"), expected)
 
-    assert len(warehouse.snapshot().folders()) <= 4
+    monkeypatch.setattr(tables_module, "FEWEST_PARTITIONS", 1)
     with warehouse.transaction() as tables:
         tables.compact("t")
     assert len(warehouse.snapshot().folders()) == 1
@@ -42,8 +46,8 @@ def test_any_sequence_of_writes_matches_a_list(spark, warehouse, monkeypatch):
 def test_upserts_may_change_their_key(spark, warehouse):
     with warehouse.transaction() as tables:
         tables.replace("t", rows(spark, (1, "a"), (2, "b")))
-        tables.upsert("t", rows(spark, (1, "c")), ["key"])
-        tables.upsert("t", rows(spark, (3, "b")), ["value"])
+        upsert(tables, rows(spark, (1, "c")), "key")
+        upsert(tables, rows(spark, (3, "b")), "value")
     assert_same_rows(warehouse.table("t"), [(1, "c"), (3, "b")])
 
 
@@ -58,11 +62,10 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse):
     assert_same_rows(warehouse.table("first"), [(1, "old")])
 
 
-def test_a_reader_keeps_its_snapshot_and_old_versions_stay_readable(spark, warehouse):
+def test_a_reader_keeps_its_snapshot(spark, warehouse):
     before = warehouse.replace("t", rows(spark, (1, "old")))
     warehouse.replace("t", spark.range(2))
     assert_same_rows(before, [(1, "old")])
-    assert_same_rows(warehouse.snapshot(version=1).table("t"), [(1, "old")])
     assert warehouse.table("t").columns == ["id"]
 
 

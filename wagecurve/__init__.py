@@ -2,6 +2,6 @@
 
 from wagecurve.session import build_session
 from wagecurve.sources.dataset import Dataset
-from wagecurve.sources.warehouse import Warehouse
+from wagecurve.warehouse import Warehouse
 
 __all__ = ["Dataset", "Warehouse", "build_session"]

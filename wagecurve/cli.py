@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 
 from wagecurve import schema
 from wagecurve.models.trend import BASE_YEAR, FORECAST_YEAR
-from wagecurve.plans import forecast_run, loading, market_rates, means, migration, trends
+from wagecurve.plans import forecast_run, loading, market_rates, means, trends
 from wagecurve.queries.catalog import all_queries
 from wagecurve.session import build_session
 from wagecurve.sources.csv_reader import read_records
 from wagecurve.sources.csv_writer import export_csv
 from wagecurve.sources.dataset import INPUT_SCHEMAS, Dataset
-from wagecurve.sources.warehouse import Warehouse
 from wagecurve.streaming import change_feeds, ingest
 from wagecurve.streaming.runner import Pace
+from wagecurve.warehouse import Warehouse
 
 STREAMS = {
     "csv": ingest.stream_csv_files,
@@ -31,21 +31,21 @@ STREAMS = {
 
 
 def attach(warehouse: Warehouse, table: str, path: str) -> None:
-    """Start a table from existing Parquet data, without copying or ever changing it."""
+    """Start a table from existing Parquet data, which is never changed."""
     with warehouse.transaction() as tables:
         tables.attach(table, path, warehouse.spark.read.parquet(path).schema)
 
 
-def import_sqlite(warehouse: Warehouse, path: str, table: str) -> None:
-    """Copy a table from a SQLite database file."""
-    migration.import_sqlite_table(warehouse, path, table)
-
-
 def load(warehouse: Warehouse, folder: str, table: str = schema.SALARIES_TABLE) -> None:
-    """Load salary CSV files by their headers."""
+    """Load CSV files into one table by their headers."""
     loading.load_csv(warehouse, folder, table)
 
 
+def load_by_header(warehouse: Warehouse, folder: str, table: str) -> str:
+    """Load CSV files into new numbered tables, one for each distinct header."""
+    return "\n".join(loading.load_by_header(warehouse, folder, table))
+
+
 def append(warehouse: Warehouse, folder: str, table: str = schema.SALARIES_TABLE) -> None:
     """Append CSV files to an existing table by column position."""
     loading.append_csv(warehouse, folder, table)
@@ -158,7 +158,7 @@ def stream(
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that has gathered many appends or edits."""
+    """Rewrite a table that has gathered many appends or outgrown its partitions."""
     with warehouse.transaction() as tables:
         tables.compact(table)
 
@@ -170,8 +170,8 @@ def query(warehouse: Warehouse, name: str, inputs: str) -> DataFrame:
 
 COMMANDS = (
     attach,
-    import_sqlite,
     load,
+    load_by_header,
     append,
     load_unique,
     upsert,

@@ -16,13 +16,6 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+)'
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _FIELD_AFTER_COMMA = rf',(?:"({_QUOTED_TEXT})"?)?([^,]*+)'
-_FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
-_RECORD_IN_FILE = rf"(?!\z)(?:\A\x{{FEFF}})?+({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)\n?"
-
-
-def split_file(content: Column) -> Column:
-    """A file's records without their line feeds and without any byte order mark."""
-    return F.regexp_extract_all(content, F.lit(_RECORD_IN_FILE), 1)
 
 
 def ends_inside_quotes(text: Column) -> Column:

@@ -133,3 +133,20 @@ def _profile(column: StructField) -> Column:
         n_empty.alias("n_empty"),
         (distinct + F.least(n_empty, F.lit(1))).alias("approx_distinct"),
     )
+
+
+def column_extremes(rows: DataFrame) -> DataFrame:
+    """Per column: its place, name and type, the rows, its values, and their extremes as text."""
+    described = (
+        F.struct(
+            F.lit(at).cast("long").alias("column_no"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("n_rows"),
+            F.count(named_column(name)).alias("n_values"),
+            F.min(named_column(name)).cast("string").alias("min_value"),
+            F.max(named_column(name)).cast("string").alias("max_value"),
+        )
+        for at, (name, data_type) in enumerate(rows.dtypes)
+    )
+    return rows.agg(F.array(*described).alias("described")).select(F.inline("described"))

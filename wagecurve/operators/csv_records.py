@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -10,18 +10,17 @@ from wagecurve.functions.csv_text import split_fields
 from wagecurve.functions.numbers import from_text, is_decimal, plain_integer
 from wagecurve.functions.text import named_column
 from wagecurve.operators.joins import keep_by_key, spread_join, stack
+from wagecurve.sources.csv_archive import whole_file
 from wagecurve.sources.scratch import materialize
 
 RECORD = ("file_name", "file_id", "record_no", "csv_text")
 MALFORMED = "malformed_row"
 BAD_INTEGER = "bad_integer"
+BAD_HEADER = "bad_header"
 FILE_REFUSED = "file_refused"
 
-# More distinct header names than this mean that the files lack headers or are not CSV.
-MAX_COLUMNS = 2000
-
-# Matches what makes a file one part of a larger one: ``x/part-0001.csv`` or ``x.part2.csv``.
-_PART_SUFFIX = r"([./]part[-=]?[0-9][^/]*+)+\z"
+# More distinct names or headers than this mean that the files lack headers or are not CSV.
+MAX_COLUMNS = MAX_LAYOUTS = 2000
 
 
 def arrival_order() -> Column:
@@ -30,9 +29,10 @@ def arrival_order() -> Column:
 
 
 def file_headers(records: DataFrame) -> DataFrame:
-    """``file_name`` and ``header``, the column names, of each file that has a header."""
+    """Each file that has a header, with its column names as ``header``."""
     first = records.where("record_no = 0 AND csv_text != ''")
-    return materialize(first.select("file_name", split_fields(F.col("csv_text")).alias("header")))
+    header = split_fields(F.col("csv_text")).alias("header")
+    return materialize(first.select("file_name", "file_id", header))
 
 
 def name_columns(headers: DataFrame, existing: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
@@ -72,11 +72,27 @@ def _header_names(headers: DataFrame) -> list[str]:
     return [row.name for row in names]
 
 
+def number_layouts(headers: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """The headers with a ``layout`` that equal ones share, and each layout's header and first file.
+
+    The layout is null if a name is empty, or repeated apart from case.
+    """
+    names = "array_remove(array_distinct(transform(header, name -> lower(name))), '')"
+    layout = F.expr(f"if(size({names}) = size(header), xxhash64(header), NULL)")
+    headers = headers.withColumn("layout", layout)
+    firsts = headers.where("layout IS NOT NULL").groupBy("layout", "header").agg(F.min("file_id"))
+    layouts = firsts.orderBy("min(file_id)", "header").take(MAX_LAYOUTS + 1)
+    if len(layouts) > MAX_LAYOUTS:
+        raise ValueError(f"The files have more than {MAX_LAYOUTS} different headers")
+    return headers, layouts
+
+
 def split_records(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The non-blank records, headers included, with their ``fields`` and file's ``header``."""
+    headers = file_headers(records) if headers is None else headers
     return (
         records.where("csv_text != ''")
-        .join(file_headers(records) if headers is None else headers, "file_name", "left")
+        .join(headers.drop("file_id"), "file_name", "left")
         .withColumns(
             {
                 "header": F.expr("nvl(header, array())"),
@@ -95,8 +111,10 @@ def field(column: str | int) -> Column:
 def check_records(split: DataFrame, schema: StructType, by_position: bool = False) -> DataFrame:
     """Give each data record its typed ``row``, and a faulty one a ``reason`` and ``bad_columns``.
 
-    By position, the header's names are ignored, but it must be as wide as the schema.
+    By position, the header's names are ignored, but it must be as wide as the schema. If the files
+    have been marked, the faultless records of a refused one get a reason too.
     """
+    refusal = [name for name in split.columns if name == "file_refused"]
     malformed = F.size("fields") != F.size("header")
     if by_position:
         malformed |= F.size("header") != len(schema)
@@ -104,7 +122,9 @@ def check_records(split: DataFrame, schema: StructType, by_position: bool = Fals
         field(at if by_position else name).alias(f"text_{at}")
         for at, name in enumerate(schema.names)
     )
-    picked = split.where("record_no != 0").select(*RECORD, malformed.alias("malformed"), *texts)
+    picked = split.where("record_no != 0").select(
+        *RECORD, *refusal, malformed.alias("malformed"), *texts
+    )
     typed = picked.withColumns(
         {
             f"value_{at}": from_text(F.col(f"text_{at}"), column.dataType)
@@ -117,20 +137,24 @@ def check_records(split: DataFrame, schema: StructType, by_position: bool = Fals
         if column.dataType != StringType()
     )
     row = F.struct(*(F.col(f"value_{at}").alias(name) for at, name in enumerate(schema.names)))
-    return typed.withColumns({"failures": F.concat_ws(",", *failures), "row": row}).selectExpr(
+    found = F.struct("malformed", F.concat_ws(",", *failures).alias("failures"), row.alias("row"))
+    # A generator keeps filters on the outcome from being pushed down, where they would parse again.
+    checked = typed.select(*RECORD, *refusal, F.inline(F.array(found))).selectExpr(
         *RECORD,
         f"if(malformed, '{MALFORMED}', if(failures != '', '{BAD_INTEGER}', NULL)) AS reason",
         "if(malformed OR failures = '', NULL, failures) AS bad_columns",
+        *refusal,
         "row",
     )
+    return reject(checked, "file_refused", FILE_REFUSED) if refusal else checked
 
 
-def mark_refused_files(checked: DataFrame) -> DataFrame:
-    """Add ``file_refused``: whether the record's file, in any of its parts, has a wrong width."""
-    checked = checked.withColumn("whole_file", F.regexp_replace("file_name", _PART_SUFFIX, ""))
-    malformed = checked.where(F.col("reason") == MALFORMED)
+def mark_refused_files(split: DataFrame) -> DataFrame:
+    """Add ``file_refused``: whether any record of the file is not as wide as its header."""
+    split = split.withColumn("whole_file", whole_file(F.col("file_name")))
+    malformed = split.where("size(fields) != size(header)")
     refused = materialize(malformed.selectExpr("whole_file", "true AS file_refused").distinct())
-    marked = checked.join(refused, "whole_file", "left").drop("whole_file")
+    marked = split.join(refused, "whole_file", "left").drop("whole_file")
     return marked.fillna({"file_refused": False})
 
 

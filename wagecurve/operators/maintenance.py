@@ -14,25 +14,23 @@ from wagecurve.operators.means import TOTALS, group_totals, has_key, summed_tota
 from wagecurve.schema import COHORT_KEY, GROUP_KEY, LEVELS_TABLE, SALARIES_TABLE, SALARY
 
 
-def pending_events(events: Mapping[str, DataFrame], applied: DataFrame) -> DataFrame:
+def pending_events(events: Mapping[str, DataFrame], applied: Mapping[str, DataFrame]) -> DataFrame:
     """One row per id that still has to change, with its last event in a column for each table.
 
-    An event is null if ``applied`` lists the same or a newer ``seq`` for that ``table_name`` and
-    ``id``. This is what makes redelivered and late changes harmless.
+    An event is null if the table's ``applied`` lists the same or a newer ``seq`` for that ``id``.
+    This is what makes redelivered and late changes harmless.
     """
     incoming = stack(
         rows.select("id", F.struct("seq", *rows.drop("id", "seq").columns).alias(table))
         for table, rows in events.items()
     )
     newest = (
-        F.expr(
-            f"if(max({table}).seq <= max(seq) FILTER (WHERE table_name = '{table}'),"
-            f" NULL, max({table})) AS {table}"
-        )
+        F.expr(f"if(max({table}).seq <= max({table}_seq), NULL, max({table})) AS {table}")
         for table in events
     )
+    known = stack(rows.withColumnRenamed("seq", f"{table}_seq") for table, rows in applied.items())
     return (
-        stack([incoming, keep_by_key(applied, incoming, ["id"])])
+        stack([incoming, keep_by_key(known, incoming, ["id"])])
         .groupBy("id")
         .agg(*newest)
         .where(" OR ".join(f"{table} IS NOT NULL" for table in events))
@@ -58,7 +56,7 @@ def group_deltas(salaries: DataFrame, levels: DataFrame, pending: DataFrame) ->
         .agg(F.sum("before").alias("levels_before"), F.sum("after").alias("levels_after"))
     )
     pairs = (
-        spread_join(salary_rows, level_rows.hint("merge"), ["id"])
+        spread_join(salary_rows, level_rows, ["id"])
         .where(has_key(GROUP_KEY))
         .withColumn("copies", F.expr("after * levels_after - before * levels_before"))
     )
@@ -78,8 +76,7 @@ def _before_and_after(
     return rows.unionByName(put.selectExpr("id", *values, "0 AS before", "1 AS after"))
 
 
-def refreshed_groups(means: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The groups with a delta as they are now; those without members left are ``emptied``."""
-    stored = means.join(deltas, list(GROUP_KEY), "semi").select(*deltas.columns)
-    totals = stored.unionByName(deltas).groupBy(*GROUP_KEY).agg(*summed_totals())
-    return with_mean(totals).withColumn("emptied", F.col("n_rows") == 0)
+def means_plus(means: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The means after the deltas, without the groups that have no members left."""
+    both = means.select(*deltas.columns).unionByName(deltas)
+    return with_mean(both.groupBy(*GROUP_KEY).agg(*summed_totals())).where("n_rows != 0")

@@ -27,13 +27,13 @@ def level_counts(levels: DataFrame) -> DataFrame:
     return listed.groupBy("id", "level").agg(F.count("*").alias("copies"))
 
 
-def weighted_salaries(salaries: DataFrame, levels: DataFrame) -> DataFrame:
+def weighted_salaries(salaries: DataFrame, levels: DataFrame, both_large: bool = True) -> DataFrame:
     """Like ``levelled_salaries``, but repeats of a level become a weight, ``copies``.
 
-    An id repeated in both tables thus costs the sum of its rows and not their product. Both
-    tables grow with the data, hence the merge join.
+    An id repeated in both tables thus costs the sum of its rows and not their product. Whole tables
+    are merged; unless ``both_large``, Spark may broadcast a side that it finds to be small.
     """
-    counts = level_counts(levels).hint("merge")
+    counts = level_counts(levels).hint("merge") if both_large else level_counts(levels)
     return spread_join(salaries.where(has_key(COHORT_KEY)), counts, ["id"])
 
 

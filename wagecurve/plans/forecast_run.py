@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from wagecurve.models.trend import BASE_YEAR, FORECAST_YEAR, forecasts
 from wagecurve.plans.loading import load_new_files
-from wagecurve.plans.means import ensure_means
 from wagecurve.plans.trends import ensure_models
+from wagecurve.plans.upkeep import ensure_means
 from wagecurve.schema import MODELS_TABLE
 from wagecurve.sources.csv_writer import export_csv
-from wagecurve.sources.warehouse import Warehouse
+from wagecurve.warehouse import Warehouse
 
 
 def run_forecast(

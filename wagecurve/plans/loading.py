@@ -1,9 +1,13 @@
-"""Loading salary CSV files into a stored table.
+"""Loading CSV files into stored tables.
 
 Bad records go to the table ``<table>_quarantine`` with their file, position, text and reason. A
-load is one transaction, so a stop never leaves a file partly loaded.
+load is one transaction, which also updates any stored means, so a stop never leaves a file partly
+loaded.
 """
 
+from collections.abc import Iterable
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,11 +15,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wagecurve.operators import csv_records
 from wagecurve.operators.joins import last_by_key
 from wagecurve.operators.repairs import separate_copies
+from wagecurve.plans.upkeep import BY_ID, append_rows, upsert_rows
 from wagecurve.schema import CORRECTED_SALARIES_TABLE, SALARIES, SALARIES_TABLE
-from wagecurve.sources.csv_reader import file_names, read_records, scan_files
+from wagecurve.sources.csv_reader import read_records, scan_files
 from wagecurve.sources.folders import Folder
 from wagecurve.sources.scratch import materialize
-from wagecurve.sources.warehouse import Transaction, Warehouse
+from wagecurve.sources.tables import Transaction
+from wagecurve.warehouse import Warehouse
 
 
 def quarantine_of(table: str) -> str:
@@ -23,53 +29,80 @@ def quarantine_of(table: str) -> str:
 
 
 def load_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) -> None:
-    """Append the files by their own headers, creating the table if absent.
+    """Append the files by their own headers. An absent table gets just the headers' columns.
 
-    Unknown columns are added as text. A file with a record of the wrong width loads nothing,
-    since its other fields may be shifted too. Loading a file again adds its rows again.
+    New columns are text unless the salaries have them as integers. A file with a record of the
+    wrong width loads nothing, since its other fields may be shifted too. Loading a file again adds
+    its rows again.
     """
     with warehouse.transaction() as tables:
         records = read_records(tables.spark, folder)
-        tables.create_if_absent(table, SALARIES)
-        schema = tables.schema(table)
-        headers, new = csv_records.name_columns(csv_records.file_headers(records), schema.names)
-        wider = StructType([*schema, *(StructField(name, StringType()) for name in new)])
-        store_checked(tables, table, _refuse_files(check(records, wider, headers=headers)))
+        stored = tables.schema(table) if table in tables else StructType()
+        headers, new = csv_records.name_columns(csv_records.file_headers(records), stored.names)
+        schema = StructType([*stored, *_typed_by_name(new)])
+        checked = check_files(csv_records.split_records(records, headers), schema)
+        if schema.names:
+            store_checked(tables, table, checked)
+        else:
+            _quarantine(tables, table, checked)
+
+
+def load_by_header(warehouse: Warehouse, folder: str, table: str) -> dict[str, int | None]:
+    """Load the files of each distinct header into a new table with exactly that header's columns.
+
+    The tables are called ``<table>_1``, ``<table>_2`` and so on, and are returned with their first
+    ``file_id``. A header with an empty or repeated name makes no table, and its file is refused.
+    """
+    with warehouse.transaction() as tables:
+        records = read_records(tables.spark, folder)
+        headers, layouts = csv_records.number_layouts(csv_records.file_headers(records))
+        split = materialize(csv_records.split_records(records, headers), partition_by=["layout"])
+        split = csv_records.mark_refused_files(split)
+        unnamed = csv_records.check_records(split.where("layout IS NULL"), StructType())
+        _quarantine(tables, table, unnamed.withColumn("reason", F.lit(csv_records.BAD_HEADER)))
+
+        numbered = (f"{table}_{number}" for number in count(1))
+        unused = (name for name in numbered if name not in tables)
+        created = {}
+        for (layout, header, file_id), name in zip(layouts, unused):
+            own = split.where(F.col("layout") == layout)
+            store_checked(tables, name, csv_records.check_records(own, _typed_by_name(header)))
+            created[name] = file_id
+    return created
 
 
 def append_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) -> None:
     """Append the files to an existing table by column position, ignoring their headers' names."""
     with warehouse.transaction() as tables:
-        checked = check(read_records(tables.spark, folder), tables.schema(table), by_position=True)
-        store_checked(tables, table, _refuse_files(checked))
+        split = csv_records.split_records(read_records(tables.spark, folder))
+        store_checked(tables, table, check_files(split, tables.schema(table), by_position=True))
 
 
 def load_new_files(
     tables: Transaction, folder: str, table: str = SALARIES_TABLE
 ) -> DataFrame | None:
-    """Append the files that this job has not loaded before; return their rows, or None if no files.
+    """Append the files that this job has not loaded before; return any deltas of the stored means.
 
     The files' paths are committed to ``<table>_files`` together with their rows, which makes it
     safe to run again at any point.
     """
     ledger = f"{table}_files"
-    files = scan_files(tables.spark.read, Folder(tables.spark, folder)).select("uri", "file_name")
+    files = scan_files(tables.spark.read, Folder(tables.spark, folder))
     tables.create_if_absent(table, SALARIES)
     tables.create_if_absent(ledger, files.schema)
-    unseen = files.join(tables.table(ledger), "uri", "anti")
-    names = file_names(unseen)
-    if not names:
+    unseen = materialize(files.join(tables.table(ledger), "uri", "anti"))
+    if unseen.isEmpty():
         return None
     tables.append(ledger, unseen)
-    records = read_records(tables.spark, folder, only=names)
-    return store_checked(tables, table, _refuse_files(check(records, tables.schema(table))))
+    split = csv_records.split_records(read_records(tables.spark, folder, only=unseen))
+    return store_checked(tables, table, check_files(split, tables.schema(table)))
 
 
 def load_unique(warehouse: Warehouse, records: DataFrame, table: str = SALARIES_TABLE) -> DataFrame:
     """Append the records whose id is new, skipping just the offending ones; report each outcome."""
     with warehouse.transaction() as tables:
         tables.create_if_absent(table, SALARIES)
-        checked = check(records, tables.schema(table))
+        checked = materialize(check(records, tables.schema(table)))
         decided = materialize(csv_records.reject_id_conflicts(checked, tables.table(table)))
         store_checked(tables, table, decided)
     unreadable = F.col("reason").isin(csv_records.MALFORMED, csv_records.BAD_INTEGER)
@@ -93,8 +126,8 @@ def upsert_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) -
             "row.id", "row", csv_records.arrival_order().alias("arrival")
         )
         winners = materialize(last_by_key(candidates, ["id"], "arrival").select("row.*"))
-        report = materialize(csv_records.upsert_outcomes(winners, tables.table(table)))
-        tables.upsert(table, report.where("outcome != 'unchanged'").drop("outcome"), ["id"])
+        report = materialize(csv_records.upsert_outcomes(winners, tables.around(table, winners, BY_ID)))
+        upsert_rows(tables, table, report.where("outcome != 'unchanged'").drop("outcome"))
     return report
 
 
@@ -102,9 +135,8 @@ def find_rejects(
     warehouse: Warehouse, records: DataFrame, table: str = SALARIES_TABLE
 ) -> DataFrame:
     """Quarantine and return the faulty records without loading anything."""
-    checked = csv_records.check_records(csv_records.split_records(records), SALARIES)
-    faulty = materialize(checked.drop("row")).where("reason IS NOT NULL")
-    report = csv_records.mark_refused_files(faulty)
+    checked = check_files(csv_records.split_records(records), SALARIES)
+    report = materialize(checked.where(F.col("reason") != csv_records.FILE_REFUSED).drop("row"))
     with warehouse.transaction() as tables:
         tables.append(quarantine_of(table), report)
     return report
@@ -120,28 +152,26 @@ def correct_repeated_loads(
         tables.replace(quarantine_of(target), undecided)
 
 
-def check(
-    records: DataFrame,
-    schema: StructType,
-    by_position: bool = False,
-    headers: DataFrame | None = None,
-) -> DataFrame:
-    """Parse and validate a record table once, for both the accepted and the rejected output."""
-    split = csv_records.split_records(records, headers)
-    return materialize(csv_records.check_records(split, schema, by_position))
+def check(records: DataFrame, schema: StructType) -> DataFrame:
+    """Validate a record table, rejecting each faulty record alone."""
+    return csv_records.check_records(csv_records.split_records(records), schema)
+
+
+def check_files(split: DataFrame, schema: StructType, by_position: bool = False) -> DataFrame:
+    """Validate split records, also rejecting all of a file that has one of the wrong width."""
+    marked = csv_records.mark_refused_files(split)
+    return csv_records.check_records(marked, schema, by_position)
 
 
-def store_checked(tables: Transaction, table: str, checked: DataFrame) -> DataFrame:
-    """Append the faultless records, quarantine the others and return the appended rows."""
-    accepted = checked.where("reason IS NULL").select("row.*")
-    tables.append(table, accepted)
+def store_checked(tables: Transaction, table: str, checked: DataFrame) -> DataFrame | None:
+    """Append the faultless records and quarantine the others; return any deltas of the means."""
     _quarantine(tables, table, checked)
-    return accepted
+    return append_rows(tables, table, checked.where("reason IS NULL").select("row.*"))
 
 
-def _refuse_files(checked: DataFrame) -> DataFrame:
-    marked = csv_records.mark_refused_files(checked)
-    return csv_records.reject(marked, "file_refused", csv_records.FILE_REFUSED)
+def _typed_by_name(names: Iterable[str]) -> StructType:
+    known = {column.name: column.dataType for column in SALARIES}
+    return StructType([StructField(name, known.get(name, StringType())) for name in names])
 
 
 def _quarantine(tables: Transaction, table: str, checked: DataFrame) -> None:

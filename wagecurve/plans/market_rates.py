@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from wagecurve.functions.numbers import from_text
 from wagecurve.functions.text import named_column
@@ -15,7 +15,8 @@ from wagecurve.plans.loading import quarantine_of
 from wagecurve.schema import MARKET_RATE_KEY, MARKET_RATES, MARKET_RATES_TABLE
 from wagecurve.sources.csv_reader import read_records
 from wagecurve.sources.scratch import materialize
-from wagecurve.sources.warehouse import Transaction, Warehouse
+from wagecurve.sources.tables import Transaction
+from wagecurve.warehouse import Warehouse
 
 
 def upload_csv(
@@ -80,12 +81,14 @@ def upsert_rates(warehouse: Warehouse, folder: str, table: str = MARKET_RATES_TA
 def conform(uploaded: DataFrame, schema: StructType) -> DataFrame:
     """An uploaded table in a fixed schema; absent columns and values that do not fit are null."""
 
-    def text(name: str) -> Column:
-        return (named_column(name) if name in uploaded.columns else F.lit(None)).cast("string")
+    def fitted(name: str, wanted: DataType) -> Column:
+        if name not in uploaded.columns:
+            return F.lit(None).cast(wanted)
+        if uploaded.schema[name].dataType == wanted:
+            return named_column(name)
+        return from_text(named_column(name).cast("string"), wanted)
 
-    return uploaded.select(
-        *(from_text(text(column.name), column.dataType).alias(column.name) for column in schema)
-    )
+    return uploaded.select(*(fitted(one.name, one.dataType).alias(one.name) for one in schema))
 
 
 def _set_wide_records_aside(tables: Transaction, table: str, split: DataFrame) -> DataFrame:

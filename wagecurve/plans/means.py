@@ -1,6 +1,5 @@
 """Building the stored means and keeping them equal to a rebuild while their inputs change."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,31 +8,17 @@ from pyspark.sql import functions as F
 from wagecurve.operators.change_impact import named_groups
 from wagecurve.operators.changes import apply_events, committed_before, level_events, salary_events
 from wagecurve.operators.history import mean_changes_per_delivery
-from wagecurve.operators.joins import keep_by_key, stack
-from wagecurve.operators.maintenance import (
-    events_for,
-    group_deltas,
-    pending_events,
-    refreshed_groups,
-)
-from wagecurve.operators.means import group_totals, mean_salaries, weighted_salaries
+from wagecurve.operators.joins import delete_by_key, stack
+from wagecurve.operators.means import mean_salaries
 from wagecurve.plans.loading import load_new_files
-from wagecurve.schema import (
-    APPLIED_CHANGES,
-    GROUP_KEY,
-    LEVELS_TABLE,
-    MEANS_TABLE,
-    SALARIES,
-    SALARIES_TABLE,
-)
+from wagecurve.plans.upkeep import BY_SERIES, build_means, ensure_means, merge_events, replace_keys
+from wagecurve.schema import GROUP_KEY, LEVELS_TABLE, MEANS_TABLE, SALARIES_TABLE
 from wagecurve.sources.scratch import materialize
-from wagecurve.sources.warehouse import Transaction, Warehouse
+from wagecurve.sources.tables import Transaction
+from wagecurve.warehouse import Warehouse
 
-APPLIED_CHANGES_TABLE = "applied_changes"
 MEAN_HISTORY_TABLE = "mean_history"
 
-_INPUTS = (SALARIES_TABLE, LEVELS_TABLE)
-
 
 def rebuild_means(
     warehouse: Warehouse,
@@ -43,14 +28,7 @@ def rebuild_means(
 ) -> None:
     """Replace the means table by a full computation over the stored salaries and levels."""
     with warehouse.transaction() as tables:
-        _rebuild(tables, salaries, levels, means)
-
-
-def ensure_means(tables: Transaction) -> None:
-    """Build the means if they are absent, or if a write has left them and their inputs apart."""
-    tables.create_if_absent(SALARIES_TABLE, SALARIES)
-    if not tables.is_current(MEANS_TABLE, _INPUTS):
-        _rebuild(tables, *_INPUTS, MEANS_TABLE)
+        build_means(tables, salaries, levels, means)
 
 
 def maintain_means(
@@ -66,51 +44,21 @@ def maintain_means(
 def apply_changes(
     tables: Transaction, salary_changes: DataFrame | None, level_changes: DataFrame | None
 ) -> DataFrame:
-    """Apply change feeds inside a transaction and return the deltas of the affected groups.
-
-    The stored tables are scanned once and never rewritten; only changed rows and groups are.
-    """
+    """Apply change feeds inside a transaction and return the deltas of the affected groups."""
     ensure_means(tables)
-    salaries, levels = tables.table(SALARIES_TABLE), tables.table(LEVELS_TABLE)
     events = {}
     if salary_changes is not None:
         events[SALARIES_TABLE] = salary_events(salary_changes)
     if level_changes is not None:
         events[LEVELS_TABLE] = level_events(level_changes)
-    return _add_to_means(tables, group_deltas(salaries, levels, merge_events(tables, events)))
-
-
-def merge_events(tables: Transaction, events: Mapping[str, DataFrame]) -> DataFrame:
-    """Merge events into the stored tables that they are given for; return those that took effect.
-
-    Each changed id's newest ``seq`` is remembered, so a change that arrives in a later run than a
-    newer one neither overrides it nor revives a deleted row.
-    """
-    if not events:
-        raise ValueError("Give at least one change feed")
-    tables.create_if_absent(APPLIED_CHANGES_TABLE, APPLIED_CHANGES)
-    pending = materialize(pending_events(events, tables.table(APPLIED_CHANGES_TABLE)))
-    applied = []
-    for table in events:
-        effective = events_for(pending, table)
-        tables.upsert(table, effective.drop("seq"), ["id"], removal_flag="deleted")
-        applied.append(effective.select(F.lit(table).alias("table_name"), "id", "seq"))
-    tables.append(APPLIED_CHANGES_TABLE, stack(applied))
-    return pending
-
-
-def count_new_salaries(tables: Transaction, rows: DataFrame) -> DataFrame:
-    """Add newly appended salary rows to the stored means; return the deltas of their groups."""
-    levels = keep_by_key(tables.table(LEVELS_TABLE), rows, ["id"])
-    return _add_to_means(tables, group_totals(weighted_salaries(rows, levels)))
+    return merge_events(tables, events)
 
 
 def load_and_update_means(warehouse: Warehouse, folder: str) -> DataFrame:
     """Load a folder's new files; return the means with ``n_added``, the joined rows each gained."""
     with warehouse.transaction() as tables:
         ensure_means(tables)
-        rows = load_new_files(tables, folder)
-        deltas = None if rows is None else count_new_salaries(tables, rows)
+        deltas = load_new_files(tables, folder)
     means = tables.table(MEANS_TABLE)
     if deltas is None:
         return means.withColumn("n_added", F.lit(0).cast("long"))
@@ -126,7 +74,10 @@ def withdraw_doubtful_means(warehouse: Warehouse, salary_changes: DataFrame) ->
     pending = salary_changes.where("op IN ('update', 'delete')")
     with warehouse.transaction() as tables:
         ensure_means(tables)
-        tables.delete(MEANS_TABLE, named_groups(pending, tables.table(LEVELS_TABLE), ["old"]))
+        doubtful = materialize(named_groups(pending, tables.table(LEVELS_TABLE), ["old"]))
+        tables.rewrite(
+            MEANS_TABLE, doubtful, BY_SERIES, lambda means: delete_by_key(means, doubtful, GROUP_KEY)
+        )
 
 
 def means_at(
@@ -158,18 +109,4 @@ def record_mean_history(
     history = mean_changes_per_delivery(salaries, levels, salary_changes, level_changes)
     deliveries = stack(feed.select("batch_no") for feed in (salary_changes, level_changes))
     with warehouse.transaction() as tables:
-        tables.delete(MEAN_HISTORY_TABLE, deliveries)
-        tables.append(MEAN_HISTORY_TABLE, history)
-
-
-def _rebuild(tables: Transaction, salaries: str, levels: str, means: str) -> None:
-    tables.replace(means, mean_salaries(tables.table(salaries), tables.table(levels)))
-    tables.mark_current(means, [salaries, levels])
-
-
-def _add_to_means(tables: Transaction, deltas: DataFrame) -> DataFrame:
-    deltas = materialize(deltas)
-    refreshed = refreshed_groups(tables.table(MEANS_TABLE), deltas)
-    tables.upsert(MEANS_TABLE, refreshed, GROUP_KEY, removal_flag="emptied")
-    tables.mark_current(MEANS_TABLE, _INPUTS)
-    return deltas
+        replace_keys(tables, MEAN_HISTORY_TABLE, deliveries, history, ["batch_no"], "batch_no")

@@ -12,12 +12,14 @@ from wagecurve.models.drawing import draw_charts
 from wagecurve.models.trend import BASE_YEAR, fit_requested, fit_trends
 from wagecurve.models.trend_analysis import moved_forecasts
 from wagecurve.operators.joins import keep_by_key, stack
-from wagecurve.plans.means import apply_changes, ensure_means
+from wagecurve.plans.means import apply_changes
+from wagecurve.plans.upkeep import BY_SERIES, ensure_means, replace_keys
 from wagecurve.schema import MEANS_TABLE, MODELS_TABLE, SERIES_KEY
 from wagecurve.sources.csv_writer import export_csv
 from wagecurve.sources.folders import Folder
 from wagecurve.sources.scratch import materialize
-from wagecurve.sources.warehouse import Transaction, Warehouse
+from wagecurve.sources.tables import Transaction
+from wagecurve.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -75,16 +77,17 @@ def apply_changes_to_models(
     """
     ensure_means(tables)
     ensure_models(tables)
-    old_models = tables.table(MODELS_TABLE)
     deltas = apply_changes(tables, salary_changes, level_changes)
-    means = keep_by_key(tables.table(MEANS_TABLE), deltas, SERIES_KEY)
+    old_models = tables.around(MODELS_TABLE, deltas, BY_SERIES)
+    means = keep_by_key(tables.around(MEANS_TABLE, deltas, BY_SERIES), deltas, SERIES_KEY)
     # A row without a year keeps a series whose last group is gone in the result.
     affected = stack([means, deltas.select(*SERIES_KEY)])
     settings = _stored_settings(tables)
     fits = fit_trends(affected, settings.base_year, extra=[F.count("work_year").alias("n_groups")])
     is_lost = F.col("n_groups" if settings.keep_unfitted else "n") == 0
     refitted = materialize(fits.withColumn("is_lost", is_lost).drop("n_groups"))
-    tables.upsert(MODELS_TABLE, refitted, SERIES_KEY, removal_flag="is_lost")
+    remaining = refitted.where("NOT is_lost").drop("is_lost")
+    replace_keys(tables, MODELS_TABLE, deltas, remaining, SERIES_KEY, BY_SERIES)
     tables.mark_current(MODELS_TABLE, [MEANS_TABLE])
     return moved_forecasts(keep_by_key(old_models, refitted, SERIES_KEY), refitted)
 
@@ -117,17 +120,17 @@ def chart_series(
     found = model.select("status").first()
     status = found.status if found else "no_data"
     rows = chart_layers(model, *LABELS)
-    edition = export_csv(rows, folder)
+    exported = export_csv(rows, f"{folder}/data")
     if status in NO_FIT_REASONS:
         reason = NO_FIT_REASONS[status]
         logger.warning("No trend for %r (%s) in %s: %s", job_title, level, location, reason)
-        return Chart(status, rows, edition, None)
+        return Chart(status, rows, exported, None)
 
     image = draw_charts(model).first()
     stem = re.sub(r"[^A-Za-z0-9-]", "_", image.file_name.removesuffix(".svg"))
-    images, name = Folder(warehouse.spark, f"{edition}-image"), f"{stem[:_LONGEST_STEM]}.svg"
-    images.publish_text(name, image.svg)
-    return Chart(status, rows, edition, f"{images.path}/{name}")
+    images, name = Folder(warehouse.spark, folder), f"{stem[:_LONGEST_STEM]}.svg"
+    images.write_text(name, image.svg)
+    return Chart(status, rows, exported, f"{images.path}/{name}")
 
 
 def chart_requests(means: DataFrame, requests: DataFrame, folder: str) -> DataFrame:

@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagecurve.operators import csv_records
+from wagecurve.operators.audits import column_extremes
 from wagecurve.operators.joins import stack
 from wagecurve.plans import loading, market_rates
-from wagecurve.schema import MARKET_RATE_EDITION, MARKET_RATES_TABLE, SALARIES, SALARIES_TABLE
-from wagecurve.sources.csv_writer import as_records, export_csv
+from wagecurve.schema import (
+    LEVELS_TABLE,
+    MARKET_RATE_EDITION,
+    MARKET_RATES_TABLE,
+    SALARIES,
+    SALARIES_TABLE,
+)
+from wagecurve.session import empty_table
+from wagecurve.sources.csv_reader import read_records
+from wagecurve.sources.csv_writer import export_csv
 from wagecurve.sources.dataset import Dataset
 from wagecurve.sources.scratch import scratch_path
 
@@ -17,9 +26,28 @@ def load_salaries_csv(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.working_copy()
     loading.load_csv(warehouse, data.csv_folder("salary_csv"))
-    table = warehouse.table(SALARIES_TABLE)
-    note = F.col("note") if "note" in table.columns else F.lit(None).cast("string")
-    return table.select(*SALARIES.names, note.alias("note"))
+    tables, noted = warehouse.snapshot(), SALARIES[:].add("note", "string")
+    if SALARIES_TABLE not in tables:
+        return empty_table(spark, noted)
+    return market_rates.conform(tables.table(SALARIES_TABLE), noted)
+
+
+def load_tables_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column of the tables that the salary files and CSV dumps of two tables load into.
+
+    ``source`` is the dumped table's name, or the smallest id of the files with that header.
+    """
+    data = Dataset(spark, folder)
+    warehouse = data.working_copy()
+    sources = loading.load_by_header(warehouse, data.csv_folder("salary_csv"), "delivery")
+    for name in (SALARIES_TABLE, LEVELS_TABLE):
+        loading.load_csv(warehouse, export_csv(data[name], scratch_path(spark, "dump")), name)
+        sources[name] = name
+    tables = warehouse.snapshot()
+    return stack(
+        column_extremes(tables.table(name)).select(F.lit(str(source)).alias("source"), "*")
+        for name, source in sources.items()
+    )
 
 
 def append_salaries_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +109,6 @@ def upsert_market_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_salaries_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the salaries as CSV files and return the text of every data record in them."""
-    salaries = Dataset(spark, folder)["salaries"]
-    export_csv(salaries, scratch_path(spark, "export"))
-    return as_records(salaries)
+    """Export the salaries as CSV files and return every data record as read back from them."""
+    exported = export_csv(Dataset(spark, folder)["salaries"], scratch_path(spark, "export"))
+    return read_records(spark, exported).where("record_no > 0").select("csv_text")

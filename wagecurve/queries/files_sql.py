@@ -1,6 +1,7 @@
 """What the queries of ``files`` return, in DuckDB SQL."""
 
 from wagecurve.queries.shared_sql import (
+    INTEGER_NAMES,
     SALARY_COLUMNS,
     SALARY_NAMES,
     checked_salary_records,
@@ -113,3 +114,39 @@ QUALIFY survey_id IS NULL OR work_year IS NULL OR company_location IS NULL OR jo
 EXPORT_SALARIES_CSV = f"""
 SELECT concat_ws(',', {", ".join(map(_written_field, SALARY_NAMES))}) AS csv_text FROM salaries
 """
+
+_DUMPED_CELLS = " UNION ALL ".join(
+    f"SELECT '{table}', {at}, '{name}', true, nullif({name}::VARCHAR, '') FROM {table}"
+    f" UNION ALL SELECT '{table}', {at}, '{name}', false, NULL"
+    for table, names in (("salaries", SALARY_NAMES), ("experience_levels", ("id", "level")))
+    for at, name in enumerate(names)
+)
+
+LOAD_TABLES_BY_HEADER = f"""
+WITH records AS (
+    SELECT *, min(file_id) OVER (PARTITION BY header) AS source,
+           bool_and(len(fields) = len(header)) OVER (PARTITION BY file_id) AS file_fits
+    FROM ({records_of("salary_csv")})
+    WHERE list_unique(list_transform(header, lambda name: nullif(lower(name), ''))) = len(header)),
+texts AS (
+    SELECT *, unnest(range(len(header))) AS column_no, unnest(header) AS column_name,
+           nullif(unnest(fields[:len(header)]), '') AS text
+    FROM records),
+cells AS (
+    SELECT source::VARCHAR AS source, column_no, column_name,
+           file_fits AND record_no != 0 AND bool_and(
+               column_name NOT IN {INTEGER_NAMES} OR text IS NULL
+               OR {whole_number("text")} IS NOT NULL) OVER (PARTITION BY file_id, record_no) AS loads,
+           if(column_name IN {INTEGER_NAMES}, {whole_number("text")}::VARCHAR, text) AS value
+    FROM texts
+    UNION ALL {_DUMPED_CELLS}),
+kept AS (
+    SELECT *, column_name IN {INTEGER_NAMES} AS is_integer, if(loads, value, NULL) AS held,
+           if(is_integer, TRY_CAST(held AS BIGINT), NULL) AS number
+    FROM cells)
+SELECT source, column_no, column_name, if(is_integer, 'bigint', 'string') AS data_type,
+       count(*) FILTER (loads) AS n_rows, count(held) AS n_values,
+       if(is_integer, min(number)::VARCHAR, min(held)) AS min_value,
+       if(is_integer, max(number)::VARCHAR, max(held)) AS max_value
+FROM kept GROUP BY source, column_no, column_name, is_integer
+"""

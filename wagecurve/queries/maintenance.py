@@ -1,10 +1,13 @@
 """Keeping the stored tables current under inserts, updates and deletes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagecurve.operators.changes import salary_events
-from wagecurve.plans import means
+from wagecurve.operators.joins import stack
+from wagecurve.plans import loading, means, upkeep
 from wagecurve.schema import GROUP_KEY, MEANS_TABLE, SALARIES_TABLE, SALARY
 from wagecurve.sources.dataset import Dataset
 
@@ -52,7 +55,7 @@ def merge_salary_changes(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.working_copy("salaries")
     with warehouse.transaction() as tables:
-        means.merge_events(tables, {SALARIES_TABLE: salary_events(data["salary_changes"])})
+        upkeep.merge_events(tables, {SALARIES_TABLE: salary_events(data["salary_changes"])})
     return warehouse.table(SALARIES_TABLE)
 
 
@@ -64,6 +67,30 @@ def load_csv_and_update_means(spark: SparkSession, folder: str) -> DataFrame:
     return updated.select(*GROUP_KEY, SALARY, "n_added")
 
 
+def means_follow_every_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The means as stored after each of five writes, without any refresh in between.
+
+    They are a CSV load, a CSV upsert, both change feeds, restoring the salaries and the feeds again.
+    """
+    data = Dataset(spark, folder)
+    warehouse = data.working_copy("salaries", "experience_levels")
+    means.rebuild_means(warehouse)
+    files = data.csv_folder("salary_csv")
+    writes = (
+        partial(loading.load_csv, warehouse, files),
+        partial(loading.upsert_csv, warehouse, files),
+        partial(means.maintain_means, warehouse, *data.change_feeds()),
+        partial(warehouse.replace, SALARIES_TABLE, data["salaries"]),
+        partial(means.maintain_means, warehouse, *data.change_feeds()),
+    )
+    states = []
+    for number, write in enumerate(writes, start=1):
+        write()
+        stored = warehouse.table(MEANS_TABLE)
+        states.append(stored.selectExpr(f"{number}L AS write_no", *GROUP_KEY, "n_rows", SALARY))
+    return stack(states)
+
+
 def delete_changed_means(spark: SparkSession, folder: str) -> DataFrame:
     """The stored means that remain once those in doubt from pending changes are withdrawn."""
     data = Dataset(spark, folder)

@@ -3,8 +3,10 @@
 from wagecurve.queries.shared_sql import (
     GROUP,
     MEANS,
+    NEW_VALUES,
     SALARY_COLUMNS,
     changed_means,
+    changed_table,
     checked_salary_records,
     means_of,
 )
@@ -41,3 +43,23 @@ named AS (
     FROM salary_changes JOIN experience_levels ON id = old_id WHERE op IN ('update', 'delete'))
 SELECT {GROUP}, salary_in_usd FROM means ANTI JOIN named USING ({GROUP})
 """
+
+_STATES = " UNION ALL ".join(
+    f"SELECT {number}::BIGINT AS write_no, {GROUP}, n_rows, salary_in_usd FROM {state}_means"
+    for number, state in enumerate(("grown", "merged", "changed", "restored", "new"), start=1)
+)
+
+MEANS_FOLLOW_EVERY_WRITE = f"""
+WITH {checked_salary_records()}, {changed_means()},
+grown AS (SELECT * FROM salaries UNION ALL SELECT {SALARY_COLUMNS} FROM loaded),
+winners AS (
+    SELECT {SALARY_COLUMNS} FROM checked WHERE reason IS NULL AND id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_id DESC, record_no DESC) = 1),
+merged AS (SELECT * FROM grown ANTI JOIN winners USING (id) UNION ALL SELECT * FROM winners),
+changed AS ({changed_table("merged", "salary_changes", NEW_VALUES, "true")}),
+{means_of("grown", "experience_levels", "grown_")},
+{means_of("merged", "experience_levels", "merged_")},
+{means_of("changed", "new_levels", "changed_")},
+{means_of("salaries", "new_levels", "restored_")}
+{_STATES}
+"""

@@ -11,9 +11,9 @@ from wagecurve.plans.means import rebuild_means
 from wagecurve.schema import GROUP_KEY, MEANS_TABLE, MODELS_TABLE, SALARIES, SALARIES_TABLE, SALARY
 from wagecurve.sources.csv_archive import unpack_archive
 from wagecurve.sources.dataset import Dataset
-from wagecurve.sources.warehouse import Warehouse
 from wagecurve.streaming import change_feeds, ingest
 from wagecurve.streaming.replay import replay
+from wagecurve.warehouse import Warehouse
 
 
 def stream_load_salaries_csv(spark: SparkSession, folder: str) -> DataFrame:

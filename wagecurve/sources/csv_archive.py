@@ -1,6 +1,6 @@
 """CSV files that are kept in a table of ``file_id``, ``record_no`` and ``csv_text``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagecurve.functions.csv_text import RECORD_END
@@ -8,12 +8,20 @@ from wagecurve.session import shuffle_partitions
 
 RECORDS_PER_PART = 100_000
 
+# A folder called ``archived_part=<file id>.<part>`` states which file its content is a part of.
+_PART = "archived_part"
+
 
 def archived_records(archive: DataFrame) -> DataFrame:
     """The archive as a record table, without writing any file."""
     return archive.selectExpr("string(file_id) AS file_name", "file_id", "record_no", "csv_text")
 
 
+def whole_file(file_name: Column) -> Column:
+    """What all parts of an unpacked file have in common. Any other file stands for itself."""
+    return F.regexp_replace(file_name, rf"((?:\A|/){_PART}=-?[0-9]+)\.[0-9]+/[^/]*\z", "$1")
+
+
 def unpack_archive(
     archive: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART
 ) -> str:
@@ -31,13 +39,13 @@ def unpack_archive(
     )
     (
         headers.unionByName(parted.where("record_no != 0"))
-        .withColumn("file", F.format_string("%d.part%09d", "file_id", "part"))
-        .repartition(shuffle_partitions(archive.sparkSession), "file")
-        .sortWithinPartitions("file", F.col("record_no") != 0, "record_no")
-        .select("file", "csv_text")
+        .withColumn(_PART, F.format_string("%d.%09d", "file_id", "part"))
+        .repartition(shuffle_partitions(archive.sparkSession), _PART)
+        .sortWithinPartitions(_PART, F.col("record_no") != 0, "record_no")
+        .select(_PART, "csv_text")
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
-        .partitionBy("file")
+        .partitionBy(_PART)
         .text(folder, lineSep=RECORD_END)
     )
     return folder

@@ -2,59 +2,120 @@
 
 A *record table* has ``file_name``, ``file_id``, ``record_no`` and ``csv_text``; record 0 is a
 file's header. ``file_name`` is the path below the folder and ``file_id`` the first number in it.
-"""
 
-import re
-from collections.abc import Sequence
+Spark's own reader gives a file whose fields may hold line breaks to a single task. Here every file
+is read as lines in ordinary splits. A task cannot know whether its split starts inside a quoted
+field, so it numbers the records both ways, and a summary of the earlier splits tells which is right.
+
+A line, or a whole split, is a *step*: ``from_closed`` and ``from_open`` say whether it ends inside
+quotes (1) or not (0), given how it starts. A step keeps that state, flips it or settles it, so the
+state after many steps is the last settled one, flipped once for each flip since.
+"""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wagecurve.functions.csv_text import split_file
+from wagecurve.functions.csv_text import ends_inside_quotes
 from wagecurve.sources.folders import Folder
-from wagecurve.sources.large_csv import records_by_split
-
-# A file up to this size is cut into records by one task, which needs no shuffle at all.
-SMALL_FILE_BYTES = 16 * 2**20
+from wagecurve.sources.scratch import materialize
 
-_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_RECORD = ["file_name", "file_id", "record_no"]
 
 
-def read_records(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The record table of a folder or single file, or of ``only`` the named files in it."""
+def read_records(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """The record table of a folder or single file, or of ``only`` some of its ``scan_files``.
+
+    Files older or newer than all of those are not opened. Bytes that are not UTF-8 become U+FFFD.
+    """
     location = Folder(spark, folder)
-    files = scan_files(spark.read, location, only)
-    is_small = (F.col("length") <= SMALL_FILE_BYTES) & ~F.col("uri").rlike(_COMPRESSED)
-    texts = split_file(F.col("content").cast("string"))
-    records = files.where(is_small).select(
-        "file_name", "file_id", F.posexplode(texts).alias("record_no", "text")
+    scan = spark.read.text(location.path, lineSep="\n", recursiveFileLookup=True)
+    if only is not None:
+        period = only.selectExpr("unix_micros(min(modified))", "unix_micros(max(modified))").first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in period)
+        scan = scan.where(F.col("_metadata.file_modification_time").between(first, last))
+
+    lines = materialize(_numbered_both_ways(scan))
+    starts = _split_starts(lines)
+    if only is not None:
+        starts = starts.join(only, "uri", "semi")
+    starts = materialize(starts.select("*", *_file_identity(location)).drop("uri"))
+    text = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS csv_text"
+    return _records(lines.join(starts, "split")).selectExpr(*_RECORD, text)
+
+
+def scan_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
+    """The ``uri``, ``file_name`` and time ``modified`` of each visible, non-empty file."""
+    files = reader.load(folder.path, "binaryFile", _FILE_COLUMNS, recursiveFileLookup=True)
+    located = files.selectExpr("_metadata.file_path AS uri", "modificationTime AS modified")
+    return located.select("*", _file_identity(folder)[0])
+
+
+def _numbered_both_ways(scan: DataFrame) -> DataFrame:
+    """Each line with its state and the records ended so far in its ``split``, for either start."""
+    text = F.col("text")
+    stays_open = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
+    steps = scan.selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS offset",
+        "monotonically_increasing_id() AS position",
+        "make_valid_utf8(value) AS text",
+    ).withColumns(
+        {"from_closed": ends_inside_quotes(text).cast("int"), "from_open": stays_open.cast("int")}
     )
-    if large := file_names(files.where(~is_small)):
-        by_split = records_by_split(spark, _paths(location, large), _file_identity(location))
-        records = records.unionByName(by_split)
-    return records.selectExpr(
-        "file_name",
-        "file_id",
-        "bigint(record_no) AS record_no",
-        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS csv_text",
+    in_order = Window.partitionBy("split").orderBy("position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = (_state(start).alias(f"open_{start}") for start in (0, 1))
+    ended = {f"ended_{start}": F.sum(1 - F.col(f"open_{start}")).over(so_far) for start in (0, 1)}
+    began = {f"began_{start}": F.lag(f"open_{start}", 1, start).over(in_order) for start in (0, 1)}
+    is_last = F.lead("position").over(in_order).isNull()
+    return (
+        _follow(steps, so_far)
+        .select("split", "uri", "offset", "position", "text", *states)
+        .withColumns({**ended, **began, "uri": F.when(is_last, F.col("uri"))})
     )
 
 
-def scan_files(
-    reader: DataFrameReader | DataStreamReader, folder: Folder, only: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per visible, non-empty file. Its ``content`` is read only if it is asked for."""
-    paths = folder.path if only is None else _paths(folder, only)
-    files = reader.load(paths, "binaryFile", _FILE_COLUMNS, recursiveFileLookup=True)
-    located = files.selectExpr("_metadata.file_path AS uri", "length", "content")
-    return located.select("*", *_file_identity(folder))
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """From each split's last line: whether it starts inside quotes, and its first record's number."""
+    steps = lines.where("uri IS NOT NULL").selectExpr(
+        "split", "uri", "offset", "open_0 AS from_closed", "open_1 AS from_open", "ended_0", "ended_1"
+    )
+    earlier = Window.partitionBy("uri").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    first_record = F.zeroifnull(F.sum(_for_start("ended")).over(earlier))
+    return (
+        _follow(steps, earlier)
+        .withColumn("start", _state(0))
+        .select("split", "uri", "start", first_record.alias("first_record"))
+    )
+
 
+def _records(lines: DataFrame) -> DataFrame:
+    """Only the lines of multi-line records are regrouped."""
+    record_no = F.col("first_record") + _for_start("ended") - 1 + _for_start("open")
+    numbered = lines.withColumn("record_no", record_no)
+    is_whole = _for_start("began") + _for_start("open") == 0
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "position", "text")))
+    joined = F.array_join(pieces["text"], "\n").alias("text")
+    rejoined = numbered.where(~is_whole).groupBy(*_RECORD).agg(joined)
+    return numbered.where(is_whole).select(*_RECORD, "text").unionByName(rejoined)
 
-def file_names(files: DataFrame) -> list[str]:
-    """The names of scanned files; never more than Spark has already listed to plan the scan."""
-    return sorted(row.file_name for row in files.select("file_name").collect())
+
+def _follow(steps: DataFrame, frame: WindowSpec) -> DataFrame:
+    """Add the ``flips`` within the frame, and its last ``settled`` state plus the flips before."""
+    settling = F.expr("if(from_closed = from_open, from_closed + flips, NULL)")
+    flipped = steps.withColumn("flips", F.expr("count_if(from_closed > from_open)").over(frame))
+    return flipped.withColumn("settled", F.last(settling, ignorenulls=True).over(frame))
+
+
+def _state(start: int) -> Column:
+    return F.expr(f"int((nvl(settled, {start}) + flips) % 2)")
+
+
+def _for_start(name: str) -> Column:
+    return F.expr(f"if(start = 0, {name}_0, {name}_1)")
 
 
 def _file_identity(folder: Folder) -> list[Column]:
@@ -63,9 +124,3 @@ def _file_identity(folder: Folder) -> list[Column]:
     name = F.url_decode(F.replace(F.regexp_replace("uri", above, ""), F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(name, r"((?<==)-)?[0-9]+", 0).try_cast("long")
     return [name.alias("file_name"), number.alias("file_id")]
-
-
-def _paths(folder: Folder, names: Sequence[str]) -> list[str]:
-    if folder.is_file():
-        return [folder.path]
-    return [folder.path + "/" + re.sub(r"([*?\[\]{}\\])", r"\\\1", name) for name in names]

@@ -1,15 +1,15 @@
 """Exporting tables as folders of CSV files.
 
-Each export is a new ``edition-NNNNNN`` folder that replaces the earlier ones the moment it is
-complete. A failed export therefore never costs the last good one, and downloads in progress can
-finish. Nothing is deleted; expire old editions with the storage's own retention rules.
+The export is the folder's ``current`` sub-folder. It is written under a hidden name and takes that
+place once it is complete, so a failed export never costs the last good one. The export that it
+replaces is kept under a hidden name, which readers of the folder skip; nothing is deleted.
 """
 
 import csv
 import io
-import re
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
@@ -18,38 +18,39 @@ from wagecurve.functions.numbers import position_in_partition
 from wagecurve.functions.text import named_column
 from wagecurve.sources.folders import Folder
 
-_EDITION = re.compile(r"edition-([0-9]+)")
-_PART = re.compile(r"part-([0-9]+)-.*\.txt")
-_COMPLETE = "_COMPLETE"
+CURRENT = "current"
+_MARKER = "_EXPORT"
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write UTF-8 CSV files with a header each and CRLF endings; return the new edition's path.
+    """Replace the folder's export by UTF-8 CSV files with a header each; return their folder.
 
     Each partition becomes one file, so sorted rows stay sorted when the files are read in name
     order; coalesce a small table for a single file. An empty table still exports its header.
     """
-    spark = rows.sparkSession
-    number = max(_edition_numbers(Folder(spark, folder)), default=0) + 1
-    edition = Folder(spark, f"{folder}/{_edition_name(number)}")
+    target, stamp = Folder(rows.sparkSession, folder), uuid.uuid4().hex
+    if target.holds(CURRENT) and not target.holds(f"{CURRENT}/{_MARKER}"):
+        raise FileExistsError(f"{target.path}/{CURRENT} is not an export")
+    _write_files(rows, Folder(rows.sparkSession, f"{target.path}/.draft-{stamp}"))
+    if target.holds(CURRENT):
+        target.rename(CURRENT, f".replaced-{stamp}")
+    target.rename(f".draft-{stamp}", CURRENT)
+    return f"{target.path}/{CURRENT}"
 
+
+def _write_files(rows: DataFrame, draft: Folder) -> None:
     header = _header(rows.columns)
     with_header = F.when(position_in_partition() == 0, F.array(F.lit(header), "csv_text"))
-    lines = as_records(rows).select(F.explode(with_header.otherwise(F.array("csv_text"))))
-    lines.write.option("maxRecordsPerFile", 0).text(edition.path, "none", RECORD_END)
-
-    # The text writer fixes the extension, and leaves an empty file for an empty first partition.
-    parts = [(int(match[1]), match[0]) for match in map(_PART.fullmatch, edition.names()) if match]
-    for partition, name in parts:
-        if partition == 0 and edition.size_of(name) == 0:
-            edition.write_text(name, header + RECORD_END)
-        edition.rename(name, f"part-{partition:07d}.csv")
-    edition.publish_text(_COMPLETE, "")
-    return edition.path
+    lines = _as_records(rows).select(F.explode(with_header.otherwise(F.array("csv_text"))))
+    lines.write.option("maxRecordsPerFile", 0).text(draft.path, "none", RECORD_END)
+    # The first partition gets a file even if it has no row to put the header before.
+    for name in draft.names("part-00000-*"):
+        if draft.size_of(name) == 0:
+            draft.write_text(name, header + RECORD_END)
+    draft.write_text(_MARKER, "")
 
 
-def as_records(rows: DataFrame) -> DataFrame:
-    """Each row's ``csv_text``, exactly as an export writes it."""
+def _as_records(rows: DataFrame) -> DataFrame:
     record = join_fields(map(_field, rows.schema))
     if len(rows.columns) == 1:
         # A lone empty field is quoted, or readers would skip it as a blank line.
@@ -57,15 +58,6 @@ def as_records(rows: DataFrame) -> DataFrame:
     return rows.select(record.alias("csv_text"))
 
 
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the newest complete edition in an export folder."""
-    target = Folder(spark, folder)
-    for number in sorted(_edition_numbers(target), reverse=True):
-        if target.holds(f"{_edition_name(number)}/{_COMPLETE}"):
-            return f"{target.path}/{_edition_name(number)}"
-    raise FileNotFoundError(f"No complete export in {folder}")
-
-
 def _header(names: list[str]) -> str:
     text = io.StringIO(newline="")
     csv.writer(text, lineterminator=RECORD_END).writerow(names)
@@ -75,11 +67,3 @@ def _header(names: list[str]) -> str:
 def _field(column: StructField) -> Column:
     text = named_column(column.name).cast("string")
     return text if isinstance(column.dataType, NumericType) else quote_field(text)
-
-
-def _edition_name(number: int) -> str:
-    return f"edition-{number:06d}"
-
-
-def _edition_numbers(folder: Folder) -> list[int]:
-    return [int(match[1]) for match in map(_EDITION.fullmatch, folder.names()) if match]

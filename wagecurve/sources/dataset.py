@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagecurve import schema
 from wagecurve.sources.csv_archive import archived_records, unpack_archive
 from wagecurve.sources.scratch import scratch_path
-from wagecurve.sources.warehouse import Warehouse
+from wagecurve.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
     "salaries": schema.SALARIES,

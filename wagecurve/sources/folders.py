@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._glob_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._fs.makeQualified(given)
@@ -23,20 +24,16 @@ class Folder:
         """The number of path segments from the file system's root."""
         return self._location.depth()
 
-    def is_file(self) -> bool:
-        return self._fs.getFileStatus(self._location).isFile()
-
     def create(self) -> None:
         self._fs.mkdirs(self._location)
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        if not self._fs.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        matching = self._fs.listStatus(self._location, self._glob_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in matching)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
@@ -59,7 +56,7 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Rename a file; refuse to replace an existing one."""
+        """Rename an entry; refuse to replace an existing one."""
         with _RENAMING:
             if self.holds(new_name) or not self._fs.rename(*map(self._entry, (name, new_name))):
                 failure = FileExistsError if self.holds(new_name) else OSError

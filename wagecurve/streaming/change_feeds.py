@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wagecurve.operators.joins import stack
-from wagecurve.plans.means import apply_changes, ensure_means
+from wagecurve.plans.means import apply_changes
 from wagecurve.plans.trends import apply_changes_to_models, ensure_models
+from wagecurve.plans.upkeep import ensure_means, replace_keys
 from wagecurve.schema import COHORT_KEY, GROUP_KEY, LEVEL_CHANGES, SALARY, SALARY_CHANGES
-from wagecurve.sources.warehouse import Transaction, Warehouse
+from wagecurve.sources.scratch import materialize
+from wagecurve.sources.tables import Transaction
 from wagecurve.streaming.runner import CATCH_UP, Pace, start_stream
+from wagecurve.warehouse import Warehouse
 
 PAIRS_TABLE = "paired_inserts"
 ACTIVITY_TABLE = "change_activity"
@@ -51,8 +54,13 @@ def stream_insert_pairs(
     level_folder: str,
     pace: Pace = CATCH_UP,
     hours_apart: int = 24,
+    spread: int = 4,
 ) -> StreamingQuery:
-    """Append each salary and level insert of one id that were committed close together, once."""
+    """Append each salary and level insert of one id that were committed close together, once.
+
+    An id's inserts meet on a grid of ``spread`` by ``spread`` cells in different tasks: a salary
+    takes one row of it and a level one column. The value must not change between restarts.
+    """
     salaries, levels = (
         feed.where("op = 'insert' AND new_id IS NOT NULL")
         for feed in _read_feeds(warehouse.spark, salary_folder, level_folder, pace)
@@ -83,8 +91,10 @@ def stream_insert_pairs(
         .dropDuplicates(["level_seq"])
         .withColumn("period", own)
     )
+    cell = ["id", "period", "row", "column"]
     pairs = (
-        paid.join(levelled, ["id", "period"])
+        _on_grid(paid, "salary_seq", "row", "column", spread)
+        .join(_on_grid(levelled, "level_seq", "column", "row", spread), cell)
         .where(f"abs(salary_micros - micros) <= {reach:d}")
         .select("salary_seq", "level_seq", "id", *GROUP_KEY, SALARY)
     )
@@ -119,13 +129,19 @@ def stream_activity(
     )
 
     def upsert(tables: Transaction, batch: DataFrame) -> None:
-        tables.upsert(ACTIVITY_TABLE, batch, key)
+        counts = materialize(batch)
+        replace_keys(tables, ACTIVITY_TABLE, counts, counts, key, "change_day")
 
     with warehouse.transaction() as tables:
         tables.create_if_absent(ACTIVITY_TABLE, activity.schema)
     return start_stream(activity, warehouse, ACTIVITY_TABLE, upsert, pace, output_mode="update")
 
 
+def _on_grid(rows: DataFrame, key: str, dealt_over: str, copied_to: str, size: int) -> DataFrame:
+    dealt = rows.withColumn(dealt_over, F.pmod(F.hash(key), size))
+    return dealt.withColumn(copied_to, F.explode(F.lit(list(range(size)))))
+
+
 def _read_feeds(
     spark: SparkSession, salary_folder: str, level_folder: str, pace: Pace
 ) -> list[DataFrame]:

@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wagecurve.models.trend import answer_requests
 from wagecurve.plans.loading import check, store_checked
-from wagecurve.plans.means import count_new_salaries, ensure_means
+from wagecurve.plans.upkeep import append_rows, ensure_means
 from wagecurve.schema import MEANS_TABLE, SALARIES, SALARIES_TABLE, TREND_REQUESTS
 from wagecurve.session import empty_table
-from wagecurve.sources.csv_reader import file_names, read_records, scan_files
+from wagecurve.sources.csv_reader import read_records, scan_files
 from wagecurve.sources.folders import Folder
-from wagecurve.sources.warehouse import Transaction, Warehouse
+from wagecurve.sources.scratch import materialize
+from wagecurve.sources.tables import Transaction
 from wagecurve.streaming.runner import CATCH_UP, Pace, start_stream
+from wagecurve.warehouse import Warehouse
 
 ANSWERS_TABLE = "trend_answers"
 
@@ -23,16 +25,14 @@ def stream_csv_files(
     """Load each arriving CSV file once, with its ``file_id``, and quarantine its bad records."""
 
     def load(tables: Transaction, files: DataFrame) -> None:
-        if not (names := file_names(files)):
-            return
-        checked = check(read_records(tables.spark, folder, only=names), SALARIES)
+        checked = check(read_records(tables.spark, folder, only=materialize(files)), SALARIES)
         traced = checked.withColumn("row", F.col("row").withField("file_id", F.col("file_id")))
         store_checked(tables, table, traced)
 
     with warehouse.transaction() as tables:
         tables.create_if_absent(table, SALARIES[:].add("file_id", "long"))
     files = scan_files(pace.reader(warehouse.spark), Folder(warehouse.spark, folder))
-    return start_stream(files.select("file_name"), warehouse, f"csv_into_{table}", load, pace)
+    return start_stream(files, warehouse, f"csv_into_{table}", load, pace)
 
 
 def stream_salary_rows(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -44,8 +44,7 @@ def stream_salary_rows(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP)
 
     def add(tables: Transaction, rows: DataFrame) -> None:
         ensure_means(tables)
-        tables.append(SALARIES_TABLE, rows)
-        count_new_salaries(tables, rows)
+        append_rows(tables, SALARIES_TABLE, rows)
 
     with warehouse.transaction() as tables:
         ensure_means(tables)

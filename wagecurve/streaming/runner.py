@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wagecurve.session import is_single_machine, shuffle_partitions, temporary_settings
 from wagecurve.sources.scratch import scratch_scope
-from wagecurve.sources.warehouse import Transaction, Warehouse
+from wagecurve.sources.tables import Transaction
+from wagecurve.warehouse import Warehouse
 
 # State never expires, since a change counts however late it is, so it must not live on the heap.
 _STATE_ON_DISK = {
