@@ -95,7 +95,7 @@ def test_a_level_for_a_reused_id_averages_all_its_cohorts(spark, tmp_path):
     shared = {"id": 1, "work_year": 2024, "company_location": "US"}
     paid = {"A": 10, "B": 30}
     tables = {
-        "salaries": [{**shared, "job_title": title, "salary_in_usd": paid[title]} for title in paid],
+        "salaries": [{**shared, "job_title": job, "salary_in_usd": paid[job]} for job in paid],
         "level_changes": [{"seq": 1, "op": "insert", "new_id": 1, "new_level": "EN"}],
     }
     found = legacy_trigger_replay(spark, write_tables(tables, tmp_path))

@@ -87,7 +87,8 @@ def test_means_are_rebuilt_after_writes_that_bypassed_them(
 def test_the_means_follow_every_kind_of_write(spark, stocked, tmp_path, monkeypatch):
     pay, levels = tmp_path / "pay", tmp_path / "levels"
     header = "id,job_title,work_year,company_location,salary_in_usd\n"
-    for folder, text in [(pay, header + "7,A,2024,US,5\n999,A,2024,US,9\n"), (levels, "id,level\n999,EN\n7,X\n")]:
+    texts = {pay: header + "7,A,2024,US,5\n999,A,2024,US,9\n", levels: "id,level\n999,EN\n7,X\n"}
+    for folder, text in texts.items():
         folder.mkdir()
         (folder / "1.csv").write_text(text)
 

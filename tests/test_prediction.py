@@ -80,8 +80,13 @@ def test_fits_that_have_not_settled_are_reported(spark, messy_folder):
 
 
 def test_growth_follows_the_chosen_recent_years_however_far_ahead(spark):
-    effects = [("work_year", str(year), 1, 10.0, 0.1 * max(year - 2023, 0)) for year in range(2019, 2026)]
-    model = spark.createDataFrame(effects, ["factor", "factor_value", "n", "overall_mean", "effect"])
+    model = spark.range(2019, 2026).selectExpr(
+        "'work_year' AS factor",
+        "string(id) AS factor_value",
+        "1 AS n",
+        "10D AS overall_mean",
+        "0.1D * greatest(id - 2023, 0) AS effect",
+    )
     far_ahead = spark.sql("SELECT 'A' AS job_title, 2075L AS work_year")
     found = prediction.with_expected_log_pay(far_ahead, model, ["job_title"], recent_years=3)
     assert_same_rows(found.select("expected"), [(15.2,)])

@@ -30,7 +30,9 @@ def fit_effects(
     are within ``tolerance * (n + 1)`` of zero, and raises NotConvergedError if they never are.
     """
     terms = (_term(F.lit(name), F.col(name).cast("string")).alias(name) for name in factors)
-    cells = rows.groupBy(*terms).agg(F.sum(weight).alias("n"), F.sum(weight * target).alias("total"))
+    cells = rows.groupBy(*terms).agg(
+        F.sum(weight).alias("n"), F.sum(weight * target).alias("total")
+    )
     together = (
         F.struct(F.col(first).alias("term"), F.col(second).alias("other"))
         for first, second in combinations_with_replacement(factors, 2)
@@ -111,7 +113,7 @@ def _solve(
 
 
 def _with_correction(state: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Add the ``correction`` that each term would take alone, and all corrections' ``pull`` on it."""
+    """Add the ``correction`` that each term would take alone, and their joint ``pull`` on it."""
     state = state.selectExpr("*", "residual / (n + 1) AS correction", "residual AS pull")
     of_others = spread_join(overlaps, state.selectExpr("term AS other", "correction"), ["other"])
     pulls = of_others.selectExpr("term", "n * correction AS pull")

@@ -1,7 +1,7 @@
 """Predicting salaries and next year's means from an additive model of log pay.
 
-Only years up to ``last_year`` are learned from. Later years continue, however far ahead, the straight
-line through the effects of the last ``recent_years`` calendar years.
+Only years up to ``last_year`` are learned from. Later years continue, however far ahead, the
+straight line through the effects of the last ``recent_years`` calendar years.
 """
 
 from collections.abc import Sequence

@@ -9,9 +9,9 @@ true means in four ways, all reproduced here:
 * A failed lookup adds a row with a null key, and such rows pile up.
 
 Each change is applied to its table and then fires once, with the row images it carries. Where an id
-has several levels or cohorts, the key takes the smallest, but a level change averages the cohorts of
-all the id's salary rows together. Only a key's last write is visible in the end, so just that one is
-evaluated, against the rows that were valid at its time.
+has several levels or cohorts, the key takes the smallest, but a level change averages the cohorts
+of all the id's salary rows together. Only a key's last write is visible in the end, so just that
+one is evaluated, against the rows that were valid at its time.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -52,7 +52,8 @@ def trigger_means(
 
     stored = stack([last, writes.where(~keyed)]).where("NOT removes")
     level_events = sides.where("level_event IS NOT NULL")
-    by_salary, by_level = stored.where(keyed).where("feed = 'salary'"), stored.where("feed = 'level'")
+    by_salary = stored.where(keyed).where("feed = 'salary'")
+    by_level = stored.where("feed = 'level'")
     values = stack(
         [
             _group_means(by_salary, versions, levels, level_events),

@@ -29,7 +29,7 @@ def _links(changes: DataFrame, overwriting_deletes: bool) -> DataFrame:
     if not overwriting_deletes:
         moves, arrival = moves.where("old_id IS NOT NULL"), None
     ends = materialize(named_ids(moves.distinct()))
-    departure = F.when(F.col("id") == F.col("old_id"), F.expr("struct(seq, new_id IS NULL removal)"))
+    departure = F.when(F.expr("id = old_id"), F.expr("struct(seq, new_id IS NULL AS removal)"))
     return (
         first_after(ends, ["id"], "seq", successor=departure.otherwise(arrival))
         .where("id = new_id AND old_id IS NOT NULL")

@@ -126,7 +126,8 @@ def upsert_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) -
             "row.id", "row", csv_records.arrival_order().alias("arrival")
         )
         winners = materialize(last_by_key(candidates, ["id"], "arrival").select("row.*"))
-        report = materialize(csv_records.upsert_outcomes(winners, tables.around(table, winners, BY_ID)))
+        stored = tables.around(table, winners, BY_ID)
+        report = materialize(csv_records.upsert_outcomes(winners, stored))
         upsert_rows(tables, table, report.where("outcome != 'unchanged'").drop("outcome"))
     return report
 

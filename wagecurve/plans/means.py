@@ -76,7 +76,7 @@ def withdraw_doubtful_means(warehouse: Warehouse, salary_changes: DataFrame) ->
         ensure_means(tables)
         doubtful = materialize(named_groups(pending, tables.table(LEVELS_TABLE), ["old"]))
         tables.rewrite(
-            MEANS_TABLE, doubtful, BY_SERIES, lambda means: delete_by_key(means, doubtful, GROUP_KEY)
+            MEANS_TABLE, doubtful, BY_SERIES, lambda rows: delete_by_key(rows, doubtful, GROUP_KEY)
         )
 
 

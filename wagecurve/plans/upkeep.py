@@ -109,7 +109,7 @@ def replace_keys(
     ``by`` partitions the table and must follow from the key. A key holding a null replaces nothing.
     """
     tables.create_if_absent(table, rows.schema)
-    tables.rewrite(table, named, by, lambda stored: stack([delete_by_key(stored, named, key), rows]))
+    tables.rewrite(table, named, by, lambda held: stack([delete_by_key(held, named, key), rows]))
 
 
 def _store_events(tables: Transaction, pending: DataFrame) -> DataFrame | None:

@@ -136,7 +136,8 @@ cells AS (
     SELECT source::VARCHAR AS source, column_no, column_name,
            file_fits AND record_no != 0 AND bool_and(
                column_name NOT IN {INTEGER_NAMES} OR text IS NULL
-               OR {whole_number("text")} IS NOT NULL) OVER (PARTITION BY file_id, record_no) AS loads,
+               OR {whole_number("text")} IS NOT NULL
+           ) OVER (PARTITION BY file_id, record_no) AS loads,
            if(column_name IN {INTEGER_NAMES}, {whole_number("text")}::VARCHAR, text) AS value
     FROM texts
     UNION ALL {_DUMPED_CELLS}),

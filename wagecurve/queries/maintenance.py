@@ -70,7 +70,7 @@ def load_csv_and_update_means(spark: SparkSession, folder: str) -> DataFrame:
 def means_follow_every_write(spark: SparkSession, folder: str) -> DataFrame:
     """The means as stored after each of five writes, without any refresh in between.
 
-    They are a CSV load, a CSV upsert, both change feeds, restoring the salaries and the feeds again.
+    They are a CSV load, a CSV upsert, both change feeds, restoring the salaries, and the feeds.
     """
     data = Dataset(spark, folder)
     warehouse = data.working_copy("salaries", "experience_levels")

@@ -5,7 +5,7 @@ file's header. ``file_name`` is the path below the folder and ``file_id`` the fi
 
 Spark's own reader gives a file whose fields may hold line breaks to a single task. Here every file
 is read as lines in ordinary splits. A task cannot know whether its split starts inside a quoted
-field, so it numbers the records both ways, and a summary of the earlier splits tells which is right.
+field, so it numbers the records both ways, and the earlier splits then tell which way is right.
 
 A line, or a whole split, is a *step*: ``from_closed`` and ``from_open`` say whether it ends inside
 quotes (1) or not (0), given how it starts. A step keeps that state, flips it or settles it, so the
@@ -79,9 +79,9 @@ def _numbered_both_ways(scan: DataFrame) -> DataFrame:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """From each split's last line: whether it starts inside quotes, and its first record's number."""
+    """From each split's last line: whether it starts inside quotes, and with which record."""
     steps = lines.where("uri IS NOT NULL").selectExpr(
-        "split", "uri", "offset", "open_0 AS from_closed", "open_1 AS from_open", "ended_0", "ended_1"
+        "*", "open_0 AS from_closed", "open_1 AS from_open"
     )
     earlier = Window.partitionBy("uri").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     first_record = F.zeroifnull(F.sum(_for_start("ended")).over(earlier))
