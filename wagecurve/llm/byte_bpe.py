@@ -35,9 +35,9 @@ BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.it
 # The first UTF-8 byte of every white space character.
 WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
-_LOOKUP_BYTES = 8 * 2**20
+_LOOKUP_BYTES = 10 * 2**20
 _OUTPUT_BYTES = 2**20
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 350_000
 _WORDS_PER_CALL = 256
 
 
@@ -151,6 +151,7 @@ class Codec:
         for texts in text_slices(batch, _LOOKUP_BYTES):
             words, word_bounds = self._cut_words(texts)
             codes, ids_of_code = self._look_up(words)
+            pa.default_memory_pool().release_unused()
             for rows in slices_by_size(pc.binary_length(texts).to_numpy(), _OUTPUT_BYTES):
                 edges = word_bounds[rows.start : rows.stop + 1]
                 ids, bounds = from_binary(ids_of_code.take(codes[edges[0] : edges[-1]]), np.int32)

@@ -14,6 +14,7 @@ from wagecurve.llm.pii import find_personal_data, label_by_patterns, train_tagge
 from wagecurve.llm.pii_patterns import PATTERNS
 from wagecurve.llm.quality_rules import REPORTED_COUNTS, judge_quality, learn_quality_rules
 from wagecurve.llm.sharding import assign_shards, rendezvous_shard
+from wagecurve.llm.staging import staged
 from wagecurve.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 
 URL_RULES = (
@@ -118,13 +119,14 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     encoded = documents.select("doc_id", tokenizer.encode("text").alias("tokens"))
     ids = F.col("tokens.ids")
-    return encoded.select(
+    digests = encoded.select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode_bytes(ids), 256).alias("decoded_sha256"),
         F.zeroifnull(F.try_element_at("tokens.ends", F.lit(-1))).cast("long").alias("last_offset"),
     )
+    return staged(spark, lambda: digests)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

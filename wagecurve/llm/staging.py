@@ -15,7 +15,11 @@ from wagecurve.session import shuffle_partitions, temporary_settings
 from wagecurve.sources.folders import TemporaryFolder
 from wagecurve.sources.scratch import scratch_path, scratch_scope, shared_folder
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches live outside the heap, in the JVM and again in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
@@ -27,7 +31,7 @@ def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     Each step ends in a written table, so its shuffle files are freed as soon as it has finished.
     """
     path = scratch_path(spark, "result")
-    with scratch_scope(spark), temporary_settings(spark, _FREE_SHUFFLE_FILES):
+    with scratch_scope(spark), temporary_settings(spark, _STEP_SETTINGS):
         result = steps()
         result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)
