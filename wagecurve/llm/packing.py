@@ -14,7 +14,6 @@ from wagecurve.llm.cutting_stock import merge_lengths, plan_patterns
 from wagecurve.llm.expressions import or_empty, unused_names
 from wagecurve.llm.ranking import number_within
 from wagecurve.llm.staging import staged
-from wagecurve.sources.scratch import materialize
 
 # Token ids are stored as trainers read them: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -73,7 +72,7 @@ def pack_pieces(
     spark = pieces.sparkSession
     (piece,) = unused_names(pieces, "piece")
     pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.withColumn(piece, F.monotonically_increasing_id()))
+    stored = staged(spark, lambda: pieces.withColumn(piece, F.monotonically_increasing_id()))
 
     def places() -> DataFrame:
         lengths, demand = merge_lengths(*_histogram(stored, capacity), length_classes)
