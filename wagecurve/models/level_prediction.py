@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagecurve.models.effects import fit_effects
-from wagecurve.models.prediction import JOB_FACTORS, LAST_TRAINING_YEAR, with_expected_log_pay
+from wagecurve.models.prediction import (
+    JOB_FACTORS,
+    LAST_TRAINING_YEAR,
+    PAY_TOLERANCE,
+    with_expected_log_pay,
+)
 from wagecurve.operators.joins import spread_join
 from wagecurve.schema import SALARY, STANDARD_LEVELS
 from wagecurve.sources.scratch import materialize
@@ -69,7 +74,8 @@ def predict_levels(
     )
     training = records.where("trains")
     paid = training.where(F.col(SALARY) > 0)
-    pay_model = fit_effects(paid, [*_PAY_FACTORS, "work_year"], F.log(SALARY), F.lit(1))
+    factors = [*_PAY_FACTORS, "work_year"]
+    pay_model = fit_effects(paid, factors, F.log(SALARY), F.lit(1), PAY_TOLERANCE)
     predicted = _learn(training, pay_model).likeliest().alias("predicted_level")
     scored = with_expected_log_pay(records.where("NOT trains"), pay_model, JOB_FACTORS)
     return scored.select(*salaries.columns, "known_level", predicted)

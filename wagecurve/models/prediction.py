@@ -17,6 +17,8 @@ from wagecurve.sources.scratch import materialize
 
 LAST_TRAINING_YEAR = 2025
 RECENT_YEARS = 5
+# Effects within a hundredth of pay are far more exact than any prediction from them.
+PAY_TOLERANCE = 0.01
 
 JOB_FACTORS = (
     "job_title",
@@ -40,7 +42,8 @@ def train_salary_model(
     """The effects of a record's attributes, level and year on its log salary."""
     past = salaries.where((F.col("work_year") <= last_year) & (F.col(SALARY) > 0))
     training = weighted_salaries(past, levels)
-    return fit_effects(training, [*SALARY_FACTORS, "work_year"], F.log(SALARY), F.col("copies"))
+    factors = [*SALARY_FACTORS, "work_year"]
+    return fit_effects(training, factors, F.log(SALARY), F.col("copies"), PAY_TOLERANCE)
 
 
 def predict_salaries(
@@ -72,7 +75,8 @@ def forecast_next_means(
     weighted = weighted_salaries(salaries.where(F.col("work_year") <= next_year), levels)
     groups = materialize(with_mean(group_totals(weighted, extra=log_sums)))
     history = groups.where(f"{is_past} AND n_paid > 0")
-    model = fit_effects(history, GROUP_KEY, F.expr("log_total / n_paid"), F.col("n_paid"))
+    log_mean = F.expr("log_total / n_paid")
+    model = fit_effects(history, GROUP_KEY, log_mean, F.col("n_paid"), PAY_TOLERANCE)
 
     series = (
         with_effect_sum(groups, model, ["work_year"])
