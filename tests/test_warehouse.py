@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from wagecurve import Warehouse
 from wagecurve.plans.upkeep import replace_keys
-from wagecurve.sources import tables as tables_module
+from wagecurve.sources import parquet_table
 from wagecurve.sources.tables import ConcurrentChangeError
 
 
@@ -36,7 +36,7 @@ def test_any_sequence_of_writes_matches_a_list(spark, warehouse, monkeypatch):
         expected += [] if action == "delete" else batch
         assert_same_rows(warehouse.table("t"), expected)
 
-    monkeypatch.setattr(tables_module, "FEWEST_PARTITIONS", 1)
+    monkeypatch.setattr(parquet_table, "FEWEST_PARTITIONS", 1)
     with warehouse.transaction() as tables:
         tables.compact("t")
     assert len(warehouse.snapshot().folders()) == 1

@@ -92,6 +92,8 @@ def merge_events(tables: Transaction, events: Mapping[str, DataFrame]) -> DataFr
     """
     if not events:
         raise ValueError("Give at least one change feed")
+    for table, rows in events.items():
+        tables.create_if_absent(table, rows.drop("seq", "deleted").schema)
     ledgers = {table: _ledger_of(tables, table) for table in events}
     applied = {table: tables.around(ledgers[table], rows, BY_ID) for table, rows in events.items()}
     pending = materialize(pending_events(events, applied))

@@ -40,9 +40,9 @@ def read_records(spark: SparkSession, folder: str, only: DataFrame | None = None
     starts = _split_starts(lines)
     if only is not None:
         starts = starts.join(only, "uri", "semi")
-    starts = materialize(starts.select("*", *_file_identity(location)).drop("uri"))
+    starts = starts.select("*", *_file_identity(location)).drop("uri")
     text = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS csv_text"
-    return _records(lines.join(starts, "split")).selectExpr(*_RECORD, text)
+    return materialize(_records(lines.join(starts, "split")).selectExpr(*_RECORD, text))
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:

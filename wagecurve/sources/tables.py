@@ -8,45 +8,30 @@ A table that is changed by key is kept in partitions, and a change rewrites only
 """
 
 import json
-import math
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import asdict
 from typing import Any, TypedDict
 from weakref import WeakValueDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagecurve.session import empty_table
 from wagecurve.sources.folders import Folder
+from wagecurve.sources.parquet_table import UNPARTITIONED, ParquetTable
 
-ROWS_PER_PARTITION = 8_000_000
-FEWEST_PARTITIONS = 8
-
-_PARTITION = "_partition"
-_UNPARTITIONED = "all"
 _PARALLEL_WRITES = 6
 
 _writers: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
 
 
-class _Table(TypedDict):
-    schema: dict
-    origin: str
-    revision: str
-    partitioned_by: str | None
-    partitions: int
-    folders: dict[str, list[str]]
-
-
 class _Manifest(TypedDict):
     version: int
-    tables: dict[str, _Table]
+    tables: dict[str, ParquetTable]
     marks: dict[str, Any]
 
 
@@ -62,7 +47,6 @@ class Snapshot:
         self.version = manifest["version"]
         self._tables = manifest["tables"]
         self._marks = manifest["marks"]
-        self._located: dict[tuple[DataFrame, str], list[str]] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -71,17 +55,18 @@ class Snapshot:
         return sorted(self._tables)
 
     def schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._entry(name)["schema"])
+        return StructType.fromJson(self._entry(name).schema)
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, self._folders(name))
+        return self._entry(name).read(self.spark)
 
     def around(self, name: str, keys: DataFrame, by: str) -> DataFrame:
         """The partitions that can hold the keys, if the SQL expressions ``by`` partition the table.
 
         Otherwise it is the whole table.
         """
-        return self._read(name, self._touched(name, keys, by))
+        entry = self._entry(name)
+        return entry.read(self.spark, entry.partitions_of(keys, by))
 
     def sql(self, text: str) -> DataFrame:
         """Run SQL after registering every table as a temporary view of the same name."""
@@ -93,13 +78,13 @@ class Snapshot:
         """A value that a job committed along with its tables, such as its last batch number."""
         return self._marks.get(name, default)
 
-    def origin(self, name: str) -> str:
+    def origin(self, name: str) -> str | None:
         """Stays the same while a table is changed, and differs once it has been replaced."""
-        return self._entry(name)["origin"]
+        return self.mark(f"origin:{name}")
 
     def revisions(self, *names: str) -> list[str | None]:
         """Differs after any write to one of the tables."""
-        return [self._entry(name)["revision"] if name in self else None for name in names]
+        return [self.mark(f"revision:{name}") for name in names]
 
     def is_current(self, result: str, inputs: Iterable[str]) -> bool:
         """Whether neither a result nor its input tables were written since ``mark_current``."""
@@ -107,28 +92,10 @@ class Snapshot:
 
     def folders(self) -> set[str]:
         """Every folder this snapshot reads. Others are needed only by older snapshots."""
-        lists = (paths for name in self._tables for paths in self._folders(name).values())
+        lists = (paths for name in self._tables for paths in self._entry(name).folders.values())
         return set().union(*lists)
 
-    def _touched(self, name: str, keys: DataFrame, by: str) -> list[str]:
-        if self._entry(name)["partitioned_by"] != by:
-            return list(self._folders(name))
-        partition = _partition_of(self._entry(name))
-        if (keys, partition) not in self._located:
-            found = keys.selectExpr(partition).distinct().collect()
-            self._located[keys, partition] = [f"{_PARTITION}={number}" for (number,) in found]
-        return self._located[keys, partition]
-
-    def _read(self, name: str, partitions: Iterable[str]) -> DataFrame:
-        folders = self._folders(name)
-        if paths := [path for partition in partitions for path in folders.get(partition, [])]:
-            return self.spark.read.schema(self.schema(name)).parquet(*paths)
-        return empty_table(self.spark, self.schema(name))
-
-    def _folders(self, name: str) -> dict[str, list[str]]:
-        return self._entry(name)["folders"]
-
-    def _entry(self, name: str) -> _Table:
+    def _entry(self, name: str) -> ParquetTable:
         if name not in self:
             raise KeyError(f"No table {name!r}; the warehouse has {self.names()}")
         return self._tables[name]
@@ -157,15 +124,8 @@ class Transaction(Snapshot):
         """Start a table without rows, in place of any of that name."""
         if not name.isidentifier() or name.startswith("_"):
             raise ValueError(f"A table name must be an identifier starting with a letter: {name!r}")
-        origin = uuid.uuid4().hex
-        self._tables[name] = _Table(
-            schema=schema.toNullable().jsonValue(),
-            origin=origin,
-            revision=origin,
-            partitioned_by=None,
-            partitions=1,
-            folders={},
-        )
+        self._tables[name] = ParquetTable(schema.toNullable().jsonValue())
+        self._marks[f"origin:{name}"] = self._marks[f"revision:{name}"] = uuid.uuid4().hex
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
         if name not in self:
@@ -174,23 +134,19 @@ class Transaction(Snapshot):
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet data, which is never altered."""
         self.create(name, schema)
-        self._entry(name)["folders"][_UNPARTITIONED] = [Folder(self.spark, path).path]
+        self._entry(name).folders[UNPARTITIONED] = [Folder(self.spark, path).path]
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the table's rows and schema, creating it if absent."""
         self.create(name, rows.schema)
-        self._write(name, rows)
+        self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows by column name. A column that either side lacks reads as null there."""
         self.create_if_absent(name, rows.schema)
-        columns = {column.name: column for column in self.schema(name)}
-        for column in rows.schema.toNullable():
-            if columns.setdefault(column.name, column).dataType != column.dataType:
-                raise TypeError(f"{name} stores {columns[column.name]}, but was given {column}")
-        schema = StructType(list(columns.values())).jsonValue()
-        self._entry(name).update(schema=schema, revision=uuid.uuid4().hex)
-        self._write(name, rows)
+        self._entry(name).add_columns(rows.schema)
+        self._write(name, ParquetTable.append, rows)
+        self.set_mark(f"revision:{name}", uuid.uuid4().hex)
 
     def rewrite(
         self, name: str, keys: DataFrame, by: str, change: Callable[[DataFrame], DataFrame]
@@ -199,51 +155,27 @@ class Transaction(Snapshot):
 
         The first such write partitions the whole table; later ones leave other partitions alone.
         """
-        touched = self._touched(name, keys, by)
-        changed = change(self._read(name, touched))
-        if self._entry(name)["partitioned_by"] != by:
-            self._lay_out(name, by)
-        for partition in touched:
-            self._folders(name).pop(partition, None)
-        self.append(name, changed)
+        self._write(name, ParquetTable.rewrite, keys, by, change)
+        self.set_mark(f"revision:{name}", uuid.uuid4().hex)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown: one folder per partition, as many as its size needs."""
-        rows = self.table(name)
-        self._lay_out(name, self._entry(name)["partitioned_by"])
-        self._write(name, rows)
+        self._write(name, ParquetTable.compact, self.spark)
 
     def wait(self) -> None:
         """Wait for all writes so far, and raise the error of any that failed."""
         for write in self._writes.values():
             write.result()
 
-    def _lay_out(self, name: str, by: str | None) -> None:
-        needed = math.ceil(self.table(name).count() / ROWS_PER_PARTITION)
-        partitions = max(needed, FEWEST_PARTITIONS)
-        self._entry(name).update(partitioned_by=by, partitions=partitions, folders={})
-
-    def _write(self, name: str, rows: DataFrame) -> None:
-        entry, folders = self._entry(name), self._folders(name)
+    def _write(self, name: str, method: Callable[..., None], *arguments: object) -> None:
         path = f"{self._root}/{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
+        in_this_job = inheritable_thread_target(self.spark)(method)
+        self._writes[name] = self._pool.submit(in_this_job, self._entry(name), *arguments, path)
 
-        def whole() -> None:
-            rows.write.parquet(path)
-            folders.setdefault(_UNPARTITIONED, []).append(path)
-
-        def in_partitions() -> None:
-            dealt = rows.withColumn(_PARTITION, F.expr(_partition_of(entry)))
-            dealt.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
-            for partition in Folder(self.spark, path).names(f"{_PARTITION}=*"):
-                folders.setdefault(partition, []).append(f"{path}/{partition}")
-
-        write = in_partitions if entry["partitioned_by"] else whole
-        self._writes[name] = self._pool.submit(inheritable_thread_target(self.spark)(write))
-
-    def _folders(self, name: str) -> dict[str, list[str]]:
+    def _entry(self, name: str) -> ParquetTable:
         if name in self._writes:
             self._writes[name].result()
-        return super()._folders(name)
+        return super()._entry(name)
 
 
 class TableStore:
@@ -277,16 +209,16 @@ class TableStore:
         """Commit the block's changes when it ends without an error."""
         with self._turn, ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
             manifest = self._newest()
-            before = json.dumps(manifest)
+            before = _as_json(manifest)
             transaction = Transaction(self.spark, manifest, self.root, pool)
             yield transaction
             transaction.wait()
-            if json.dumps(manifest) != before:
+            if _as_json(manifest) != before:
                 self._publish(manifest | {"version": manifest["version"] + 1})
 
     def _publish(self, manifest: _Manifest) -> None:
         try:
-            self._manifests.publish_text(_manifest_name(manifest["version"]), json.dumps(manifest))
+            self._manifests.publish_text(_manifest_name(manifest["version"]), _as_json(manifest))
         except FileExistsError as conflict:
             raise ConcurrentChangeError(self.root) from conflict
 
@@ -301,11 +233,13 @@ class TableStore:
         self._known_version = version
         if version == 0:
             return _Manifest(version=0, tables={}, marks={})
-        return json.loads(self._manifests.read_text(_manifest_name(version)))
+        manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
+        tables = {name: ParquetTable(**entry) for name, entry in manifest["tables"].items()}
+        return manifest | {"tables": tables}
 
 
-def _partition_of(entry: _Table) -> str:
-    return f"pmod(xxhash64({entry['partitioned_by']}), {entry['partitions']})"
+def _as_json(manifest: _Manifest) -> str:
+    return json.dumps(manifest, default=asdict)
 
 
 def _manifest_name(version: int) -> str:
