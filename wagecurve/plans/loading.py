@@ -103,7 +103,8 @@ def load_unique(warehouse: Warehouse, records: DataFrame, table: str = SALARIES_
     with warehouse.transaction() as tables:
         tables.create_if_absent(table, SALARIES)
         checked = materialize(check(records, tables.schema(table)))
-        decided = materialize(csv_records.reject_id_conflicts(checked, tables.table(table)))
+        stored = tables.around(table, checked.select("row.id"), BY_ID)
+        decided = materialize(csv_records.reject_id_conflicts(checked, stored))
         store_checked(tables, table, decided)
     unreadable = F.col("reason").isin(csv_records.MALFORMED, csv_records.BAD_INTEGER)
     return decided.select(

@@ -129,7 +129,7 @@ def _store_events(tables: Transaction, pending: DataFrame) -> DataFrame | None:
 def _ledger_of(tables: Transaction, table: str) -> str:
     ledger = f"{table}_applied"
     if tables.mark(ledger) != tables.origin(table):
-        tables.create(ledger, APPLIED_CHANGES)
+        tables.create(ledger, APPLIED_CHANGES, BY_ID, expected_rows=tables.table(table).count())
         tables.set_mark(ledger, tables.origin(table))
     return ledger
 

@@ -36,7 +36,7 @@ class ParquetTable:
 
     def partitions_of(self, keys: DataFrame, by: str) -> list[str]:
         """The partitions that can hold the keys; all, unless it is partitioned ``by`` them."""
-        if self.partitioned_by != by:
+        if self.partitioned_by != by or not self.folders:
             return list(self.folders)
         numbers = keys.selectExpr(self._partition()).distinct().collect()
         return sorted(self.folders.keys() & {f"{_PARTITION}={number}" for (number,) in numbers})
@@ -61,15 +61,19 @@ class ParquetTable:
         for partition in touched:
             del self.folders[partition]
         if self.partitioned_by != by:
-            self.partitioned_by = by
-            self.partitions = _partitions_for(stored.count() if touched else 0)
+            self.lay_out(by, stored.count())
         self.append(change(stored), path)
 
     def compact(self, spark: SparkSession, path: str) -> None:
         stored = self.read(spark)
-        self.folders, self.partitions = {}, _partitions_for(stored.count())
+        self.lay_out(self.partitioned_by, stored.count())
         self.append(stored, path)
 
+    def lay_out(self, by: str | None, expected_rows: int) -> None:
+        """Start again without rows, in enough partitions for so many."""
+        self.folders, self.partitioned_by = {}, by
+        self.partitions = max(math.ceil(expected_rows / ROWS_PER_PARTITION), FEWEST_PARTITIONS)
+
     def add_columns(self, incoming: StructType) -> None:
         columns = {column.name: column for column in StructType.fromJson(self.schema)}
         for column in incoming.toNullable():
@@ -79,7 +83,3 @@ class ParquetTable:
 
     def _partition(self) -> str:
         return f"pmod(xxhash64({self.partitioned_by}), {self.partitions})"
-
-
-def _partitions_for(rows: int) -> int:
-    return max(math.ceil(rows / ROWS_PER_PARTITION), FEWEST_PARTITIONS)

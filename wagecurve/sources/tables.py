@@ -120,11 +120,14 @@ class Transaction(Snapshot):
         """Record that a table or other result now agrees with the tables it is derived from."""
         self.set_mark(f"current:{result}", self.revisions(result, *inputs))
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Start a table without rows, in place of any of that name."""
+    def create(
+        self, name: str, schema: StructType, by: str | None = None, expected_rows: int = 0
+    ) -> None:
+        """Start a table without rows, in place of any of that name; ``by`` partitions it."""
         if not name.isidentifier() or name.startswith("_"):
             raise ValueError(f"A table name must be an identifier starting with a letter: {name!r}")
         self._tables[name] = ParquetTable(schema.toNullable().jsonValue())
+        self._tables[name].lay_out(by, expected_rows)
         self._marks[f"origin:{name}"] = self._marks[f"revision:{name}"] = uuid.uuid4().hex
 
     def create_if_absent(self, name: str, schema: StructType) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wagecurve.models.trend import answer_requests
 from wagecurve.plans.loading import check, store_checked
-from wagecurve.plans.upkeep import append_rows, ensure_means
+from wagecurve.plans.upkeep import BY_SERIES, append_rows, ensure_means
 from wagecurve.schema import MEANS_TABLE, SALARIES, SALARIES_TABLE, TREND_REQUESTS
 from wagecurve.session import empty_table
 from wagecurve.sources.csv_reader import read_records, scan_files
@@ -56,7 +56,8 @@ def stream_requests(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) ->
     """Answer each arriving trend request once, from the means stored at that time."""
 
     def answer(tables: Transaction, requests: DataFrame) -> None:
-        tables.append(ANSWERS_TABLE, answer_requests(tables.table(MEANS_TABLE), requests))
+        means = tables.around(MEANS_TABLE, requests, BY_SERIES)
+        tables.append(ANSWERS_TABLE, answer_requests(means, requests))
 
     with warehouse.transaction() as tables:
         if ANSWERS_TABLE not in tables:

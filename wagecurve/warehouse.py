@@ -1,4 +1,4 @@
-"""The stored tables of one salary survey."""
+"""The stored salaries, levels and everything derived from them."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
