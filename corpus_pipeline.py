@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All
-but the last return the columns that they were given, with ``n_chars`` following the text. Null
-texts, null and repeated ids and empty tables are treated as the stage's operator describes.
+but the last return the columns that they were given, whatever their names, with ``n_chars``
+following the text. Every stage reads texts whole and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +20,20 @@ from wagecurve.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the fixed checks, as null texts do, or a rule learned from ``labels``."""
+    """Drop what fails the fixed checks, as null texts do, or a rule learned from ``labels``.
+
+    Rows with a null or repeated id are judged like any other.
+    """
     rules = learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
     return judge_quality(_beside_row(docs), rules).where("kept").select("row.*")
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that an earlier document holds, and drop documents that lose every word."""
+    """Cut the lines that an earlier document holds, and drop documents that lose every word.
+
+    A null or empty text stays as it is. Rows that share an id are one document, and a row without
+    an id loses only lines that two others share.
+    """
     cut = drop_shared_lines(_beside_row(docs))
     is_untouched = F.col("n_dropped") == 0
     left = cut.where(is_untouched | F.col("text").rlike(WORD))
@@ -34,18 +41,24 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked at a similarity of 0.8 on five-word shingles, keep the smallest id."""
+    """Of documents linked at a similarity of 0.8 on five-word shingles, keep the smallest id.
+
+    Texts without words and rows without an id all stay. Of rows that share an id, one does.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, numbers and secrets by marks. Every document stays."""
+    """Replace addresses, numbers and secrets by marks. Every row stays, and null stays null."""
     tagger = train_tagger(label_by_patterns(docs))
     return _rewritten(redact_personal_data(_beside_row(docs), tagger))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ids and its place in a sequence."""
+    """Each piece of each document with its token ids and its place in a sequence.
+
+    Every row is a document, whatever its id. A null or empty text is the end id alone.
+    """
     tokenizer = ByteBpe.from_json(spark, vocabulary_file(f"{VOCABULARY}.json"))
     packed = pack_pieces(cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -72,7 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_row(docs: DataFrame) -> DataFrame:
-    """The id and text beside the whole ``row``, where no column of an operator can replace its own."""
+    """The id and text beside the whole ``row``, whose columns no operator can then replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
