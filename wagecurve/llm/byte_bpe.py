@@ -5,6 +5,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -38,7 +39,7 @@ WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _LOOKUP_BYTES = 10 * 2**20
 _OUTPUT_BYTES = 2**20
 _REMEMBERED_WORDS = 350_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -126,7 +127,7 @@ class Codec:
     """Codes batches of texts, passing each distinct word through the tokenizer only once.
 
     The split pattern always starts a new match at a space that precedes anything but white space.
-    Texts are cut there, and the ids of the words seen earliest are remembered between batches.
+    Texts are cut there, and the ids of the commonest words are remembered between batches.
     """
 
     def __init__(self, definition: str):
@@ -145,6 +146,7 @@ class Codec:
         self._starts_word = np.ones(256, dtype=bool)
         self._starts_word[[*WHITE_SPACE_LEADS, *(token[0] for token in special.values())]] = False
         self._words = self._word_ids = pa.array([], pa.binary())
+        self._uses = np.empty(0, np.int64)
 
     def encode(self, batch: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Small runs of the texts, each with its ids end to end and their bounds per text."""
@@ -189,23 +191,26 @@ class Codec:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         word_ids = pa.concat_arrays([self._word_ids, self._tokenize(coded.dictionary[known:])])
-        self._words = coded.dictionary[:_REMEMBERED_WORDS]
-        self._word_ids = word_ids[:_REMEMBERED_WORDS]
+        uses = np.bincount(coded.indices.to_numpy())
+        uses[:known] += self._uses - 1
+        common = np.sort(np.argsort(-uses)[:_REMEMBERED_WORDS])
+        self._words, self._word_ids = coded.dictionary.take(common), word_ids.take(common)
+        self._uses = uses[common]
         return coded.indices[known:], word_ids
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        found = [np.empty(0, np.int32)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.string())
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [some.to_numpy(zero_copy_only=False).tolist()],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            found.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(found)
-        word_bounds = from_binary(words, np.uint8)[1]
-        return to_binary(ids, np.searchsorted(bounds_of(self._sizes[ids]), word_bounds))
+        """Words are passed on in runs, as long as the split pattern will part them again."""
+        data, bounds = from_binary(words, np.uint8)
+        first, second = (data.take(bounds[:-1] + step, mode="clip") for step in (0, 1))
+        parts_again = (first == ord(" ")) & self._starts_word[second] & (np.diff(bounds) > 1)
+        parts_again[::_WORDS_PER_CALL] = False
+        runs = to_binary(data, bounds[~np.append(parts_again, False)]).cast(pa.string())
+        encodings = (
+            self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+            for run in runs.to_pylist()
+        )
+        ids = np.fromiter(chain.from_iterable(encodings), np.int32)
+        return to_binary(ids, np.searchsorted(bounds_of(self._sizes[ids]), bounds))
 
 
 @lru_cache(maxsize=1)
