@@ -7,13 +7,14 @@ from statistics import fmean
 
 import pytest
 
+from tests.brute_force import read_rows
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ascii_lower, plan_text, prose, read_rows, with_clashes
+from tests.llm.corpus import ascii_lower, plan_text, prose, with_clashes
 from wagecurve.llm import queries, url_filter
 from wagecurve.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, filter_urls
 
 RULED = [
-    ("https://WWW.Example.ORG/en/12?x=/es/", "www.example.org", "/en/12", "example.org/en/1", BLOCK),
+    ("https://M.Example.ORG/en/12?x=/es/", "m.example.org", "/en/12", "example.org/en/1", BLOCK),
     ("http://example.org/en/2#top", "example.org", "/en/2", "org/", ALLOW),
     ("http://badexample.org/es/", "badexample.org", "/es/", "org/", ALLOW),
     ("http://example.org?/es/", "example.org", "", None, None),
@@ -51,7 +52,8 @@ def log_likelihood(url: str, examples: list[str], order: int) -> float:
 
 
 def test_the_longest_fitting_rule_wins(spark):
-    assert_same_rows(apply_rules(pages_of(spark, [row[0] for row in RULED]), queries.URL_RULES), RULED)
+    pages = pages_of(spark, [row[0] for row in RULED])
+    assert_same_rows(apply_rules(pages, queries.URL_RULES), RULED)
 
 
 def test_ratios_equal_a_plain_model_on_odd_and_repeated_rows(spark, capsys):
@@ -83,11 +85,11 @@ def test_urls_without_a_rule_are_judged_like_those_they_resemble(spark):
     assert fmean(row.verdict == truth[row.url] for row in unruled) > 0.95
 
 
-def test_calibration_recovers_known_odds(spark):
-    examples = spark.range(40_000).selectExpr("id / 10000 - 2.0D AS log_ratio", "rand(1) AS draw")
-    verdict = "if(draw < 1 / (1 + exp(1 - 3 * log_ratio)), 'block', 'allow') AS verdict"
-    line = url_filter.calibrate(examples.selectExpr("log_ratio", verdict))
-    assert line == pytest.approx((3, -1), abs=0.15)
+def test_calibration_recovers_the_true_ratio_however_rare_blocking_is(spark):
+    examples = spark.range(100_000).selectExpr(
+        "if(id % 10 = 0, 2, 0) + randn(1) AS log_ratio", "if(id % 10 = 0, 'block', 'allow') verdict"
+    )
+    assert url_filter.calibrate(examples) == pytest.approx((2, -2), abs=0.1)
 
 
 @pytest.mark.parametrize("urls", [[], ["http://a.org/", "http://b.net/"]])
@@ -98,5 +100,6 @@ def test_without_blocked_examples_nothing_is_blocked(spark, urls):
 
 def test_every_sample_page_gets_one_verdict(spark, sample):
     found = queries.url_verdicts(spark, sample).collect()
-    assert sorted(row.page_id for row in found) == [row["page_id"] for row in read_rows(sample, "pages")]
+    pages = read_rows(sample, "pages")
+    assert sorted(row.page_id for row in found) == [row["page_id"] for row in pages]
     assert {row.verdict for row in found if row.rule is None} == {ALLOW, BLOCK}

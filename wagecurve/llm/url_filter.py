@@ -144,13 +144,16 @@ def log_likelihood_ratios(urls: DataFrame, counts: DataFrame, order: int) -> Dat
 
 
 def calibrate(examples: DataFrame) -> tuple[float, float]:
-    """Slope and intercept of the log-odds of being blocked, given ``log_ratio`` (Platt scaling).
+    """Slope and intercept that turn ``log_ratio`` into log-odds of being blocked (Platt scaling).
 
+    Both verdicts weigh the same, since how many URLs the rules cover says nothing about the others.
     The fit uses a histogram of the ratios in steps of 0.01. A weak prior pulls it towards the
     uncalibrated ratio, which keeps it finite when examples are few or perfectly separated.
     """
     bins = examples.groupBy(F.round("log_ratio", 2), F.col("verdict") == BLOCK).count()
-    ratio, blocked, weight = np.array(sorted(bins.collect()), dtype=float).reshape(-1, 3).T
+    ratio, blocked, count = np.array(sorted(bins.collect()), dtype=float).reshape(-1, 3).T
+    blocked_share = count @ blocked / max(count.sum(), 1)
+    weight = count * np.where(blocked, 1 - blocked_share, blocked_share)
     design = np.column_stack([ratio, np.ones_like(ratio)])
     prior, pull = np.array([1.0, 0.0]), 0.1
 
