@@ -7,7 +7,6 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +48,15 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in (*names, "a.b `c`")})
 
 
-def read_rows(folder: str, table: str) -> list[dict]:
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
-
-
 def query_documents(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
         return connection.sql(sql).to_arrow_table()
 
 
-def link_classes(ids: Sequence[int], links: Iterable[tuple[int, int]]) -> dict[int, tuple[int, int]]:
+def link_classes(
+    ids: Sequence[int], links: Iterable[tuple[int, int]]
+) -> dict[int, tuple[int, int]]:
     """Per id, its number of links and the smallest id that it reaches."""
     partners = {one: set() for one in ids}
     for left, right in links:

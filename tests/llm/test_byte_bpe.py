@@ -5,10 +5,10 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
+from tests.brute_force import read_rows
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose, read_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashes
 from wagecurve.llm import byte_bpe, queries
 from wagecurve.llm.byte_bpe import ByteBpe, Codec, vocabulary_file
 
@@ -27,7 +27,7 @@ def test_cutting_and_remembering_words_changes_no_id_or_offset(plain_tokenizer,
     codec, texts, found = Codec(plain_tokenizer.to_str()), tricky_texts(5000), []
     for some, ids, bounds in codec.encode(pa.array(texts)):
         spans = list(zip(*codec.character_spans(some, ids, bounds)))
-        found += [(ids[start:end].tolist(), spans[start:end]) for start, end in zip(bounds, bounds[1:])]
+        found += [(ids[own].tolist(), spans[own]) for own in map(slice, bounds, bounds[1:])]
     assert found == [(one.ids, one.offsets) for one in map(plain_tokenizer.encode, texts)]
 
 
@@ -41,18 +41,22 @@ def test_the_query_encodes_as_tiktoken_and_decodes_exactly(spark, sample, tmp_pa
 
     lines = vocabulary_file(f"{queries.VOCABULARY}.tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     expected = []
     for doc_id, text in rows:
         ids = encoding.encode_ordinary(text or "")
-        digests = (sha256(one.encode()).hexdigest() for one in (" ".join(map(str, ids)), text or ""))
+        spelled = " ".join(map(str, ids))
+        digests = (sha256(one.encode()).hexdigest() for one in (spelled, text or ""))
         expected.append((doc_id, len(ids), *digests, len(text or "")))
     assert_same_rows(queries.token_round_trip(spark, str(tmp_path)), expected)
 
 
 def test_decoding_joins_split_characters_and_marks_cut_ones(spark, tokenizer, plain_tokenizer):
     ids = plain_tokenizer.encode("a😀").ids
-    cases = [(ids, "a😀"), (ids[:-1], "a\ufffd"), ([None, -1, 10**6, ids[0]], "a"), ([], ""), (None, "")]
+    cases = [(ids, "a😀"), (ids[:-1], "a\ufffd"), ([None, -1, 10**6, ids[0]], "a")]
+    cases += [([], ""), (None, "")]
     rows = spark.createDataFrame(cases, "ids array<int>, text string").coalesce(1)
     assert_same_rows(rows.select("ids", tokenizer.decode("ids")), cases)
 

@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashes
 from wagecurve.llm.packing import ID_TYPE
 from wagecurve.sources.scratch import materialize
@@ -45,10 +47,12 @@ def test_every_stage_takes_effect(spark, tmp_path, plain_tokenizer):
     assert texts == clean | {42: f"{own} [EMAIL] end", None: planted[None]}
 
 
-def test_texts_without_words_pass_the_line_stage_as_they_are(spark):
-    rows = list(enumerate(ODD_TEXTS))
-    kept = corpus_pipeline.remove_shared_lines(spark, documents_of(spark, rows), "")
-    assert sorted(kept.collect()) == rows
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:-1])
+def test_odd_rows_pass_the_middle_stages_as_they_are(spark, name, stage):
+    rows = [(None, None), (None, "no id"), *enumerate(ODD_TEXTS)]
+    docs = documents_of(spark, [*rows, rows[-1]]).withColumn("n_chars", F.lit(None).cast("long"))
+    expected = rows if name == "ngram_jaccard_join" else [*rows, rows[-1]]
+    assert_same_rows(stage(spark, docs, ""), [(*row, None) for row in expected])
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

@@ -29,7 +29,8 @@ def test_shared_lines_stay_only_under_the_smallest_id(spark):
         (None, "first own line", 2, 1),
         (8, "", 1, 0),
     ]
-    assert_same_rows(found.select(*COUNTED, *clashing[1:]), [(*row, *["mine"] * 6) for row in expected])
+    assert_same_rows(found.select(*COUNTED), expected)
+    assert set(found.select(*clashing[1:]).collect()) == {("mine",) * 6}
 
 
 def test_the_threshold_counts_documents_not_lines(spark):

@@ -8,16 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import read_rows
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    ascii_lower,
-    documents_of,
-    prose,
-    read_rows,
-    with_clashes,
-    words_of,
-)
+from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents_of, prose, with_clashes, words_of
 from wagecurve.llm import queries
 from wagecurve.llm.arrays import bounds_of
 from wagecurve.llm.hidden_markov import HiddenMarkov
@@ -41,7 +34,8 @@ def unigram_scores(rows: list[tuple]) -> list[tuple]:
 
 def test_recursions_equal_summing_over_every_state_path():
     dice = np.random.default_rng(15)
-    model = HiddenMarkov(*(dice.dirichlet([1] * width, rows) for width, rows in [(3, None), (3, 3), (4, 3)]))
+    shapes = [(3, None), (3, 3), (4, 3)]
+    model = HiddenMarkov(*(dice.dirichlet([1] * width, rows) for width, rows in shapes))
     sequences = [dice.integers(0, 4, length) for length in (3, 1, 6, 3, 2)]
     likelihoods, counts = [], model.no_counts()
     for symbols in sequences:
@@ -63,7 +57,7 @@ def test_recursions_equal_summing_over_every_state_path():
 @pytest.mark.parametrize("held_out", ["doc_id % 3 = 0", "true"])
 def test_one_state_is_the_unigram_model_on_odd_rows(spark, held_out):
     dice = random.Random(16)
-    texts = [*ODD_TEXTS, *ODD_TEXTS[::-1], *(prose(dice, count, "abC") for count in (9, 300, 40_000))]
+    texts = ODD_TEXTS + ODD_TEXTS[::-1] + [prose(dice, count, "abC") for count in (9, 300, 40_000)]
     rows = [*enumerate(texts), (4, texts[4]), (None, "no id")]
     documents = with_clashes(documents_of(spark, rows), "block", "score", "word", "held_out")
     flagged = documents.withColumn("flag", F.expr(held_out))
@@ -88,5 +82,5 @@ def test_states_predict_held_out_documents_better_than_unigrams(spark, sample):
     ]
     assert_same_rows([row[:-1] for row in found], unigram_scores(rows))
     held_out = [row for row in found if row.held_out]
-    gain = sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out)
-    assert gain > 0.1
+    gain = sum(row.score - row.base_score for row in held_out)
+    assert gain > 0.1 * sum(row.n_tokens for row in held_out)

@@ -5,8 +5,8 @@ from itertools import accumulate, product
 import numpy as np
 import pytest
 
-from tests.brute_force import grouped
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose, read_rows, with_clashes
+from tests.brute_force import grouped, read_rows
+from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashes
 from wagecurve.llm import cutting_stock, queries
 from wagecurve.llm.packing import ID_TYPE, assemble_sequences, cut_pieces, pack_pieces
 
@@ -63,7 +63,8 @@ def test_sequences_hold_every_token_once(spark, tokenizer, plain_tokenizer, corp
     expected = []
     for doc_id, text in rows:
         ids = np.array([*plain_tokenizer.encode(text or "").ids, 1], ID_TYPE)
-        expected += [(doc_id, at, len(ids), ids[at : at + 32].tobytes()) for at in range(0, len(ids), 32)]
+        starts = range(0, len(ids), 32)
+        expected += [(doc_id, at, len(ids), ids[at : at + 32].tobytes()) for at in starts]
     described = [(row.doc_id, row.start, row.doc_tokens, bytes(row.ids)) for row in found]
     assert sorted(described, key=repr) == sorted(expected, key=repr)
     assert all(row.rank == "mine" and len(row.ids) == 4 * row.length for row in found)

@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.brute_force import read_rows
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose, read_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashes
 from wagecurve.llm import pii, queries
 from wagecurve.llm.arrays import bounds_of
 from wagecurve.llm.char_tagger import CharTagger
@@ -114,7 +115,8 @@ def test_irregular_forms_are_masked_and_harmless_numbers_stay(spark, tagger):
     masked |= {text: text for text in [*harmless, *ODD_TEXTS]}
     documents = documents_of(spark, [(None, text) for text in masked] * 2)
     found = pii.redact_personal_data(with_clashes(documents, "spans"), tagger)
-    assert_same_rows(found.select("text", "spans"), [(text, "mine") for text in masked.values()] * 2)
+    expected = [(text, "mine") for text in masked.values()]
+    assert_same_rows(found.select("text", "spans"), expected * 2)
 
 
 def test_a_very_long_text_is_read_to_its_end(spark, tagger):

@@ -4,16 +4,9 @@ from statistics import fmean
 
 import numpy as np
 
+from tests.brute_force import read_rows
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    documents_of,
-    plan_text,
-    prose,
-    read_rows,
-    with_clashes,
-    words_of,
-)
+from tests.llm.corpus import ODD_TEXTS, documents_of, plan_text, prose, with_clashes, words_of
 from wagecurve.llm import queries
 from wagecurve.llm.decision_list import Condition, Rule, learn_rules
 from wagecurve.llm.quality_rules import REPORTED_COUNTS, judge_quality, learn_quality_rules
@@ -42,7 +35,8 @@ def test_statistics_equal_plain_counting(spark):
     texts += [*ODD_TEXTS, prose(dice, 150_000), prose(dice, 50), prose(dice, 49)]
     rows = [(None, texts[30]), (0, texts[0]), *enumerate(texts)]
     documents = with_clashes(documents_of(spark, rows), "n_words", "kept", "_counts")
-    found = judge_quality(documents, []).select("doc_id", *REPORTED_COUNTS, "base_failed", "_counts")
+    judged = judge_quality(documents, [])
+    found = judged.select("doc_id", *REPORTED_COUNTS, "base_failed", "_counts")
     assert_same_rows(found, [(doc_id, *plain_counts(text), "mine") for doc_id, text in rows])
 
 
@@ -64,7 +58,7 @@ def test_the_first_fitting_rule_is_reported_and_nothing_is_counted_twice(spark,
     )
     plan = plan_text(judged.where("kept"), capsys)
     assert "Python" not in plan and "Exchange" not in plan
-    assert sum("regexp_extract_all" in line for line in plan.splitlines()) == 1
+    assert plan.count("array_distinct(flatten") == 1
 
 
 def test_covering_finds_conjunctions_through_label_noise():
@@ -88,13 +82,13 @@ def test_learned_rules_hold_on_unseen_documents(spark, data_root):
     )
     rules = learn_quality_rules(documents, labels.where("doc_id % 2 = 0"))
     unseen = documents.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    judged = judge_quality(unseen, rules).where("NOT base_failed").select("quality", "kept").collect()
+    judged = judge_quality(unseen, rules).where("NOT base_failed").drop("text").collect()
     assert fmean(row.kept for row in judged if row.quality) > 0.99
     assert fmean(row.kept for row in judged if not row.quality) < 0.1
 
 
 def test_without_usable_labels_there_are_no_rules(spark):
-    labels = spark.createDataFrame([(None, 0), (0, None), (1, 1), (1, 1)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(None, 0), (0, None), (1, 1), (1, 1)], ["doc_id", "quality"])
     for texts in ([], [prose(random.Random(5), 60)] * 2):
         documents = documents_of(spark, enumerate(texts))
         assert learn_quality_rules(documents, labels) == []
@@ -103,7 +97,8 @@ def test_without_usable_labels_there_are_no_rules(spark):
 
 def test_the_query_counts_every_sample_document(spark, sample):
     found = queries.quality_verdicts(spark, sample).collect()
-    expected = [(row["doc_id"], *plain_counts(row["text"])) for row in read_rows(sample, "documents")]
+    documents = read_rows(sample, "documents")
+    expected = [(row["doc_id"], *plain_counts(row["text"])) for row in documents]
     assert_same_rows([row[:7] for row in found], expected)
     outcomes = {(row.base_failed, row.kept) for row in found}
     assert outcomes == {(True, False), (False, False), (False, True)}

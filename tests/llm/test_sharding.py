@@ -50,7 +50,8 @@ def test_a_hot_key_is_numbered_by_many_tasks(spark, configure):
 
 def test_null_and_repeated_keys_and_clashing_columns_are_written_in_order(spark, tmp_path):
     rows = [(key, text) for key in (None, 1, 1, 2) for text in ODD_TEXTS]
-    records = with_clashes(documents_of(spark, rows), "shard", "SLOT", "_slice", "_earlier", "count")
+    clashing = ("shard", "SLOT", "_slice", "_earlier", "count")
+    records = with_clashes(documents_of(spark, rows), *clashing)
     sharded = assign_shards(records, "doc_id", [1] * 3)
     assert_gapless(sharded.collect())
     assert_same_rows(sharded.select("doc_id", "text", "_slice"), [(*row, "mine") for row in rows])

@@ -39,7 +39,9 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
-def from_binary(rows: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(
+    rows: pa.Array | pa.ChunkedArray, dtype: DTypeLike
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that ``to_binary`` was given. It also gives the bytes of texts."""
     rows = rows.cast(pa.large_binary())
     rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows

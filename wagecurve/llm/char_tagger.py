@@ -117,8 +117,9 @@ class CharTagger(NamedTuple):
 
         d_embedded = d_inputs[:-1, :, 1 : 1 + embedded]
         d_embedded = np.moveaxis(d_embedded[:, 0] + d_embedded[::-1, 1], 1, 0)
+        per_symbol = [np.bincount(symbols.flat, row.flat, len(_SYMBOLS)) for row in d_embedded]
         gradients = (
-            np.array([np.bincount(symbols.ravel(), row.ravel(), len(_SYMBOLS)) for row in d_embedded]),
+            np.array(per_symbol),
             (d_gates.reshape(len(symbols), 2, 4 * hidden, -1) @ inputs[:-1].mT).sum(axis=0),
             (d_scores @ inputs[1:, :, -hidden:].mT).sum(axis=0),
             d_transition,
@@ -174,4 +175,5 @@ def _crf_loss(
     observed_moves = (observed[:-1] @ observed[1:].mT).sum(axis=0)
     expected_moves = (forward[:-1] @ weights[1:].mT).sum(axis=0) * moves
     loss = log_total - np.sum(observed * scores) - np.sum(observed_moves * transition)
-    return loss, (forward * backward - observed).astype(scores.dtype), expected_moves - observed_moves
+    d_scores = (forward * backward - observed).astype(scores.dtype)
+    return loss, d_scores, expected_moves - observed_moves

@@ -10,7 +10,9 @@ import numpy as np
 _ZERO = 1e-7
 
 
-def merge_lengths(lengths: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def merge_lengths(
+    lengths: np.ndarray, counts: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Round ascending lengths up to at most ``most`` of them, where that wastes least."""
     counts = counts.copy()
     while len(lengths) > most:

@@ -11,7 +11,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.cast("string"), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:

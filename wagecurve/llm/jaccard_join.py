@@ -124,7 +124,8 @@ def _routes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     prefixes = sets.select("id", "size", F.explode("prefix").alias("token"))
     large_enough = threshold.denominator * F.col("largest") >= threshold.numerator * F.col("size")
-    met = spread_join(prefixes, entrances, ["token"]).where((F.col("smallest") < rank) & large_enough)
+    may_link = (F.col("smallest") < rank) & large_enough
+    met = spread_join(prefixes, entrances, ["token"]).where(may_link)
     visits = met.select("id", *_TREE, F.lit(False).alias("stored")).distinct()
     return visits.union(homes.select("id", *_TREE, F.lit(True)))
 

@@ -34,7 +34,8 @@ def drop_shared_lines(
     lines = F.split(text, "\n")
 
     def positions_to_drop() -> DataFrame:
-        exploded = keyed.select(*row_key, doc_id.alias("id"), F.posexplode(lines).alias("at", "line"))
+        numbered = F.posexplode(lines).alias("at", "line")
+        exploded = keyed.select(*row_key, doc_id.alias("id"), numbered)
         surplus = _surplus_lines(materialize(_hashed(exploded, min_length)), min_documents)
         return surplus.groupBy(*row_key).agg(F.collect_set("at").alias(dropped))
 
@@ -57,7 +58,9 @@ def _hashed(lines: DataFrame, min_length: int) -> DataFrame:
 
 
 def _surplus_lines(lines: DataFrame, min_documents: int) -> DataFrame:
-    holders = lines.groupBy("line").agg(F.count_distinct("id").alias("n"), F.min("id").alias("owner"))
+    holders = lines.groupBy("line").agg(
+        F.count_distinct("id").alias("n"), F.min("id").alias("owner")
+    )
     shared = holders.where(F.col("n") >= min_documents).select("line", "owner")
     is_surplus = ~F.col("id").eqNullSafe(F.col("owner"))
     return spread_join(lines, shared, ["line"]).where(is_surplus)

@@ -18,7 +18,7 @@ type Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
-    """One item per non-null fingerprint, under the smallest ``id``, with its number of ``copies``."""
+    """One item per non-null fingerprint, under the smallest ``id``, counting its ``copies``."""
     content = [name for name in items.columns if name not in ("id", "fingerprint")]
     return (
         items.where(F.col("fingerprint").isNotNull())
@@ -117,7 +117,8 @@ def _tile_links(members: pa.Table, probes: pa.Table, compare: Comparison) -> pa.
     member, probe = np.nonzero(linked)
     left, right = node[member], node[len(members) + probe]
 
-    n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+    n_links = np.bincount(left, copies[right], len(ids))
+    n_links += np.bincount(right, copies[left], len(ids))
     root = np.arange(len(ids))
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))

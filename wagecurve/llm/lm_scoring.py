@@ -90,7 +90,8 @@ def score_documents(
 def _tokens(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     words, codes, bounds = coded_words(block["text"])
     ended = np.insert(codes, bounds[1:], len(words))
-    return pa.concat_arrays([words, pa.array([END], words.type)]), ended, bounds + range(len(bounds))
+    tokens = pa.concat_arrays([words, pa.array([END], words.type)])
+    return tokens, ended, bounds + np.arange(len(bounds))
 
 
 def _count(block: pa.Table) -> pa.Table:
@@ -98,7 +99,8 @@ def _count(block: pa.Table) -> pa.Table:
     tokens, codes, bounds = _tokens(block)
     trains = np.repeat(~block["held_out"].to_numpy(), np.diff(bounds))
     counts = np.bincount(codes[trains], minlength=len(tokens))
-    return pa.table({"block": pa.repeat(block["block"][0], len(tokens)), "word": tokens, "n": counts})
+    number = pa.repeat(block["block"][0], len(tokens))
+    return pa.table({"block": number, "word": tokens, "n": counts})
 
 
 def _with_symbols(counts: DataFrame, frequent_words: int, ending_classes: int) -> DataFrame:

@@ -42,7 +42,7 @@ def cut_pieces(
                 yield to_binary(ended, bounds + np.arange(len(bounds)))
 
     text = F.make_valid_utf8(or_empty(named_column(text_column)))
-    encoded = documents.select(named_column(id_column).alias("doc_id"), ended_ids(text).alias("ids"))
+    encoded = documents.select(named_column(id_column), ended_ids(text)).toDF("doc_id", "ids")
     tokens, start = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long"), F.col("start")
     cut = encoded.withColumn("start", F.explode(F.sequence(F.lit(0), tokens - 1, F.lit(capacity))))
     own_ids = F.substring("ids", start * ID_TYPE.itemsize + 1, capacity * ID_TYPE.itemsize)
@@ -64,6 +64,7 @@ def pack_pieces(
     picks patterns within ``tolerance`` of the fewest sequences. Pieces are ranked within their
     class, and each rank has a place in one use of a pattern. Only the histogram and the plan, both
     bounded by the capacity, leave the executors, and a very common length is ranked by many tasks.
+    No piece is cut again, so long pieces without short ones to join them leave padding.
 
     Equal and repeated pieces each get a place of their own. Other columns are carried along unless
     they are named like the added ones. An empty table gives an empty result. A ``length`` that is

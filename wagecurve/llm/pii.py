@@ -52,11 +52,11 @@ def train_tagger(labelled: DataFrame, sample_size: int = 4000, steps: int = 500)
     """Train on rows of ``text`` and ``spans``: structs of ``kind``, ``start`` and ``end``.
 
     At most ``sample_size`` short passages are collected, from about as many texts chosen by hash:
-    around their spans and at a random place. Training mixes made-up values of every kind into them,
+    around their first spans and at a random place. Training mixes in made-up values of every kind,
     so it also works when there are none. Null texts, null spans and unknown kinds are ignored.
     """
     share = sample_size / max(labelled.count(), 1)
-    usable = F.filter("spans", lambda span: span["kind"].isin(*KINDS) & (span["start"] < span["end"]))
+    usable = F.filter("spans", lambda span: span.kind.isin(*KINDS) & (span.start < span.end))
     chosen = labelled.where((unit_hash("text") < share) & (F.col("text") != ""))
     chosen = chosen.select("text", F.coalesce(usable, F.array()).alias("spans"))
 
@@ -85,9 +85,9 @@ def find_personal_data(
 ) -> DataFrame:
     """Every row with its ``spans``: ``kind``, ``start``, ``end``, and ``learned`` if no pattern's.
 
-    Each text is read whole and alone, without a shuffle, so repeated rows get the same spans. A null
-    or empty text has none. Spans that start together are in the order of ``KINDS``. A column called
-    ``spans`` is replaced, and an empty table gives an empty result.
+    Each text is read whole and alone, without a shuffle, so repeated rows get the same spans. A
+    null or empty text has none. Spans that start together are in the order of ``KINDS``. A column
+    called ``spans`` is replaced, and an empty table gives an empty result.
     """
     supply_library(documents.sparkSession)
 

@@ -1,6 +1,6 @@
 """Tagging texts of any length in overlapping windows, and reconciling them into spans."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -33,7 +33,8 @@ def all_spans(tagger: CharTagger, texts: Sequence[str]) -> list[list[tuple[str,
             if is_new[span.start : span.end].sum() >= LEAST_NEW_CHARACTERS
             and is_plausible(span.kind, text[span.start : span.end])
         }
-        found.append([(*span, span in learned) for span in sorted([*matched, *learned], key=Span.order)])
+        in_order = sorted([*matched, *learned], key=Span.order)
+        found.append([(*span, span in learned) for span in in_order])
     return found
 
 
@@ -50,7 +51,7 @@ def tagged_spans(tagger: CharTagger, texts: Sequence[str]) -> list[list[Span]]:
     symbols = symbols_of(" " * MARGIN + "".join(padded))
     window_start = CORE * np.arange(len(text_of)) + MARGIN * text_of
 
-    def scored(windows: np.ndarray):
+    def scored(windows: np.ndarray) -> Iterator[np.ndarray]:
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             starts = window_start[windows[start : start + _WINDOWS_AT_ONCE]]
             yield tagger.scores(symbols[np.arange(CORE + 2 * MARGIN)[:, None] + starts])
@@ -60,12 +61,14 @@ def tagged_spans(tagger: CharTagger, texts: Sequence[str]) -> list[list[Span]]:
     if not any(map(np.any, flagged)):
         return spans
     flagged, follows = np.concatenate(flagged), np.diff(text_of) == 0
-    near = flagged | np.append(flagged[1:] & follows, False) | np.append(False, flagged[:-1] & follows)
+    near = flagged.copy()
+    near[:-1] |= flagged[1:] & follows
+    near[1:] |= flagged[:-1] & follows
     windows = np.flatnonzero(near)
     starts_run = ~np.append(False, near[:-1] & follows)[windows]
     run_bounds = CORE * np.append(np.flatnonzero(starts_run), len(windows))
-    cores = np.concatenate([np.moveaxis(scores[MARGIN:-MARGIN], 2, 0) for scores in scored(windows)])
-    tags = tagger.best_tags(cores.reshape(run_bounds[-1], -1), run_bounds)
+    cores = [np.moveaxis(scores[MARGIN:-MARGIN], 2, 0) for scores in scored(windows)]
+    tags = tagger.best_tags(np.concatenate(cores).reshape(run_bounds[-1], -1), run_bounds)
 
     changes = np.union1d(run_bounds, np.flatnonzero(np.diff(tags)) + 1)
     for start, end in zip(changes, changes[1:]):

@@ -1,4 +1,4 @@
-"""Training batches for the tagger: labelled passages, augmented with other ways to write each kind."""
+"""Training batches for the tagger: labelled passages, plus other ways to write each kind."""
 
 import random
 import string
@@ -24,7 +24,7 @@ SLOTS = {
 FORMS = {
     "email": ("W@W.W", "W.WN@W.W.W", "W_W@W-W.W", "W [at] W [dot] W", "W.W(at)W.W", "W @ W.W"),
     "ip": ("N.N.N.N", "H:H:H:H:H:H:H:H", "H:H::H:H"),
-    "card": ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999"),
+    "card": tuple(gap.join(["9999"] * 4) for gap in ("", " ", "-", ".")),
     "phone": ("+9 (999) 999-9999", "+99 99 9999 9999", "(999) 999-9999", "999-999-9999"),
     "secret": ("X", "X", "U9U9U", "B9B9B"),
 }
@@ -40,7 +40,7 @@ _AUGMENTED_SHARE = 0.45
 def example_batches(
     passages: Sequence[tuple[str, Sequence[Span]]], size: int, length: int, seed: int = 0
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless symbols and tags, ``length`` by ``size``. Tag 0 is outside; the kinds count from 1."""
+    """Endless symbols and tags, ``length`` by ``size``. The kinds are tagged from 1."""
     dice = random.Random(seed)
     tagged = [_tagged(text, spans) for text, spans in passages]
     while True:

@@ -9,7 +9,9 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 # Group 1 is the finding. The second alternative skips a run that cannot start one, which keeps
 # the search linear.
 PATTERNS = {
-    "email": re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++)|[A-Za-z0-9._%+-]+"),
+    "email": re.compile(
+        r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++)|[A-Za-z0-9._%+-]+"
+    ),
     "ip": re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]+"),
     "card": re.compile(r"([0-9](?:[ -]?[0-9])++)"),
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from wagecurve.llm.arrays import bounds_of, coded_words, from_binary, to_binary
+from wagecurve.llm.arrays import coded_words, from_binary, to_binary
 
 MESSAGE_SCHEMA = "block int, bucket int, keys binary, counts binary"
 SET_SCHEMA = pa.schema(

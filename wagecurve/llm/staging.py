@@ -38,7 +38,7 @@ def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, keys: list[str], block_bytes: int) -> tuple[DataFrame, int]:
-    """The rows dealt by ``keys`` into a ``block`` of about so much ``text``, and how many there are.
+    """The rows dealt by ``keys`` into a ``block`` of about so much ``text``, and the block count.
 
     A row's block follows from its values, so a task that is run again sees the same blocks.
     """
