@@ -45,11 +45,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size, checksum, shard of 24 and slot, and its shard once there are 25."""
-    sharded = assign_shards(read_table(spark, folder, "documents"), "doc_id", [1] * SHARDS)
-    return sharded.select(
+    measured = read_table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(or_empty("text")).cast("long") + ID_BYTES).alias("size"),
         F.crc32(or_empty("text")).alias("text_crc32"),
+    )
+    return assign_shards(measured, "doc_id", [1] * SHARDS).select(
+        *measured.columns,
         F.lit("key").alias("law"),
         "shard",
         "slot",
@@ -68,11 +70,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document has and loses to earlier ones, and a digest of the rest."""
     cleaned = drop_shared_lines(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, counts and a digest of what the patterns find, and all spans with the tagger's."""
+    """Per document, counts and a digest of the patterns' spans, and all spans with the tagger's."""
     documents = read_table(spark, folder, "documents")
     found = find_personal_data(documents, train_tagger(label_by_patterns(documents)))
     matched = F.filter("spans", lambda span: ~span["learned"])
@@ -98,7 +101,7 @@ def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, with its ids' checksum."""
+    """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     tokenizer = ByteBpe.from_json(spark, vocabulary_file(f"{VOCABULARY}.json"))
     pieces = cut_pieces(read_table(spark, folder, "documents"), tokenizer, SEQUENCE_TOKENS, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
