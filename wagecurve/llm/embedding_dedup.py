@@ -46,7 +46,9 @@ def similar_vectors(
     columns are ignored, and an empty table gives an empty result.
     """
     supply_library(embeddings.sparkSession)
-    vector = named_column(vector_column).cast("array<double>")
+    # Single-precision vectors travel as they are, and are widened only to be multiplied.
+    is_single = dict(embeddings.dtypes)[vector_column] == "array<float>"
+    vector = named_column(vector_column).cast("array<float>" if is_single else "array<double>")
     by_id = embeddings.groupBy(named_column(id_column).cast("long").alias("id"))
     rows = by_id.agg(F.max(vector).alias("vector")).where(F.col("id").isNotNull())
 
@@ -145,7 +147,7 @@ def _cosine_links(members: pa.Table, visitors: pa.Table, threshold: float) -> np
 
 
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = _matrix(vectors)
+    values = _matrix(vectors).astype(np.float64)
     scaled = values / np.abs(values).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
