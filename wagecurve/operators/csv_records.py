@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -35,6 +35,22 @@ def file_headers(records: DataFrame) -> DataFrame:
     return materialize(first.select("file_name", "file_id", header))
 
 
+def vetted_headers(records: DataFrame) -> DataFrame:
+    """Each file with its ``header`` or null, and ``file_refused`` if a record has another width."""
+    widths = (
+        records.where("csv_text != ''")
+        .withColumn("fields", split_fields(F.col("csv_text")))
+        .groupBy("file_name", "file_id")
+        .agg(
+            F.expr("get(collect_list(if(record_no = 0, fields, NULL)), 0) AS header"),
+            F.expr("min(size(fields)) != max(size(fields)) AS is_uneven"),
+        )
+    )
+    all_parts = Window.partitionBy(whole_file(F.col("file_name")))
+    refused = F.expr("bool_or(is_uneven OR header IS NULL)").over(all_parts)
+    return materialize(widths.withColumn("file_refused", refused).drop("is_uneven"))
+
+
 def name_columns(headers: DataFrame, existing: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
     """Headers whose names can all be table columns, and the new ones among them from left to right.
 
@@ -75,10 +91,10 @@ def _header_names(headers: DataFrame) -> list[str]:
 def number_layouts(headers: DataFrame) -> tuple[DataFrame, list[Row]]:
     """The headers with a ``layout`` that equal ones share, and each layout's header and first file.
 
-    The layout is null if a name is empty, or repeated apart from case.
+    The layout is null without a header, or if a name is empty or repeated apart from case.
     """
     names = "array_remove(array_distinct(transform(header, name -> lower(name))), '')"
-    layout = F.expr(f"if(size({names}) = size(header), xxhash64(header), NULL)")
+    layout = F.expr(f"if(size({names}) = array_size(header), xxhash64(header), NULL)")
     headers = headers.withColumn("layout", layout)
     firsts = headers.where("layout IS NOT NULL").groupBy("layout", "header").agg(F.min("file_id"))
     layouts = firsts.orderBy("min(file_id)", "header").take(MAX_LAYOUTS + 1)
@@ -111,8 +127,8 @@ def field(column: str | int) -> Column:
 def check_records(split: DataFrame, schema: StructType, by_position: bool = False) -> DataFrame:
     """Give each data record its typed ``row``, and a faulty one a ``reason`` and ``bad_columns``.
 
-    By position, the header's names are ignored, but it must be as wide as the schema. If the files
-    have been marked, the faultless records of a refused one get a reason too.
+    By position, the header's names are ignored, but it must be as wide as the schema. Under
+    ``vetted_headers``, the faultless records of a refused file get a reason too.
     """
     refusal = [name for name in split.columns if name == "file_refused"]
     malformed = F.size("fields") != F.size("header")
@@ -149,15 +165,6 @@ def check_records(split: DataFrame, schema: StructType, by_position: bool = Fals
     return reject(checked, "file_refused", FILE_REFUSED) if refusal else checked
 
 
-def mark_refused_files(split: DataFrame) -> DataFrame:
-    """Add ``file_refused``: whether any record of the file is not as wide as its header."""
-    split = split.withColumn("whole_file", whole_file(F.col("file_name")))
-    malformed = split.where("size(fields) != size(header)")
-    refused = materialize(malformed.selectExpr("whole_file", "true AS file_refused").distinct())
-    marked = split.join(refused, "whole_file", "left").drop("whole_file")
-    return marked.fillna({"file_refused": False})
-
-
 def reject(checked: DataFrame, condition: str, reason: str) -> DataFrame:
     """Give the reason to the so far faultless records that meet a SQL condition."""
     return checked.withColumn("reason", F.coalesce("reason", F.when(F.expr(condition), reason)))

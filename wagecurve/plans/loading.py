@@ -38,9 +38,9 @@ def load_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) ->
     with warehouse.transaction() as tables:
         records = read_records(tables.spark, folder)
         stored = tables.schema(table) if table in tables else StructType()
-        headers, new = csv_records.name_columns(csv_records.file_headers(records), stored.names)
+        headers, new = csv_records.name_columns(csv_records.vetted_headers(records), stored.names)
         schema = StructType([*stored, *_typed_by_name(new)])
-        checked = check_files(csv_records.split_records(records, headers), schema)
+        checked = csv_records.check_records(csv_records.split_records(records, headers), schema)
         if schema.names:
             store_checked(tables, table, checked)
         else:
@@ -55,9 +55,8 @@ def load_by_header(warehouse: Warehouse, folder: str, table: str) -> dict[str, i
     """
     with warehouse.transaction() as tables:
         records = read_records(tables.spark, folder)
-        headers, layouts = csv_records.number_layouts(csv_records.file_headers(records))
+        headers, layouts = csv_records.number_layouts(csv_records.vetted_headers(records))
         split = materialize(csv_records.split_records(records, headers), partition_by=["layout"])
-        split = csv_records.mark_refused_files(split)
         unnamed = csv_records.check_records(split.where("layout IS NULL"), StructType())
         _quarantine(tables, table, unnamed.withColumn("reason", F.lit(csv_records.BAD_HEADER)))
 
@@ -74,8 +73,8 @@ def load_by_header(warehouse: Warehouse, folder: str, table: str) -> dict[str, i
 def append_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) -> None:
     """Append the files to an existing table by column position, ignoring their headers' names."""
     with warehouse.transaction() as tables:
-        split = csv_records.split_records(read_records(tables.spark, folder))
-        store_checked(tables, table, check_files(split, tables.schema(table), by_position=True))
+        records = read_records(tables.spark, folder)
+        store_checked(tables, table, check_files(records, tables.schema(table), by_position=True))
 
 
 def load_new_files(
@@ -94,8 +93,8 @@ def load_new_files(
     if unseen.isEmpty():
         return None
     tables.append(ledger, unseen)
-    split = csv_records.split_records(read_records(tables.spark, folder, only=unseen))
-    return store_checked(tables, table, check_files(split, tables.schema(table)))
+    records = read_records(tables.spark, folder, only=unseen)
+    return store_checked(tables, table, check_files(records, tables.schema(table)))
 
 
 def load_unique(warehouse: Warehouse, records: DataFrame, table: str = SALARIES_TABLE) -> DataFrame:
@@ -137,7 +136,7 @@ def find_rejects(
     warehouse: Warehouse, records: DataFrame, table: str = SALARIES_TABLE
 ) -> DataFrame:
     """Quarantine and return the faulty records without loading anything."""
-    checked = check_files(csv_records.split_records(records), SALARIES)
+    checked = check_files(records, SALARIES)
     report = materialize(checked.where(F.col("reason") != csv_records.FILE_REFUSED).drop("row"))
     with warehouse.transaction() as tables:
         tables.append(quarantine_of(table), report)
@@ -159,10 +158,10 @@ def check(records: DataFrame, schema: StructType) -> DataFrame:
     return csv_records.check_records(csv_records.split_records(records), schema)
 
 
-def check_files(split: DataFrame, schema: StructType, by_position: bool = False) -> DataFrame:
-    """Validate split records, also rejecting all of a file that has one of the wrong width."""
-    marked = csv_records.mark_refused_files(split)
-    return csv_records.check_records(marked, schema, by_position)
+def check_files(records: DataFrame, schema: StructType, by_position: bool = False) -> DataFrame:
+    """Validate a record table, also rejecting all of a file that has one of the wrong width."""
+    split = csv_records.split_records(records, csv_records.vetted_headers(records))
+    return csv_records.check_records(split, schema, by_position)
 
 
 def store_checked(tables: Transaction, table: str, checked: DataFrame) -> DataFrame | None:

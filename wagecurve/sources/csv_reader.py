@@ -10,9 +10,16 @@ field, so it numbers the records both ways, and the earlier splits then tell whi
 A line, or a whole split, is a *step*: ``from_closed`` and ``from_open`` say whether it ends inside
 quotes (1) or not (0), given how it starts. A step keeps that state, flips it or settles it, so the
 state after many steps is the last settled one, flipped once for each flip since.
+
+The text stays in the JVM and is stored once. Only the lines of multi-line records are regrouped.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,6 +29,8 @@ from wagecurve.sources.scratch import materialize
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _RECORD = ["file_name", "file_id", "record_no"]
+_NUMBERING = """began_0 byte, began_1 byte, open_0 byte, open_1 byte, ended_0 long, ended_1 long,
+    ends_run boolean"""
 
 
 def read_records(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
@@ -40,9 +49,9 @@ def read_records(spark: SparkSession, folder: str, only: DataFrame | None = None
     starts = _split_starts(lines)
     if only is not None:
         starts = starts.join(only, "uri", "semi")
-    starts = starts.select("*", *_file_identity(location)).drop("uri")
+    starts = materialize(starts.select("*", *_file_identity(location)).drop("uri"))
     text = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS csv_text"
-    return materialize(_records(lines.join(starts, "split")).selectExpr(*_RECORD, text))
+    return _records(lines.join(starts, "split")).selectExpr(*_RECORD, text)
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
@@ -62,58 +71,67 @@ def _numbered_both_ways(scan: DataFrame) -> DataFrame:
         "_metadata.file_block_start AS offset",
         "monotonically_increasing_id() AS position",
         "make_valid_utf8(value) AS text",
-    ).withColumns(
-        {"from_closed": ends_inside_quotes(text).cast("int"), "from_open": stays_open.cast("int")}
     )
-    in_order = Window.partitionBy("split").orderBy("position")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = (_state(start).alias(f"open_{start}") for start in (0, 1))
-    ended = {f"ended_{start}": F.sum(1 - F.col(f"open_{start}")).over(so_far) for start in (0, 1)}
-    began = {f"began_{start}": F.lag(f"open_{start}", 1, start).over(in_order) for start in (0, 1)}
-    is_last = F.lead("position").over(in_order).isNull()
-    return (
-        _follow(steps, so_far)
-        .select("split", "uri", "offset", "position", "text", *states)
-        .withColumns({**ended, **began, "uri": F.when(is_last, F.col("uri"))})
+    number = F.arrow_udf(_line_numberer(), _NUMBERING)
+    numbering = number("split", ends_inside_quotes(text).cast("byte"), stays_open.cast("byte"))
+    return steps.withColumn("numbering", numbering).selectExpr(
+        "split", "if(numbering.ends_run, uri, NULL) AS uri", "offset", "position", "text",
+        "numbering.*",
     )
 
 
+def _line_numberer():
+    """Follows a task's steps in the order read. It is a closure so that it needs no import."""
+
+    def number(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        names = [column.split()[0] for column in _NUMBERING.split(",")]
+        current = None
+        for batch in batches:
+            split, *steps = (column.to_numpy() for column in batch)
+            changes = np.flatnonzero(split[1:] != split[:-1]) + 1
+            for first, end in pairwise(np.unique([0, *changes, len(split)])):
+                if split[first] != current:
+                    current, state, ended = split[first], np.int8([[0], [1]]), np.int64([[0], [0]])
+                from_closed, from_open = (step[first:end] for step in steps)
+                at = np.arange(end - first)
+                flips = np.cumsum(from_closed > from_open)
+                settler = np.maximum.accumulate(np.where(from_closed == from_open, at, -1))
+                settled = np.where(settler < 0, state, (from_closed + flips)[settler])
+                is_open = ((settled + flips) % 2).astype(np.int8)
+                began, state = np.hstack([state, is_open[:, :-1]]), is_open[:, -1:]
+                ended = ended[:, -1:] + np.cumsum(1 - is_open, axis=1)
+                yield pa.StructArray.from_arrays([*began, *is_open, *ended, at == at[-1]], names)
+
+    return number
+
+
 def _split_starts(lines: DataFrame) -> DataFrame:
     """From each split's last line: whether it starts inside quotes, and with which record."""
-    steps = lines.where("uri IS NOT NULL").selectExpr(
-        "*", "open_0 AS from_closed", "open_1 AS from_open"
-    )
-    earlier = Window.partitionBy("uri").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("uri").orderBy("offset", "position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_last = ~F.lead("split").over(in_order).eqNullSafe(F.col("split"))
+    settled = F.last(F.expr("if(open_0 = open_1, open_0 + flips, NULL)"), ignorenulls=True)
     first_record = F.zeroifnull(F.sum(_for_start("ended")).over(earlier))
     return (
-        _follow(steps, earlier)
-        .withColumn("start", _state(0))
+        lines.where("ends_run")
+        .withColumn("is_last", is_last)
+        .where("is_last")
+        .withColumn("flips", F.expr("count_if(open_0 > open_1)").over(earlier))
+        .withColumn("start", (F.zeroifnull(settled.over(earlier)) + F.col("flips")) % 2)
         .select("split", "uri", "start", first_record.alias("first_record"))
     )
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Only the lines of multi-line records are regrouped."""
     record_no = F.col("first_record") + _for_start("ended") - 1 + _for_start("open")
     numbered = lines.withColumn("record_no", record_no)
     is_whole = _for_start("began") + _for_start("open") == 0
     pieces = F.sort_array(F.collect_list(F.struct("offset", "position", "text")))
     joined = F.array_join(pieces["text"], "\n").alias("text")
-    rejoined = numbered.where(~is_whole).groupBy(*_RECORD).agg(joined)
+    rejoined = materialize(numbered.where(~is_whole).groupBy(*_RECORD).agg(joined))
     return numbered.where(is_whole).select(*_RECORD, "text").unionByName(rejoined)
 
 
-def _follow(steps: DataFrame, frame: WindowSpec) -> DataFrame:
-    """Add the ``flips`` within the frame, and its last ``settled`` state plus the flips before."""
-    settling = F.expr("if(from_closed = from_open, from_closed + flips, NULL)")
-    flipped = steps.withColumn("flips", F.expr("count_if(from_closed > from_open)").over(frame))
-    return flipped.withColumn("settled", F.last(settling, ignorenulls=True).over(frame))
-
-
-def _state(start: int) -> Column:
-    return F.expr(f"int((nvl(settled, {start}) + flips) % 2)")
-
-
 def _for_start(name: str) -> Column:
     return F.expr(f"if(start = 0, {name}_0, {name}_1)")
 
