@@ -30,7 +30,8 @@ def exported_texts(export: str) -> list[str]:
 
 @pytest.fixture(params=[97, 2**20])
 def any_split_size(request, configure):
-    """Cuts a test's files into many splits, or leaves each whole."""
+    """Cuts a test's files into many splits, or leaves each whole; a split spans many batches."""
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     configure(
         {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.minPartitionNum": 1}
     )
