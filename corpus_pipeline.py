@@ -15,7 +15,7 @@ from wagecurve.llm.line_dedup import drop_shared_lines
 from wagecurve.llm.packing import cut_pieces, pack_pieces
 from wagecurve.llm.pii import label_by_patterns, redact_personal_data, train_tagger
 from wagecurve.llm.quality_rules import judge_quality, learn_quality_rules
-from wagecurve.llm.queries import END_ID, SEQUENCE_TOKENS, VOCABULARY, read_table
+from wagecurve.llm.queries import END_ID, MAX_PADDING, SEQUENCE_TOKENS, VOCABULARY, read_table
 from wagecurve.sources.scratch import materialize
 
 
@@ -60,7 +60,8 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Every row is a document, whatever its id. A null or empty text is the end id alone.
     """
     tokenizer = ByteBpe.from_json(spark, vocabulary_file(f"{VOCABULARY}.json"))
-    packed = pack_pieces(cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
+    pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, max_padding=MAX_PADDING)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"

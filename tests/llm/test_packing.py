@@ -4,6 +4,7 @@ from itertools import accumulate, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import grouped, read_rows
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashes
@@ -76,6 +77,31 @@ def test_sequences_hold_every_token_once(spark, tokenizer, plain_tokenizer, corp
     ]
 
 
+def test_copies_too_long_to_share_a_sequence_are_closed_up(spark, tokenizer, plain_tokenizer):
+    # With its end id, the copied text fills just over half of a sequence.
+    copied = " a b c d e f g h i j k l m n o p q"
+    texts = dict(enumerate([copied] * 1500 + [" the" * 15] * 40 + [None, "", " the" * 70]))
+    pieces = cut_pieces(documents_of(spark, list(texts.items())), tokenizer, 32, 1)
+    pieces = with_clashes(pieces, "_crosses", "_is_rest", "run")
+    found = pack_pieces(pieces, 32, max_padding=0.01, encode=F.crc32).collect()
+
+    sequences = grouped(sorted(found, key=lambda piece: piece.offset), ["sequence_id"])
+    for own in sequences.values():
+        *offsets, total = accumulate((piece.length for piece in own), initial=0)
+        assert [piece.offset for piece in own] == offsets and total <= 32
+    assert sum(piece.length for piece in found) > 0.99 * 32 * len(sequences)
+
+    documents = grouped(sorted(found, key=lambda piece: piece.start), ["doc_id"])
+    for doc_id, text in texts.items():
+        ids = np.array([*plain_tokenizer.encode(text or "").ids, 1], ID_TYPE)
+        own = documents[(doc_id,)]
+        bounds = list(accumulate((piece.length for piece in own), initial=0))
+        assert [piece.start for piece in own] + [len(ids)] == bounds
+        assert [piece.ids for piece in own] == [*map(zlib.crc32, np.split(ids, bounds[1:-1]))]
+        assert len(own) == 1 or len(ids) != 16
+    assert {piece.run for piece in found} == {"mine"}
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="no length"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS start, 33 AS length"), 32)

@@ -42,6 +42,20 @@ def plan_patterns(
     return plan + [(pattern, 1) for pattern in _best_fit(lengths, left, capacity)]
 
 
+def fullest_first(
+    plan: list[tuple[np.ndarray, int]], lengths: np.ndarray, capacity: int, max_padding: float
+) -> tuple[list[tuple[np.ndarray, int]], int]:
+    """The plan by falling fill, and how many of its first sequences stay within ``max_padding``."""
+    plan = sorted(plan, key=lambda entry: -(entry[0] @ lengths))
+    sequences = padding = 0
+    for pattern, uses in plan:
+        padding += uses * int(capacity - pattern @ lengths)
+        if padding > max_padding * capacity * (sequences + uses):
+            break
+        sequences += uses
+    return plan, sequences
+
+
 def solve_relaxation(
     lengths: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,23 +1,26 @@
 """Packing tokenised documents into training sequences of a fixed length, with little padding."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagecurve.functions.text import named_column
 from wagecurve.llm.arrays import bounds_of, to_binary
 from wagecurve.llm.byte_bpe import ByteBpe
-from wagecurve.llm.cutting_stock import merge_lengths, plan_patterns
+from wagecurve.llm.cutting_stock import fullest_first, merge_lengths, plan_patterns
 from wagecurve.llm.expressions import or_empty, unused_names
 from wagecurve.llm.ranking import number_within
 from wagecurve.llm.staging import staged
+from wagecurve.sources.scratch import materialize
 
 # Token ids are stored as trainers read them: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+_SEQUENCES_PER_RUN = 1024
+
 
 def cut_pieces(
     documents: DataFrame,
@@ -56,7 +59,12 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, length_classes: int = 256, tolerance: float = 1e-3
+    pieces: DataFrame,
+    capacity: int,
+    length_classes: int = 256,
+    tolerance: float = 1e-3,
+    max_padding: float = 1.0,
+    encode: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Every row of ``cut_pieces`` with its ``sequence_id``, from 0, and its ``offset`` there.
 
@@ -64,20 +72,25 @@ def pack_pieces(
     picks patterns within ``tolerance`` of the fewest sequences. Pieces are ranked within their
     class, and each rank has a place in one use of a pattern. Only the histogram and the plan, both
     bounded by the capacity, leave the executors, and a very common length is ranked by many tasks.
-    No piece is cut again, so long pieces without short ones to join them leave padding.
+
+    Long pieces without short ones to join them leave padding in any pattern. Where its share would
+    exceed ``max_padding``, the emptiest sequences are closed up: a piece that then crosses the end
+    of one becomes two rows, and the ids of the sequences saved stay unused. ``encode`` replaces
+    each final piece's ``ids``, for example by a checksum, as early as possible.
 
     Equal and repeated pieces each get a place of their own. Other columns are carried along unless
     they are named like the added ones. An empty table gives an empty result. A ``length`` that is
     null or outside 1 to ``capacity`` raises ValueError.
     """
     spark = pieces.sparkSession
-    (piece,) = unused_names(pieces, "piece")
+    piece, crosses = unused_names(pieces, "piece", "crosses")
     pieces = pieces.drop("sequence_id", "offset")
     stored = staged(spark, lambda: pieces.withColumn(piece, F.monotonically_increasing_id()))
+    lengths, demand = merge_lengths(*_histogram(stored, capacity), length_classes)
+    plan = plan_patterns(lengths, demand, capacity, tolerance)
+    plan, first_loose = fullest_first(plan, lengths, capacity, max_padding)
 
-    def places() -> DataFrame:
-        lengths, demand = merge_lengths(*_histogram(stored, capacity), length_classes)
-        plan = _rank_ranges(spark, plan_patterns(lengths, demand, capacity, tolerance))
+    def find_places() -> DataFrame:
         class_of_length = F.lit(np.searchsorted(lengths, np.arange(capacity + 1)))
         classed = stored.select(
             piece, "doc_id", "start", "length", class_of_length[F.col("length")].alias("class")
@@ -85,14 +98,23 @@ def pack_pieces(
         ranked = number_within(classed, "class", [F.col("doc_id"), F.col("start")], "rank")
         use = F.expr("(rank - first_rank) div per_sequence")
         assigned = (
-            ranked.join(F.broadcast(plan), "class")
+            ranked.join(F.broadcast(_rank_ranges(spark, plan)), "class")
             .where((F.col("rank") >= F.col("first_rank")) & (use < F.col("uses")))
             .withColumn("sequence_id", F.col("first_sequence") + use)
         )
-        filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("class", "rank"))
-        return assigned.select(piece, "sequence_id", (filled - F.col("length")).alias("offset"))
+        is_cut = (F.col("offset") + F.col("length") > capacity).alias(crosses)
+        placed = _end_to_end(assigned, capacity, first_loose)
+        return placed.select(piece, "sequence_id", "offset", is_cut)
 
-    return stored.join(staged(spark, places), piece).drop(piece)
+    def encoded(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ids", encode(F.col("ids"))) if encode else rows
+
+    places = staged(spark, find_places)
+    packed = encoded(stored).join(places.where(~F.col(crosses)), piece)
+    if sum(uses for _, uses in plan) > first_loose + 1:
+        crossing = stored.join(materialize(places.where(F.col(crosses))), piece)
+        packed = packed.unionByName(encoded(_cut_at_the_end(crossing, capacity)))
+    return packed.drop(piece, crosses)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, padding_id: int) -> DataFrame:
@@ -108,6 +130,37 @@ def assemble_sequences(packed: DataFrame, capacity: int, padding_id: int) -> Dat
     )
 
 
+def _end_to_end(assigned: DataFrame, capacity: int, first_loose: int) -> DataFrame:
+    """Add each ``offset``. From ``first_loose`` on, a run of sequences is filled without gaps."""
+    planned = F.col("sequence_id")
+    run = planned - F.greatest(planned - first_loose, F.lit(0)) % _SEQUENCES_PER_RUN
+    in_order = Window.partitionBy("run").orderBy("sequence_id", "class", "rank")
+    return (
+        assigned.withColumn("run", run)
+        .withColumn("before", F.sum("length").over(in_order) - F.col("length"))
+        .withColumn("sequence_id", F.expr(f"run + before div {capacity:d}"))
+        .withColumn("offset", F.col("before") % capacity)
+    )
+
+
+def _cut_at_the_end(crossing: DataFrame, capacity: int) -> DataFrame:
+    """Each piece as what fits into its sequence, and the rest at the start of the next."""
+    (name,) = unused_names(crossing, "is_rest")
+    is_rest, fitting = F.col(name), capacity - F.col("offset")
+    skipped = F.when(is_rest, fitting).otherwise(0)
+    length = F.when(is_rest, F.col("length") - fitting).otherwise(fitting)
+    both_parts = crossing.withColumn(name, F.explode(F.lit([False, True])))
+    return both_parts.withColumns(
+        {
+            "start": F.col("start") + skipped,
+            "length": length,
+            "ids": F.substring("ids", skipped * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize),
+            "sequence_id": F.col("sequence_id") + is_rest.cast("int"),
+            "offset": (F.col("offset") + skipped) % capacity,
+        }
+    ).drop(name)
+
+
 def _histogram(pieces: DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(valid_length).count().collect())

@@ -29,6 +29,7 @@ ID_BYTES = 8
 VOCABULARY = "byte_bpe_50k"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+MAX_PADDING = 0.01
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,9 +105,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     tokenizer = ByteBpe.from_json(spark, vocabulary_file(f"{VOCABULARY}.json"))
     pieces = cut_pieces(read_table(spark, folder, "documents"), tokenizer, SEQUENCE_TOKENS, END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return pack_pieces(digests, SEQUENCE_TOKENS)
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, max_padding=MAX_PADDING, encode=F.crc32)
+    checksum = F.col("ids").alias("ids_crc32")
+    return packed.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
