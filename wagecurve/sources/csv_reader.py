@@ -14,7 +14,7 @@ state after many steps is the last settled one, flipped once for each flip since
 The text stays in the JVM and is stored once. Only the lines of multi-line records are regrouped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -74,14 +74,15 @@ def _numbered_both_ways(scan: DataFrame) -> DataFrame:
     )
     number = F.arrow_udf(_line_numberer(), _NUMBERING)
     numbering = number("split", ends_inside_quotes(text).cast("byte"), stays_open.cast("byte"))
-    return steps.withColumn("numbering", numbering).selectExpr(
-        "split", "if(numbering.ends_run, uri, NULL) AS uri", "offset", "position", "text",
-        "numbering.*",
-    )
+    numbered = steps.withColumn("numbering", numbering).select(*steps.columns, "numbering.*")
+    return numbered.withColumn("uri", F.expr("if(ends_run, uri, NULL)"))
+
 
+def _line_numberer() -> Callable:
+    """Follows a task's steps as they are read, in *runs*: the lines of one split in one batch.
 
-def _line_numberer():
-    """Follows a task's steps in the order read. It is a closure so that it needs no import."""
+    Tasks receive a closure itself, so executors need no copy of the package.
+    """
 
     def number(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         names = [column.split()[0] for column in _NUMBERING.split(",")]
