@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import link_classes, with_clashes
@@ -32,6 +33,24 @@ def test_groups_that_span_many_tiles_equal_comparing_all_pairs(spark):
     assert_same_rows(found, [(one, *own, own[1] == one) for one, own in expected.items()])
 
 
+@pytest.mark.parametrize(
+    ("angles", "spread", "directions"),
+    [([0], 0.0125, 64), ([0, 0.345], 0.0125, 64), ([0], 0.25, 4), ([0], 0.035, 64)],
+    ids=["one clump", "two clumps that barely touch", "flat cloud", "loose clump"],
+)
+def test_groups_that_span_many_cells_equal_comparing_all_pairs(spark, angles, spread, directions):
+    dice = np.random.default_rng(15)
+    turns, group = np.resize(angles, 800), np.zeros((800, 64))
+    group[:, 0], group[:, 1] = np.cos(turns), np.sin(turns)
+    group[:, -directions:] += dice.normal(0, spread, (800, directions))
+    vectors = dice.permutation(np.vstack([group, group[:30], dice.normal(size=(800, 64))]))
+    close = np.triu(unit(vectors) @ unit(vectors).T >= 0.95, 1)
+    expected = link_classes(range(len(vectors)), np.argwhere(close).tolist())
+
+    found = similar_vectors(embeddings_of(spark, enumerate(vectors.tolist())), cell_size=16)
+    assert_same_rows(found, [(one, *own, own[1] == one) for one, own in expected.items()])
+
+
 def test_pairs_at_the_threshold_are_recalled_across_many_cells(spark):
     dice = np.random.default_rng(14)
     first, aside = unit(dice.normal(size=(3000, 64))), dice.normal(size=(3000, 64))

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from wagecurve.functions.numbers import unit_hash
 from wagecurve.functions.text import named_column
-from wagecurve.llm.arrays import to_lists
+from wagecurve.llm.arrays import bounds_of, to_lists
 from wagecurve.llm.linking import classes, compare_in_tiles, distinct_items
 from wagecurve.llm.staging import staged, supply_library
 from wagecurve.sources.scratch import materialize
 
 _CELL = ["dimension", "cell"]
 _PRODUCT_CELLS = 2**21
+# The square root in a margin magnifies the rounding of a cosine near 1.
+_ROUNDING = 1e-6
 
 
 def similar_vectors(
@@ -35,10 +37,10 @@ def similar_vectors(
 
     Spherical k-means over all distinct vectors forms cells of about ``cell_size``; cells are larger
     where the broadcast centroids would otherwise exceed ``centroid_values`` numbers. Each vector
-    lives in its nearest cell and is compared with all who live in its ``probes`` nearest, in
-    products of ``tile_size`` squared. A link has a double-precision cosine of at least
-    ``threshold``; a pair is missed only if neither probes the other's cell. The smallest id of a
-    class is its ``component_id`` and is kept.
+    lives in its nearest cell. It visits its ``probes`` nearest and every other whose border lies
+    within half a link's length, and is compared with all who live there, in products of
+    ``tile_size`` squared. A link has a double-precision cosine of at least ``threshold``, and none
+    is missed. The smallest id of a class is its ``component_id`` and is kept.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, and
     others only with vectors of their length. Equal vectors always link. Rows that repeat an id
@@ -59,10 +61,11 @@ def similar_vectors(
         items = materialize(rows.withColumn("fingerprint", _fingerprint(F.col("vector"))))
         distinct = materialize(distinct_items(items).withColumn("dimension", F.size("vector")))
         centroids = fit_centroids(distinct, cell_size, iterations, centroid_values)
-        placed = materialize(_with_cells(distinct.drop("fingerprint"), centroids, probes))
-        placed = placed.withColumn("load", F.lit(1 / tile_size))
+        placed = _with_cells(distinct.drop("fingerprint"), centroids, probes, threshold)
+        placed = materialize(placed).withColumn("load", F.lit(1 / tile_size))
         members = placed.withColumn("cell", F.col("cells")[0])
-        visitors = placed.withColumn("cell", F.explode("cells"))
+        visitors = members.withColumnRenamed("cell", "home")
+        visitors = visitors.withColumn("cell", F.explode("cells")).drop("cells")
         links = materialize(compare_in_tiles(members, visitors, _CELL, multiply))
         return classes(items.drop("vector"), distinct, links)
 
@@ -110,25 +113,41 @@ def _sums_per_cell(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return np.bincount(at.to_numpy(), amount.to_numpy(), centroids.size).reshape(centroids.shape)
 
 
-def _with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
-    """Add the nearest ``cells`` in order. Vectors of each other length share one cell."""
+def _with_cells(
+    vectors: DataFrame, centroids: np.ndarray, probes: int, threshold: float
+) -> DataFrame:
+    """Add the ``cells`` to visit, the nearest first. Vectors of each other length share one."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-    count = min(probes, len(centroids))
 
     @F.arrow_udf("array<int>")
     def nearest_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for _, cosines in _centroid_cosines(batch, shared.value):
-                near = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-                order = np.argsort(-np.take_along_axis(cosines, near, axis=1), axis=1)
-                cells = np.take_along_axis(near, order, axis=1).astype(np.int32)
-                yield to_lists(cells.ravel(), count * np.arange(len(cells) + 1))
+                yield _cells_to_visit(cosines, shared.value, probes, threshold)
 
     is_usual = F.col("dimension") == centroids.shape[1]
     usual = vectors.where(is_usual).withColumn("cells", nearest_cells("vector"))
     return usual.union(vectors.where(~is_usual).withColumn("cells", F.lit([0])))
 
 
+def _cells_to_visit(
+    cosines: np.ndarray, centroids: np.ndarray, probes: int, threshold: float
+) -> pa.Array:
+    """Enough cells that one of any two linked vectors visits the other's.
+
+    For unit x nearest to centroid a and y nearest to b, the gaps x.(a - b) and y.(b - a) add up to
+    at most |x - y| |a - b|. So the smaller is within half that: sqrt((1 - x.y) (1 - a.b)).
+    """
+    home = cosines.argmax(axis=1)
+    margins = np.sqrt(np.maximum((1 - threshold) * (1 - centroids[home] @ centroids.T), 0))
+    visited = cosines.max(axis=1, keepdims=True) - cosines <= margins + _ROUNDING
+    count = min(probes, len(centroids))
+    np.put_along_axis(visited, np.argpartition(-cosines, count - 1)[:, :count], True, axis=1)
+    row, cell = np.nonzero(visited)
+    home_first = np.lexsort((cell != home[row], row))
+    return to_lists(cell[home_first].astype(np.int32), bounds_of(visited.sum(axis=1)))
+
+
 def _centroid_cosines(
     vectors: pa.Array, centroids: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -141,11 +160,20 @@ def _centroid_cosines(
 def _cosine_links(members: pa.Table, visitors: pa.Table, threshold: float) -> np.ndarray:
     """Where both vectors probe each other's cell, only the visit of the larger id counts."""
     close = _directions(members["vector"]) @ _directions(visitors["vector"]).T >= threshold
-    homes = _matrix(visitors["cells"])[:, 0]
-    is_mutual = np.any([cell[:, None] == homes for cell in _matrix(members["cells"]).T], axis=0)
+    is_mutual = _visits(members["cells"].combine_chunks(), visitors["home"].to_numpy())
     return close & (~is_mutual | (members["id"].to_numpy()[:, None] < visitors["id"].to_numpy()))
 
 
+def _visits(cells: pa.Array, homes: np.ndarray) -> np.ndarray:
+    """A matrix, lists of cells by homes, of whether the list holds the home."""
+    distinct, column = np.unique(homes, return_inverse=True)
+    row, cell = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
+    is_home = np.isin(cell, distinct)
+    holds = np.zeros((len(cells), len(distinct)), dtype=bool)
+    holds[row[is_home], np.searchsorted(distinct, cell[is_home])] = True
+    return holds.take(column, axis=1)
+
+
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = _matrix(vectors).astype(np.float64)
     scaled = values / np.abs(values).max(axis=1, keepdims=True)
