@@ -78,3 +78,16 @@ def test_the_query_reports_sizes_and_checksums(spark, tmp_path, capsys, texts):
     assert_same_rows(found.select("doc_id", "size", "text_crc32"), expected)
     assert_gapless(found.collect())
     assert found.where("grown_shard NOT IN (shard, 24)").isEmpty()
+
+
+def test_the_query_measures_the_texts_that_arrive_in_the_shards(spark, tmp_path, monkeypatch):
+    def assign_and_stamp(*arguments):
+        return assign_shards(*arguments).withColumn("text", F.concat("text", F.lit(" sharded")))
+
+    monkeypatch.setattr(queries, "assign_shards", assign_and_stamp)
+    texts = ["one", "zwölf", ""]
+    documents_of(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_shards(spark, str(tmp_path))
+    data = [f"{text} sharded".encode() for text in texts]
+    expected = [(at, len(one) + 8, zlib.crc32(one)) for at, one in enumerate(data)]
+    assert_same_rows(found.select("doc_id", "size", "text_crc32"), expected)
