@@ -1,4 +1,6 @@
+import json
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -98,6 +100,49 @@ def test_appends_add_columns_but_never_change_a_type(spark, warehouse):
     assert_same_rows(warehouse.table("t"), [(1, "a", None), (2, None, "x")])
 
 
+def test_appends_match_column_names_as_spark_does(spark, warehouse):
+    with warehouse.transaction() as tables:
+        tables.append("t", rows(spark, (1, "a")))
+        tables.append("t", spark.sql("SELECT 2L AS KEY, 'x' AS `a.b`"))
+        with pytest.raises(TypeError):
+            tables.append("t", spark.sql("SELECT 'three' AS KEY"))
+    assert warehouse.table("t").columns == ["key", "value", "a.b"]
+    assert_same_rows(warehouse.table("t"), [(1, "a", None), (2, None, "x")])
+
+
+def test_spark_prunes_the_partitions_of_several_writes(spark, warehouse, capsys):
+    with warehouse.transaction() as tables:
+        upsert(tables, rows(spark, *((key, "a") for key in range(50))), "key")
+        tables.append("t", rows(spark, (7, "b"), (8, "b")))
+    near = warehouse.snapshot().around("t", rows(spark, (7, None)), "key")
+    near.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*_partition", capsys.readouterr().out)
+    assert near.count() < 25
+    assert_same_rows(near.where("key = 7"), [(7, "a"), (7, "b")])
+
+
+def test_a_write_fails_where_it_is_called_and_changes_nothing(spark, warehouse):
+    failing = spark.sql("SELECT 1L AS key, string(raise_error('disk full')) AS value")
+    with warehouse.transaction() as tables:
+        tables.replace("t", rows(spark, (1, "old")))
+        with pytest.raises(Exception, match="disk full"):
+            tables.replace("t", failing)
+        with pytest.raises(Exception, match="disk full"):
+            upsert(tables, failing, "key")
+    assert_same_rows(warehouse.table("t"), [(1, "old")])
+
+
+def test_a_manifest_that_groups_folders_by_partition_is_readable(spark, warehouse, tmp_path):
+    with warehouse.transaction() as tables:
+        upsert(tables, rows(spark, (1, "a"), (2, "b")), "key")
+    (file,) = tmp_path.glob("warehouse/_manifests/*.json")
+    manifest = json.loads(file.read_text()) | {"version": 2}
+    manifest["tables"]["t"]["folders"] = {path.split("/")[-1]: [path] for path in tables.folders()}
+    file.with_name("0000000002.json").write_text(json.dumps(manifest))
+    assert warehouse.snapshot().version == 2
+    assert_same_rows(warehouse.table("t"), [(1, "a"), (2, "b")])
+
+
 def test_a_table_name_cannot_be_a_path(spark, warehouse):
     with pytest.raises(ValueError):
         warehouse.replace("../elsewhere", spark.range(1))

@@ -1,8 +1,9 @@
 """A table as a list of Parquet folders, which are only ever added or left out."""
 
 import math
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,73 +14,81 @@ from wagecurve.sources.folders import Folder
 
 ROWS_PER_PARTITION = 8_000_000
 FEWEST_PARTITIONS = 8
-UNPARTITIONED = "all"
 
 _PARTITION = "_partition"
 
 
-@dataclass
+@dataclass(frozen=True)
 class ParquetTable:
-    """``folders`` are listed per partition: the hash of the SQL expressions ``partitioned_by``."""
+    """A partition is a hash of the SQL expressions ``partitioned_by``. Writes give a new table."""
 
     schema: dict
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    partitioned_by: str | None = None
-    partitions: int = 1
+    folders: list[str]
+    partitioned_by: str | None
+    partitions: int
 
-    def read(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> DataFrame:
-        wanted = self.folders if partitions is None else partitions
-        schema = StructType.fromJson(self.schema)
-        if paths := [path for partition in wanted for path in self.folders[partition]]:
-            return spark.read.schema(schema).parquet(*paths)
-        return empty_table(spark, schema)
+    @classmethod
+    def empty(cls, schema: StructType, by: str | None = None, expected_rows: int = 0) -> Self:
+        """A table without rows, in enough partitions for so many."""
+        partitions = max(math.ceil(expected_rows / ROWS_PER_PARTITION), FEWEST_PARTITIONS)
+        return cls(schema.toNullable().jsonValue(), [], by, partitions)
 
-    def partitions_of(self, keys: DataFrame, by: str) -> list[str]:
-        """The partitions that can hold the keys; all, unless it is partitioned ``by`` them."""
+    def read(self, spark: SparkSession, partitions: list[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(self.schema)
+        if not self.folders:
+            return empty_table(spark, schema)
+        if self.partitioned_by is None:
+            return spark.read.schema(schema).parquet(*self.folders)
+        # In <table>/<write>/<partition>, Spark has to pass over the folders of the writes.
+        base = self.folders[0].rsplit("/", 2)[0]
+        reader = spark.read.options(basePath=base, ignoreInvalidPartitionPaths=True)
+        rows = reader.schema(schema.add(_PARTITION, "long")).parquet(*self.folders)
+        if partitions is not None:
+            rows = rows.where(F.col(_PARTITION).isin(partitions))
+        return rows.drop(_PARTITION)
+
+    def partitions_of(self, keys: DataFrame, by: str) -> list[int] | None:
+        """The partitions that can hold the keys; None, for all, unless partitioned ``by`` them."""
         if self.partitioned_by != by or not self.folders:
-            return list(self.folders)
-        numbers = keys.selectExpr(self._partition()).distinct().collect()
-        return sorted(self.folders.keys() & {f"{_PARTITION}={number}" for (number,) in numbers})
+            return None
+        return [number for (number,) in keys.selectExpr(self._partition()).distinct().collect()]
 
-    def append(self, rows: DataFrame, path: str) -> None:
+    def append(self, rows: DataFrame, path: str) -> Self:
         """Write the rows to a new folder. A column that either side lacks reads as null there."""
-        self.add_columns(rows.schema)
+        schema = self._schema_with(rows).jsonValue()
         if self.partitioned_by is None:
             rows.write.parquet(path)
-            self.folders.setdefault(UNPARTITIONED, []).append(path)
-            return
+            return replace(self, schema=schema, folders=[*self.folders, path])
         dealt = rows.withColumn(_PARTITION, F.expr(self._partition())).hint("rebalance", _PARTITION)
         dealt.write.partitionBy(_PARTITION).parquet(path)
-        for partition in Folder(rows.sparkSession, path).names(f"{_PARTITION}=*"):
-            self.folders.setdefault(partition, []).append(f"{path}/{partition}")
+        new = [f"{path}/{one}" for one in Folder(rows.sparkSession, path).names(f"{_PARTITION}=*")]
+        return replace(self, schema=schema, folders=self.folders + new)
 
     def rewrite(
         self, keys: DataFrame, by: str, change: Callable[[DataFrame], DataFrame], path: str
-    ) -> None:
+    ) -> Self:
         touched = self.partitions_of(keys, by)
         stored = self.read(keys.sparkSession, touched)
-        for partition in touched:
-            del self.folders[partition]
         if self.partitioned_by != by:
-            self.lay_out(by, stored.count())
-        self.append(change(stored), path)
+            return self.empty(stored.schema, by, stored.count()).append(change(stored), path)
+        names = {f"{_PARTITION}={number}" for number in touched or ()}
+        others = [folder for folder in self.folders if folder.rpartition("/")[2] not in names]
+        return replace(self, folders=others).append(change(stored), path)
 
-    def compact(self, spark: SparkSession, path: str) -> None:
+    def compact(self, spark: SparkSession, path: str) -> Self:
         stored = self.read(spark)
-        self.lay_out(self.partitioned_by, stored.count())
-        self.append(stored, path)
-
-    def lay_out(self, by: str | None, expected_rows: int) -> None:
-        """Start again without rows, in enough partitions for so many."""
-        self.folders, self.partitioned_by = {}, by
-        self.partitions = max(math.ceil(expected_rows / ROWS_PER_PARTITION), FEWEST_PARTITIONS)
-
-    def add_columns(self, incoming: StructType) -> None:
-        columns = {column.name: column for column in StructType.fromJson(self.schema)}
-        for column in incoming.toNullable():
-            if columns.setdefault(column.name, column).dataType != column.dataType:
-                raise TypeError(f"The table stores {columns[column.name]}, but was given {column}")
-        self.schema = StructType(list(columns.values())).jsonValue()
+        return self.empty(stored.schema, self.partitioned_by, stored.count()).append(stored, path)
+
+    def _schema_with(self, rows: DataFrame) -> StructType:
+        """The columns of both. Files keep the types they were written with, so none may change."""
+        stored = StructType.fromJson(self.schema)
+        held = {column.name.lower(): column for column in stored} | dict(zip(stored.names, stored))
+        for column in rows.schema.toNullable():
+            namesake = held.get(column.name) or held.get(column.name.lower(), column)
+            if namesake.dataType != column.dataType:
+                raise TypeError(f"The table stores {namesake}, but was given {column}")
+        no_rows = rows.sparkSession.createDataFrame([], stored)
+        return no_rows.unionByName(rows, allowMissingColumns=True).schema.toNullable()
 
     def _partition(self) -> str:
         return f"pmod(xxhash64({self.partitioned_by}), {self.partitions})"

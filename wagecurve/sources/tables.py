@@ -11,20 +11,16 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import Any, TypedDict
 from weakref import WeakValueDictionary
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wagecurve.sources.folders import Folder
-from wagecurve.sources.parquet_table import UNPARTITIONED, ParquetTable
-
-_PARALLEL_WRITES = 6
+from wagecurve.sources.parquet_table import ParquetTable
 
 _writers: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
 
@@ -92,8 +88,7 @@ class Snapshot:
 
     def folders(self) -> set[str]:
         """Every folder this snapshot reads. Others are needed only by older snapshots."""
-        lists = (paths for name in self._tables for paths in self._entry(name).folders.values())
-        return set().union(*lists)
+        return {folder for table in self._tables.values() for folder in table.folders}
 
     def _entry(self, name: str) -> ParquetTable:
         if name not in self:
@@ -102,16 +97,11 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """A snapshot that can be changed, and that sees its own changes.
-
-    Writes to different tables run side by side as Spark jobs; reading a table waits for its own.
-    """
+    """A snapshot that can be changed, and that sees its own changes."""
 
-    def __init__(self, spark: SparkSession, manifest: _Manifest, root: str, pool: Executor):
+    def __init__(self, spark: SparkSession, manifest: _Manifest, root: str):
         super().__init__(spark, manifest)
         self._root = root
-        self._pool = pool
-        self._writes: dict[str, Future] = {}
 
     def set_mark(self, name: str, value: Any) -> None:
         self._marks[name] = value
@@ -124,11 +114,7 @@ class Transaction(Snapshot):
         self, name: str, schema: StructType, by: str | None = None, expected_rows: int = 0
     ) -> None:
         """Start a table without rows, in place of any of that name; ``by`` partitions it."""
-        if not name.isidentifier() or name.startswith("_"):
-            raise ValueError(f"A table name must be an identifier starting with a letter: {name!r}")
-        self._tables[name] = ParquetTable(schema.toNullable().jsonValue())
-        self._tables[name].lay_out(by, expected_rows)
-        self._marks[f"origin:{name}"] = self._marks[f"revision:{name}"] = uuid.uuid4().hex
+        self._start(name, ParquetTable.empty(schema, by, expected_rows))
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
         if name not in self:
@@ -136,20 +122,17 @@ class Transaction(Snapshot):
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet data, which is never altered."""
-        self.create(name, schema)
-        self._entry(name).folders[UNPARTITIONED] = [Folder(self.spark, path).path]
+        folders = [Folder(self.spark, path).path]
+        self._start(name, replace(ParquetTable.empty(schema), folders=folders))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the table's rows and schema, creating it if absent."""
-        self.create(name, rows.schema)
-        self.append(name, rows)
+        self._start(name, ParquetTable.empty(rows.schema).append(rows, self._new_folder(name)))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows by column name. A column that either side lacks reads as null there."""
         self.create_if_absent(name, rows.schema)
-        self._entry(name).add_columns(rows.schema)
-        self._write(name, ParquetTable.append, rows)
-        self.set_mark(f"revision:{name}", uuid.uuid4().hex)
+        self._revise(name, self._entry(name).append(rows, self._new_folder(name)))
 
     def rewrite(
         self, name: str, keys: DataFrame, by: str, change: Callable[[DataFrame], DataFrame]
@@ -158,27 +141,22 @@ class Transaction(Snapshot):
 
         The first such write partitions the whole table; later ones leave other partitions alone.
         """
-        self._write(name, ParquetTable.rewrite, keys, by, change)
-        self.set_mark(f"revision:{name}", uuid.uuid4().hex)
+        self._revise(name, self._entry(name).rewrite(keys, by, change, self._new_folder(name)))
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown: one folder per partition, as many as its size needs."""
-        self._write(name, ParquetTable.compact, self.spark)
+        self._tables[name] = self._entry(name).compact(self.spark, self._new_folder(name))
 
-    def wait(self) -> None:
-        """Wait for all writes so far, and raise the error of any that failed."""
-        for write in self._writes.values():
-            write.result()
+    def _start(self, name: str, table: ParquetTable) -> None:
+        self._revise(_checked(name), table)
+        self.set_mark(f"origin:{name}", uuid.uuid4().hex)
 
-    def _write(self, name: str, method: Callable[..., None], *arguments: object) -> None:
-        path = f"{self._root}/{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
-        in_this_job = inheritable_thread_target(self.spark)(method)
-        self._writes[name] = self._pool.submit(in_this_job, self._entry(name), *arguments, path)
+    def _revise(self, name: str, table: ParquetTable) -> None:
+        self._tables[name] = table
+        self.set_mark(f"revision:{name}", uuid.uuid4().hex)
 
-    def _entry(self, name: str) -> ParquetTable:
-        if name in self._writes:
-            self._writes[name].result()
-        return super()._entry(name)
+    def _new_folder(self, name: str) -> str:
+        return f"{self._root}/{_checked(name)}/{self.version + 1:010d}-{uuid.uuid4().hex}"
 
 
 class TableStore:
@@ -210,12 +188,10 @@ class TableStore:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes when it ends without an error."""
-        with self._turn, ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+        with self._turn:
             manifest = self._newest()
             before = _as_json(manifest)
-            transaction = Transaction(self.spark, manifest, self.root, pool)
-            yield transaction
-            transaction.wait()
+            yield Transaction(self.spark, manifest, self.root)
             if _as_json(manifest) != before:
                 self._publish(manifest | {"version": manifest["version"] + 1})
 
@@ -237,10 +213,23 @@ class TableStore:
         if version == 0:
             return _Manifest(version=0, tables={}, marks={})
         manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
-        tables = {name: ParquetTable(**entry) for name, entry in manifest["tables"].items()}
+        tables = {name: _as_table(entry) for name, entry in manifest["tables"].items()}
         return manifest | {"tables": tables}
 
 
+def _checked(name: str) -> str:
+    if not name.isidentifier() or name.startswith("_"):
+        raise ValueError(f"A table name must be an identifier starting with a letter: {name!r}")
+    return name
+
+
+def _as_table(entry: dict) -> ParquetTable:
+    """Older manifests group a table's folders by partition."""
+    if isinstance(folders := entry["folders"], dict):
+        folders = [folder for group in folders.values() for folder in group]
+    return ParquetTable(**entry | {"folders": folders})
+
+
 def _as_json(manifest: _Manifest) -> str:
     return json.dumps(manifest, default=asdict)
 
