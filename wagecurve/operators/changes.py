@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagecurve.operators.joins import delete_by_key, last_by_key
+from wagecurve.operators.joins import delete_by_key, last_by_key, split_by_key, stack
 from wagecurve.schema import SALARY_VALUES
 
 
@@ -40,7 +40,8 @@ def _events(changes: DataFrame, values: Sequence[str], carried: Sequence[str]) -
 def apply_events(table: DataFrame, events: DataFrame) -> DataFrame:
     """The table after the events. Rows that no event names stay, repeats included."""
     current = last_by_key(events, ["id"], "seq").where("NOT deleted").select(*table.columns)
-    return delete_by_key(table, events, ["id"]).unionByName(current)
+    near, others = split_by_key(table, events.select("id").distinct(), ["id"])
+    return stack([others, delete_by_key(near, events, ["id"]), current])
 
 
 def committed_before(instant: datetime) -> Column:

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+# A key sets one bit in each word of one block. The filter holds at most 16 MiB of bits.
+_FILTER_BLOCKS = 2**19
+_FILTER_WORDS = 4
+
 
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -47,6 +51,40 @@ def delete_by_key(rows: DataFrame, named: DataFrame, keys: Sequence[str]) -> Dat
     return spread_join(rows, named.select(*keys).distinct(), keys, "anti").select(*rows.columns)
 
 
+def split_by_key(
+    rows: DataFrame, named: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``named``, and all others, without shuffling ``rows``.
+
+    The first part holds every match, and the few other rows that pass a Bloom filter of bounded
+    size, so only that part needs an exact join. ``named`` should repeat no key very often.
+    """
+
+    def place(hashed: Column) -> tuple[Column, list[Column]]:
+        positions = (F.shiftright(hashed, 32 + 6 * at) for at in range(_FILTER_WORDS))
+        one = F.lit(1).cast("long")
+        bits = [F.call_function("shiftleft", one, n.bitwiseAND(63).cast("int")) for n in positions]
+        return hashed.bitwiseAND(_FILTER_BLOCKS - 1), bits
+
+    same_types = (F.col(name).try_cast(rows.schema[name].dataType) for name in keys)
+    hashes = named.select(F.xxhash64(*same_types).alias("hashed"))
+    block, bits = place(F.col("hashed"))
+    words = (F.bit_or(bit).alias(f"_word_{at}") for at, bit in enumerate(bits))
+    dealt = hashes.withColumn("_block", block).repartition("_block")
+    bloom = F.broadcast(dealt.groupBy("_block").agg(*words))
+
+    block, bits = place(F.xxhash64(*keys))
+    passes = block == bloom["_block"]
+    for at, bit in enumerate(bits):
+        passes &= bloom[f"_word_{at}"].bitwiseAND(bit) != 0
+    return rows.join(bloom, passes, "semi"), rows.join(bloom, passes, "anti")
+
+
+def near_keys(rows: DataFrame, named: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first part of ``split_by_key``: all that a join with ``named`` needs of a large table."""
+    return split_by_key(rows, named, keys)[0]
+
+
 def upsert_by_key(rows: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All incoming rows, and the other rows whose key they do not hold."""
     return stack([delete_by_key(rows, incoming, keys), incoming])

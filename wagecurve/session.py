@@ -1,5 +1,7 @@
 """Building a Spark session that suits these jobs, and small helpers for any session."""
 
+import re
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +22,18 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+ROWS_PER_TASK = 1_000_000
+_BYTES_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 8 * 2**20,
+    "spark.sql.files.openCostInBytes": 2**19,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Per session and setting: its own value under None, then those of the open blocks in order.
+_overrides: dict[tuple[SparkSession, str], dict[object, object]] = {}
+_overriding = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,18 +47,56 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Change session settings for the length of the block. Threads' blocks may end in any order."""
+    block = object()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _overriding:
+            for name, value in settings.items():
+                own = {None: spark.conf.get(name, None)}
+                spark.conf.set(name, value)
+                _overrides.setdefault((spark, name), own)[block] = value
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overriding:
+            for name in settings:
+                if block in _overrides.get((spark, name), ()):
+                    _withdraw(spark, name, block)
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _overrides[spark, name]
+    del values[block]
+    *earlier, value = values.values()
+    if not earlier:
+        del _overrides[spark, name]
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, *tables: DataFrame) -> Iterator[None]:
+    """Let the jobs run inside the block get more tasks as their input grows, not larger ones.
+
+    Spark sizes tasks by compressed bytes, but narrow rows of ids take some forty times as much in
+    a sort or hash table. Smaller sizes that the session has set stay. The rows of ``tables`` are
+    counted to give shuffles enough partitions.
+    """
+    settings = {
+        name: min(most, _as_bytes(spark.conf.get(name, None) or str(most)))
+        for name, most in _BYTES_PER_TASK.items()
+    }
+    needed = sum(table.count() for table in tables) // ROWS_PER_TASK
+    if needed > int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark)):
+        settings[_INITIAL_PARTITIONS] = needed
+    with temporary_settings(spark, settings):
+        yield
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def is_single_machine(spark: SparkSession) -> bool:
