@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from wagecurve import session
-from wagecurve.operators import changes
+from wagecurve.operators import changes, legacy_triggers
 from wagecurve.operators.joins import split_by_key
 from wagecurve.schema import LEVEL_CHANGES, SALARY_CHANGES
 
@@ -74,3 +74,10 @@ def test_settings_return_whichever_block_ends_first(spark):
     for block, remaining in zip(blocks, ("2m", own)):
         block.__exit__(None, None, None)
         assert spark.conf.get(name, None) == remaining
+
+
+def test_the_trigger_replay_stores_no_rows_of_unchanged_ids(tables, feeds, rows_given):
+    stored = rows_given(legacy_triggers, "materialize")
+    means = legacy_triggers.trigger_means(*tables, *feeds).where("job_title = '7'")
+    assert_same_rows(means, [("7", 2024, "US", "EN", 1007.0, "salary_delete", 1)])
+    assert max(rows.count() for rows in stored) < FEW

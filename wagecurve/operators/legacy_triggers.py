@@ -11,14 +11,22 @@ true means in four ways, all reproduced here:
 Each change is applied to its table and then fires once, with the row images it carries. Where an id
 has several levels or cohorts, the key takes the smallest, but a level change averages the cohorts
 of all the id's salary rows together. Only a key's last write is visible in the end, so just that
-one is evaluated, against the rows that were valid at its time.
+one is evaluated, against the rows that were valid at its time. Ids that no change names are
+valid throughout, and take part only through the totals of their groups.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagecurve.operators.history import record_versions, version_deltas
-from wagecurve.operators.joins import delete_by_key, keep_by_key, last_by_key, spread_join, stack
+from wagecurve.operators.joins import (
+    keep_by_key,
+    last_by_key,
+    near_keys,
+    split_by_key,
+    spread_join,
+    stack,
+)
 from wagecurve.operators.means import (
     TOTALS,
     group_totals,
@@ -30,37 +38,52 @@ from wagecurve.operators.means import (
 )
 from wagecurve.operators.ordered import last_before, running_sums
 from wagecurve.schema import COHORT_KEY, GROUP_KEY, SALARY
+from wagecurve.session import small_tasks
 from wagecurve.sources.scratch import materialize
 
 # Identifies and orders the writes: a change writes its old side before its new one.
 _WRITE = ["tick", "is_new"]
+_BEFORE_ALL_TICKS = -(2**65)
 
 
 def trigger_means(
     salaries: DataFrame, levels: DataFrame, salary_changes: DataFrame, level_changes: DataFrame
 ) -> DataFrame:
     """The table after both feeds; ``written_by`` and ``seq`` name the change behind each row."""
+    with small_tasks(salaries.sparkSession, salaries, levels):
+        paid = salaries.select("id", *COHORT_KEY, SALARY)
+        return materialize(_replayed(paid, levels, salary_changes, level_changes))
+
+
+def _replayed(
+    salaries: DataFrame, levels: DataFrame, salary_changes: DataFrame, level_changes: DataFrame
+) -> DataFrame:
     sides = materialize(stack([_salary_sides(salary_changes), _level_sides(level_changes)]))
-    writes = materialize(_writes(_with_lookups(sides, salaries, levels)))
+    named = materialize(sides.select("id").where("id IS NOT NULL").distinct())
+    near, settled = split_by_key(salaries, named, ["id"])
+    near_salaries, near_levels = materialize(near), materialize(near_keys(levels, named, ["id"]))
+
+    writes = materialize(_writes(_with_lookups(sides, near_salaries, near_levels)))
     keyed = has_key(GROUP_KEY)
     last = materialize(last_by_key(writes.where(keyed), GROUP_KEY, F.struct(*_WRITE)))
     versions = materialize(
-        stack([record_versions(salaries, salary_changes), salaries.where("id IS NULL")]).select(
-            "id", *COHORT_KEY, SALARY, "from_seq", "to_seq"
-        )
+        stack(
+            [record_versions(near_salaries, salary_changes), near_salaries.where("id IS NULL")]
+        ).select("id", *COHORT_KEY, SALARY, "from_seq", "to_seq")
     )
+    opening = materialize(mean_salaries(salaries, levels))
 
     stored = stack([last, writes.where(~keyed)]).where("NOT removes")
     level_events = sides.where("level_event IS NOT NULL")
-    by_salary = stored.where(keyed).where("feed = 'salary'")
-    by_level = stored.where("feed = 'level'")
+    by_salary = last.where("NOT removes AND feed = 'salary'")
+    cohorts = _averaged_cohorts(stored.where("feed = 'level'"), near_salaries)
     values = stack(
         [
-            _group_means(by_salary, versions, levels, level_events),
-            _cohort_means(_averaged_cohorts(by_level, salaries), versions, levels, level_events),
+            _group_means(by_salary, opening, versions, near_levels, level_events),
+            _cohort_means(cohorts, stack([versions, settled]), levels, level_events),
         ]
     )
-    untouched = mean_salaries(salaries, levels).join(last, list(GROUP_KEY), "anti")
+    untouched = opening.join(last, list(GROUP_KEY), "anti")
     return stack(
         [untouched.withColumn("written_by", F.lit("rebuild")), stored.join(values, _WRITE, "left")]
     ).select(*GROUP_KEY, SALARY, "written_by", "seq")
@@ -107,14 +130,12 @@ def _as_events(sides: DataFrame, feed: str, value: str, tie_order: int) -> DataF
 def _with_lookups(sides: DataFrame, salaries: DataFrame, levels: DataFrame) -> DataFrame:
     """Complete each side's group key with what the other table held for its id at that time."""
     rows = stack([salaries.select("id", F.struct(*COHORT_KEY).alias("cohort")), levels])
-    first = (
-        keep_by_key(rows, sides, ["id"])
-        .groupBy("id")
-        .agg(F.min("cohort").alias("first_cohort"), F.min("level").alias("first_level"))
-    )
-    earlier = {name: F.col(name) for name in ("salary_event", "level_event")}
-    with_events = last_before(sides, ["id"], "tick", **earlier)
-    return spread_join(with_events, first, ["id"], "left").withColumns(
+    first = rows.where("id IS NOT NULL").groupBy("id")
+    first = first.agg(F.min("cohort").alias("first_cohort"), F.min("level").alias("first_level"))
+    timeline = stack([sides, materialize(first).withColumn("tick", F.expr(str(_BEFORE_ALL_TICKS)))])
+    known = ("salary_event", "level_event", "first_cohort", "first_level")
+    with_events = last_before(timeline, ["id"], "tick", **{name: F.col(name) for name in known})
+    return with_events.where("feed IS NOT NULL").withColumns(
         {
             value: F.expr(
                 f"""CASE WHEN feed = '{feed}' THEN {value}
@@ -127,9 +148,12 @@ def _with_lookups(sides: DataFrame, salaries: DataFrame, levels: DataFrame) -> D
 
 def _writes(sides: DataFrame) -> DataFrame:
     """The keys that each firing stores or ``removes``."""
-    has_salary = F.expr("bool_or(is_new AND cohort IS NOT NULL)").over(Window.partitionBy("tick"))
+    # Only a level that moves to another id needs the lookup of its other side.
+    moves = F.expr("feed = 'level' AND op = 'update' AND NOT keeps_id")
+    new_side = F.expr("bool_or(is_new AND cohort IS NOT NULL)").over(Window.partitionBy("tick"))
+    moved = sides.where(moves).withColumn("has_salary", new_side)
     fired = (
-        sides.withColumn("has_salary", has_salary)
+        stack([moved, sides.where(~moves).withColumn("has_salary", F.expr("cohort IS NOT NULL"))])
         .where("fires")
         .where("feed = 'salary' OR op = 'delete' OR has_salary AND (op = 'insert' OR alters_level)")
     )
@@ -146,23 +170,37 @@ def _writes(sides: DataFrame) -> DataFrame:
 
 
 def _group_means(
-    writes: DataFrame, versions: DataFrame, levels: DataFrame, level_events: DataFrame
+    writes: DataFrame,
+    opening: DataFrame,
+    versions: DataFrame,
+    levels: DataFrame,
+    level_events: DataFrame,
 ) -> DataFrame:
-    """The value of each key's one write. A salary meets at most one write per level."""
-    peers = materialize(
-        spread_join(versions, writes, COHORT_KEY)
-        .where("(from_seq IS NULL OR from_seq <= seq) AND (to_seq IS NULL OR to_seq > seq)")
-        .select("id", *GROUP_KEY, SALARY, "feed", *_WRITE)
+    """The value of each key's one write: its opening totals, and what changed ids made of them.
+
+    A salary meets one write for each level that its id ever has.
+    """
+    given = level_events.selectExpr("id", "level_event.value AS level", "0 AS copies")
+    held = stack([levels.selectExpr("id", "level", "1 AS copies"), given])
+    held = held.where(has_key(["id", "level"])).groupBy("id", "level")
+    held = held.agg(F.sum("copies").alias("copies"))
+    writes = writes.select(*GROUP_KEY, "seq", *_WRITE)
+    valid = "(from_seq IS NULL OR from_seq <= seq) AND (to_seq IS NULL OR to_seq > seq) AS valid"
+    peers = (
+        spread_join(spread_join(versions, held.hint("merge"), ["id"]), writes, GROUP_KEY)
+        .selectExpr("id", "level", SALARY, "copies", *_WRITE, valid, "from_seq IS NULL AS opens")
+        .where("valid OR opens AND copies > 0")
     )
     # A write sees the level event of its own tick, so events are placed just before theirs.
     events = level_events.selectExpr("id", "tick - 1 AS tick", "level_event")
-    timeline = materialize(stack([keep_by_key(peers, events, ["id"]), events]))
+    timeline = materialize(stack([peers, events]))
     relevelled = last_before(timeline, ["id"], "tick", level_event=F.col("level_event"))
-    peers = stack([relevelled.where("feed IS NOT NULL"), delete_by_key(peers, events, ["id"])])
 
-    listed = F.expr("if(level_event IS NULL, nvl(copies, 0), int(level_event.value <=> level))")
-    counted = spread_join(peers, level_counts(levels), ["id", "level"], "left")
-    totals = group_totals(counted.withColumn("copies", listed), _WRITE)
+    listed = "if(level_event IS NULL, copies, int(level_event.value <=> level))"
+    gained = F.expr(f"if(valid, {listed}, 0) - if(opens, copies, 0)")
+    moved = relevelled.withColumn("copies", gained).where("copies != 0")
+    opened = opening.join(writes, list(GROUP_KEY)).select(*_WRITE, *TOTALS)
+    totals = stack([opened, group_totals(moved, _WRITE)]).groupBy(*_WRITE).agg(*summed_totals())
     return with_mean(totals).select(*_WRITE, SALARY)
 
 
@@ -186,10 +224,11 @@ def _cohort_means(
     counts that much more often, until its own levels first change.
     """
     relevelled = level_events.groupBy("id").agg(F.min("seq").alias("relevelled"))
-    repeats = level_counts(levels).where("copies > 1").join(relevelled, "id", "left")
-    members = keep_by_key(versions, cohorts, COHORT_KEY)
+    repeats = level_counts(levels).where("copies > 1").join(relevelled.hint("merge"), "id", "left")
+    repeats = materialize(repeats)
+    members = near_keys(versions, cohorts.select(*COHORT_KEY).distinct(), COHORT_KEY)
     surplus = (
-        spread_join(members, repeats, ["id"])
+        spread_join(near_keys(members, repeats, ["id"]), repeats.hint("merge"), ["id"])
         .withColumns({"copies": F.col("copies") - 1, "to_seq": F.least("to_seq", "relevelled")})
         .where("(from_seq >= to_seq) IS NOT TRUE")
     )
