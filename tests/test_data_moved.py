@@ -7,7 +7,9 @@ from tests.comparison import assert_same_rows
 from wagecurve import session
 from wagecurve.operators import changes, legacy_triggers
 from wagecurve.operators.joins import split_by_key
+from wagecurve.plans import upkeep
 from wagecurve.schema import LEVEL_CHANGES, SALARY_CHANGES
+from wagecurve.sources import parquet_table
 
 RECORDS = 2000
 FEW = 100
@@ -81,3 +83,19 @@ def test_the_trigger_replay_stores_no_rows_of_unchanged_ids(tables, feeds, rows_
     means = legacy_triggers.trigger_means(*tables, *feeds).where("job_title = '7'")
     assert_same_rows(means, [("7", 2024, "US", "EN", 1007.0, "salary_delete", 1)])
     assert max(rows.count() for rows in stored) < FEW
+
+
+@pytest.mark.parametrize(("open_files", "first_joined"), [(64, 1), (2, RECORDS)])
+def test_a_keyed_write_copies_the_other_rows_without_a_join(
+    warehouse, tables, rows_given, monkeypatch, open_files, first_joined
+):
+    monkeypatch.setattr(parquet_table, "MOST_OPEN_FILES", open_files)
+    joined = rows_given(upkeep, "delete_by_key")
+    with warehouse.transaction() as stored:
+        stored.replace("t", tables[1])
+        for id_ in (7, 8):
+            row = warehouse.spark.sql(f"SELECT {id_}L AS id, 'SE' AS level")
+            upkeep.replace_keys(stored, "t", row, row, ["id"], upkeep.BY_ID)
+    expected = [(id_, "SE" if id_ in (7, 8) else "EN") for id_ in range(RECORDS)]
+    assert_same_rows(warehouse.table("t"), expected)
+    assert [rows.count() for rows in joined] == [first_joined, 1]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wagecurve.operators import csv_records
-from wagecurve.operators.joins import last_by_key
+from wagecurve.operators.joins import last_by_key, near_keys
 from wagecurve.operators.repairs import separate_copies
 from wagecurve.plans.upkeep import BY_ID, append_rows, upsert_rows
 from wagecurve.schema import CORRECTED_SALARIES_TABLE, SALARIES, SALARIES_TABLE
@@ -126,7 +126,7 @@ def upsert_csv(warehouse: Warehouse, folder: str, table: str = SALARIES_TABLE) -
             "row.id", "row", csv_records.arrival_order().alias("arrival")
         )
         winners = materialize(last_by_key(candidates, ["id"], "arrival").select("row.*"))
-        stored = tables.around(table, winners, BY_ID)
+        stored = near_keys(tables.around(table, winners, BY_ID), winners, ["id"])
         report = materialize(csv_records.upsert_outcomes(winners, stored))
         upsert_rows(tables, table, report.where("outcome != 'unchanged'").drop("outcome"))
     return report

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecurve.operators.joins import delete_by_key, keep_by_key, stack
+from wagecurve.operators.joins import delete_by_key, keep_by_key, near_keys, stack
 from wagecurve.operators.maintenance import (
     events_for,
     group_deltas,
@@ -20,12 +20,14 @@ from wagecurve.operators.maintenance import (
 from wagecurve.operators.means import group_totals, mean_salaries, weighted_salaries
 from wagecurve.schema import (
     APPLIED_CHANGES,
+    GROUP_KEY,
     LEVELS_TABLE,
     MEANS_TABLE,
     SALARIES,
     SALARIES_TABLE,
     SERIES_KEY,
 )
+from wagecurve.session import small_tasks
 from wagecurve.sources.scratch import materialize
 from wagecurve.sources.tables import Transaction
 
@@ -50,7 +52,9 @@ def means_following(tables: Transaction) -> Iterator[None]:
 
 def build_means(tables: Transaction, salaries: str, levels: str, means: str) -> None:
     """Replace a table of means by a full computation; from now on it follows these inputs."""
-    tables.replace(means, mean_salaries(tables.table(salaries), tables.table(levels)))
+    inputs = tables.table(salaries), tables.table(levels)
+    with small_tasks(tables.spark, *inputs):
+        tables.replace(means, mean_salaries(*inputs))
     tables.mark_current(means, [salaries, levels])
     tables.set_mark(_INPUTS_MARK, tables.mark(_INPUTS_MARK, {}) | {means: [salaries, levels]})
 
@@ -68,10 +72,12 @@ def append_rows(tables: Transaction, table: str, rows: DataFrame) -> DataFrame |
         tables.append(table, rows)
         return None
     rows = materialize(stack([tables.table(table).limit(0), rows]))
-    sides = (
-        rows if name == table else keep_by_key(tables.around(name, rows, BY_ID), rows, ["id"])
-        for name in _INPUTS
-    )
+    ids = rows.select("id").distinct()
+
+    def partners(name: str) -> DataFrame:
+        return keep_by_key(near_keys(tables.around(name, rows, BY_ID), ids, ["id"]), ids, ["id"])
+
+    sides = (rows if name == table else partners(name) for name in _INPUTS)
     deltas = group_totals(weighted_salaries(*sides, both_large=False))
     tables.append(table, rows)
     return _add_to_means(tables, deltas)
@@ -96,11 +102,12 @@ def merge_events(tables: Transaction, events: Mapping[str, DataFrame]) -> DataFr
         tables.create_if_absent(table, rows.drop("seq", "deleted").schema)
     ledgers = {table: _ledger_of(tables, table) for table in events}
     applied = {table: tables.around(ledgers[table], rows, BY_ID) for table, rows in events.items()}
-    pending = materialize(pending_events(events, applied))
-    for table, ledger in ledgers.items():
-        newest = events_for(pending, table).select("id", "seq")
-        replace_keys(tables, ledger, newest, newest, ["id"], BY_ID)
-    return _store_events(tables, pending)
+    with small_tasks(tables.spark):
+        pending = materialize(pending_events(events, applied))
+        for table, ledger in ledgers.items():
+            newest = events_for(pending, table).select("id", "seq")
+            replace_keys(tables, ledger, newest, newest, ["id"], BY_ID)
+        return _store_events(tables, pending)
 
 
 def replace_keys(
@@ -111,7 +118,9 @@ def replace_keys(
     ``by`` partitions the table and must follow from the key. A key holding a null replaces nothing.
     """
     tables.create_if_absent(table, rows.schema)
-    tables.rewrite(table, named, by, lambda held: stack([delete_by_key(held, named, key), rows]))
+    tables.rewrite(
+        table, named, by, lambda held: stack([delete_by_key(held, named, key), rows]), key
+    )
 
 
 def _store_events(tables: Transaction, pending: DataFrame) -> DataFrame | None:
@@ -140,6 +149,6 @@ def _feeds_means(tables: Transaction, table: str) -> bool:
 
 def _add_to_means(tables: Transaction, deltas: DataFrame) -> DataFrame:
     deltas = materialize(deltas)
-    tables.rewrite(MEANS_TABLE, deltas, BY_SERIES, lambda means: means_plus(means, deltas))
+    tables.rewrite(MEANS_TABLE, deltas, BY_SERIES, lambda held: means_plus(held, deltas), GROUP_KEY)
     tables.mark_current(MEANS_TABLE, _INPUTS)
     return deltas

@@ -1,7 +1,7 @@
 """A table as a list of Parquet folders, which are only ever added or left out."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagecurve.session import empty_table
+from wagecurve.operators.joins import split_by_key, stack
+from wagecurve.session import empty_table, temporary_settings
 from wagecurve.sources.folders import Folder
 
 ROWS_PER_PARTITION = 8_000_000
 FEWEST_PARTITIONS = 8
+MOST_OPEN_FILES = 64
 
 _PARTITION = "_partition"
+# With an open file per partition, a task writes rows as it reads them and does not sort them.
+_UNSORTED_WRITE = {
+    "spark.sql.maxConcurrentOutputFileWriters": MOST_OPEN_FILES,
+    "spark.sql.files.maxPartitionBytes": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -53,27 +60,43 @@ class ParquetTable:
             return None
         return [number for (number,) in keys.selectExpr(self._partition()).distinct().collect()]
 
-    def append(self, rows: DataFrame, path: str) -> Self:
-        """Write the rows to a new folder. A column that either side lacks reads as null there."""
+    def append(self, rows: DataFrame, path: str, kept: Sequence[DataFrame] = ()) -> Self:
+        """Write the rows to a new folder. A column that either side lacks reads as null there.
+
+        The rows of ``kept`` are written too, by the tasks that read them and without a shuffle.
+        """
         schema = self._schema_with(rows).jsonValue()
         if self.partitioned_by is None:
-            rows.write.parquet(path)
+            stack([rows, *kept]).write.parquet(path)
             return replace(self, schema=schema, folders=[*self.folders, path])
-        dealt = rows.withColumn(_PARTITION, F.expr(self._partition())).hint("rebalance", _PARTITION)
-        dealt.write.partitionBy(_PARTITION).parquet(path)
+        number = F.expr(self._partition())
+        dealt = rows.withColumn(_PARTITION, number).hint("rebalance", _PARTITION)
+        written = stack([dealt, *(part.withColumn(_PARTITION, number) for part in kept)])
+        with temporary_settings(written.sparkSession, _UNSORTED_WRITE):
+            written.write.partitionBy(_PARTITION).parquet(path, compression="zstd")
         new = [f"{path}/{one}" for one in Folder(rows.sparkSession, path).names(f"{_PARTITION}=*")]
         return replace(self, schema=schema, folders=self.folders + new)
 
     def rewrite(
-        self, keys: DataFrame, by: str, change: Callable[[DataFrame], DataFrame], path: str
+        self,
+        keys: DataFrame,
+        by: str,
+        change: Callable[[DataFrame], DataFrame],
+        path: str,
+        key: Sequence[str] = (),
     ) -> Self:
         touched = self.partitions_of(keys, by)
         stored = self.read(keys.sparkSession, touched)
+        near, *kept = split_by_key(stored, keys, key) if key and self.folders else [stored]
         if self.partitioned_by != by:
-            return self.empty(stored.schema, by, stored.count()).append(change(stored), path)
+            table = self.empty(stored.schema, by, stored.count())
+            if table.partitions > MOST_OPEN_FILES:
+                # Unshuffled, every task would leave a tiny file in every partition.
+                near, kept = stored, []
+            return table.append(change(near), path, kept)
         names = {f"{_PARTITION}={number}" for number in touched or ()}
         others = [folder for folder in self.folders if folder.rpartition("/")[2] not in names]
-        return replace(self, folders=others).append(change(stored), path)
+        return replace(self, folders=others).append(change(near), path, kept)
 
     def compact(self, spark: SparkSession, path: str) -> Self:
         stored = self.read(spark)

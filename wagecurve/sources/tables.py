@@ -10,7 +10,7 @@ A table that is changed by key is kept in partitions, and a change rewrites only
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, replace
 from typing import Any, TypedDict
@@ -135,13 +135,20 @@ class Transaction(Snapshot):
         self._revise(name, self._entry(name).append(rows, self._new_folder(name)))
 
     def rewrite(
-        self, name: str, keys: DataFrame, by: str, change: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        keys: DataFrame,
+        by: str,
+        change: Callable[[DataFrame], DataFrame],
+        key: Sequence[str] = (),
     ) -> None:
         """Replace the rows ``around`` the keys by what ``change`` makes of them.
 
         The first such write partitions the whole table; later ones leave other partitions alone.
+        If ``change`` only affects rows that equal one of the keys in the columns ``key``, naming
+        those lets the other rows be copied without a shuffle.
         """
-        self._revise(name, self._entry(name).rewrite(keys, by, change, self._new_folder(name)))
+        self._revise(name, self._entry(name).rewrite(keys, by, change, self._new_folder(name), key))
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown: one folder per partition, as many as its size needs."""
