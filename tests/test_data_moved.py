@@ -8,6 +8,7 @@ from wagecurve import session
 from wagecurve.operators import changes, legacy_triggers
 from wagecurve.operators.joins import split_by_key
 from wagecurve.plans import upkeep
+from wagecurve.queries import audits
 from wagecurve.schema import LEVEL_CHANGES, SALARY_CHANGES
 from wagecurve.sources import parquet_table
 
@@ -99,3 +100,20 @@ def test_a_keyed_write_copies_the_other_rows_without_a_join(
     expected = [(id_, "SE" if id_ in (7, 8) else "EN") for id_ in range(RECORDS)]
     assert_same_rows(warehouse.table("t"), expected)
     assert [rows.count() for rows in joined] == [first_joined, 1]
+
+
+@pytest.fixture
+def one_shuffle_partition(configure, monkeypatch):
+    """A session that is sized for far less than the test's tables."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        }
+    )
+
+
+def test_the_coverage_audit_gets_tasks_for_its_rows(spark, messy_folder, one_shuffle_partition):
+    assert len(audits.join_coverage_audit(spark, messy_folder).inputFiles()) > 1

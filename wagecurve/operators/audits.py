@@ -11,6 +11,7 @@ from wagecurve.operators.history import MEAN_TOLERANCE, change_type
 from wagecurve.operators.joins import spread_join, stack
 from wagecurve.operators.ordered import last_before
 from wagecurve.schema import GROUP_KEY, SALARY, SALARY_VALUES
+from wagecurve.session import small_tasks
 from wagecurve.sources.scratch import materialize
 
 # 2**14 sketch registers give a standard error of 0.8%.
@@ -39,7 +40,8 @@ def join_coverage(salaries: DataFrame, levels: DataFrame) -> DataFrame:
                     WHEN n_levels > 1 THEN 'conflicting_levels'
                     WHEN n_salary_rows > 1 OR n_level_rows > 1 THEN 'repeated' END AS issue"""
     issues = counts.selectExpr("id", issue, "n_salary_rows", "n_level_rows", "n_levels")
-    return issues.where("issue IS NOT NULL")
+    with small_tasks(salaries.sparkSession, rows):
+        return materialize(issues.where("issue IS NOT NULL"))
 
 
 def spelling_variants(salaries: DataFrame) -> DataFrame:
