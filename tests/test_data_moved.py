@@ -7,7 +7,7 @@ from tests.comparison import assert_same_rows
 from wagecurve import session
 from wagecurve.operators import changes, legacy_triggers
 from wagecurve.operators.joins import split_by_key
-from wagecurve.plans import upkeep
+from wagecurve.plans import trends, upkeep
 from wagecurve.queries import audits
 from wagecurve.schema import LEVEL_CHANGES, SALARY_CHANGES
 from wagecurve.sources import parquet_table
@@ -117,3 +117,11 @@ def one_shuffle_partition(configure, monkeypatch):
 
 def test_the_coverage_audit_gets_tasks_for_its_rows(spark, messy_folder, one_shuffle_partition):
     assert len(audits.join_coverage_audit(spark, messy_folder).inputFiles()) > 1
+
+
+def test_a_refit_joins_only_the_means_of_affected_series(warehouse, tables, feeds, rows_given):
+    joined = rows_given(trends, "keep_by_key")
+    for name, rows in zip(("salaries", "experience_levels"), tables):
+        warehouse.replace(name, rows)
+    trends.refresh_models(warehouse, feeds[0])
+    assert_same_rows(joined[0].select("job_title", "salary_in_usd"), [("7", 1007.0)])

@@ -11,7 +11,7 @@ from wagecurve.models.charts import LABELS, chart_layers, observed_points, with_
 from wagecurve.models.drawing import draw_charts
 from wagecurve.models.trend import BASE_YEAR, fit_requested, fit_trends
 from wagecurve.models.trend_analysis import moved_forecasts
-from wagecurve.operators.joins import keep_by_key, stack
+from wagecurve.operators.joins import keep_by_key, near_keys, stack
 from wagecurve.plans.means import apply_changes
 from wagecurve.plans.upkeep import BY_SERIES, ensure_means, replace_keys
 from wagecurve.schema import MEANS_TABLE, MODELS_TABLE, SERIES_KEY
@@ -79,7 +79,8 @@ def apply_changes_to_models(
     ensure_models(tables)
     deltas = apply_changes(tables, salary_changes, level_changes)
     old_models = tables.around(MODELS_TABLE, deltas, BY_SERIES)
-    means = keep_by_key(tables.around(MEANS_TABLE, deltas, BY_SERIES), deltas, SERIES_KEY)
+    near = near_keys(tables.around(MEANS_TABLE, deltas, BY_SERIES), deltas, SERIES_KEY)
+    means = keep_by_key(near, deltas, SERIES_KEY)
     # A row without a year keeps a series whose last group is gone in the result.
     affected = stack([means, deltas.select(*SERIES_KEY)])
     settings = _stored_settings(tables)

@@ -14,6 +14,7 @@ from wagecurve.plans.means import apply_changes
 from wagecurve.plans.trends import apply_changes_to_models, ensure_models
 from wagecurve.plans.upkeep import ensure_means, replace_keys
 from wagecurve.schema import COHORT_KEY, GROUP_KEY, LEVEL_CHANGES, SALARY, SALARY_CHANGES
+from wagecurve.session import small_tasks
 from wagecurve.sources.scratch import materialize
 from wagecurve.sources.tables import Transaction
 from wagecurve.streaming.runner import CATCH_UP, Pace, start_stream
@@ -157,6 +158,8 @@ def _per_feed(
     """Adapts a job on both feeds to a micro-batch that holds them together."""
 
     def apply_batch(tables: Transaction, batch: DataFrame) -> None:
-        apply(tables, *(batch.where(F.col("feed") == name) for name in FEEDS))
+        # A micro-batch belongs to the stream's own copy of the session.
+        with small_tasks(tables.spark), small_tasks(batch.sparkSession):
+            apply(tables, *(batch.where(F.col("feed") == name) for name in FEEDS))
 
     return apply_batch
