@@ -1,13 +1,16 @@
 """Jobs move only the rows that a change can reach, in tasks that stay small."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from wagecurve import session
+from wagecurve.functions.csv_text import count_fields, split_fields
 from wagecurve.operators import changes, legacy_triggers
 from wagecurve.operators.joins import split_by_key
-from wagecurve.plans import trends, upkeep
+from wagecurve.plans import loading, trends, upkeep
 from wagecurve.queries import audits
 from wagecurve.schema import LEVEL_CHANGES, SALARY_CHANGES
 from wagecurve.sources import parquet_table
@@ -125,3 +128,25 @@ def test_a_refit_joins_only_the_means_of_affected_series(warehouse, tables, feed
         warehouse.replace(name, rows)
     trends.refresh_models(warehouse, feeds[0])
     assert_same_rows(joined[0].select("job_title", "salary_in_usd"), [("7", 1007.0)])
+
+
+def test_fields_are_counted_as_they_are_split(spark):
+    texts = [("".join(text),) for size in range(6) for text in product('é,"\n', repeat=size)]
+    records, text = spark.createDataFrame(texts, "text string"), F.col("text")
+    assert records.where(count_fields(text) == F.size(split_fields(text))).count() == len(texts)
+
+
+def test_a_load_checks_each_record_once(spark, warehouse):
+    checks = spark.sparkContext.accumulator(0)
+
+    def reason(id_: int) -> str | None:
+        checks.add(1)
+        return "odd" if id_ % 2 else None
+
+    judged = F.udf(reason).asNondeterministic()("id").alias("reason")
+    checked = spark.range(4, numPartitions=1).select("id", judged, F.struct("id").alias("row"))
+    with warehouse.transaction() as stored:
+        loading.store_checked(stored, "t", checked)
+    assert_same_rows(warehouse.table("t"), [(0,), (2,)])
+    assert_same_rows(warehouse.table("t_quarantine"), [(1, "odd"), (3, "odd")])
+    assert checks.value == 4

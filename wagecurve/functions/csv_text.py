@@ -34,6 +34,13 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def count_fields(record: Column) -> Column:
+    """The size of ``split_fields``, without building the fields of a record that has no quotes."""
+    quoted = F.regexp_count(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), quoted).otherwise(commas + 1)
+
+
 def quote_field(text: Column) -> Column:
     """The text as a field: enclosed in quotes exactly if it holds a comma, quote or line break."""
     quote = F.lit('"')

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from wagecurve.functions.csv_text import split_fields
+from wagecurve.functions.csv_text import count_fields, split_fields
 from wagecurve.functions.numbers import from_text, is_decimal, plain_integer
 from wagecurve.functions.text import named_column
 from wagecurve.operators.joins import keep_by_key, spread_join, stack
@@ -39,12 +39,12 @@ def vetted_headers(records: DataFrame) -> DataFrame:
     """Each file with its ``header`` or null, and ``file_refused`` if a record has another width."""
     widths = (
         records.where("csv_text != ''")
-        .withColumn("fields", split_fields(F.col("csv_text")))
+        .withColumn("width", count_fields(F.col("csv_text")))
+        .groupBy("file_name", "file_id", F.expr("if(record_no = 0, csv_text, NULL) AS first"))
+        .agg(F.min("width").alias("least"), F.max("width").alias("most"))
         .groupBy("file_name", "file_id")
-        .agg(
-            F.expr("get(collect_list(if(record_no = 0, fields, NULL)), 0) AS header"),
-            F.expr("min(size(fields)) != max(size(fields)) AS is_uneven"),
-        )
+        .agg(F.max("first").alias("header"), F.expr("min(least) != max(most) AS is_uneven"))
+        .withColumn("header", split_fields(F.col("header")))
     )
     all_parts = Window.partitionBy(whole_file(F.col("file_name")))
     refused = F.expr("bool_or(is_uneven OR header IS NULL)").over(all_parts)
@@ -165,6 +165,16 @@ def check_records(split: DataFrame, schema: StructType, by_position: bool = Fals
     return reject(checked, "file_refused", FILE_REFUSED) if refusal else checked
 
 
+def parsed_once(checked: DataFrame) -> DataFrame:
+    """Store the faultless records' rows and the other records' details, for reading them apart."""
+    is_faultless = F.col("reason").isNull()
+    needed = (
+        F.when(is_faultless if name == "row" else ~is_faultless, F.col(name)).alias(name)
+        for name in checked.columns
+    )
+    return materialize(checked.select(*needed))
+
+
 def reject(checked: DataFrame, condition: str, reason: str) -> DataFrame:
     """Give the reason to the so far faultless records that meet a SQL condition."""
     return checked.withColumn("reason", F.coalesce("reason", F.when(F.expr(condition), reason)))

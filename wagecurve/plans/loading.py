@@ -166,6 +166,7 @@ def check_files(records: DataFrame, schema: StructType, by_position: bool = Fals
 
 def store_checked(tables: Transaction, table: str, checked: DataFrame) -> DataFrame | None:
     """Append the faultless records and quarantine the others; return any deltas of the means."""
+    checked = csv_records.parsed_once(checked)
     _quarantine(tables, table, checked)
     return append_rows(tables, table, checked.where("reason IS NULL").select("row.*"))
 
