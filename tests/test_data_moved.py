@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from wagecurve import session
 from wagecurve.functions.csv_text import count_fields, split_fields
-from wagecurve.operators import changes, legacy_triggers
+from wagecurve.operators import changes, legacy_triggers, maintenance
 from wagecurve.operators.joins import split_by_key
 from wagecurve.plans import loading, trends, upkeep
 from wagecurve.queries import audits
@@ -150,3 +150,11 @@ def test_a_load_checks_each_record_once(spark, warehouse):
     assert_same_rows(warehouse.table("t"), [(0,), (2,)])
     assert_same_rows(warehouse.table("t_quarantine"), [(1, "odd"), (3, "odd")])
     assert checks.value == 4
+
+
+def test_deltas_join_only_the_rows_of_changed_ids(tables, feeds, rows_given):
+    joined = rows_given(maintenance, "spread_join")
+    pending = changes.salary_events(feeds[0]).selectExpr("id", "struct(* EXCEPT (id)) AS salaries")
+    deltas = maintenance.group_deltas(*tables, pending)
+    assert_same_rows(deltas.select("job_title", "n_rows"), [("7", -1)])
+    assert max(rows.count() for rows in joined) < FEW

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagecurve.operators.joins import keep_by_key, spread_join, stack
+from wagecurve.operators.joins import keep_by_key, near_keys, spread_join, stack
 from wagecurve.operators.means import TOTALS, group_totals, has_key, summed_totals, with_mean
 from wagecurve.schema import COHORT_KEY, GROUP_KEY, LEVELS_TABLE, SALARIES_TABLE, SALARY
 
@@ -69,7 +69,7 @@ def _before_and_after(
     has_events = table in pending.columns
     stays = f"int({table} IS NULL)" if has_events else "1"
     weights = pending.selectExpr("id", "1 AS before", f"{stays} AS after")
-    rows = spread_join(stored.select("id", *values), weights, ["id"])
+    rows = spread_join(near_keys(stored.select("id", *values), pending, ["id"]), weights, ["id"])
     if not has_events:
         return rows
     put = events_for(pending, table).where("NOT deleted")
