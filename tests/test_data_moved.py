@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from wagecurve import session
 from wagecurve.functions.csv_text import count_fields, split_fields
-from wagecurve.operators import changes, legacy_triggers, maintenance
+from wagecurve.operators import changes, history, legacy_triggers, maintenance
 from wagecurve.operators.joins import split_by_key
 from wagecurve.plans import loading, trends, upkeep
 from wagecurve.queries import audits
@@ -158,3 +158,14 @@ def test_deltas_join_only_the_rows_of_changed_ids(tables, feeds, rows_given):
     deltas = maintenance.group_deltas(*tables, pending)
     assert_same_rows(deltas.select("job_title", "n_rows"), [("7", -1)])
     assert max(rows.count() for rows in joined) < FEW
+
+
+def test_the_history_joins_few_rows_and_none_under_a_null_id(tables, feeds, rows_given):
+    joined, searched = (rows_given(history, name) for name in ("spread_join", "keep_by_key"))
+    found = history.mean_changes_per_delivery(*tables, *feeds)
+    assert_same_rows(
+        found.select("job_title", "level", "change_type"),
+        [("7", "EN", "changed"), ("8", "EN", "changed"), ("8", "SE", "added")],
+    )
+    assert all(rows.where("id IS NULL").isEmpty() for rows in joined)
+    assert max(rows.count() for rows in searched) < FEW

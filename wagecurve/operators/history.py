@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wagecurve.functions.numbers import differ
 from wagecurve.operators.changes import level_events, salary_events
-from wagecurve.operators.joins import keep_by_key, spread_join, stack
+from wagecurve.operators.joins import keep_by_key, near_keys, spread_join, stack
 from wagecurve.operators.means import (
     TOTALS,
     group_totals,
@@ -147,9 +147,11 @@ def _id_states(salary_changes: DataFrame, level_changes: DataFrame) -> DataFrame
 
 def _delivery_deltas(salaries: DataFrame, levels: DataFrame, states: DataFrame) -> DataFrame:
     """The signed totals that each id state contributes to its groups."""
-    stored_salaries = group_totals(
-        keep_by_key(salaries, states, ["id"]).withColumn("copies", F.lit(1)), ["id", *COHORT_KEY]
+    ids = states.select("id").distinct()
+    salaries, levels = (
+        keep_by_key(near_keys(table, ids, ["id"]), ids, ["id"]) for table in (salaries, levels)
     )
+    stored_salaries = group_totals(salaries.withColumn("copies", F.lit(1)), ["id", *COHORT_KEY])
     put = states.where("NOT salary_event.deleted").selectExpr(
         "*",
         *(f"salary_event.{name}" for name in COHORT_KEY),
@@ -158,16 +160,13 @@ def _delivery_deltas(salaries: DataFrame, levels: DataFrame, states: DataFrame)
         f"CAST(nvl(salary_event.{SALARY}, 0) AS DECIMAL(38, 0)) AS salary_total",
     )
     paid = spread_join(states.where("salary_event IS NULL"), stored_salaries, ["id"])
-    paid = paid.unionByName(put).withColumn("id", F.expr("if(level_event IS NULL, id, NULL)"))
-
-    stored_levels = level_counts(keep_by_key(levels, states, ["id"]))
-    return (
-        spread_join(paid, stored_levels, ["id"], "left")
-        .selectExpr(
-            *COHORT_KEY,
-            "if(NOT level_event.deleted, level_event.level, level) AS level",
-            "batch_no",
-            *(f"sign * nvl(copies, 1) * {name} AS {name}" for name in TOTALS),
-        )
-        .where(has_key(GROUP_KEY))
-    )
+    paid = paid.unionByName(put)
+
+    # States with a level of their own skip the join: under one null key they would share a task.
+    relevelled = paid.where("NOT level_event.deleted")
+    levelled = [
+        spread_join(paid.where("level_event IS NULL"), level_counts(levels), ["id"]),
+        relevelled.selectExpr("*", "level_event.level", "1L AS copies"),
+    ]
+    signed = (f"sign * copies * {name} AS {name}" for name in TOTALS)
+    return stack(levelled).selectExpr(*GROUP_KEY, "batch_no", *signed).where(has_key(GROUP_KEY))

@@ -13,6 +13,7 @@ from wagecurve.operators.means import mean_salaries
 from wagecurve.plans.loading import load_new_files
 from wagecurve.plans.upkeep import BY_SERIES, build_means, ensure_means, merge_events, replace_keys
 from wagecurve.schema import GROUP_KEY, LEVELS_TABLE, MEANS_TABLE, SALARIES_TABLE
+from wagecurve.session import small_tasks
 from wagecurve.sources.scratch import materialize
 from wagecurve.sources.tables import Transaction
 from wagecurve.warehouse import Warehouse
@@ -89,10 +90,12 @@ def means_at(
 ) -> DataFrame:
     """The means at a past instant, from the tables as they were before the feeds began."""
     earlier = committed_before(instant)
-    return mean_salaries(
+    means = mean_salaries(
         apply_events(salaries, salary_events(salary_changes.where(earlier))),
         apply_events(levels, level_events(level_changes.where(earlier))),
     )
+    with small_tasks(means.sparkSession, salaries, levels):
+        return materialize(means)
 
 
 def record_mean_history(
@@ -106,7 +109,9 @@ def record_mean_history(
 
     ``salaries`` and ``levels`` are the tables as they were before the feeds began.
     """
-    history = mean_changes_per_delivery(salaries, levels, salary_changes, level_changes)
-    deliveries = stack(feed.select("batch_no") for feed in (salary_changes, level_changes))
+    feeds = salary_changes, level_changes
+    deliveries = stack(feed.select("batch_no") for feed in feeds).distinct()
+    with small_tasks(warehouse.spark, salaries, levels):
+        history = materialize(mean_changes_per_delivery(salaries, levels, *feeds))
     with warehouse.transaction() as tables:
         replace_keys(tables, MEAN_HISTORY_TABLE, deliveries, history, ["batch_no"], "batch_no")
