@@ -169,3 +169,8 @@ def test_the_history_joins_few_rows_and_none_under_a_null_id(tables, feeds, rows
     )
     assert all(rows.where("id IS NULL").isEmpty() for rows in joined)
     assert max(rows.count() for rows in searched) < FEW
+
+
+def test_the_stale_means_audit_gets_tasks_for_its_rows(spark, messy_folder, one_shuffle_partition):
+    stored = audits.stale_means_audit(spark, messy_folder).inputFiles()
+    assert len([file for file in stored if messy_folder not in file]) > 1

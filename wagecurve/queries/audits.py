@@ -8,7 +8,9 @@ from wagecurve.operators.legacy_triggers import trigger_means
 from wagecurve.operators.means import has_key, mean_salaries
 from wagecurve.plans.loading import correct_repeated_loads
 from wagecurve.schema import CORRECTED_SALARIES_TABLE, GROUP_KEY, SALARY
+from wagecurve.session import small_tasks
 from wagecurve.sources.dataset import Dataset
+from wagecurve.sources.scratch import materialize
 
 
 def join_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,15 +40,14 @@ def stale_means_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How the means from before the pending changes differ from a full rebuild after them."""
     data = Dataset(spark, folder)
     stored = mean_salaries(*data.salaries_and_levels())
-    return audits.stale_means(stored, mean_salaries(*_after_changes(data)))
+    return _against_rebuild(data, stored)
 
 
 def legacy_mean_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The groups that legacy row triggers would get wrong, with the change that last wrote each."""
     data = Dataset(spark, folder)
     legacy = trigger_means(*data.salaries_and_levels(), *data.change_feeds())
-    true_means = mean_salaries(*_after_changes(data))
-    return audits.stale_means(legacy.where(has_key(GROUP_KEY)), true_means, "written_by", "seq")
+    return _against_rebuild(data, legacy.where(has_key(GROUP_KEY)), "written_by", "seq")
 
 
 def means_with_unified_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +72,12 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.column_profile(Dataset(spark, folder)["salaries"])
 
 
+def _against_rebuild(data: Dataset, stored: DataFrame, *carried: str) -> DataFrame:
+    true_means = mean_salaries(*_after_changes(data))
+    with small_tasks(data.spark, *data.salaries_and_levels()):
+        return materialize(audits.stale_means(stored, true_means, *carried))
+
+
 def _after_changes(data: Dataset) -> tuple[DataFrame, DataFrame]:
     return (
         apply_events(data["salaries"], salary_events(data["salary_changes"])),
