@@ -31,6 +31,7 @@ def tables(spark):
 def feeds(spark):
     """Record 7 is deleted and record 8 promoted."""
     deletion = {"seq": 1, "batch_no": 1, "op": "delete", "old_id": 7}
+    deletion["old_row"] = {"job_title": "7", "work_year": 2024, "company_location": "US"}
     promotion = {"seq": 2, "batch_no": 1, "op": "update", "old_id": 8, "new_id": 8}
     promotion |= {"old_level": "EN", "new_level": "SE"}
     return [
